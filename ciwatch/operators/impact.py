@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from ciwatch.functions.text import join_list
 from ciwatch.operators.filters import non_empty, time_cutoff
-from ciwatch.operators.lineage import builds_view, incident_lineage, test_runs, tests_view
+from ciwatch.operators.lineage import (
+    LINEAGE_CTE_SQL, PLATFORM_SQL, RUNS_CTE_SQL, builds_view, incident_lineage, test_runs, tests_view,
+)
 from ciwatch.operators.ranking import (
     first_per_key, newest_first_key, oldest_first_key, top_n_per_key,
 )
@@ -21,7 +23,8 @@ from ciwatch.sources.results import ResultTables
 
 VARIANT = ["config_name", "architecture", "compiler"]
 PASS_KEYS = ["platform", "path", "git_repository_url", "git_repository_branch"]
-NEWEST_PASS = [F.desc("test_timestamp"), F.asc("test_id")]
+def newest_pass() -> list:
+    return [F.desc("test_timestamp"), F.asc("test_id")]
 
 
 def affected_builds(incidents: DataFrame, builds: DataFrame) -> DataFrame:
@@ -131,12 +134,12 @@ def pass_candidates(tables: ResultTables, opts: RunOptions, onset_rows: DataFram
                       "tree_name")
               .withColumn("day", F.to_date("test_timestamp")))
     same_day = ons.join(passes, [*PASS_KEYS, "day"]).filter(F.col("test_timestamp") < F.col("onset"))
-    daily_top = top_n_per_key(passes, [*PASS_KEYS, "day"], NEWEST_PASS, n, "_drn").drop("_drn")
+    daily_top = top_n_per_key(passes, [*PASS_KEYS, "day"], newest_pass(), n, "_drn").drop("_drn")
     earlier = (ons.join(daily_top.withColumnRenamed("day", "pass_day"), PASS_KEYS)
                .filter(F.col("pass_day") < F.col("day")).drop("pass_day"))
     cols = ["issue_id", "platform", "test_id", "test_timestamp", "start_time", "git_commit_hash", "tree_name"]
     cands = same_day.select(*cols).unionByName(earlier.select(*cols))
-    return top_n_per_key(cands, ["issue_id", "platform"], NEWEST_PASS, n, "rank")
+    return top_n_per_key(cands, ["issue_id", "platform"], newest_pass(), n, "rank")
 
 
 def recent_pass_candidates(tables: ResultTables, opts: RunOptions) -> DataFrame:
@@ -149,7 +152,8 @@ def last_pass_before(tables: ResultTables, opts: RunOptions) -> DataFrame:
         "issue_id", "platform", "test_id", "test_timestamp", "start_time", "git_commit_hash", "tree_name")
 
 
-CLEAN_PASS_ORDER = [F.desc_nulls_first("build_start_time"), F.asc("test_id")]
+def clean_pass_order() -> list:
+    return [F.desc_nulls_first("build_start_time"), F.asc("test_id")]
 
 
 def last_clean_pass(tables: ResultTables, opts: RunOptions) -> DataFrame:
@@ -168,7 +172,7 @@ def last_clean_pass(tables: ResultTables, opts: RunOptions) -> DataFrame:
                         tables.builds, tables.checkouts.filter(F.col("origin") == opts.origin))
               .filter(F.col("platform").isNotNull())
               .join(keys, PASS_KEYS, "left_semi"))
-    best = first_per_key(passes, [*PASS_KEYS, "git_commit_hash"], CLEAN_PASS_ORDER).select(
+    best = first_per_key(passes, [*PASS_KEYS, "git_commit_hash"], clean_pass_order()).select(
         *PASS_KEYS, "git_commit_hash", "test_id", "start_time", "build_start_time")
     tainted = tainted_commits(tables)
     taint_stats = tainted.groupBy("issue_id").agg(
@@ -180,7 +184,7 @@ def last_clean_pass(tables: ResultTables, opts: RunOptions) -> DataFrame:
              .join(taint_stats, "issue_id", "left")
              .filter((F.coalesce("_null_taint", F.lit(0)) == 0)
                      & (F.col("git_commit_hash").isNotNull() | (F.coalesce("_tainted", F.lit(0)) == 0))))
-    return first_per_key(cands, ["issue_id", "platform"], CLEAN_PASS_ORDER).select(
+    return first_per_key(cands, ["issue_id", "platform"], clean_pass_order()).select(
         "issue_id", "platform", "test_id", "start_time", "git_commit_hash")
 
 
@@ -249,3 +253,130 @@ def issue_daily_activity(incidents: DataFrame) -> DataFrame:
         F.count_if(non_empty(F.col("build_id"))).alias("builds"),
         F.count_if(non_empty(F.col("test_id"))).alias("tests"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+AFFECTED_BUILDS_SQL = """
+SELECT issue_id, config_name, architecture, compiler, build_id, checkout_id, build_timestamp, start_time FROM (
+  SELECT n.issue_id, b.config_name, b.architecture, b.compiler, b.id AS build_id, b.checkout_id,
+         b._timestamp AS build_timestamp, b.start_time,
+         row_number() OVER (PARTITION BY n.issue_id, b.config_name, b.architecture, b.compiler
+                            ORDER BY b._timestamp DESC, b.id) AS rn
+  FROM (SELECT DISTINCT issue_id, build_id FROM incidents) n JOIN builds b ON b.id = n.build_id)
+WHERE rn = 1"""
+
+_BOOT_HITS_SQL = """
+hits AS (
+  SELECT DISTINCT n.id AS incident_id, n.issue_id, t.id AS test_id, t._timestamp AS ts, t.build_id, t.path,
+         t.status, t.start_time, t.environment_compatible,
+         """ + PLATFORM_SQL.format(c="t.environment_misc") + """ AS platform
+  FROM incidents n JOIN tests t ON t.id = n.test_id
+  WHERE t.path IN ('boot', 'boot.nfs')
+),
+plat AS (
+  SELECT issue_id, platform, count(DISTINCT incident_id) AS platform_count, min(ts) AS oldest_timestamp,
+         max(ts) AS last_seen
+  FROM hits WHERE platform IS NOT NULL GROUP BY issue_id, platform
+),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY issue_id, platform ORDER BY ts DESC, test_id) AS rn
+                 FROM hits WHERE platform IS NOT NULL) WHERE rn = 1
+),
+affected AS (
+  SELECT p.issue_id, p.platform, p.platform_count, p.oldest_timestamp, p.last_seen, w.test_id, w.build_id,
+         w.path, w.status, w.start_time, w.environment_compatible
+  FROM plat p JOIN newest w ON w.issue_id = p.issue_id AND w.platform = p.platform
+)"""
+
+AFFECTED_PLATFORMS_SQL = "WITH " + _BOOT_HITS_SQL + """
+SELECT issue_id, platform, platform_count, oldest_timestamp, test_id, build_id, path, status, start_time,
+       environment_compatible FROM affected"""
+
+PLATFORM_ONSET_SQL = "WITH " + _BOOT_HITS_SQL + """
+SELECT issue_id, platform, platform_count AS incident_count, oldest_timestamp AS first_seen, last_seen
+FROM affected"""
+
+HARDWARE_COMPATIBLES_SQL = "WITH " + _BOOT_HITS_SQL + """
+SELECT issue_id, platform, CAST(coalesce(len(environment_compatible), 0) AS INTEGER) AS compatible_count,
+       CASE WHEN len(environment_compatible) > 0 THEN array_to_string(environment_compatible, ' | ') END
+         AS compatibles
+FROM affected"""
+
+TAINTED_COMMITS_SQL = "WITH " + LINEAGE_CTE_SQL + """
+SELECT DISTINCT issue_id, git_commit_hash FROM lineage WHERE kind = 'test'"""
+
+_ONSET_SQL = LINEAGE_CTE_SQL + "," + _BOOT_HITS_SQL + """,
+test_ctx AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY issue_id ORDER BY incident_timestamp, incident_id) AS r
+                 FROM lineage WHERE kind = 'test') WHERE r = 1
+),
+onsets AS (
+  SELECT a.issue_id, a.platform, a.path, x.git_repository_url, x.git_repository_branch,
+         a.oldest_timestamp AS onset
+  FROM affected a JOIN test_ctx x ON x.issue_id = a.issue_id
+),
+""" + RUNS_CTE_SQL
+
+_PASS_CANDIDATES_SQL = "WITH " + _ONSET_SQL + """,
+cands AS (
+  SELECT o.issue_id, o.platform, r.test_id, r.test_timestamp, r.start_time, r.git_commit_hash, r.tree_name,
+         row_number() OVER (PARTITION BY o.issue_id, o.platform ORDER BY r.test_timestamp DESC, r.test_id) AS rank
+  FROM onsets o JOIN runs r
+    ON r.platform = o.platform AND r.path = o.path AND r.git_repository_url = o.git_repository_url
+   AND r.git_repository_branch = o.git_repository_branch AND r.test_timestamp < o.onset
+  WHERE r.origin = 'ci' AND r.status = 'PASS'
+)"""
+
+LAST_PASS_BEFORE_SQL = _PASS_CANDIDATES_SQL + """
+SELECT issue_id, platform, test_id, test_timestamp, start_time, git_commit_hash, tree_name
+FROM cands WHERE rank = 1"""
+
+RECENT_PASS_CANDIDATES_SQL = _PASS_CANDIDATES_SQL + """
+SELECT issue_id, platform, CAST(rank AS INTEGER) AS rank, test_id, test_timestamp FROM cands WHERE rank <= 10"""
+
+_CLEAN_PASS_SQL = "WITH " + _ONSET_SQL + """,
+tainted AS (SELECT DISTINCT issue_id, git_commit_hash FROM lineage WHERE kind = 'test'),
+clean AS (
+  SELECT o.issue_id, o.platform, r.test_id, r.start_time, r.git_commit_hash,
+         row_number() OVER (PARTITION BY o.issue_id, o.platform
+                            ORDER BY r.build_start_time DESC NULLS FIRST, r.test_id) AS rn
+  FROM onsets o JOIN runs r
+    ON r.platform = o.platform AND r.path = o.path AND r.git_repository_url = o.git_repository_url
+   AND r.git_repository_branch = o.git_repository_branch
+  WHERE r.status = 'PASS' AND r.checkout_origin = 'ci'
+    AND r.test_timestamp >= TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 18 DAY
+    AND NOT EXISTS (SELECT 1 FROM tainted x WHERE x.issue_id = o.issue_id AND x.git_commit_hash IS NULL)
+    AND (CASE WHEN r.git_commit_hash IS NULL
+              THEN NOT EXISTS (SELECT 1 FROM tainted x WHERE x.issue_id = o.issue_id)
+              ELSE NOT EXISTS (SELECT 1 FROM tainted x WHERE x.issue_id = o.issue_id
+                                                         AND x.git_commit_hash = r.git_commit_hash) END)
+)"""
+
+LAST_CLEAN_PASS_SQL = _CLEAN_PASS_SQL + """
+SELECT issue_id, platform, test_id, start_time, git_commit_hash FROM clean WHERE rn = 1"""
+
+PLATFORM_PASS_STATUS_SQL = _CLEAN_PASS_SQL + """
+SELECT a.issue_id, a.platform, a.platform_count, a.oldest_timestamp, c.start_time AS last_pass,
+       c.git_commit_hash AS last_pass_commit, c.test_id AS last_pass_id
+FROM affected a LEFT JOIN (SELECT * FROM clean WHERE rn = 1) c ON c.issue_id = a.issue_id AND c.platform = a.platform"""
+
+ISSUE_SPREAD_SQL = "WITH " + LINEAGE_CTE_SQL + """
+SELECT issue_id, count(DISTINCT incident_id) AS incidents, count(DISTINCT tree_name) AS trees,
+       count(DISTINCT git_commit_hash) AS commits,
+       count(DISTINCT CASE WHEN kind = 'test' THEN platform END) AS platforms,
+       count(DISTINCT CASE WHEN kind = 'build' THEN config_name END) AS variants
+FROM lineage GROUP BY issue_id"""
+
+FIRST_BAD_COMMIT_PER_TREE_SQL = "WITH " + LINEAGE_CTE_SQL + """
+SELECT f.issue_id, f.tree_name, f.checkout_id, f.checkout_timestamp, f.git_commit_hash, c.incidents FROM (
+  SELECT *, row_number() OVER (PARTITION BY issue_id, tree_name ORDER BY checkout_timestamp, checkout_id) AS rn
+  FROM lineage WHERE tree_name IS NOT NULL) f
+JOIN (SELECT issue_id, tree_name, count(DISTINCT incident_id) AS incidents FROM lineage
+      WHERE tree_name IS NOT NULL GROUP BY ALL) c ON c.issue_id = f.issue_id AND c.tree_name = f.tree_name
+WHERE f.rn = 1"""
+
+ISSUE_DAILY_ACTIVITY_SQL = """
+SELECT issue_id, CAST(_timestamp AS DATE) AS day, count(*) AS incidents,
+       count(*) FILTER (WHERE coalesce(build_id, '') <> '') AS builds,
+       count(*) FILTER (WHERE coalesce(test_id, '') <> '') AS tests
+FROM (SELECT DISTINCT * FROM incidents) GROUP BY ALL"""

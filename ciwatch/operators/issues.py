@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from ciwatch.functions.json import has_top_level_key, line_count, log_excerpt
 from ciwatch.functions.text import comment_snippet
 from ciwatch.operators.filters import report_kind, time_cutoff
-from ciwatch.operators.lineage import incident_lineage
+from ciwatch.operators.lineage import LINEAGE_CTE_SQL, incident_lineage
 from ciwatch.operators.ranking import first_per_key, global_position
 from ciwatch.options import RunOptions
 from ciwatch.sources.results import ResultTables
@@ -22,7 +22,8 @@ CONTEXT_COLUMNS = [
     "git_repository_branch", "git_commit_hash", "git_commit_name",
 ]
 
-EARLIEST_INCIDENT = [F.asc_nulls_last("incident_timestamp"), F.asc("incident_id")]
+def earliest_incident() -> list:
+    return [F.asc_nulls_last("incident_timestamp"), F.asc("incident_id")]
 
 
 def latest_issue_version(issues: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def incident_counts(issues: DataFrame, incidents: DataFrame) -> DataFrame:
 def first_incident(tables: ResultTables) -> DataFrame:
     """The earliest build incident and earliest test incident of every issue, with lineage."""
     lin = incident_lineage(tables.incidents, tables.tests, tables.builds, tables.checkouts)
-    first = first_per_key(lin, ["issue_id", "kind"], EARLIEST_INCIDENT)
+    first = first_per_key(lin, ["issue_id", "kind"], earliest_incident())
     return first.select(
         "issue_id", "kind", "incident_id", F.col("incident_timestamp").alias("first_seen"),
         "build_id", "test_id", "checkout_id", "tree_name", "git_repository_url",
@@ -65,7 +66,7 @@ def _context_rows(lineage: DataFrame, boot_paths: tuple[str, ...] | None) -> Dat
         boot = boot & F.col("test_path").isin(list(boot_paths))
     ctx = (lineage.filter((F.col("kind") == "build") | boot)
            .withColumn("context_kind", F.when(F.col("kind") == "build", "build").otherwise("boot")))
-    first = first_per_key(ctx, ["issue_id", "context_kind"], EARLIEST_INCIDENT)
+    first = first_per_key(ctx, ["issue_id", "context_kind"], earliest_incident())
     return first.select(
         "issue_id", "context_kind", F.col("incident_timestamp").alias("first_seen"), "build_id",
         "test_id", "tree_name", "git_repository_url", "git_repository_branch", "git_commit_hash",
@@ -195,3 +196,95 @@ def kinded_new_issues(new: DataFrame) -> DataFrame:
         F.desc((F.col("type") == "build").cast("int")),
         F.desc((F.col("context_kind") == "build").cast("int")),
     ])
+
+
+# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+AS_OF_SQL = "TIMESTAMPTZ '2026-12-01 00:00:00+00'"
+NEW_ISSUE_CUTOFF_SQL = f"({AS_OF_SQL} - INTERVAL 4 DAY)"
+
+LATEST_ISSUE_VERSION_SQL = """
+SELECT id, version, _timestamp, origin, comment, misc FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) AS rn FROM (SELECT DISTINCT * FROM issues))
+WHERE rn = 1"""
+
+INCIDENT_COUNTS_SQL = """
+SELECT i.id AS issue_id, count(DISTINCT n.id) AS incident_count
+FROM (SELECT DISTINCT id FROM issues) i LEFT JOIN incidents n ON n.issue_id = i.id
+GROUP BY i.id"""
+
+FIRST_INCIDENT_SQL = "WITH " + LINEAGE_CTE_SQL + """
+SELECT issue_id, kind, incident_id, incident_timestamp AS first_seen, build_id, test_id, checkout_id, tree_name,
+       git_repository_url, git_repository_branch, git_commit_hash
+FROM (SELECT *, row_number() OVER (PARTITION BY issue_id, kind ORDER BY incident_timestamp, incident_id) AS rn
+      FROM lineage) WHERE rn = 1"""
+
+PREVIOUSLY_SEEN_ISSUES_SQL = f"""
+SELECT r.id, min(n._timestamp) AS oldest_incident
+FROM (SELECT DISTINCT id FROM issues WHERE origin = 'ci' AND _timestamp >= {NEW_ISSUE_CUTOFF_SQL}) r
+JOIN incidents n ON n.issue_id = r.id
+GROUP BY r.id HAVING min(n._timestamp) < {NEW_ISSUE_CUTOFF_SQL}"""
+
+RECENT_EXCEPT_SEEN_SQL = f"""
+SELECT DISTINCT id FROM issues WHERE origin = 'ci' AND _timestamp >= {NEW_ISSUE_CUTOFF_SQL}
+EXCEPT
+SELECT issue_id FROM incidents WHERE _timestamp < {NEW_ISSUE_CUTOFF_SQL}"""
+
+_CONTEXT_SQL = """
+ctx AS (
+  SELECT * FROM (
+    SELECT l.*, CASE WHEN kind = 'build' THEN 'build' ELSE 'boot' END AS context_kind,
+           row_number() OVER (PARTITION BY issue_id, CASE WHEN kind = 'build' THEN 'build' ELSE 'boot' END
+                              ORDER BY incident_timestamp, incident_id) AS crn
+    FROM lineage l WHERE {where})
+  WHERE crn = 1
+),
+counts AS (SELECT issue_id, count(DISTINCT id) AS n FROM incidents GROUP BY issue_id)"""
+
+NEW_ISSUES_SQL = "WITH " + LINEAGE_CTE_SQL + "," + _CONTEXT_SQL.format(
+    where=f"origin = 'ci' AND incident_timestamp >= {NEW_ISSUE_CUTOFF_SQL} "
+          "AND (kind = 'build' OR test_path IN ('boot', 'boot.nfs'))") + f""",
+cand AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) AS rn
+    FROM (SELECT DISTINCT * FROM issues) WHERE origin = 'ci' AND _timestamp >= {NEW_ISSUE_CUTOFF_SQL})
+  WHERE rn = 1
+    AND id NOT IN (SELECT issue_id FROM incidents WHERE _timestamp < {NEW_ISSUE_CUTOFF_SQL})
+)
+SELECT c.id, c.version, c.comment, c.misc, x.context_kind, x.incident_timestamp AS first_seen, x.build_id,
+       x.test_id, x.tree_name, x.git_repository_url, x.git_repository_branch, x.git_commit_hash,
+       x.git_commit_name, coalesce(k.n, 0) AS incident_count
+FROM cand c LEFT JOIN ctx x ON x.issue_id = c.id LEFT JOIN counts k ON k.issue_id = c.id"""
+
+ISSUE_DETAILS_SQL = "WITH " + LINEAGE_CTE_SQL + "," + _CONTEXT_SQL.format(where="true") + """,
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version DESC) AS rn
+                 FROM (SELECT DISTINCT * FROM issues)) WHERE rn = 1
+)
+SELECT c.id, c.version, c._timestamp AS issue_timestamp, c.comment, c.misc, x.context_kind,
+       x.incident_timestamp AS first_seen, x.build_id, x.test_id, x.tree_name, x.git_repository_url,
+       x.git_repository_branch, x.git_commit_hash, x.git_commit_name, coalesce(k.n, 0) AS incident_count
+FROM latest c LEFT JOIN ctx x ON x.issue_id = c.id LEFT JOIN counts k ON k.issue_id = c.id"""
+
+ISSUE_KIND_SQL = "WITH details AS (" + ISSUE_DETAILS_SQL.replace("WITH ", "WITH ", 1) + """),
+kinded AS (
+  SELECT id, CASE WHEN coalesce(build_id, '') <> '' THEN 'build'
+                  WHEN coalesce(test_id, '') <> '' THEN 'boot' END AS k
+  FROM details)
+SELECT id AS issue_id, CASE WHEN bool_or(k = 'build') THEN 'build' ELSE 'boot' END AS type
+FROM kinded WHERE k IS NOT NULL GROUP BY id"""
+
+COMMENT_SNIPPETS_SQL = "SELECT id, CASE WHEN length(comment) <= 70 THEN comment " \
+    "ELSE substring(comment, 1, 67) || '...' END AS snippet FROM (" + LATEST_ISSUE_VERSION_SQL + ")"
+
+ISSUE_LOG_EXCERPTS_SQL = """
+SELECT id, version,
+       coalesce(json_valid(misc) AND json_type(misc) = 'OBJECT' AND list_contains(json_keys(misc), 'logspec'), false)
+         AS has_logspec,
+       CASE WHEN json_valid(misc) THEN json_extract_string(misc, '$.logspec.error.log_excerpt') END AS excerpt,
+       CAST(len(string_split(CASE WHEN json_valid(misc) THEN json_extract_string(misc, '$.logspec.error.log_excerpt')
+                                  END, chr(10))) AS INTEGER) AS excerpt_lines
+FROM (""" + LATEST_ISSUE_VERSION_SQL + ")"
+
+ISSUES_NEWEST_FIRST_SQL = "SELECT id, context_kind, first_seen, CAST(row_number() OVER (" \
+    "ORDER BY first_seen DESC NULLS FIRST, id ASC, context_kind ASC NULLS FIRST) AS INTEGER) AS position FROM (" \
+    + NEW_ISSUES_SQL + ")"

@@ -130,3 +130,28 @@ def found_events(entries: DataFrame, run_id: str, event_time) -> DataFrame:
         "issue_id", F.lit("found").alias("action"), F.lit(event_time).cast("timestamp").alias("event_time"),
         "comment", "type", "first_seen", "dashboard", "sent", "ignore", "message_id",
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+PENDING_ISSUES_SQL = """
+SELECT * FROM ledger WHERE NOT coalesce(sent, false) AND NOT coalesce("ignore", false)"""
+
+MARK_SENT_SQL = """
+WITH r AS (SELECT DISTINCT a.* FROM ledger_actions a JOIN ledger l ON l.issue_id = a.issue_id
+           WHERE a.action = 'sent' AND a.message_id IS NOT NULL)
+SELECT issue_id, arg_max(message_id, (action_time, action_id)) AS message_id, count(DISTINCT action_id) AS receipts
+FROM r GROUP BY issue_id"""
+
+MARK_IGNORED_SQL = """
+SELECT a.issue_id, min(a.action_time) AS first_ignored
+FROM ledger_actions a JOIN ledger l ON l.issue_id = a.issue_id WHERE a.action = 'ignored' GROUP BY a.issue_id"""
+
+LEDGER_CURRENT_VIEW_SQL = """
+WITH r AS (SELECT issue_id, arg_max(message_id, (action_time, action_id)) AS msg FROM ledger_actions
+           WHERE action = 'sent' AND message_id IS NOT NULL GROUP BY issue_id),
+     i AS (SELECT DISTINCT issue_id FROM ledger_actions WHERE action = 'ignored')
+SELECT l.issue_id, l.comment, l.type, l.first_seen, l.dashboard,
+       coalesce(l.sent, false) OR r.issue_id IS NOT NULL AS sent,
+       coalesce(l."ignore", false) OR i.issue_id IS NOT NULL AS "ignore",
+       coalesce(r.msg, l.message_id) AS message_id
+FROM ledger l LEFT JOIN r ON r.issue_id = l.issue_id LEFT JOIN i ON i.issue_id = l.issue_id"""

@@ -125,3 +125,48 @@ def incident_lineage(incidents: DataFrame, tests: DataFrame, builds: DataFrame,
 def incident_lineage_table(incidents: DataFrame, tests: DataFrame, builds: DataFrame,
                            checkouts: DataFrame) -> DataFrame:
     return incident_lineage(incidents, tests, builds, checkouts).select(*LINEAGE_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+PLATFORM_SQL = ("CASE WHEN json_valid({c}) THEN json_extract_string({c}, '$.platform') END")
+
+RUNS_CTE_SQL = """
+runs AS (
+  SELECT t.id AS test_id, t._timestamp AS test_timestamp, t.start_time, t.origin, t.path, t.status,
+         """ + PLATFORM_SQL.format(c="t.environment_misc") + """ AS platform, t.environment_compatible,
+         b.id AS build_id, b._timestamp AS build_timestamp, b.start_time AS build_start_time,
+         b.config_name, b.architecture, b.compiler,
+         c.id AS checkout_id, c._timestamp AS checkout_timestamp, c.origin AS checkout_origin, c.tree_name,
+         c.git_repository_url, c.git_repository_branch, c.git_commit_hash, c.git_commit_name
+  FROM (SELECT DISTINCT * FROM tests) t
+  JOIN builds b ON b.id = t.build_id
+  JOIN checkouts c ON c.id = b.checkout_id
+)"""
+
+LINEAGE_CTE_SQL = """
+inc AS (SELECT DISTINCT * FROM incidents),
+lineage AS (
+  SELECT i.id AS incident_id, 'build' AS kind, i.issue_id, i.issue_version, i._timestamp AS incident_timestamp,
+         i.origin, i.build_id, i.test_id, NULL::VARCHAR AS test_path, c.id AS checkout_id, c.tree_name,
+         c.git_repository_url, c.git_repository_branch, c.git_commit_hash, c.git_commit_name,
+         c._timestamp AS checkout_timestamp, NULL::VARCHAR AS platform, b.config_name
+  FROM inc i JOIN builds b ON b.id = i.build_id JOIN checkouts c ON c.id = b.checkout_id
+  UNION ALL
+  SELECT i.id, 'test', i.issue_id, i.issue_version, i._timestamp, i.origin, i.build_id, i.test_id, t.path,
+         c.id, c.tree_name, c.git_repository_url, c.git_repository_branch, c.git_commit_hash,
+         c.git_commit_name, c._timestamp, """ + PLATFORM_SQL.format(c="t.environment_misc") + """, NULL::VARCHAR
+  FROM inc i
+  JOIN (SELECT DISTINCT id, build_id, path, environment_misc FROM tests) t ON t.id = i.test_id
+  JOIN builds b ON b.id = t.build_id JOIN checkouts c ON c.id = b.checkout_id
+)"""
+
+TEST_RUNS_SQL = "WITH " + RUNS_CTE_SQL + """
+SELECT test_id, test_timestamp, start_time, origin, path, status, platform, build_id, build_timestamp,
+       build_start_time, config_name, architecture, compiler, checkout_id, checkout_timestamp,
+       checkout_origin, tree_name, git_repository_url, git_repository_branch, git_commit_hash
+FROM runs"""
+
+INCIDENT_LINEAGE_SQL = "WITH " + LINEAGE_CTE_SQL + """
+SELECT incident_id, kind, issue_id, issue_version, incident_timestamp, origin, build_id, test_id, test_path,
+       checkout_id, tree_name, git_repository_url, git_repository_branch, git_commit_hash
+FROM lineage"""

@@ -67,3 +67,34 @@ def origin_scope_counts(tables: ResultTables) -> DataFrame:
         for name in ("checkouts", "tests", "incidents", "issues")
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+ORIGIN_SCOPE_COUNTS_SQL = """
+SELECT 'checkouts' AS relation, origin, count(*) AS rows FROM (SELECT DISTINCT * FROM checkouts) GROUP BY origin
+UNION ALL SELECT 'tests', origin, count(*) FROM (SELECT DISTINCT * FROM tests) GROUP BY origin
+UNION ALL SELECT 'incidents', origin, count(*) FROM (SELECT DISTINCT * FROM incidents) GROUP BY origin
+UNION ALL SELECT 'issues', origin, count(*) FROM (SELECT DISTINCT * FROM issues) GROUP BY origin"""
+
+DATA_QUALITY_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tests), n AS (SELECT DISTINCT * FROM incidents), b AS (SELECT DISTINCT * FROM builds),
+counts AS (
+  SELECT 'checkouts' AS relation, 'repeated' AS problem, (SELECT count(*) FROM checkouts) - (SELECT count(*) FROM (SELECT DISTINCT * FROM checkouts)) AS rows
+  UNION ALL SELECT 'builds', 'repeated', (SELECT count(*) FROM builds) - (SELECT count(*) FROM b)
+  UNION ALL SELECT 'tests', 'repeated', (SELECT count(*) FROM tests) - (SELECT count(*) FROM t)
+  UNION ALL SELECT 'incidents', 'repeated', (SELECT count(*) FROM incidents) - (SELECT count(*) FROM n)
+  UNION ALL SELECT 'issues', 'repeated', (SELECT count(*) FROM issues) - (SELECT count(*) FROM (SELECT DISTINCT * FROM issues))
+  UNION ALL SELECT 'builds', 'dangling_checkout', (SELECT count(*) FROM b WHERE checkout_id NOT IN (SELECT id FROM checkouts))
+  UNION ALL SELECT 'tests', 'dangling_build', (SELECT count(*) FROM t WHERE build_id NOT IN (SELECT id FROM builds))
+  UNION ALL SELECT 'incidents', 'dangling_target', (SELECT count(*) FROM n
+      WHERE (coalesce(test_id, '') <> '' AND test_id NOT IN (SELECT id FROM tests))
+         OR (coalesce(build_id, '') <> '' AND build_id NOT IN (SELECT id FROM builds)))
+  UNION ALL SELECT 'incidents', 'no_target', (SELECT count(*) FROM n WHERE coalesce(test_id, '') = '' AND coalesce(build_id, '') = '')
+  UNION ALL SELECT 'incidents', 'unknown_issue', (SELECT count(*) FROM n WHERE issue_id NOT IN (SELECT id FROM issues))
+  UNION ALL SELECT 'incidents', 'unknown_version', (SELECT count(*) FROM n WHERE issue_id IN (SELECT id FROM issues)
+      AND (issue_id, issue_version) NOT IN (SELECT (id, version) FROM issues))
+  UNION ALL SELECT 'tests', 'bad_platform', (SELECT count(*) FROM t WHERE NOT coalesce(json_valid(environment_misc), false)
+      OR json_extract_string(environment_misc, '$.platform') IS NULL)
+  UNION ALL SELECT 'tests', 'late', (SELECT count(*) FROM t WHERE _timestamp > start_time + INTERVAL 12 HOUR)
+)
+SELECT * FROM counts WHERE rows > 0"""

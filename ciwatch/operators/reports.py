@@ -18,7 +18,6 @@ from ciwatch.options import RunOptions
 FOOTER = ("--\nThis report is generated from CI results; reply to give feedback.\n"
           "Entries marked unknown had no value in the results.")
 LEGEND = "Legend: P = PASS, F = FAIL, ? = any other status; oldest run first."
-NO_VALUE = F.lit(None).cast("string")
 
 
 def _lines(*parts: Column) -> Column:
@@ -133,7 +132,7 @@ def status_sections(timelines: DataFrame, settled: DataFrame, opts: RunOptions)
     out = settled.select("name").join(per_verdict, "name", "left")
     cols = []
     for verdict, title in SECTION_TITLES.items():
-        text = F.col(verdict) if verdict in per_verdict.columns else NO_VALUE
+        text = F.col(verdict) if verdict in per_verdict.columns else F.lit(None).cast("string")
         cols.append(F.concat(F.lit(f"## {title}\n"), F.coalesce(text, F.lit(f"No {title.lower()} found.")))
                     .alias(f"{verdict}_section"))
     return out.select("name", *cols)

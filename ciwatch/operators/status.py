@@ -13,7 +13,7 @@ from ciwatch.functions.json import platform_of
 from ciwatch.functions.status import FIXED, REGRESSION, STEADY, UNSTABLE, timeline_symbol
 from ciwatch.functions.text import form_encode
 from ciwatch.operators.filters import hardware_filter, like_pattern, settle_filter, time_cutoff
-from ciwatch.operators.lineage import test_runs
+from ciwatch.operators.lineage import PLATFORM_SQL, RUNS_CTE_SQL, test_runs
 from ciwatch.operators.ranking import (
     bounded_broadcast, first_per_key, global_position, newest_first_key, top_n_per_key,
 )
@@ -275,3 +275,138 @@ def platform_daily_failures(tests: DataFrame) -> DataFrame:
         .withColumn("other", F.col("runs") - F.col("passes") - F.col("fails"))
         .withColumn("fail_rate", F.col("fails") / F.col("runs"))
         .select("platform", "day", "runs", "passes", "fails", "other", "fail_rate"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+SETTLED_CTE_SQL = """
+settled AS (
+  SELECT * FROM (
+    SELECT w.name, coalesce(w.path, '%') AS path_pattern, c.id AS checkout_id, c._timestamp AS checkout_timestamp,
+           c.tree_name, c.git_repository_url, c.git_repository_branch, c.git_commit_hash, c.git_commit_name,
+           row_number() OVER (PARTITION BY w.name ORDER BY c._timestamp DESC, c.id) AS rn
+    FROM watchlist w JOIN checkouts c ON c.git_repository_url = w.giturl AND c.git_repository_branch = w.branch
+    WHERE c.origin = 'ci'
+      AND c._timestamp BETWEEN TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 29 HOUR
+                           AND TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 5 HOUR)
+  WHERE rn = 1
+)"""
+
+SETTLED_CHECKOUTS_SQL = "WITH " + SETTLED_CTE_SQL + """
+SELECT name, path_pattern, checkout_id, checkout_timestamp, tree_name, git_repository_url, git_repository_branch,
+       git_commit_hash, git_commit_name FROM settled"""
+
+_PAIRS_CTE_SQL = SETTLED_CTE_SQL + "," + RUNS_CTE_SQL + """,
+pairs AS (
+  SELECT s.name, s.path_pattern, k.id AS copy_id, r.*
+  FROM settled s JOIN checkouts k ON k.git_commit_hash = s.git_commit_hash
+  JOIN runs r ON r.git_repository_url = s.git_repository_url AND r.git_repository_branch = s.git_repository_branch
+             AND r.checkout_timestamp < k._timestamp
+  WHERE r.origin = 'ci'
+)"""
+
+HISTORY_BEFORE_ANCHOR_SQL = "WITH " + _PAIRS_CTE_SQL + """
+SELECT name, copy_id, test_id, path, status, start_time FROM pairs"""
+
+_HISTORY_CTE_SQL = _PAIRS_CTE_SQL + """,
+history AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY name, path ORDER BY start_time DESC NULLS LAST, test_id, copy_id) AS rn
+    FROM pairs
+    WHERE path LIKE path_pattern AND platform IS NOT NULL AND platform <> 'kubernetes'
+      AND checkout_timestamp >= TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 25 DAY
+      AND build_timestamp >= TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 25 DAY
+      AND test_timestamp >= TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 25 DAY)
+  WHERE rn <= 9
+),
+series AS (
+  SELECT name, platform, config_name, path, CAST(count(*) AS INTEGER) AS runs,
+         arg_min(test_id, rn) AS last_test_id, list(status ORDER BY rn) AS statuses,
+         string_agg(CASE WHEN status = 'PASS' THEN 'P' WHEN status = 'FAIL' THEN 'F' ELSE 'O' END, '' ORDER BY rn)
+           AS code,
+         count(DISTINCT status) + CAST(bool_or(status IS NULL) AS INTEGER) AS n_status
+  FROM history GROUP BY name, platform, config_name, path
+),
+verdicts AS (
+  SELECT *, CASE WHEN n_status = 1 THEN 'steady' WHEN regexp_matches(code, '^F+P+$') THEN 'regression'
+                 WHEN regexp_matches(code, '^P+F+$') THEN 'fixed' ELSE 'unstable' END AS verdict
+  FROM series
+)"""
+
+RECENT_TEST_HISTORY_SQL = "WITH " + _HISTORY_CTE_SQL + """
+SELECT name, path, CAST(rn AS INTEGER) AS rn, test_id, status, start_time, platform, architecture, compiler,
+       config_name, git_commit_hash FROM history"""
+
+STATUS_SERIES_SQL = "WITH " + _HISTORY_CTE_SQL + """
+SELECT name, platform, config_name, path, verdict, runs, last_test_id, statuses FROM verdicts"""
+
+STATUS_CHANGES_SQL = "WITH " + _HISTORY_CTE_SQL + """
+SELECT v.name, s.tree_name, s.git_commit_hash, v.platform, v.config_name, v.path, v.verdict, v.runs, v.last_test_id
+FROM verdicts v JOIN settled s ON s.name = v.name WHERE v.verdict <> 'steady'"""
+
+VERDICT_PRESENCE_SQL = "WITH " + _HISTORY_CTE_SQL + """
+SELECT s.name,
+       count(*) FILTER (WHERE v.verdict = 'regression') AS regressions,
+       count(*) FILTER (WHERE v.verdict = 'fixed') AS fixed,
+       count(*) FILTER (WHERE v.verdict = 'unstable') AS unstable,
+       count(*) FILTER (WHERE v.verdict = 'steady') AS steady,
+       count(*) FILTER (WHERE v.verdict IN ('regression', 'fixed', 'unstable')) > 0 AS has_changes
+FROM settled s LEFT JOIN verdicts v ON v.name = s.name GROUP BY s.name"""
+
+STATUS_TIMELINE_SQL = "WITH " + _HISTORY_CTE_SQL + """
+SELECT name, platform, config_name, path,
+       array_to_string(list_transform(list_reverse(statuses),
+                       lambda x: CASE WHEN x = 'PASS' THEN 'P' WHEN x = 'FAIL' THEN 'F' ELSE '?' END), ' ')
+         AS timeline,
+       last_test_id AS latest_test_id
+FROM verdicts WHERE verdict <> 'steady'"""
+
+REGRESSION_WINDOW_SQL = "WITH " + _HISTORY_CTE_SQL + """,
+reg AS (SELECT name, platform, config_name, path, length(code) - length(ltrim(code, 'F')) AS nf
+        FROM verdicts WHERE verdict = 'regression')
+SELECT g.name, g.platform, g.config_name, g.path,
+       p.test_id AS last_pass_id, p.git_commit_hash AS last_pass_commit, p.start_time AS last_pass_time,
+       f.test_id AS first_fail_id, f.git_commit_hash AS first_fail_commit, f.start_time AS first_fail_time
+FROM reg g
+JOIN (SELECT *, row_number() OVER (PARTITION BY name, platform, config_name, path ORDER BY rn) AS k FROM history) f
+  ON f.name = g.name AND f.platform IS NOT DISTINCT FROM g.platform
+ AND f.config_name IS NOT DISTINCT FROM g.config_name AND f.path = g.path AND f.k = g.nf
+JOIN (SELECT *, row_number() OVER (PARTITION BY name, platform, config_name, path ORDER BY rn) AS k FROM history) p
+  ON p.name = g.name AND p.platform IS NOT DISTINCT FROM g.platform
+ AND p.config_name IS NOT DISTINCT FROM g.config_name AND p.path = g.path AND p.k = g.nf + 1"""
+
+_SEQUENCES_CTE_SQL = RUNS_CTE_SQL + """,
+seq AS (
+  SELECT git_repository_url, git_repository_branch, platform, config_name, path, CAST(count(*) AS INTEGER) AS runs,
+         string_agg(CASE WHEN status = 'PASS' THEN 'P' WHEN status = 'FAIL' THEN 'F' ELSE 'O' END, ''
+                    ORDER BY start_time DESC NULLS LAST, test_id) AS code,
+         count(DISTINCT status) + CAST(bool_or(status IS NULL) AS INTEGER) AS n_status
+  FROM runs WHERE platform IS NOT NULL GROUP BY ALL
+),
+classified AS (
+  SELECT *, CASE WHEN n_status = 1 THEN 'steady' WHEN regexp_matches(code, '^F+P+$') THEN 'regression'
+                 WHEN regexp_matches(code, '^P+F+$') THEN 'fixed' ELSE 'unstable' END AS verdict
+  FROM seq
+)"""
+
+CLASSIFY_STATUS_SEQUENCES_SQL = "WITH " + _SEQUENCES_CTE_SQL + """
+SELECT git_repository_url, git_repository_branch, platform, config_name, path, verdict, runs FROM classified"""
+
+FLAKY_PATHS_SQL = "WITH " + _SEQUENCES_CTE_SQL + """
+SELECT path, series, unstable, unstable / series AS unstable_share,
+       CAST(row_number() OVER (ORDER BY unstable DESC, path) AS INTEGER) AS rank
+FROM (SELECT path, count(*) AS series, count(*) FILTER (WHERE verdict = 'unstable') AS unstable
+      FROM classified GROUP BY path)"""
+
+WATCH_PATH_MATCH_SQL = """
+SELECT w.name, p.path, p.runs
+FROM watchlist w JOIN (SELECT path, count(DISTINCT id) AS runs FROM tests GROUP BY path) p
+  ON p.path LIKE coalesce(w.path, '%')"""
+
+PLATFORM_DAILY_FAILURES_SQL = """
+SELECT platform, CAST(start_time AS DATE) AS day, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'PASS') AS passes, count(*) FILTER (WHERE status = 'FAIL') AS fails,
+       count(*) FILTER (WHERE status IS NULL OR status NOT IN ('PASS', 'FAIL')) AS other,
+       count(*) FILTER (WHERE status = 'FAIL') / count(*) AS fail_rate
+FROM (SELECT DISTINCT id, start_time, status, """ + PLATFORM_SQL.format(c="environment_misc") + """ AS platform
+      FROM tests)
+WHERE start_time IS NOT NULL AND platform IS NOT NULL GROUP BY ALL"""

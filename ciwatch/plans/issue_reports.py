@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ciwatch.functions.json import log_excerpt
-from ciwatch.operators.impact import affected_builds, affected_platforms, last_clean_pass
-from ciwatch.operators.issues import issue_details, kinded_new_issues, new_issues
+from ciwatch.operators.impact import AFFECTED_BUILDS_SQL, affected_builds, affected_platforms, last_clean_pass
+from ciwatch.operators.issues import (
+    ISSUE_DETAILS_SQL, NEW_ISSUES_SQL, issue_details, kinded_new_issues, new_issues,
+)
 from ciwatch.operators.ledger import pending_issues
 from ciwatch.operators.ranking import bounded_broadcast
 from ciwatch.operators.reports import (
@@ -118,3 +120,44 @@ def new_issue_digest(tables: ResultTables, ledger: DataFrame, opts: RunOptions)
     return fresh.select(
         F.col("id").alias("issue_id"), "type", "version", "first_seen", "comment", "tree_name",
         "git_commit_hash", "incident_count", F.concat(F.lit(opts.issue_link_base), "id").alias("dashboard"))
+
+
+# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+ALL_ISSUE_REPORTS_SQL = """
+WITH details AS (""" + ISSUE_DETAILS_SQL + """),
+variants AS (SELECT DISTINCT issue_id FROM (""" + AFFECTED_BUILDS_SQL + """))
+SELECT d.id AS issue_id, d.version,
+       CASE WHEN bool_or(d.context_kind = 'build') AND bool_or(v.issue_id IS NOT NULL) THEN 'build'
+            WHEN bool_or(d.context_kind = 'boot') AND NOT coalesce(bool_or(d.context_kind = 'build'), false) THEN 'boot'
+            ELSE 'none' END AS kind
+FROM details d LEFT JOIN variants v ON v.issue_id = d.id GROUP BY d.id, d.version"""
+
+_KINDED_NEW_SQL = """
+WITH new AS (""" + NEW_ISSUES_SQL + """),
+kinded AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY (type = 'build') DESC, (context_kind = 'build') DESC) AS kr
+    FROM (SELECT *, CASE WHEN coalesce(build_id, '') <> '' THEN 'build'
+                         WHEN coalesce(test_id, '') <> '' THEN 'boot' END AS type FROM new)
+    WHERE type IS NOT NULL)
+  WHERE kr = 1
+)"""
+
+NEW_ISSUE_DIGEST_SQL = _KINDED_NEW_SQL + """
+SELECT id AS issue_id, type, version, first_seen, comment, tree_name, git_commit_hash, incident_count,
+       'https://dash.example.org/issue/' || id AS dashboard
+FROM kinded WHERE id NOT IN (SELECT issue_id FROM ledger)"""
+
+REGISTER_NEW_ISSUES_SQL = _KINDED_NEW_SQL + """
+SELECT issue_id, comment, type, first_seen, dashboard, sent, "ignore", message_id, false AS added FROM ledger
+UNION ALL
+SELECT id, comment, type, first_seen, 'https://dash.example.org/issue/' || id, false, false, NULL, true
+FROM kinded WHERE id NOT IN (SELECT issue_id FROM ledger)"""
+
+REPORT_TIME_TEXT_SQL = """
+SELECT issue_id, strftime(first_seen, '%Y-%m-%d %H:%M') || ' UTC' AS minute_text,
+       strftime(first_seen, '%Y-%m-%d %H:%M:%S')
+         || CASE WHEN microsecond(first_seen) % 1000000 <> 0
+                 THEN '.' || lpad(CAST(microsecond(first_seen) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
+         || '+00:00' AS full_text
+FROM (""" + NEW_ISSUE_DIGEST_SQL + ")"

@@ -46,3 +46,12 @@ def recipient_lists(recipients: DataFrame) -> DataFrame:
         .cast("int").alias("address_count"),
         join_list(F.col("addresses"), ", ").alias("joined"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+WATCHLIST_ENTRIES_SQL = "SELECT name, giturl, branch, coalesce(path, '%') AS path_pattern FROM watchlist"
+
+RECIPIENT_LISTS_SQL = """
+SELECT tree_name, CAST(coalesce(len(addresses), 0) AS INTEGER) AS address_count,
+       CASE WHEN len(addresses) > 0 THEN array_to_string(addresses, ', ') END AS joined
+FROM recipients"""
