@@ -24,6 +24,7 @@ from ciwatch.sources.config import read_recipients, read_watchlist, recipient_li
 from ciwatch.sources.config import watchlist_entries as watchlist_entries_of
 from ciwatch.sources.ledger_store import import_ledger_json
 from ciwatch.sources.results import ResultTables
+from ciwatch.streaming import jobs as stream_jobs
 
 # The instant the result extracts were cut at; jobs run "as of" it.
 EXTRACT_AS_OF = datetime(2026, 12, 1, tzinfo=timezone.utc)
@@ -375,3 +376,43 @@ def write_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return outbox.run_outbox(spark, _tables(spark, folder), read_watchlist(spark, folder),
                              read_recipients(spark, folder), _table(spark, folder, "ledger"), options(),
                              FOLDER_RUN_ID, f"{work_dir(spark, folder, 'write_outbox')}/outbox")
+
+
+# Streams -----------------------------------------------------------------
+# Each stream reads its relation's files from the folder as they arrive; a
+# second call resumes from the checkpoint and returns the same stored result.
+
+def stream_load_tests(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    base = work_dir(spark, folder, "stream_load_tests")
+    return stream_jobs.load_tests_stream(spark, folder, f"{base}/results", f"{base}/quarantine", f"{base}/checkpoint",
+                                         glob="tests.parquet")
+
+
+def stream_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    base = work_dir(spark, folder, "stream_incident_counts")
+    return stream_jobs.incident_counts_stream(spark, folder, f"{base}/counts", f"{base}/checkpoint",
+                                              glob="incidents.parquet")
+
+
+def stream_new_issues(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    base = work_dir(spark, folder, "stream_new_issues")
+    return stream_jobs.new_issues_stream(spark, folder, _table(spark, folder, "ledger"), f"{base}/announced",
+                                         f"{base}/events", f"{base}/checkpoint", options(), glob="issues.parquet")
+
+
+def stream_settled_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    base = work_dir(spark, folder, "stream_settled_checkouts")
+    return stream_jobs.settled_checkouts_stream(spark, folder, read_watchlist(spark, folder), f"{base}/settled",
+                                                f"{base}/checkpoint", options(), glob="checkouts.parquet")
+
+
+def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    base = work_dir(spark, folder, "stream_status_changes")
+    return stream_jobs.status_changes_stream(spark, folder, t.builds, t.checkouts, f"{base}/history",
+                                             f"{base}/updates", f"{base}/checkpoint", options(),
+                                             glob="tests.parquet")

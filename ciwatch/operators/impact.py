@@ -376,7 +376,7 @@ JOIN (SELECT issue_id, tree_name, count(DISTINCT incident_id) AS incidents FROM
 WHERE f.rn = 1"""
 
 ISSUE_DAILY_ACTIVITY_SQL = """
-SELECT issue_id, CAST(_timestamp AS DATE) AS day, count(*) AS incidents,
+SELECT issue_id, CAST(_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS incidents,
        count(*) FILTER (WHERE coalesce(build_id, '') <> '') AS builds,
        count(*) FILTER (WHERE coalesce(test_id, '') <> '') AS tests
 FROM (SELECT DISTINCT * FROM incidents) GROUP BY ALL"""

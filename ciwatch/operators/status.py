@@ -403,7 +403,7 @@ FROM watchlist w JOIN (SELECT path, count(DISTINCT id) AS runs FROM tests GROUP
   ON p.path LIKE coalesce(w.path, '%')"""
 
 PLATFORM_DAILY_FAILURES_SQL = """
-SELECT platform, CAST(start_time AS DATE) AS day, count(*) AS runs,
+SELECT platform, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS runs,
        count(*) FILTER (WHERE status = 'PASS') AS passes, count(*) FILTER (WHERE status = 'FAIL') AS fails,
        count(*) FILTER (WHERE status IS NULL OR status NOT IN ('PASS', 'FAIL')) AS other,
        count(*) FILTER (WHERE status = 'FAIL') / count(*) AS fail_rate

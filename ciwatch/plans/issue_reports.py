@@ -155,8 +155,8 @@ SELECT id, comment, type, first_seen, 'https://dash.example.org/issue/' || id, f
 FROM kinded WHERE id NOT IN (SELECT issue_id FROM ledger)"""
 
 REPORT_TIME_TEXT_SQL = """
-SELECT issue_id, strftime(first_seen, '%Y-%m-%d %H:%M') || ' UTC' AS minute_text,
-       strftime(first_seen, '%Y-%m-%d %H:%M:%S')
+SELECT issue_id, strftime(first_seen AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M') || ' UTC' AS minute_text,
+       strftime(first_seen AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')
          || CASE WHEN microsecond(first_seen) % 1000000 <> 0
                  THEN '.' || lpad(CAST(microsecond(first_seen) % 1000000 AS VARCHAR), 6, '0') ELSE '' END
          || '+00:00' AS full_text
