@@ -255,7 +255,7 @@ def issue_daily_activity(incidents: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+# Independent DuckDB SQL over the raw tables, stating what each job returns.
 AFFECTED_BUILDS_SQL = """
 SELECT issue_id, config_name, architecture, compiler, build_id, checkout_id, build_timestamp, start_time FROM (
   SELECT n.issue_id, b.config_name, b.architecture, b.compiler, b.id AS build_id, b.checkout_id,

@@ -198,7 +198,7 @@ def kinded_new_issues(new: DataFrame) -> DataFrame:
     ])
 
 
-# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+# Independent DuckDB SQL over the raw tables, stating what each job returns.
 AS_OF_SQL = "TIMESTAMPTZ '2026-12-01 00:00:00+00'"
 NEW_ISSUE_CUTOFF_SQL = f"({AS_OF_SQL} - INTERVAL 4 DAY)"
 

@@ -132,7 +132,7 @@ def found_events(entries: DataFrame, run_id: str, event_time) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+# Independent DuckDB SQL over the raw tables, stating what each job returns.
 PENDING_ISSUES_SQL = """
 SELECT * FROM ledger WHERE NOT coalesce(sent, false) AND NOT coalesce("ignore", false)"""
 

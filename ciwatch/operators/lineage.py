@@ -127,7 +127,7 @@ def incident_lineage_table(incidents: DataFrame, tests: DataFrame, builds: DataF
     return incident_lineage(incidents, tests, builds, checkouts).select(*LINEAGE_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+# Independent DuckDB SQL over the raw tables, stating what each job returns.
 PLATFORM_SQL = ("CASE WHEN json_valid({c}) THEN json_extract_string({c}, '$.platform') END")
 
 RUNS_CTE_SQL = """

@@ -69,7 +69,7 @@ def origin_scope_counts(tables: ResultTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+# Independent DuckDB SQL over the raw tables, stating what each job returns.
 ORIGIN_SCOPE_COUNTS_SQL = """
 SELECT 'checkouts' AS relation, origin, count(*) AS rows FROM (SELECT DISTINCT * FROM checkouts) GROUP BY origin
 UNION ALL SELECT 'tests', origin, count(*) FROM (SELECT DISTINCT * FROM tests) GROUP BY origin

@@ -277,7 +277,7 @@ def platform_daily_failures(tests: DataFrame) -> DataFrame:
         .select("platform", "day", "runs", "passes", "fails", "other", "fail_rate"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+# Independent DuckDB SQL over the raw tables, stating what each job returns.
 SETTLED_CTE_SQL = """
 settled AS (
   SELECT * FROM (

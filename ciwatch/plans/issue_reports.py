@@ -122,7 +122,7 @@ def new_issue_digest(tables: ResultTables, ledger: DataFrame, opts: RunOptions)
         "git_commit_hash", "incident_count", F.concat(F.lit(opts.issue_link_base), "id").alias("dashboard"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+# Independent DuckDB SQL over the raw tables, stating what each job returns.
 ALL_ISSUE_REPORTS_SQL = """
 WITH details AS (""" + ISSUE_DETAILS_SQL + """),
 variants AS (SELECT DISTINCT issue_id FROM (""" + AFFECTED_BUILDS_SQL + """))

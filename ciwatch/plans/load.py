@@ -44,23 +44,28 @@ def classify_rows(tables: ResultTables) -> dict[str, DataFrame]:
     return out
 
 
-def load_results(spark: SparkSession, tables: ResultTables, target: str) -> DataFrame:
+def load_results(spark: SparkSession, tables: ResultTables, target: str, load_id: str = "load") -> DataFrame:
     """Write clean and quarantined tables below ``target`` and return their row counts.
 
-    Clean tests are partitioned by arrival date. Every table is overwritten, so a
-    rerun replaces its output instead of adding to it.
+    Every table is partitioned by ``load_id`` (clean tests also by arrival date)
+    and written with partition overwrite: a rerun of the same load replaces its
+    own partition instead of adding to it, and other loads stay untouched.
     """
     target = target.rstrip("/")
     counts = []
     for name, rows in classify_rows(tables).items():
+        rows = rows.withColumn("load_id", F.lit(load_id))
         clean = rows.filter(F.col("reason").isNull()).drop("reason")
         bad = rows.filter(F.col("reason").isNotNull())
-        writer = clean.withColumn("arrival_date", F.to_date("_timestamp")).write.mode("overwrite")
+        parts = ["load_id"]
         if name == "tests":
-            writer = writer.partitionBy("arrival_date")
-        writer.parquet(f"{target}/clean/{name}")
-        bad.write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
-        for outcome, sub in (("clean", "clean"), ("quarantined", "quarantine")):
-            counts.append(spark.read.parquet(f"{target}/{sub}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+            clean = clean.withColumn("arrival_date", F.to_date("_timestamp"))
+            parts.append("arrival_date")
+        for outcome, df, sub, keys in (("clean", clean, "clean", parts), ("quarantined", bad, "quarantine", ["load_id"])):
+            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*keys).parquet(f"{target}/{sub}/{name}"))
+            written = (spark.read.schema(df.schema).parquet(f"{target}/{sub}/{name}")
+                       .filter(F.col("load_id") == load_id))
+            counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
                           .select(F.lit(name).alias("relation"), F.lit(outcome).alias("outcome"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

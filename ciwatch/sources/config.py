@@ -48,7 +48,7 @@ def recipient_lists(recipients: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables, used to check the DataFrame jobs.
+# Independent DuckDB SQL over the raw tables, stating what each job returns.
 WATCHLIST_ENTRIES_SQL = "SELECT name, giturl, branch, coalesce(path, '%') AS path_pattern FROM watchlist"
 
 RECIPIENT_LISTS_SQL = """

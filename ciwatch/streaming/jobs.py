@@ -187,7 +187,7 @@ def status_changes_stream(spark: SparkSession, source_dir: str, builds: DataFram
     return series_verdicts(latest_snapshot(spark, history_path, HISTORY))
 
 
-# Reference SQL (DuckDB) for the final state of each stream over a whole table.
+# Independent DuckDB SQL for the final state of each stream over a whole table.
 LOAD_TESTS_SQL = """
 SELECT DISTINCT *, coalesce(CASE WHEN json_valid(environment_misc)
                                  THEN json_type(environment_misc, '$.platform') = 'VARCHAR' END, false) AS valid_platform

@@ -178,6 +178,7 @@ def test_register_twice_adds_once(spark):
 
 
 def test_route_cc_order(spark):
+    # Addresses and tree names are made up for the test.
     recipients = spark.createDataFrame([("trunk", ["a@example.org", " B@example.org"]), ("empty", [])],
                                        "tree_name string, addresses array<string>")
     reports = spark.createDataFrame([("r1", "issue", "trunk"), ("r2", "summary", "empty"), ("r3", "digest", None)],

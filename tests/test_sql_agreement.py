@@ -50,7 +50,7 @@ _CONNECTIONS = {}
 
 @pytest.mark.parametrize("extract", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, extract, name):
+def test_job_matches_sql(spark, data_dir, extract, name):
     folder = os.path.join(data_dir, extract)
     if folder not in _CONNECTIONS:
         _CONNECTIONS[folder] = duck_connection(folder)

@@ -54,4 +54,6 @@ def test_load_results_rerun_overwrites(spark, data_dir, scratch):
     for r in first:
         total[r["relation"]] += r["row_count"]
     assert total["tests"] == tables.tests.distinct().count()
-    assert "reason" in spark.read.parquet(f"{scratch}/quarantine/tests").columns
+    quarantined = {r["relation"]: r["row_count"] for r in first if r["outcome"] == "quarantined"}
+    assert quarantined["builds"] > 0
+    assert "reason" in spark.read.parquet(f"{scratch}/quarantine/builds").columns
