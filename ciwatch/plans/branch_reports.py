@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ciwatch.operators.filters import hardware_filter, like_pattern
-from ciwatch.operators.lineage import test_runs
+from ciwatch.operators.lineage import RUNS_CTE_SQL, test_runs
 from ciwatch.operators.ranking import bounded_broadcast, first_per_key, top_n_per_key
 from ciwatch.operators.reports import branch_summary_body, branch_summary_subject, status_sections
 from ciwatch.operators.status import (
@@ -124,3 +124,62 @@ def status_backfill(spark: SparkSession, tables: ResultTables, watchlist: DataFr
     for c in ("regressions", "fixed", "unstable", "steady"):
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
     return out
+
+
+# Independent DuckDB SQL over the raw tables, stating what the daily replay returns.
+STATUS_BACKFILL_SQL = """
+WITH days AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-11-02 00:00:00+00', TIMESTAMPTZ '2026-12-01 00:00:00+00',
+                                INTERVAL 1 DAY)) AS as_of
+),
+settled AS (
+  SELECT * FROM (
+    SELECT d.as_of, w.name, coalesce(w.path, '%') AS path_pattern, c.id AS checkout_id, c.git_commit_hash,
+           c.git_repository_url, c.git_repository_branch,
+           row_number() OVER (PARTITION BY d.as_of, w.name ORDER BY c._timestamp DESC, c.id) AS rn
+    FROM days d
+    JOIN checkouts c ON c._timestamp < d.as_of
+                    AND c._timestamp BETWEEN d.as_of - INTERVAL 29 HOUR AND d.as_of - INTERVAL 5 HOUR
+    JOIN watchlist w ON c.git_repository_url = w.giturl AND c.git_repository_branch = w.branch
+    WHERE c.origin = 'ci')
+  WHERE rn = 1
+),
+""" + RUNS_CTE_SQL + """,
+pairs AS (
+  SELECT s.as_of, s.name, s.path_pattern, k.id AS copy_id, r.*
+  FROM settled s
+  JOIN checkouts k ON k.git_commit_hash = s.git_commit_hash AND k._timestamp < s.as_of
+  JOIN runs r ON r.git_repository_url = s.git_repository_url AND r.git_repository_branch = s.git_repository_branch
+             AND r.checkout_timestamp < k._timestamp
+  WHERE r.origin = 'ci' AND r.test_timestamp < s.as_of AND r.build_timestamp < s.as_of
+    AND r.checkout_timestamp < s.as_of
+),
+history AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY as_of, name, path
+                                 ORDER BY start_time DESC NULLS LAST, test_id, copy_id) AS rn
+    FROM pairs
+    WHERE path LIKE path_pattern AND platform IS NOT NULL AND platform <> 'kubernetes'
+      AND checkout_timestamp >= as_of - INTERVAL 25 DAY AND build_timestamp >= as_of - INTERVAL 25 DAY
+      AND test_timestamp >= as_of - INTERVAL 25 DAY)
+  WHERE rn <= 9
+),
+series AS (
+  SELECT as_of, name, platform, config_name, path,
+         string_agg(CASE WHEN status = 'PASS' THEN 'P' WHEN status = 'FAIL' THEN 'F' ELSE 'O' END, '' ORDER BY rn)
+           AS code,
+         count(DISTINCT status) + CAST(bool_or(status IS NULL) AS INTEGER) AS n_status
+  FROM history GROUP BY ALL
+),
+verdicts AS (
+  SELECT *, CASE WHEN n_status = 1 THEN 'steady' WHEN regexp_matches(code, '^F+P+$') THEN 'regression'
+                 WHEN regexp_matches(code, '^P+F+$') THEN 'fixed' ELSE 'unstable' END AS verdict
+  FROM series
+)
+SELECT s.as_of, s.name, s.checkout_id,
+       count(*) FILTER (WHERE v.verdict = 'regression') AS regressions,
+       count(*) FILTER (WHERE v.verdict = 'fixed') AS fixed,
+       count(*) FILTER (WHERE v.verdict = 'unstable') AS unstable,
+       count(*) FILTER (WHERE v.verdict = 'steady') AS steady
+FROM settled s LEFT JOIN verdicts v ON v.as_of = s.as_of AND v.name = s.name
+GROUP BY s.as_of, s.name, s.checkout_id"""

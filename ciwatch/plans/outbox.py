@@ -41,3 +41,20 @@ def run_outbox(spark: SparkSession, tables: ResultTables, watchlist: DataFrame,
         return rows
     write_outbox(rows, outbox_path)
     return read_outbox(spark, outbox_path, run_id)
+
+
+def publish_reports(spark: SparkSession, reports: DataFrame, kind: str, key_col: str, recipients: DataFrame,
+                    opts: RunOptions, run_id: str, outbox_path: str, preview: bool = False) -> DataFrame:
+    """Address one kind of report (rows with ``tree_name``, ``subject``, ``body``) and write it.
+
+    Each report becomes one outbox row keyed by ``key_col``. The run's partition
+    is replaced, so publishing again in the same run rewrites the same rows. In
+    preview mode the addressed rows are returned and nothing is written.
+    """
+    rows = route_reports(reports.select(F.lit(kind).alias("kind"), F.col(key_col).alias("report_key"),
+                                        "tree_name", "subject", "body"), recipients, opts)
+    rows = rows.withColumn("run_id", F.lit(run_id)).select(*OUTBOX_COLUMNS)
+    if preview:
+        return rows
+    write_outbox(rows, outbox_path)
+    return read_outbox(spark, outbox_path, run_id)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from ciwatch import jobs
-from ciwatch.plans import ledger_runs, load, outbox
+from ciwatch.plans import issue_reports as issue_reports_plan, ledger_runs, load, outbox
 from ciwatch.sources.config import read_recipients, read_watchlist
 from ciwatch.sources.ledger_store import current_ledger, read_events
 from ciwatch.sources.results import ResultTables
@@ -57,3 +57,14 @@ def test_load_results_rerun_overwrites(spark, data_dir, scratch):
     quarantined = {r["relation"]: r["row_count"] for r in first if r["outcome"] == "quarantined"}
     assert quarantined["builds"] > 0
     assert "reason" in spark.read.parquet(f"{scratch}/quarantine/builds").columns
+
+
+def test_publish_issue_reports_once_per_issue(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.01")
+    tables = ResultTables.read(spark, folder)
+    recipients = read_recipients(spark, folder)
+    reports = issue_reports_plan.boot_issue_reports(tables, recipients, jobs.options())
+    for _ in range(2):
+        written = outbox.publish_reports(spark, reports, "issue", "issue_id", recipients, jobs.options(), "b1",
+                                         f"{scratch}/outbox")
+    assert written.count() == written.select("report_key").distinct().count() == reports.count()
