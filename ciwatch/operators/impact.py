@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ciwatch.functions.text import join_list
-from ciwatch.operators.filters import non_empty, time_cutoff
+from ciwatch.operators.filters import (
+    boot_filter, lookback_filter, non_empty, passing_filter, scope_filter,
+)
 from ciwatch.operators.lineage import (
     LINEAGE_CTE_SQL, PLATFORM_SQL, RUNS_CTE_SQL, builds_view, incident_lineage, test_runs, tests_view,
 )
@@ -42,8 +44,7 @@ def affected_builds(incidents: DataFrame, builds: DataFrame) -> DataFrame:
 def _boot_incident_tests(incidents: DataFrame, tests: DataFrame, opts: RunOptions) -> DataFrame:
     inc = incidents.filter(F.col("test_id").isNotNull()).select(
         F.col("id").alias("incident_id"), "issue_id", "test_id")
-    boot = (tests_view(tests.filter(F.col("path").isin(list(opts.boot_paths))))
-            .filter(F.col("platform").isNotNull()))
+    boot = tests_view(boot_filter(tests, "path", opts.boot_paths)).filter(F.col("platform").isNotNull())
     return inc.join(boot, "test_id").dropDuplicates(["test_id", "incident_id"])
 
 
@@ -126,7 +127,7 @@ def pass_candidates(tables: ResultTables, opts: RunOptions, onset_rows: DataFram
     ons = (onset_rows if onset_rows is not None else onsets(tables, opts)).withColumn(
         "day", F.to_date("onset"))
     keys = ons.select(*PASS_KEYS).distinct()
-    passes = (test_runs(tables.tests.filter((F.col("origin") == opts.origin) & (F.col("status") == "PASS")),
+    passes = (test_runs(passing_filter(scope_filter(tables.tests, "origin", opts.origin)),
                         tables.builds, tables.checkouts)
               .filter(F.col("platform").isNotNull())
               .join(keys, PASS_KEYS, "left_semi")
@@ -167,9 +168,8 @@ def last_clean_pass(tables: ResultTables, opts: RunOptions) -> DataFrame:
     """
     ons = onsets(tables, opts).drop("onset")
     keys = ons.select(*PASS_KEYS).distinct()
-    cutoff = time_cutoff(opts.as_of, opts.clean_pass_window)
-    passes = (test_runs(tables.tests.filter((F.col("status") == "PASS") & (F.col("_timestamp") >= cutoff)),
-                        tables.builds, tables.checkouts.filter(F.col("origin") == opts.origin))
+    recent = lookback_filter(passing_filter(tables.tests), "_timestamp", opts.as_of, opts.clean_pass_window)
+    passes = (test_runs(recent, tables.builds, scope_filter(tables.checkouts, "origin", opts.origin))
               .filter(F.col("platform").isNotNull())
               .join(keys, PASS_KEYS, "left_semi"))
     best = first_per_key(passes, [*PASS_KEYS, "git_commit_hash"], clean_pass_order()).select(

@@ -13,49 +13,63 @@ from ciwatch.sources.results import COPY_KEYS, ResultTables
 LATE_AFTER_SECONDS = 12 * 3600
 
 
-def _count(df: DataFrame, relation: str, problem: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(relation).alias("relation"), F.lit(problem).alias("problem"), "rows")
-
-
 def _distinct(tables: ResultTables, name: str) -> DataFrame:
     return getattr(tables, name).dropDuplicates(list(COPY_KEYS[name]))
 
 
+def _deduplicated(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per key (copies are identical) with ``_copies``, the number of repeats."""
+    others = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"),
+                                 *[F.first(c).alias(c) for c in others])
+
+
+def _known(ids: DataFrame, flag: str) -> DataFrame:
+    return ids.distinct().withColumn(flag, F.lit(True))
+
+
+def _problems(stats: DataFrame, relation: str) -> DataFrame:
+    cols = [c for c in stats.columns]
+    return stats.unpivot([], cols, "problem", "rows").select(
+        F.lit(relation).alias("relation"), "problem", F.col("rows").cast("long").alias("rows"))
+
+
 def data_quality_report(tables: ResultTables) -> DataFrame:
     """One row per relation and problem found, with the number of affected rows.
 
     Counts are over distinct rows, except ``repeated`` (rows minus distinct rows).
+    Each relation is scanned once: copies are folded by key and every check
+    of that relation is one conditional count of a single aggregate.
     """
-    parts = []
-    for name in ("checkouts", "builds", "tests", "incidents", "issues"):
-        df = getattr(tables, name)
-        parts.append(df.agg((F.count(F.lit(1)) - F.count_distinct(*[F.col(k) for k in COPY_KEYS[name]]))
-                            .alias("rows")).select(F.lit(name).alias("relation"),
-                                                   F.lit("repeated").alias("problem"), "rows"))
-    builds, tests, incidents = (_distinct(tables, n) for n in ("builds", "tests", "incidents"))
-    checkout_ids = tables.checkouts.select(F.col("id").alias("checkout_id"))
-    build_ids = tables.builds.select(F.col("id").alias("build_id"))
-    test_ids = tables.tests.select(F.col("id").alias("test_id"))
-    parts.append(_count(builds.join(checkout_ids, "checkout_id", "left_anti"), "builds", "dangling_checkout"))
-    parts.append(_count(tests.join(build_ids, "build_id", "left_anti"), "tests", "dangling_build"))
-
-    has_test, has_build = non_empty(F.col("test_id")), non_empty(F.col("build_id"))
-    test_known = test_ids.distinct().withColumn("_t", F.lit(True))
-    build_known = build_ids.withColumn("_b", F.lit(True))
-    checked = (incidents.join(test_known, "test_id", "left").join(build_known, "build_id", "left"))
-    dangling = (has_test & F.col("_t").isNull()) | (has_build & F.col("_b").isNull())
-    parts.append(_count(checked.filter(dangling), "incidents", "dangling_target"))
-    parts.append(_count(incidents.filter(~has_test & ~has_build), "incidents", "no_target"))
-
-    issue_ids = tables.issues.select(F.col("id").alias("issue_id")).distinct()
-    versions = tables.issues.select(F.col("id").alias("issue_id"), F.col("version").alias("issue_version")).distinct()
-    parts.append(_count(incidents.join(issue_ids, "issue_id", "left_anti"), "incidents", "unknown_issue"))
-    parts.append(_count(incidents.join(issue_ids, "issue_id", "left_semi")
-                        .join(versions, ["issue_id", "issue_version"], "left_anti"), "incidents", "unknown_version"))
-    parts.append(_count(tests.filter(platform_of(F.col("environment_misc")).isNull()), "tests", "bad_platform"))
+    repeats = F.sum(F.col("_copies") - 1).alias("repeated")
+    checkout_ids = _known(tables.checkouts.select(F.col("id").alias("checkout_id")), "_co")
+    build_ids = _known(tables.builds.select(F.col("id").alias("build_id")), "_bu")
+    test_ids = _known(tables.tests.select(F.col("id").alias("test_id")), "_te")
+    issue_ids = _known(tables.issues.select(F.col("id").alias("issue_id")), "_is")
+    versions = _known(tables.issues.select(F.col("id").alias("issue_id"), F.col("version").alias("issue_version")),
+                      "_ve")
+
+    checkouts = _deduplicated(tables.checkouts, COPY_KEYS["checkouts"]).agg(repeats)
+    issues = _deduplicated(tables.issues, COPY_KEYS["issues"]).agg(repeats)
+    builds = (_deduplicated(tables.builds, COPY_KEYS["builds"]).join(checkout_ids, "checkout_id", "left")
+              .agg(repeats, F.count_if(F.col("_co").isNull()).alias("dangling_checkout")))
     late = (F.unix_micros("_timestamp") - F.unix_micros("start_time")) > LATE_AFTER_SECONDS * 1_000_000
-    parts.append(_count(tests.filter(late), "tests", "late"))
+    tests = (_deduplicated(tables.tests, COPY_KEYS["tests"]).join(build_ids, "build_id", "left")
+             .agg(repeats, F.count_if(F.col("_bu").isNull()).alias("dangling_build"),
+                  F.count_if(platform_of(F.col("environment_misc")).isNull()).alias("bad_platform"),
+                  F.count_if(late).alias("late")))
+    has_test, has_build = non_empty(F.col("test_id")), non_empty(F.col("build_id"))
+    incidents = (_deduplicated(tables.incidents, COPY_KEYS["incidents"])
+                 .join(test_ids, "test_id", "left").join(build_ids, "build_id", "left")
+                 .join(issue_ids, "issue_id", "left").join(versions, ["issue_id", "issue_version"], "left")
+                 .agg(repeats,
+                      F.count_if((has_test & F.col("_te").isNull()) | (has_build & F.col("_bu").isNull()))
+                      .alias("dangling_target"),
+                      F.count_if(~has_test & ~has_build).alias("no_target"),
+                      F.count_if(F.col("_is").isNull()).alias("unknown_issue"),
+                      F.count_if(F.col("_is").isNotNull() & F.col("_ve").isNull()).alias("unknown_version")))
+    parts = [_problems(checkouts, "checkouts"), _problems(builds, "builds"), _problems(tests, "tests"),
+             _problems(incidents, "incidents"), _problems(issues, "issues")]
     return reduce(DataFrame.unionByName, parts).filter(F.col("rows") > 0)
 
 
