@@ -15,7 +15,7 @@ from ciwatch.operators.filters import (
     boot_filter, lookback_filter, non_empty, passing_filter, scope_filter,
 )
 from ciwatch.operators.lineage import (
-    LINEAGE_CTE_SQL, PLATFORM_SQL, RUNS_CTE_SQL, builds_view, incident_lineage, test_runs, tests_view,
+    LINEAGE_CTE_SQL, PLATFORM_SQL, RUNS_CTE_SQL, builds_view, incident_lineage, runs_on_branches, tests_view,
 )
 from ciwatch.operators.ranking import (
     first_per_key, newest_first_key, oldest_first_key, top_n_per_key,
@@ -115,6 +115,11 @@ def onsets(tables: ResultTables, opts: RunOptions) -> DataFrame:
     )
 
 
+def _candidate_tests(tests: DataFrame, keys: DataFrame) -> DataFrame:
+    """Tests on a path some onset needs; the path filter reaches the scan side of the join."""
+    return tests.join(keys.select("path").distinct(), "path", "left_semi")
+
+
 def pass_candidates(tables: ResultTables, opts: RunOptions, onset_rows: DataFrame | None = None) -> DataFrame:
     """Up to ``pass_candidates`` newest passes strictly before each onset, ranked.
 
@@ -127,9 +132,8 @@ def pass_candidates(tables: ResultTables, opts: RunOptions, onset_rows: DataFram
     ons = (onset_rows if onset_rows is not None else onsets(tables, opts)).withColumn(
         "day", F.to_date("onset"))
     keys = ons.select(*PASS_KEYS).distinct()
-    passes = (test_runs(passing_filter(scope_filter(tables.tests, "origin", opts.origin)),
-                        tables.builds, tables.checkouts)
-              .filter(F.col("platform").isNotNull())
+    passes = (runs_on_branches(_candidate_tests(passing_filter(scope_filter(tables.tests, "origin", opts.origin)),
+                                                keys), tables.builds, tables.checkouts, keys)
               .join(keys, PASS_KEYS, "left_semi")
               .select(*PASS_KEYS, "test_id", "test_timestamp", "start_time", "git_commit_hash",
                       "tree_name")
@@ -169,8 +173,8 @@ def last_clean_pass(tables: ResultTables, opts: RunOptions) -> DataFrame:
     ons = onsets(tables, opts).drop("onset")
     keys = ons.select(*PASS_KEYS).distinct()
     recent = lookback_filter(passing_filter(tables.tests), "_timestamp", opts.as_of, opts.clean_pass_window)
-    passes = (test_runs(recent, tables.builds, scope_filter(tables.checkouts, "origin", opts.origin))
-              .filter(F.col("platform").isNotNull())
+    passes = (runs_on_branches(_candidate_tests(recent, keys), tables.builds,
+                               scope_filter(tables.checkouts, "origin", opts.origin), keys)
               .join(keys, PASS_KEYS, "left_semi"))
     best = first_per_key(passes, [*PASS_KEYS, "git_commit_hash"], clean_pass_order()).select(
         *PASS_KEYS, "git_commit_hash", "test_id", "start_time", "build_start_time")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ciwatch.functions.json import platform_of
+from ciwatch.operators.ranking import bounded_broadcast
 
 
 def tests_view(tests: DataFrame) -> DataFrame:
@@ -170,3 +171,22 @@ INCIDENT_LINEAGE_SQL = "WITH " + LINEAGE_CTE_SQL + """
 SELECT incident_id, kind, issue_id, issue_version, incident_timestamp, origin, build_id, test_id, test_path,
        checkout_id, tree_name, git_repository_url, git_repository_branch, git_commit_hash
 FROM lineage"""
+
+
+BRANCH_KEYS = ["git_repository_url", "git_repository_branch"]
+# Largest build set broadcast to the tasks scanning tests (about 150 bytes a row).
+BUILD_BROADCAST_LIMIT = 2_000_000
+
+
+def runs_on_branches(tests: DataFrame, builds: DataFrame, checkouts: DataFrame, branches: DataFrame) -> DataFrame:
+    """``test_runs`` restricted to checkouts of the given (url, branch) pairs.
+
+    The restriction is applied to checkouts first and carried to builds by a
+    semi join, so the tests table meets only the builds of those branches;
+    when that build set is small the join streams tests past a broadcast table
+    instead of shuffling them.
+    """
+    keys = branches.select(*BRANCH_KEYS).distinct()
+    co = checkouts.join(keys, BRANCH_KEYS, "left_semi")
+    bu = builds.join(co.select(F.col("id").alias("checkout_id")), "checkout_id", "left_semi")
+    return test_runs(tests, bounded_broadcast(bu, BUILD_BROADCAST_LIMIT), co)

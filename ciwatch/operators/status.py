@@ -13,7 +13,7 @@ from ciwatch.functions.json import platform_of
 from ciwatch.functions.status import FIXED, REGRESSION, STEADY, UNSTABLE, timeline_symbol
 from ciwatch.functions.text import form_encode
 from ciwatch.operators.filters import hardware_filter, like_pattern, settle_filter, time_cutoff
-from ciwatch.operators.lineage import PLATFORM_SQL, RUNS_CTE_SQL, test_runs
+from ciwatch.operators.lineage import PLATFORM_SQL, RUNS_CTE_SQL, runs_on_branches, test_runs
 from ciwatch.operators.ranking import (
     bounded_broadcast, first_per_key, global_position, newest_first_key, top_n_per_key,
 )
@@ -65,6 +65,11 @@ def anchor_copies(settled: DataFrame, checkouts: DataFrame, opts: RunOptions) ->
     return copies
 
 
+def _anchor_branches(settled: DataFrame) -> DataFrame:
+    return bounded_broadcast(settled.select("git_repository_url", "git_repository_branch").distinct(),
+                             WATCHLIST_BROADCAST_LIMIT)
+
+
 def history_pairs(tables: ResultTables, settled: DataFrame, opts: RunOptions,
                   runs: DataFrame | None = None) -> DataFrame:
     """(run, anchor copy) pairs: our-origin runs on the anchor's branch, older than the copy.
@@ -74,8 +79,8 @@ def history_pairs(tables: ResultTables, settled: DataFrame, opts: RunOptions,
     """
     copies = bounded_broadcast(anchor_copies(settled, tables.checkouts, opts), WATCHLIST_BROADCAST_LIMIT)
     if runs is None:
-        runs = test_runs(tables.tests.filter(F.col("origin") == opts.origin), tables.builds,
-                         tables.checkouts)
+        runs = runs_on_branches(tables.tests.filter(F.col("origin") == opts.origin), tables.builds,
+                                tables.checkouts, _anchor_branches(settled))
     older = (runs["checkout_timestamp"] <= copies["copy_timestamp"]) if opts.include_anchor else (
         runs["checkout_timestamp"] < copies["copy_timestamp"])
     return runs.join(copies, (runs["git_repository_url"] == copies["anchor_url"])
@@ -101,10 +106,10 @@ def recent_test_history(tables: ResultTables, settled: DataFrame, opts: RunOptio
     path, shared by every platform and configuration of that path.
     """
     cutoff = time_cutoff(opts.as_of, opts.history_window)
-    runs = test_runs(
+    runs = runs_on_branches(
         tables.tests.filter((F.col("origin") == opts.origin) & (F.col("_timestamp") >= cutoff)),
         tables.builds.filter(F.col("_timestamp") >= cutoff),
-        tables.checkouts.filter(F.col("_timestamp") >= cutoff))
+        tables.checkouts.filter(F.col("_timestamp") >= cutoff), _anchor_branches(settled))
     runs = hardware_filter(runs, "platform", opts.excluded_platforms)
     pairs = history_pairs(tables, settled, opts, runs).filter(
         like_pattern(F.col("path"), F.col("path_pattern")))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ciwatch.operators.filters import hardware_filter, like_pattern
-from ciwatch.operators.lineage import RUNS_CTE_SQL, test_runs
+from ciwatch.operators.lineage import RUNS_CTE_SQL, runs_on_branches
 from ciwatch.operators.ranking import bounded_broadcast, first_per_key, top_n_per_key
 from ciwatch.operators.reports import branch_summary_body, branch_summary_subject, status_sections
 from ciwatch.operators.status import (
@@ -105,8 +105,10 @@ def status_backfill(spark: SparkSession, tables: ResultTables, watchlist: DataFr
         copies = first_per_key(copies, ["as_of", "name"], [F.desc("copy_timestamp"), F.asc("copy_id")])
     copies = bounded_broadcast(copies, WATCHLIST_BROADCAST_LIMIT)
 
-    runs = hardware_filter(test_runs(tables.tests.filter(F.col("origin") == opts.origin), tables.builds,
-                                     tables.checkouts), "platform", opts.excluded_platforms)
+    branches = F.broadcast(entries.select(F.col("giturl").alias("git_repository_url"),
+                                          F.col("branch").alias("git_repository_branch")))
+    runs = hardware_filter(runs_on_branches(tables.tests.filter(F.col("origin") == opts.origin), tables.builds,
+                                            tables.checkouts, branches), "platform", opts.excluded_platforms)
     newest_arrival = F.greatest("test_timestamp", "build_timestamp", "checkout_timestamp")
     oldest_arrival = F.least("test_timestamp", "build_timestamp", "checkout_timestamp")
     older = (runs["checkout_timestamp"] <= copies["copy_timestamp"]) if opts.include_anchor else (
