@@ -9,6 +9,7 @@ the input folder, so reruns replace their own output.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -364,12 +365,21 @@ def all_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_subjects(spark: SparkSession, folder: str) -> DataFrame:
-    """Subject line of every report a run would produce, by kind and key."""
-    rows = outbox.outbox_rows(_tables(spark, folder), read_watchlist(spark, folder), read_recipients(spark, folder),
-                              _table(spark, folder, "ledger"), options(), FOLDER_RUN_ID)
-    boot = boot_issue_reports(spark, folder).select(F.lit("issue").alias("kind"), F.col("issue_id").alias("report_key"),
-                                                    "subject")
-    return rows.select("kind", "report_key", "subject").unionByName(boot)
+    """Subject line of every report: the digest, each build and boot issue, each branch summary."""
+    t, opts = _tables(spark, folder), options()
+    recipients, watch = read_recipients(spark, folder), read_watchlist(spark, folder)
+    details = issues.issue_details(t)
+    digest = render_digest_rows(issue_reports.new_issue_digest(t, _table(spark, folder, "ledger"), opts), opts)
+    parts = [
+        digest.select(F.lit("digest").alias("kind"), F.lit("digest").alias("report_key"), "subject"),
+        issue_reports.build_issue_reports(t, recipients, opts, details).select(
+            F.lit("issue").alias("kind"), F.col("issue_id").alias("report_key"), "subject"),
+        issue_reports.boot_issue_reports(t, recipients, opts, details).select(
+            F.lit("issue").alias("kind"), F.col("issue_id").alias("report_key"), "subject"),
+        branch_reports.branch_status_reports(t, watch, recipients, opts).select(
+            F.lit("summary").alias("kind"), F.col("name").alias("report_key"), "subject"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_outbox(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ciwatch.operators.lineage import (
     LINEAGE_CTE_SQL, PLATFORM_SQL, RUNS_CTE_SQL, builds_view, incident_lineage, runs_on_branches, tests_view,
 )
 from ciwatch.operators.ranking import (
-    first_per_key, newest_first_key, oldest_first_key, top_n_per_key,
+    first_per_key, materialize, newest_first_key, oldest_first_key, top_n_per_key,
 )
 from ciwatch.options import RunOptions
 from ciwatch.sources.results import ResultTables
@@ -109,10 +109,10 @@ def first_test_context(tables: ResultTables) -> DataFrame:
 def onsets(tables: ResultTables, opts: RunOptions) -> DataFrame:
     """Per issue and affected platform: onset time and the keys a last pass must share."""
     plat = affected_platforms(tables.incidents, tables.tests, opts)
-    return plat.join(first_test_context(tables), "issue_id").select(
+    return materialize(plat.join(first_test_context(tables), "issue_id").select(
         "issue_id", "platform", "path", "git_repository_url", "git_repository_branch",
         F.col("oldest_timestamp").alias("onset"),
-    )
+    ))
 
 
 def _candidate_tests(tests: DataFrame, keys: DataFrame) -> DataFrame:

@@ -74,3 +74,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate once and reuse it: a reliable checkpoint.
+
+    Used for tables with a handful of rows per issue or per watch entry that
+    feed several joins and size checks of one job; the rows are written to the
+    session's checkpoint folder, so a lost executor does not lose them. The
+    rows are cached while the checkpoint is written, so they are computed once.
+    """
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

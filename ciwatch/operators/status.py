@@ -15,7 +15,7 @@ from ciwatch.functions.text import form_encode
 from ciwatch.operators.filters import hardware_filter, like_pattern, settle_filter, time_cutoff
 from ciwatch.operators.lineage import PLATFORM_SQL, RUNS_CTE_SQL, runs_on_branches, test_runs
 from ciwatch.operators.ranking import (
-    bounded_broadcast, first_per_key, global_position, newest_first_key, top_n_per_key,
+    bounded_broadcast, first_per_key, global_position, materialize, newest_first_key, top_n_per_key,
 )
 from ciwatch.options import RunOptions
 from ciwatch.sources.config import watchlist_entries
@@ -39,11 +39,11 @@ def settled_checkouts(watchlist: DataFrame, checkouts: DataFrame, opts: RunOptio
     j = recent.join(entries, (recent["git_repository_url"] == entries["giturl"])
                     & (recent["git_repository_branch"] == entries["branch"]))
     newest = first_per_key(j, ["name"], [F.desc("_timestamp"), F.asc("id")])
-    return newest.select(
+    return materialize(newest.select(
         "name", "path_pattern", F.col("id").alias("checkout_id"),
         F.col("_timestamp").alias("checkout_timestamp"), "tree_name", "git_repository_url",
         "git_repository_branch", "git_commit_hash", "git_commit_name", "origin",
-    )
+    ))
 
 
 SETTLED_COLUMNS = [
@@ -62,7 +62,7 @@ def anchor_copies(settled: DataFrame, checkouts: DataFrame, opts: RunOptions) ->
         "anchor_hash")
     if opts.dedupe_anchor:
         copies = first_per_key(copies, ["name"], [F.desc("copy_timestamp"), F.asc("copy_id")])
-    return copies
+    return materialize(copies)
 
 
 def _anchor_branches(settled: DataFrame) -> DataFrame:
