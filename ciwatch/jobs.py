@@ -20,7 +20,7 @@ from ciwatch.operators.lineage import incident_lineage_table, test_runs_table
 from ciwatch.operators.reports import render_digest as render_digest_rows
 from ciwatch.options import RunOptions
 from ciwatch.plans import branch_reports, issue_reports, ledger_runs, load, outbox
-from ciwatch.session import checkpoint_root, configure
+from ciwatch.session import checkpoint_root, configure, ensure_checkpoint_dir
 from ciwatch.sources.config import read_recipients, read_watchlist, recipient_lists as recipient_lists_of
 from ciwatch.sources.config import watchlist_entries as watchlist_entries_of
 from ciwatch.sources.ledger_store import import_ledger_json
@@ -40,18 +40,24 @@ def options() -> RunOptions:
     return RunOptions(as_of=EXTRACT_AS_OF)
 
 
-def _tables(spark: SparkSession, folder: str) -> ResultTables:
+def _prepare(spark: SparkSession) -> None:
     configure(spark)
+    ensure_checkpoint_dir(spark)
+
+
+def _tables(spark: SparkSession, folder: str) -> ResultTables:
+    _prepare(spark)
     return ResultTables.read(spark, folder)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    configure(spark)
+    _prepare(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def work_dir(spark: SparkSession, folder: str, job: str) -> str:
     """A job's own folder below the checkpoint root, distinct per input folder."""
+    _prepare(spark)
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/ciwatch/{job}/{tag}"
 
@@ -59,10 +65,12 @@ def work_dir(spark: SparkSession, folder: str, job: str) -> str:
 # Sources -----------------------------------------------------------------
 
 def watchlist_entries(spark: SparkSession, folder: str) -> DataFrame:
+    _prepare(spark)
     return watchlist_entries_of(read_watchlist(spark, folder))
 
 
 def recipient_lists(spark: SparkSession, folder: str) -> DataFrame:
+    _prepare(spark)
     return recipient_lists_of(read_recipients(spark, folder))
 
 
@@ -317,7 +325,7 @@ def register_new_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_legacy_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Ledger events from legacy JSON ledger documents at ``path``."""
-    configure(spark)
+    _prepare(spark)
     return import_ledger_json(spark, path)
 
 
@@ -393,28 +401,24 @@ def write_outbox(spark: SparkSession, folder: str) -> DataFrame:
 # second call resumes from the checkpoint and returns the same stored result.
 
 def stream_load_tests(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     base = work_dir(spark, folder, "stream_load_tests")
     return stream_jobs.load_tests_stream(spark, folder, f"{base}/results", f"{base}/quarantine", f"{base}/checkpoint",
                                          glob="tests.parquet")
 
 
 def stream_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     base = work_dir(spark, folder, "stream_incident_counts")
     return stream_jobs.incident_counts_stream(spark, folder, f"{base}/counts", f"{base}/checkpoint",
                                               glob="incidents.parquet")
 
 
 def stream_new_issues(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     base = work_dir(spark, folder, "stream_new_issues")
     return stream_jobs.new_issues_stream(spark, folder, _table(spark, folder, "ledger"), f"{base}/announced",
                                          f"{base}/events", f"{base}/checkpoint", options(), glob="issues.parquet")
 
 
 def stream_settled_checkouts(spark: SparkSession, folder: str) -> DataFrame:
-    configure(spark)
     base = work_dir(spark, folder, "stream_settled_checkouts")
     return stream_jobs.settled_checkouts_stream(spark, folder, read_watchlist(spark, folder), f"{base}/settled",
                                                 f"{base}/checkpoint", options(), glob="checkouts.parquet")

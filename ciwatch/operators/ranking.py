@@ -8,10 +8,13 @@ the same way on every run.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ciwatch.session import ensure_checkpoint_dir
+
 
 def rank_within(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column],
                 rank_col: str = "rn") -> DataFrame:
@@ -77,15 +80,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate once and reuse it: a reliable checkpoint.
+    """Compute a small intermediate once and reuse it, as a written table.
 
     Used for tables with a handful of rows per issue or per watch entry that
-    feed several joins and size checks of one job; the rows are written to the
-    session's checkpoint folder, so a lost executor does not lose them. The
-    rows are cached while the checkpoint is written, so they are computed once.
+    feed several joins and size checks of one job. The rows are written as
+    Parquet below the session's checkpoint folder (shared storage, so a lost
+    executor loses nothing) and read back, which cuts the lineage; adaptive
+    execution sizes the written partitions.
     """
-    cached = df.persist()
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/ciwatch-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

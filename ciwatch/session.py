@@ -36,6 +36,23 @@ def build_session(master: str | None = None, app_name: str = "ciwatch",
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set up when only named in the settings.
+
+    ``spark.checkpoint.dir`` is read from the session. When nothing names a
+    folder, one is placed below the session's warehouse location, which a
+    cluster keeps on shared storage.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ciwatch-checkpoints"
+    sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables.
 

@@ -74,3 +74,48 @@ def test_status_stream_equals_batch(spark, data_dir, scratch):
     kept = top_n_per_key(runs, stream_jobs.PATH_KEY, [F.desc_nulls_last("start_time"), F.asc("test_id")], 9, "_rn")
     want = stream_jobs.series_verdicts(kept.drop("_rn"))
     assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_new_issues_announced_once(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    t = ResultTables.read(spark, folder)
+    ledger = spark.read.parquet(f"{folder}/ledger.parquet")
+    _split(spark, t.issues, scratch, 3, "_timestamp")
+    staged = f"{scratch}/staged"
+    paths = (f"{scratch}/announced", f"{scratch}/events", f"{scratch}/ckpt")
+    for part in (1, 2):
+        _stage(spark, scratch, staged, part)
+    stream_jobs.new_issues_stream(spark, staged, ledger, *paths, OPTS, max_files_per_trigger=1)
+    _stage(spark, scratch, staged, 3)
+    # Versions polled again after a restart.
+    _stage(spark, scratch, staged, 1)
+    got = stream_jobs.new_issues_stream(spark, staged, ledger, *paths, OPTS, max_files_per_trigger=1)
+    want = (t.issues.filter(F.col("origin") == "ci").join(ledger.select(F.col("issue_id").alias("id")), "id",
+                                                           "left_anti").select("id").distinct())
+    assert got.count() == got.select("id").distinct().count()
+    assert {r["id"] for r in got.collect()} == {r["id"] for r in want.collect()}
+    events = spark.read.parquet(paths[1])
+    assert events.count() == events.select("issue_id").distinct().count() == got.count()
+
+
+def test_settled_checkouts_stream_matches_batch(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.01")
+    t = ResultTables.read(spark, folder)
+    watch = spark.read.parquet(f"{folder}/watchlist.parquet")
+    _split(spark, t.checkouts, scratch, 3, "_timestamp")
+    staged = f"{scratch}/staged"
+    for part in (1, 2, 3):
+        _stage(spark, scratch, staged, part)
+        got = stream_jobs.settled_checkouts_stream(spark, staged, watch, f"{scratch}/out", f"{scratch}/ckpt", OPTS,
+                                                   max_files_per_trigger=1)
+    latest = t.checkouts.agg(F.max("_timestamp")).first()[0]
+    day = F.date_trunc("day", "_timestamp")
+    co = t.checkouts.filter(F.col("origin") == "ci")
+    joined = co.join(watch, (co["git_repository_url"] == watch["giturl"]) & (co["git_repository_branch"] == watch["branch"]))
+    ranked = top_n_per_key(joined.withColumn("window_start", day), ["name", "window_start"],
+                           [F.desc("_timestamp"), F.asc("id")], 1, "_rn")
+    bound = F.lit(latest) - F.expr("INTERVAL 5 HOURS") - F.expr("INTERVAL 1 DAY")
+    want = ranked.filter(F.col("window_start") <= bound).select(
+        "name", "window_start", F.col("id").alias("checkout_id"), F.col("_timestamp").alias("checkout_timestamp"),
+        "git_commit_hash")
+    assert Counter(got.select(*want.columns).collect()) == Counter(want.collect())
