@@ -199,6 +199,10 @@ def first_bad_commit_per_tree(spark: SparkSession, folder: str) -> DataFrame:
     return impact.first_bad_commit_per_tree(_tables(spark, folder))
 
 
+def issue_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    return impact.issue_lifetime(_tables(spark, folder).incidents, options())
+
+
 def issue_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return impact.issue_daily_activity(_tables(spark, folder).incidents)
 

@@ -8,6 +8,8 @@ limits per map task before the shuffle.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, functions as F
 
 from ciwatch.functions.text import join_list
@@ -259,6 +261,24 @@ def issue_daily_activity(incidents: DataFrame) -> DataFrame:
     )
 
 
+def issue_lifetime(incidents: DataFrame, opts: RunOptions, firing_window: timedelta | None = None) -> DataFrame:
+    """How long each issue has been firing: first and last incident, active days, still firing.
+
+    ``still_firing`` is true when the issue had an incident within
+    ``firing_window`` (one day by default) before ``as_of``, or later.
+    """
+    window = firing_window or timedelta(days=1)
+    distinct = incidents.dropDuplicates(["issue_id", "id"])
+    days = (distinct.select("issue_id", F.to_date("_timestamp").alias("day")).distinct()
+            .groupBy("issue_id").agg(F.count(F.lit(1)).alias("active_days")))
+    spans = distinct.groupBy("issue_id").agg(
+        F.min("_timestamp").alias("first_incident"), F.max("_timestamp").alias("last_incident"),
+        F.count(F.lit(1)).alias("incidents"))
+    return spans.join(days, "issue_id").select(
+        "issue_id", "first_incident", "last_incident", "incidents", "active_days",
+        (F.col("last_incident") >= F.lit(opts.as_of - window)).alias("still_firing"))
+
+
 # Independent DuckDB SQL over the raw tables, stating what each job returns.
 AFFECTED_BUILDS_SQL = """
 SELECT issue_id, config_name, architecture, compiler, build_id, checkout_id, build_timestamp, start_time FROM (
@@ -384,3 +404,9 @@ SELECT issue_id, CAST(_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS
        count(*) FILTER (WHERE coalesce(build_id, '') <> '') AS builds,
        count(*) FILTER (WHERE coalesce(test_id, '') <> '') AS tests
 FROM (SELECT DISTINCT * FROM incidents) GROUP BY ALL"""
+
+ISSUE_LIFETIME_SQL = """
+SELECT issue_id, min(_timestamp) AS first_incident, max(_timestamp) AS last_incident, count(*) AS incidents,
+       count(DISTINCT CAST(_timestamp AT TIME ZONE 'UTC' AS DATE)) AS active_days,
+       max(_timestamp) >= TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 1 DAY AS still_firing
+FROM (SELECT DISTINCT * FROM incidents) GROUP BY issue_id"""
