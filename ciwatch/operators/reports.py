@@ -133,6 +133,7 @@ def status_sections(timelines: DataFrame, settled: DataFrame, opts: RunOptions)
     cols = []
     for verdict, title in SECTION_TITLES.items():
         text = F.col(verdict) if verdict in per_verdict.columns else F.lit(None).cast("string")
+        text = F.when(text != "", text)
         cols.append(F.concat(F.lit(f"## {title}\n"), F.coalesce(text, F.lit(f"No {title.lower()} found.")))
                     .alias(f"{verdict}_section"))
     return out.select("name", *cols)

@@ -1,5 +1,6 @@
 """More hand-written cases: contexts, last passes, anchors, origins and report text."""
 
+import os
 from dataclasses import replace
 
 from ciwatch.operators import impact, issues, status
@@ -7,6 +8,8 @@ from ciwatch.operators.filters import boot_filter
 from ciwatch.operators.reports import render_digest
 from ciwatch.options import RunOptions
 from ciwatch.plans import branch_reports, issue_reports
+from ciwatch.sources.config import read_recipients, read_watchlist
+from ciwatch.sources.results import ResultTables
 from tests.tables import AS_OF, ago, build, checkout, incident, issue, run_row, tables
 
 OPTS = RunOptions(as_of=AS_OF)
@@ -142,3 +145,14 @@ def test_digest_orders_build_before_boot(spark):
     assert "comment: unknown" in body
     empty = render_digest(digest.limit(0), OPTS)
     assert empty.count() == 0
+
+
+def test_every_section_has_text_on_every_branch(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = branch_reports.branch_status_reports(ResultTables.read(spark, folder), read_watchlist(spark, folder),
+                                       read_recipients(spark, folder), OPTS).collect()
+    for r in rows:
+        for title, count in (("Regressions", r["regressions"]), ("Fixed", r["fixed"]), ("Unstable", r["unstable"])):
+            section = r["body"].split(f"## {title}\n", 1)[1].split("\n", 1)[0]
+            assert section.strip() != ""
+            assert (section == f"No {title.lower()} found.") == (count == 0)
