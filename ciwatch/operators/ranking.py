@@ -68,12 +68,26 @@ def global_position(df: DataFrame, order: Sequence[Column], col: str = "position
             .drop("_pid", "_mid", "_m0", "_n", "_off"))
 
 
+def _planner_broadcasts(df: DataFrame) -> bool:
+    """True when Spark's own size estimate already puts ``df`` under its broadcast threshold."""
+    spark = df.sparkSession
+    threshold = int(str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).rstrip("bB") or -1)
+    if threshold <= 0:
+        return False
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= threshold
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+    """Broadcast ``df`` only when it is proven small.
 
-    Above the bound the join is left to the planner (a shuffle join, or an
-    adaptive broadcast if the measured size turns out small).
+    When the planner's own estimate is under its broadcast threshold the table
+    is left to the planner, which broadcasts it anyway. Otherwise the rows are
+    counted (up to ``max_rows + 1``) and ``df`` is marked for broadcast only
+    within the bound; above it the join stays a shuffle join.
     """
+    if _planner_broadcasts(df):
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
