@@ -157,6 +157,16 @@ def series_verdicts(history: DataFrame) -> DataFrame:
         *SERIES_KEY, "verdict", "runs", "last_test_id")
 
 
+def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Series whose verdict is new or differs from before; a series that left the history gets NULL."""
+    b = before.select(*[F.col(k).alias(f"_b_{k}") for k in SERIES_KEY], F.col("verdict").alias("_b_verdict"))
+    cond = [after[k].eqNullSafe(b[f"_b_{k}"]) for k in SERIES_KEY]
+    joined = after.join(b, cond, "full_outer")
+    return joined.filter(~F.col("verdict").eqNullSafe(F.col("_b_verdict"))).select(
+        *[F.coalesce(F.col(k), F.col(f"_b_{k}")).alias(k) for k in SERIES_KEY],
+        F.col("_b_verdict").alias("previous_verdict"), "verdict", "runs", "last_test_id")
+
+
 def status_changes_stream(spark: SparkSession, source_dir: str, builds: DataFrame, checkouts: DataFrame,
                           history_path: str, updates_path: str, checkpoint: str, opts: RunOptions,
                           glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -165,7 +175,8 @@ def status_changes_stream(spark: SparkSession, source_dir: str, builds: DataFram
     Each batch merges its runs into the stored history of the paths it touches,
     keeps the newest ``history_depth`` per path, writes a new history snapshot
     and appends the touched series' verdicts as updates. The stored history is
-    bounded by paths times depth, whatever the data volume.
+    bounded by paths times depth, whatever the data volume. The updates table
+    holds, per batch, only the series whose verdict changed.
     """
     stream = file_stream(spark, source_dir, RESULT_SCHEMAS["tests"], glob, max_files_per_trigger)
 
@@ -178,8 +189,9 @@ def status_changes_stream(spark: SparkSession, source_dir: str, builds: DataFram
                   .dropDuplicates([*PATH_KEY, "test_id"]))
         kept = top_n_per_key(merged, PATH_KEY, [F.desc_nulls_last("start_time"), F.asc("test_id")],
                              opts.history_depth, "_rn").drop("_rn").cache()
+        before = series_verdicts(prev.join(touched, PATH_KEY, "left_semi"))
         write_batch_partition(prev.join(touched, PATH_KEY, "left_anti").unionByName(kept), history_path, batch_id)
-        write_batch_partition(series_verdicts(kept), updates_path, batch_id)
+        write_batch_partition(verdict_changes(before, series_verdicts(kept)), updates_path, batch_id)
         kept.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

@@ -119,3 +119,15 @@ def test_settled_checkouts_stream_matches_batch(spark, data_dir, scratch):
         "name", "window_start", F.col("id").alias("checkout_id"), F.col("_timestamp").alias("checkout_timestamp"),
         "git_commit_hash")
     assert Counter(got.select(*want.columns).collect()) == Counter(want.collect())
+
+
+def test_verdict_changes_lists_only_changed_series(spark):
+    ddl = ("git_repository_url string, git_repository_branch string, platform string, config_name string, "
+           "path string, verdict string, runs int, last_test_id string")
+    before = spark.createDataFrame([("u", "b", "p", None, "a", "steady", 2, "t1"), ("u", "b", "p", "c", "x", "fixed", 3, "t2"),
+                                    ("u", "b", "q", "c", "y", "steady", 1, "t3")], ddl)
+    after = spark.createDataFrame([("u", "b", "p", None, "a", "regression", 3, "t4"), ("u", "b", "p", "c", "x", "fixed", 4, "t5"),
+                                   ("u", "b", "r", "c", "z", "steady", 1, "t6")], ddl)
+    got = {(r["platform"], r["path"]): (r["previous_verdict"], r["verdict"])
+           for r in stream_jobs.verdict_changes(before, after).collect()}
+    assert got == {("p", "a"): ("steady", "regression"), ("q", "y"): ("steady", None), ("r", "z"): (None, "steady")}
