@@ -22,7 +22,7 @@ OUTBOX_COLUMNS = ["run_id", "kind", "report_key", "tree_name", "to", "cc", "repl
 OUTBOX_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in OUTBOX_COLUMNS])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,7 +42,7 @@ def read_events(spark: SparkSession, path: str, exclude_run: str | None = None)
     as it was before its first attempt. A table that exists but cannot be read
     raises.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], EVENT_SCHEMA)
     events = spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
     if exclude_run is not None:

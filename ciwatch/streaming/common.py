@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ciwatch.sources.ledger_store import _exists
+from ciwatch.sources.ledger_store import path_exists
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob: str = "*.parquet",
@@ -33,7 +33,7 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """Rows of a batch-partitioned table, optionally only of batches before ``before``."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     df = spark.read.schema(full).parquet(path)
     return df if before is None else df.filter(F.col("batch_id") < before)

@@ -12,7 +12,7 @@ from ciwatch.operators.ranking import bounded_broadcast, newest_first_key, top_n
 from ciwatch.operators.status import WATCHLIST_BROADCAST_LIMIT, classify
 from ciwatch.options import RunOptions
 from ciwatch.sources.config import watchlist_entries
-from ciwatch.sources.ledger_store import _exists, append_events
+from ciwatch.sources.ledger_store import append_events, path_exists
 from ciwatch.sources.results import RESULT_SCHEMAS
 from ciwatch.streaming.common import (
     file_stream, latest_snapshot, read_batches, run_to_end, write_batch_partition,
@@ -42,7 +42,7 @@ def load_tests_stream(spark: SparkSession, source_dir: str, results_path: str, q
         good = (batch.filter(valid).dropDuplicates(["id"])
                 .withColumn("valid_platform", has_string_platform(F.col("environment_misc")))
                 .withColumn("arrival_date", F.to_date("_timestamp")))
-        if _exists(spark, results_path):
+        if path_exists(spark, results_path):
             stored = spark.read.parquet(results_path).select("arrival_date", "id")
             good = good.join(stored, ["arrival_date", "id"], "left_anti")
         good.write.mode("append").partitionBy("arrival_date").parquet(results_path)
