@@ -13,10 +13,13 @@ from ciwatch.functions.json import has_top_level_key, line_count, log_excerpt
 from ciwatch.functions.text import comment_snippet
 from ciwatch.operators.filters import report_kind, time_cutoff
 from ciwatch.operators.lineage import LINEAGE_CTE_SQL, incident_lineage
-from ciwatch.operators.ranking import first_per_key, global_position
+from ciwatch.operators.ranking import bounded_broadcast, first_per_key, global_position
 from ciwatch.options import RunOptions
 from ciwatch.sources.results import ResultTables
 
+# Upper bound on new issue ids broadcast to the incident scan.
+NEW_ISSUE_BROADCAST_LIMIT = 1_000_000
+
 CONTEXT_COLUMNS = [
     "first_seen", "build_id", "test_id", "tree_name", "git_repository_url",
     "git_repository_branch", "git_commit_hash", "git_commit_name",
@@ -40,7 +43,7 @@ def incident_totals(incidents: DataFrame) -> DataFrame:
 def incident_counts(issues: DataFrame, incidents: DataFrame) -> DataFrame:
     """Incident count of every known issue id, 0 when it has none."""
     ids = issues.select(F.col("id").alias("issue_id")).distinct()
-    totals = incident_totals(incidents.join(ids, "issue_id", "left_semi"))
+    totals = incident_totals(incidents)
     return (ids.join(totals, "issue_id", "left")
             .select("issue_id", F.coalesce("incident_count", F.lit(0)).cast("long").alias("incident_count")))
 
@@ -85,8 +88,7 @@ def previously_seen_issues(issues: DataFrame, incidents: DataFrame, opts: RunOpt
     """Recently written issues that already had an incident before the cutoff."""
     cutoff = time_cutoff(opts.as_of, opts.new_issue_window)
     recent = recent_issue_ids(issues, opts)
-    old = (incidents.join(recent.withColumnRenamed("id", "issue_id"), "issue_id", "left_semi")
-           .groupBy("issue_id").agg(F.min("_timestamp").alias("oldest_incident"))
+    old = (incidents.groupBy("issue_id").agg(F.min("_timestamp").alias("oldest_incident"))
            .filter(F.col("oldest_incident") < cutoff))
     return recent.join(old.withColumnRenamed("issue_id", "id"), "id")
 
@@ -94,7 +96,7 @@ def previously_seen_issues(issues: DataFrame, incidents: DataFrame, opts: RunOpt
 def recent_except_seen(issues: DataFrame, incidents: DataFrame, opts: RunOptions) -> DataFrame:
     """Recently written issue ids minus those with an incident before the cutoff."""
     cutoff = time_cutoff(opts.as_of, opts.new_issue_window)
-    old = incidents.filter(F.col("_timestamp") < cutoff).select(F.col("issue_id").alias("id"))
+    old = incidents.filter(F.col("_timestamp") < cutoff).select(F.col("issue_id").alias("id")).distinct()
     return recent_issue_ids(issues, opts).join(old, "id", "left_anti")
 
 
@@ -114,9 +116,10 @@ def new_issues(tables: ResultTables, opts: RunOptions) -> DataFrame:
     cutoff = time_cutoff(opts.as_of, opts.new_issue_window)
     cand = tables.issues.filter((F.col("origin") == opts.origin) & (F.col("_timestamp") >= cutoff))
     latest = latest_issue_version(cand)
-    old = tables.incidents.filter(F.col("_timestamp") < cutoff).select(F.col("issue_id").alias("id"))
+    # Distinct ids are combined per map task first, so a hot issue is sent once per task.
+    old = tables.incidents.filter(F.col("_timestamp") < cutoff).select(F.col("issue_id").alias("id")).distinct()
     fresh = latest.join(old, "id", "left_anti")
-    fresh_ids = fresh.select(F.col("id").alias("issue_id"))
+    fresh_ids = bounded_broadcast(fresh.select(F.col("id").alias("issue_id")), NEW_ISSUE_BROADCAST_LIMIT)
 
     issue_incidents = tables.incidents.join(fresh_ids, "issue_id", "left_semi")
     recent_incidents = issue_incidents.filter(
