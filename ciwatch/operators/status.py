@@ -102,8 +102,9 @@ def recent_test_history(tables: ResultTables, settled: DataFrame, opts: RunOptio
     """The newest runs per watched branch and test path before the anchor.
 
     Runs must match the entry's path pattern, run on real hardware and have
-    checkout, build and test all within the history window. The depth cap is per
-    path, shared by every platform and configuration of that path.
+    checkout, build and test all within the history window. By default the depth
+    cap is per path, shared by every platform and configuration of that path;
+    ``history_cap_keys`` can make it per series instead.
     """
     cutoff = time_cutoff(opts.as_of, opts.history_window)
     runs = runs_on_branches(
@@ -113,7 +114,7 @@ def recent_test_history(tables: ResultTables, settled: DataFrame, opts: RunOptio
     runs = hardware_filter(runs, "platform", opts.excluded_platforms)
     pairs = history_pairs(tables, settled, opts, runs).filter(
         like_pattern(F.col("path"), F.col("path_pattern")))
-    return top_n_per_key(pairs, ["name", "path"], [
+    return top_n_per_key(pairs, ["name", *opts.history_cap_keys], [
         F.desc_nulls_last("start_time"), F.asc("test_id"), F.asc("copy_id")], opts.history_depth)
 
 

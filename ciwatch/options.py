@@ -31,6 +31,9 @@ class RunOptions:
     settle_max_age: timedelta = timedelta(hours=29)
     # Runs kept per test path in a branch summary.
     history_depth: int = 9
+    # Columns the depth cap applies to, besides the watch entry: by default one
+    # cap per path shared by all its platforms and configurations.
+    history_cap_keys: tuple[str, ...] = ("path",)
     # Passing runs kept per platform when looking for the last pass.
     pass_candidates: int = 10
     # The exact test paths that count as boot tests (not a prefix match).

@@ -8,6 +8,7 @@ from ciwatch.operators.issues import kinded_new_issues, new_issues
 from ciwatch.operators.ledger import (
     action_events, found_events, ledger_events, new_ledger_entries,
 )
+from ciwatch.operators.ranking import materialize
 from ciwatch.operators.reports import render_digest
 from ciwatch.operators.routing import route_reports
 from ciwatch.options import RunOptions
@@ -23,7 +24,7 @@ def run_new_issue_digest(spark: SparkSession, tables: ResultTables, recipients:
 
     The ledger is read without this run's own events, so a retry computes the
     same digest and rewrites the same outbox and event partitions. The digest is
-    checkpointed before anything is written, since writing changes its input.
+    materialized before anything is written, since writing changes its input.
     """
     ledger = current_ledger(spark, events_path, base_ledger, exclude_run=run_id)
     kinded = kinded_new_issues(new_issues(tables, opts))
@@ -33,7 +34,7 @@ def run_new_issue_digest(spark: SparkSession, tables: ResultTables, recipients:
         "git_commit_hash", "incident_count", F.concat(F.lit(opts.issue_link_base), "id").alias("dashboard"))
     if preview:
         return digest.select(*DIGEST_COLUMNS)
-    digest = digest.checkpoint()
+    digest = materialize(digest)
     report = render_digest(digest, opts).select(
         F.lit("digest").alias("kind"), F.lit("digest").alias("report_key"),
         F.lit(None).cast("string").alias("tree_name"), "subject", "body")

@@ -190,3 +190,17 @@ def test_route_cc_order(spark):
     assert got["r2"] == (opts.list_address, "me@example.org", opts.list_address)
     plain = {r["report_key"]: r["cc"] for r in route_reports(reports, recipients, OPTS).collect()}
     assert plain == {"r1": "a@example.org,  B@example.org", "r2": None, "r3": None}
+
+
+def test_history_cap_can_be_per_series(spark):
+    anchor = checkout("ca", ago(hours=10), hash_="anchor")
+    co = [anchor] + [checkout(f"c{i}", ago(days=2, minutes=i), hash_=f"h{i}") for i in range(10)]
+    bu = [build(f"b{i}", f"c{i}", ago(days=2, minutes=i)) for i in range(10)]
+    te = [run_row(f"t{i}", f"b{i}", ago(days=2, minutes=i), platform=f"p{i % 2}") for i in range(10)]
+    t = tables(spark, checkouts=co, builds=bu, tests=te)
+    watch = spark.createDataFrame([("w", "https://git.example.org/a.git", "main", None)],
+                                  "name string, giturl string, branch string, path string")
+    opts = replace(OPTS, history_cap_keys=("platform", "config_name", "path"))
+    settled = status.settled_checkouts(watch, t.checkouts, opts)
+    runs = {r["platform"]: r["runs"] for r in status.status_series(status.recent_test_history(t, settled, opts)).collect()}
+    assert runs == {"p0": 5, "p1": 5}
