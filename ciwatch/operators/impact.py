@@ -108,9 +108,9 @@ def first_test_context(tables: ResultTables) -> DataFrame:
     return first.select("issue_id", "git_repository_url", "git_repository_branch")
 
 
-def onsets(tables: ResultTables, opts: RunOptions) -> DataFrame:
+def onsets(tables: ResultTables, opts: RunOptions, affected: DataFrame | None = None) -> DataFrame:
     """Per issue and affected platform: onset time and the keys a last pass must share."""
-    plat = affected_platforms(tables.incidents, tables.tests, opts)
+    plat = affected if affected is not None else affected_platforms(tables.incidents, tables.tests, opts)
     return materialize(plat.join(first_test_context(tables), "issue_id").select(
         "issue_id", "platform", "path", "git_repository_url", "git_repository_branch",
         F.col("oldest_timestamp").alias("onset"),
@@ -163,7 +163,7 @@ def clean_pass_order() -> list:
     return [F.desc_nulls_first("build_start_time"), F.asc("test_id")]
 
 
-def last_clean_pass(tables: ResultTables, opts: RunOptions) -> DataFrame:
+def last_clean_pass(tables: ResultTables, opts: RunOptions, affected: DataFrame | None = None) -> DataFrame:
     """Per issue and affected platform, the recent pass on the newest build of a clean commit.
 
     A commit is clean for an issue when none of the issue's test incidents ran on
@@ -172,7 +172,7 @@ def last_clean_pass(tables: ResultTables, opts: RunOptions) -> DataFrame:
     Passes are first reduced to the best one per key and commit, since the
     exclusion acts on whole commits.
     """
-    ons = onsets(tables, opts).drop("onset")
+    ons = onsets(tables, opts, affected).drop("onset")
     keys = ons.select(*PASS_KEYS).distinct()
     recent = lookback_filter(passing_filter(tables.tests), "_timestamp", opts.as_of, opts.clean_pass_window)
     passes = (runs_on_branches(_candidate_tests(recent, keys), tables.builds,
@@ -196,8 +196,8 @@ def last_clean_pass(tables: ResultTables, opts: RunOptions) -> DataFrame:
 
 def platform_pass_status(tables: ResultTables, opts: RunOptions) -> DataFrame:
     """Each affected platform with its last clean pass; platforms that never passed kept."""
-    plat = affected_platforms(tables.incidents, tables.tests, opts)
-    clean = last_clean_pass(tables, opts).select(
+    plat = materialize(affected_platforms(tables.incidents, tables.tests, opts))
+    clean = last_clean_pass(tables, opts, plat).select(
         "issue_id", "platform", F.col("start_time").alias("last_pass"),
         F.col("git_commit_hash").alias("last_pass_commit"), F.col("test_id").alias("last_pass_id"))
     return plat.join(clean, ["issue_id", "platform"], "left").select(

@@ -10,7 +10,7 @@ from ciwatch.operators.issues import (
     ISSUE_DETAILS_SQL, NEW_ISSUES_SQL, issue_details, kinded_new_issues, new_issues,
 )
 from ciwatch.operators.ledger import pending_issues
-from ciwatch.operators.ranking import bounded_broadcast
+from ciwatch.operators.ranking import bounded_broadcast, materialize
 from ciwatch.operators.reports import (
     boot_issue_body, build_issue_body, issue_subject, platform_blocks, variant_blocks,
 )
@@ -57,8 +57,8 @@ def build_issue_reports(tables: ResultTables, recipients: DataFrame, opts: RunOp
 
 def issue_platforms(tables: ResultTables, opts: RunOptions) -> DataFrame:
     """Affected boot platforms of every issue with their last clean pass, if any."""
-    plat = affected_platforms(tables.incidents, tables.tests, opts)
-    clean = last_clean_pass(tables, opts).select(
+    plat = materialize(affected_platforms(tables.incidents, tables.tests, opts))
+    clean = last_clean_pass(tables, opts, plat).select(
         "issue_id", "platform", F.col("start_time").alias("last_pass"),
         F.col("git_commit_hash").alias("last_pass_commit"), F.col("test_id").alias("last_pass_id"))
     return plat.join(clean, ["issue_id", "platform"], "left")
