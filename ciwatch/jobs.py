@@ -203,6 +203,16 @@ def issue_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     return impact.issue_lifetime(_tables(spark, folder).incidents, options())
 
 
+def platform_health(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return impact.platform_health(t.incidents, t.tests, options())
+
+
+def config_failure_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return impact.config_failure_matrix(t.incidents, t.builds)
+
+
 def issue_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return impact.issue_daily_activity(_tables(spark, folder).incidents)
 

@@ -12,6 +12,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, functions as F
 
+from ciwatch.functions.json import platform_of
 from ciwatch.functions.text import join_list
 from ciwatch.operators.filters import (
     boot_filter, lookback_filter, non_empty, passing_filter, scope_filter,
@@ -279,6 +280,52 @@ def issue_lifetime(incidents: DataFrame, opts: RunOptions, firing_window: timede
         (F.col("last_incident") >= F.lit(opts.as_of - window)).alias("still_firing"))
 
 
+def platform_health(incidents: DataFrame, tests: DataFrame, opts: RunOptions) -> DataFrame:
+    """Boot health per hardware platform and UTC day of test start.
+
+    Boot runs, passes and fails of each platform and day, the pass rate, and
+    how many distinct issues had an incident on those boot runs.
+    """
+    boot = (boot_filter(tests, "path", opts.boot_paths)
+            .select("id", "status", "start_time", platform_of(F.col("environment_misc")).alias("platform"))
+            .filter(F.col("platform").isNotNull() & F.col("start_time").isNotNull())
+            .dropDuplicates(["id"])
+            .withColumn("day", F.to_date("start_time")))
+    st = F.col("status")
+    runs = boot.groupBy("platform", "day").agg(
+        F.count(F.lit(1)).alias("boot_runs"), F.count_if(st == "PASS").alias("boot_passes"),
+        F.count_if(st == "FAIL").alias("boot_fails"))
+    hit = (incidents.filter(F.col("test_id").isNotNull()).select("issue_id", F.col("test_id").alias("id"))
+           .join(boot.select("id", "platform", "day"), "id")
+           .select("platform", "day", "issue_id").distinct()
+           .groupBy("platform", "day").agg(F.count(F.lit(1)).alias("issues")))
+    return (runs.join(hit, ["platform", "day"], "left")
+            .select("platform", "day", "boot_runs", "boot_passes", "boot_fails",
+                    (F.col("boot_passes") / F.col("boot_runs")).alias("pass_rate"),
+                    F.coalesce("issues", F.lit(0)).alias("issues")))
+
+
+def config_failure_matrix(incidents: DataFrame, builds: DataFrame) -> DataFrame:
+    """Per build configuration and architecture: builds, builds hit by an issue, distinct issues.
+
+    NULL configuration or architecture is a value of its own.
+    """
+    hits = (incidents.filter(non_empty(F.col("build_id"))).select("build_id", "issue_id").distinct())
+    per_build = (builds.select(F.col("id").alias("build_id"), "config_name", "architecture")
+                 .join(hits.groupBy("build_id").agg(F.lit(True).alias("_hit")), "build_id", "left"))
+    counts = per_build.groupBy("config_name", "architecture").agg(
+        F.count(F.lit(1)).alias("builds"), F.count_if(F.col("_hit")).alias("failing_builds"))
+    issues = (hits.join(builds.select(F.col("id").alias("build_id"), "config_name", "architecture"), "build_id")
+              .select("config_name", "architecture", "issue_id").distinct()
+              .groupBy("config_name", "architecture").agg(F.count(F.lit(1)).alias("issues")))
+    keys = [counts["config_name"].eqNullSafe(issues["config_name"]),
+            counts["architecture"].eqNullSafe(issues["architecture"])]
+    return (counts.join(issues, keys, "left")
+            .select(counts["config_name"], counts["architecture"], "builds", "failing_builds",
+                    F.coalesce(issues["issues"], F.lit(0)).alias("issues"),
+                    (F.col("failing_builds") / F.col("builds")).alias("failure_rate")))
+
+
 # Independent DuckDB SQL over the raw tables, stating what each job returns.
 AFFECTED_BUILDS_SQL = """
 SELECT issue_id, config_name, architecture, compiler, build_id, checkout_id, build_timestamp, start_time FROM (
@@ -410,3 +457,29 @@ SELECT issue_id, min(_timestamp) AS first_incident, max(_timestamp) AS last_inci
        count(DISTINCT CAST(_timestamp AT TIME ZONE 'UTC' AS DATE)) AS active_days,
        max(_timestamp) >= TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 1 DAY AS still_firing
 FROM (SELECT DISTINCT * FROM incidents) GROUP BY issue_id"""
+
+PLATFORM_HEALTH_SQL = """
+WITH boot AS (
+  SELECT DISTINCT id, status, CAST(start_time AT TIME ZONE 'UTC' AS DATE) AS day,
+         """ + PLATFORM_SQL.format(c="environment_misc") + """ AS platform
+  FROM tests WHERE path IN ('boot', 'boot.nfs') AND start_time IS NOT NULL
+),
+b AS (SELECT * FROM boot WHERE platform IS NOT NULL)
+SELECT r.platform, r.day, r.boot_runs, r.boot_passes, r.boot_fails, r.boot_passes / r.boot_runs AS pass_rate,
+       coalesce(h.issues, 0) AS issues
+FROM (SELECT platform, day, count(*) AS boot_runs, count(*) FILTER (WHERE status = 'PASS') AS boot_passes,
+             count(*) FILTER (WHERE status = 'FAIL') AS boot_fails FROM b GROUP BY ALL) r
+LEFT JOIN (SELECT b.platform, b.day, count(DISTINCT n.issue_id) AS issues
+           FROM incidents n JOIN b ON b.id = n.test_id GROUP BY ALL) h
+  ON h.platform = r.platform AND h.day = r.day"""
+
+CONFIG_FAILURE_MATRIX_SQL = """
+WITH hits AS (SELECT DISTINCT build_id, issue_id FROM incidents WHERE coalesce(build_id, '') <> ''),
+per_build AS (SELECT b.id, b.config_name, b.architecture, b.id IN (SELECT build_id FROM hits) AS hit FROM builds b)
+SELECT p.config_name, p.architecture, count(*) AS builds, count(*) FILTER (WHERE hit) AS failing_builds,
+       coalesce(max(i.issues), 0) AS issues, count(*) FILTER (WHERE hit) / count(*) AS failure_rate
+FROM per_build p
+LEFT JOIN (SELECT b.config_name, b.architecture, count(DISTINCT h.issue_id) AS issues
+           FROM hits h JOIN builds b ON b.id = h.build_id GROUP BY ALL) i
+  ON i.config_name IS NOT DISTINCT FROM p.config_name AND i.architecture IS NOT DISTINCT FROM p.architecture
+GROUP BY p.config_name, p.architecture"""
