@@ -77,7 +77,7 @@ def import_ledger_json(spark: SparkSession, path: str, run_id: str = "legacy-imp
         T.StructField("sent", T.BooleanType()), T.StructField("ignore", T.BooleanType()),
         T.StructField("message_id", T.StringType()),
     ])
-    docs = spark.read.option("wholetext", True).text(path)
+    docs = spark.read.text(path, wholetext=True)
     parsed = docs.select(F.explode(F.from_json("value", T.MapType(T.StringType(), entry))).alias("issue_id", "e"))
     ledger = parsed.select(
         "issue_id", "e.comment", "e.type", F.to_timestamp("e.timestamp").alias("first_seen"),
