@@ -203,6 +203,10 @@ def issue_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     return impact.issue_lifetime(_tables(spark, folder).incidents, options())
 
 
+def tree_weekly_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return impact.tree_weekly_issues(_tables(spark, folder))
+
+
 def platform_health(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return impact.platform_health(t.incidents, t.tests, options())

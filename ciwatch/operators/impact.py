@@ -326,6 +326,28 @@ def config_failure_matrix(incidents: DataFrame, builds: DataFrame) -> DataFrame:
                     (F.col("failing_builds") / F.col("builds")).alias("failure_rate")))
 
 
+def tree_weekly_issues(tables: ResultTables) -> DataFrame:
+    """Issue trend per tree and ISO week (weeks start on Monday, UTC).
+
+    ``new_issues`` counts issues whose earliest incident (by time, ties to the
+    smaller incident id, either kind) ran on a checkout of that tree that week;
+    ``incidents`` and ``commits`` count distinct incidents and commit hashes
+    of the tree's lineage rows that week.
+    """
+    full = incident_lineage(tables.incidents, tables.tests, tables.builds, tables.checkouts)
+    lin = full.filter(F.col("tree_name").isNotNull()).withColumn(
+        "week", F.to_date(F.date_trunc("week", "incident_timestamp")))
+    first = first_per_key(full, ["issue_id"], [F.asc("incident_timestamp"), F.asc("incident_id"), F.asc("kind")])
+    new = (first.filter(F.col("tree_name").isNotNull())
+           .groupBy("tree_name", F.to_date(F.date_trunc("week", "incident_timestamp")).alias("week"))
+           .agg(F.count(F.lit(1)).alias("new_issues")))
+    activity = lin.groupBy("tree_name", "week").agg(
+        F.countDistinct("incident_id").alias("incidents"), F.countDistinct("git_commit_hash").alias("commits"))
+    return (activity.join(new, ["tree_name", "week"], "left")
+            .select("tree_name", "week", F.coalesce("new_issues", F.lit(0)).alias("new_issues"), "incidents",
+                    "commits"))
+
+
 # Independent DuckDB SQL over the raw tables, stating what each job returns.
 AFFECTED_BUILDS_SQL = """
 SELECT issue_id, config_name, architecture, compiler, build_id, checkout_id, build_timestamp, start_time FROM (
@@ -483,3 +505,14 @@ LEFT JOIN (SELECT b.config_name, b.architecture, count(DISTINCT h.issue_id) AS i
            FROM hits h JOIN builds b ON b.id = h.build_id GROUP BY ALL) i
   ON i.config_name IS NOT DISTINCT FROM p.config_name AND i.architecture IS NOT DISTINCT FROM p.architecture
 GROUP BY p.config_name, p.architecture"""
+
+TREE_WEEKLY_ISSUES_SQL = "WITH " + LINEAGE_CTE_SQL + """,
+lw AS (SELECT *, CAST(date_trunc('week', incident_timestamp AT TIME ZONE 'UTC') AS DATE) AS week FROM lineage),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY issue_id
+                                                       ORDER BY incident_timestamp, incident_id, kind) AS rn FROM lw)
+           WHERE rn = 1 AND tree_name IS NOT NULL),
+new AS (SELECT tree_name, week, count(*) AS new_issues FROM firsts GROUP BY ALL),
+act AS (SELECT tree_name, week, count(DISTINCT incident_id) AS incidents, count(DISTINCT git_commit_hash) AS commits
+        FROM lw WHERE tree_name IS NOT NULL GROUP BY ALL)
+SELECT a.tree_name, a.week, coalesce(n.new_issues, 0) AS new_issues, a.incidents, a.commits
+FROM act a LEFT JOIN new n ON n.tree_name = a.tree_name AND n.week = a.week"""

@@ -30,6 +30,7 @@ CASES = {
     "issue_daily_activity": impact.ISSUE_DAILY_ACTIVITY_SQL,
     "issue_lifetime": impact.ISSUE_LIFETIME_SQL,
     "platform_health": impact.PLATFORM_HEALTH_SQL,
+    "tree_weekly_issues": impact.TREE_WEEKLY_ISSUES_SQL,
     "config_failure_matrix": impact.CONFIG_FAILURE_MATRIX_SQL,
     "settled_checkouts": status.SETTLED_CHECKOUTS_SQL, "history_before_anchor": status.HISTORY_BEFORE_ANCHOR_SQL,
     "recent_test_history": status.RECENT_TEST_HISTORY_SQL, "status_series": status.STATUS_SERIES_SQL,
