@@ -1,4 +1,4 @@
-"""Small result tables built inside tests."""
+"""Small result tables built inside tests; every id, url and name in them is made up for the tests."""
 
 from datetime import datetime, timedelta, timezone
 
