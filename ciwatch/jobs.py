@@ -65,159 +65,194 @@ def work_dir(spark: SparkSession, folder: str, job: str) -> str:
 # Sources -----------------------------------------------------------------
 
 def watchlist_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Watched branches with their path pattern ('%' when unset)."""
     _prepare(spark)
     return watchlist_entries_of(read_watchlist(spark, folder))
 
 
 def recipient_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers per tree as one address text, in subscription order."""
     _prepare(spark)
     return recipient_lists_of(read_recipients(spark, folder))
 
 
 def load_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated load: clean and quarantined tables written for this folder, with row counts."""
     return load.load_results(spark, _tables(spark, folder), work_dir(spark, folder, "load_results"))
 
 
 def test_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct test with its build, checkout and platform."""
     t = _tables(spark, folder)
     return test_runs_table(t.tests, t.builds, t.checkouts)
 
 
 def incident_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every incident joined to its build or test and checkout, per kind."""
     t = _tables(spark, folder)
     return incident_lineage_table(t.incidents, t.tests, t.builds, t.checkouts)
 
 
 def origin_scope_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct rows per relation and submitting origin."""
     return quality.origin_scope_counts(_tables(spark, folder))
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeats, dangling references, late and malformed rows per relation."""
     return quality.data_quality_report(_tables(spark, folder))
 
 
 # Issues ------------------------------------------------------------------
 
 def latest_issue_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest-version row of every issue."""
     return issues.latest_issue_version(_tables(spark, folder).issues)
 
 
 def incident_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per known issue, 0 for issues without any."""
     t = _tables(spark, folder)
     return issues.incident_counts(t.issues, t.incidents)
 
 
 def first_incident(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest build and test incident of every issue, with lineage."""
     return issues.first_incident(_tables(spark, folder))
 
 
 def new_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues new in the last 4 days with first-incident context and counts."""
     return issues.new_issues(_tables(spark, folder), options())
 
 
 def issue_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Every issue at its highest version with first build and test context."""
     return issues.issue_details(_tables(spark, folder))
 
 
 def previously_seen_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Recently written issues that already had an incident before the cutoff."""
     t = _tables(spark, folder)
     return issues.previously_seen_issues(t.issues, t.incidents, options())
 
 
 def recent_except_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Recently written issue ids without an incident before the cutoff."""
     t = _tables(spark, folder)
     return issues.recent_except_seen(t.issues, t.incidents, options())
 
 
 def issue_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Report kind (build or boot) of each issue with context."""
     return issues.issue_kind(issues.issue_details(_tables(spark, folder)))
 
 
 def issues_newest_first(spark: SparkSession, folder: str) -> DataFrame:
+    """New issues numbered in digest order."""
     return issues.issues_newest_first(issues.new_issues(_tables(spark, folder), options()))
 
 
 def comment_snippets(spark: SparkSession, folder: str) -> DataFrame:
+    """Subject-line form of every issue's latest comment."""
     return issues.comment_snippets(_tables(spark, folder).issues)
 
 
 def issue_log_excerpts(spark: SparkSession, folder: str) -> DataFrame:
+    """Error log excerpt of every issue's latest version."""
     return issues.issue_log_excerpts(_tables(spark, folder).issues)
 
 
 # Impact ------------------------------------------------------------------
 
 def affected_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest affected build per issue and build variant."""
     t = _tables(spark, folder)
     return impact.affected_builds(t.incidents, t.builds)
 
 
 def affected_platforms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per issue and boot platform: incident count, onset and newest test."""
     t = _tables(spark, folder)
     return impact.affected_platforms(t.incidents, t.tests, options())
 
 
 def platform_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per issue and boot platform: first and last incident time and count."""
     t = _tables(spark, folder)
     return impact.platform_onset(t.incidents, t.tests, options())
 
 
 def hardware_compatibles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hardware compatibles of each affected platform as report text."""
     t = _tables(spark, folder)
     return impact.hardware_compatibles(impact.affected_platforms(t.incidents, t.tests, options()))
 
 
 def tainted_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits whose tests carried each issue."""
     return impact.tainted_commits(_tables(spark, folder))
 
 
 def last_pass_before(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest pass strictly before each onset on the same platform, path and branch."""
     return impact.last_pass_before(_tables(spark, folder), options())
 
 
 def recent_pass_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten newest passes before each onset, ranked."""
     return impact.recent_pass_candidates(_tables(spark, folder), options())
 
 
 def last_clean_pass(spark: SparkSession, folder: str) -> DataFrame:
+    """Last pass on a commit that never showed the issue, per affected platform."""
     return impact.last_clean_pass(_tables(spark, folder), options())
 
 
 def platform_pass_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each affected platform with its last clean pass, if any."""
     return impact.platform_pass_status(_tables(spark, folder), options())
 
 
 def issue_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct trees, platforms, variants and commits per issue."""
     return impact.issue_spread(_tables(spark, folder))
 
 
 def approx_issue_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of the distinct tests, platforms and commits per issue."""
     return impact.approx_issue_spread(_tables(spark, folder))
 
 
 def first_bad_commit_per_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest checkout per issue and tree whose runs carried the issue."""
     return impact.first_bad_commit_per_tree(_tables(spark, folder))
 
 
 def issue_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last incident, active days and still-firing flag per issue."""
     return impact.issue_lifetime(_tables(spark, folder).incidents, options())
 
 
 def tree_weekly_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues first seen, incidents and commits per tree and ISO week."""
     return impact.tree_weekly_issues(_tables(spark, folder))
 
 
 def platform_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Boot runs, passes, fails, pass rate and issues per platform and day."""
     t = _tables(spark, folder)
     return impact.platform_health(t.incidents, t.tests, options())
 
 
 def config_failure_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds, builds hit by an issue and issues per configuration and architecture."""
     t = _tables(spark, folder)
     return impact.config_failure_matrix(t.incidents, t.builds)
 
 
 def issue_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per issue and UTC day."""
     return impact.issue_daily_activity(_tables(spark, folder).incidents)
 
 
@@ -230,15 +265,18 @@ def _settled(spark: SparkSession, folder: str):
 
 
 def settled_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+    """The settled anchor checkout of each watched branch."""
     return _settled(spark, folder)[2].select(*status.SETTLED_COLUMNS)
 
 
 def history_before_anchor(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs on each watched branch older than a checkout of its anchor commit."""
     t, opts, settled = _settled(spark, folder)
     return status.history_before_anchor(t, settled, opts)
 
 
 def recent_test_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest runs per watched branch and path before the anchor."""
     t, opts, settled = _settled(spark, folder)
     return status.recent_test_history(t, settled, opts).select(*status.HISTORY_COLUMNS)
 
@@ -249,64 +287,78 @@ def _series(spark: SparkSession, folder: str):
 
 
 def status_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Status series of each watched branch with their verdicts."""
     return _series(spark, folder)[1]
 
 
 def status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Regressed, fixed and unstable series of each watched branch."""
     settled, series = _series(spark, folder)
     return status.status_changes(series, settled)
 
 
 def verdict_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Series counts by verdict per anchored branch."""
     settled, series = _series(spark, folder)
     return status.verdict_presence(series, settled)
 
 
 def status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Oldest-to-newest timeline of every changed series."""
     return status.status_timeline(_series(spark, folder)[1])
 
 
 def regression_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Last passing and first failing run of each regressed series."""
     t, opts, settled = _settled(spark, folder)
     return status.regression_window(status.status_series_detail(status.recent_test_history(t, settled, opts)))
 
 
 def classify_status_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts of whole-month series on every branch."""
     return status.classify_status_sequences(_tables(spark, folder))
 
 
 def flaky_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Test paths ranked by their unstable series."""
     return status.flaky_paths(status.classify_status_sequences(_tables(spark, folder)))
 
 
 def watch_path_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Test paths each watch entry selects, with run counts."""
     return status.watch_path_match(read_watchlist(spark, folder), _tables(spark, folder).tests)
 
 
 def checkout_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard link of each settled checkout."""
     _, opts, settled = _settled(spark, folder)
     return status.checkout_links(settled, opts)
 
 
 def platform_daily_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs and failures per platform and UTC day."""
     return status.platform_daily_failures(_tables(spark, folder).tests)
 
 
 def status_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily branch summary replayed at every midnight of the month."""
     return branch_reports.status_backfill(spark, _tables(spark, folder), read_watchlist(spark, folder), options(),
                                           BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
 
 
 def render_status_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of each branch summary's status sections."""
     return branch_reports.render_status_sections(_tables(spark, folder), read_watchlist(spark, folder), options())
 
 
 def render_branch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Body text of each branch summary."""
     return branch_reports.render_branch_summary(_tables(spark, folder), read_watchlist(spark, folder),
                                                 read_recipients(spark, folder), options())
 
 
 def branch_status_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """One status report per watched branch with a settled checkout."""
     return branch_reports.branch_status_reports(_tables(spark, folder), read_watchlist(spark, folder),
                                                 read_recipients(spark, folder), options())
 
@@ -314,28 +366,34 @@ def branch_status_reports(spark: SparkSession, folder: str) -> DataFrame:
 # Ledger ------------------------------------------------------------------
 
 def pending_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger entries neither sent nor ignored."""
     return ledger_ops.pending_issues(_table(spark, folder, "ledger"))
 
 
 def mark_sent(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery receipts per known issue: latest message id and count."""
     return ledger_ops.mark_sent(_table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"))
 
 
 def mark_ignored(spark: SparkSession, folder: str) -> DataFrame:
+    """Ignore requests per known issue with the first request time."""
     return ledger_ops.mark_ignored(_table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"))
 
 
 def ledger_current_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger folded from stored rows and actions."""
     return ledger_ops.apply_ledger_actions(_table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"))
 
 
 def apply_ledger_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the ledger and actions as events and return the folded ledger."""
     return ledger_runs.run_apply_ledger_actions(
         spark, _table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"),
         f"{work_dir(spark, folder, 'apply_ledger_actions')}/events")
 
 
 def register_new_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with unseen new issues added."""
     opts = options()
     kinded = issues.kinded_new_issues(issues.new_issues(_tables(spark, folder), opts))
     return ledger_ops.register_new_issues(_table(spark, folder, "ledger"), kinded, opts)
@@ -350,43 +408,52 @@ def import_legacy_ledger(spark: SparkSession, path: str) -> DataFrame:
 # Reports -----------------------------------------------------------------
 
 def new_issue_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """New issues the ledger has not seen, one row each."""
     return issue_reports.new_issue_digest(_tables(spark, folder), _table(spark, folder, "ledger"), options())
 
 
 def render_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """The new-issue digest message, when there is anything to announce."""
     opts = options()
     return render_digest_rows(issue_reports.new_issue_digest(_tables(spark, folder), _table(spark, folder, "ledger"),
                                                               opts), opts)
 
 
 def report_time_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Report time texts of each digest entry."""
     digest = new_issue_digest(spark, folder)
     return digest.select("issue_id", format_minute(F.col("first_seen")).alias("minute_text"),
                          format_instant(F.col("first_seen")).alias("full_text"))
 
 
 def build_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """One report per build issue."""
     return issue_reports.build_issue_reports(_tables(spark, folder), read_recipients(spark, folder), options())
 
 
 def boot_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """One report per boot issue."""
     return issue_reports.boot_issue_reports(_tables(spark, folder), read_recipients(spark, folder), options())
 
 
 def render_build_issue(spark: SparkSession, folder: str) -> DataFrame:
+    """Body text of each build issue report."""
     return build_issue_reports(spark, folder).select("issue_id", "body")
 
 
 def render_boot_issue(spark: SparkSession, folder: str) -> DataFrame:
+    """Body text of each boot issue report."""
     return boot_issue_reports(spark, folder).select("issue_id", "body")
 
 
 def pending_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Build reports for pending ledger entries of type build."""
     return issue_reports.pending_issue_reports(_tables(spark, folder), _table(spark, folder, "ledger"),
                                                read_recipients(spark, folder), options())
 
 
 def all_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Report kind of every known issue: build, boot or none."""
     return issue_reports.all_issue_reports(_tables(spark, folder))
 
 
@@ -409,6 +476,7 @@ def report_subjects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report of a run, addressed, written as the run's outbox partition."""
     return outbox.run_outbox(spark, _tables(spark, folder), read_watchlist(spark, folder),
                              read_recipients(spark, folder), _table(spark, folder, "ledger"), options(),
                              FOLDER_RUN_ID, f"{work_dir(spark, folder, 'write_outbox')}/outbox")
@@ -419,30 +487,35 @@ def write_outbox(spark: SparkSession, folder: str) -> DataFrame:
 # second call resumes from the checkpoint and returns the same stored result.
 
 def stream_load_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest test results as a stream into the clean results table."""
     base = work_dir(spark, folder, "stream_load_tests")
     return stream_jobs.load_tests_stream(spark, folder, f"{base}/results", f"{base}/quarantine", f"{base}/checkpoint",
                                          glob="tests.parquet")
 
 
 def stream_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running incident counts per issue from an incident stream."""
     base = work_dir(spark, folder, "stream_incident_counts")
     return stream_jobs.incident_counts_stream(spark, folder, f"{base}/counts", f"{base}/checkpoint",
                                               glob="incidents.parquet")
 
 
 def stream_new_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Announce each new issue once from an issue stream."""
     base = work_dir(spark, folder, "stream_new_issues")
     return stream_jobs.new_issues_stream(spark, folder, _table(spark, folder, "ledger"), f"{base}/announced",
                                          f"{base}/events", f"{base}/checkpoint", options(), glob="issues.parquet")
 
 
 def stream_settled_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each watched branch's newest checkout per settled UTC day, as a stream."""
     base = work_dir(spark, folder, "stream_settled_checkouts")
     return stream_jobs.settled_checkouts_stream(spark, folder, read_watchlist(spark, folder), f"{base}/settled",
                                                 f"{base}/checkpoint", options(), glob="checkouts.parquet")
 
 
 def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Live status series verdicts from a test stream."""
     t = _tables(spark, folder)
     base = work_dir(spark, folder, "stream_status_changes")
     return stream_jobs.status_changes_stream(spark, folder, t.builds, t.checkouts, f"{base}/history",
