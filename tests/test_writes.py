@@ -68,3 +68,15 @@ def test_publish_issue_reports_once_per_issue(spark, data_dir, scratch):
         written = outbox.publish_reports(spark, reports, "issue", "issue_id", recipients, jobs.options(), "b1",
                                          f"{scratch}/outbox")
     assert written.count() == written.select("report_key").distinct().count() == reports.count()
+
+
+def test_applying_actions_twice_adds_no_events(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    ledger = spark.read.parquet(f"{folder}/ledger.parquet")
+    actions = spark.read.parquet(f"{folder}/ledger_actions.parquet")
+    events = f"{scratch}/events"
+    first = sorted(tuple(r) for r in ledger_runs.run_apply_ledger_actions(spark, ledger, actions, events).collect())
+    stored = read_events(spark, events).count()
+    again = sorted(tuple(r) for r in ledger_runs.run_apply_ledger_actions(spark, ledger, actions, events).collect())
+    assert first == again and read_events(spark, events).count() == stored
+    assert stored == ledger.count() + actions.dropDuplicates(["action_id"]).count()
