@@ -118,19 +118,10 @@ def recent_test_history(tables: ResultTables, settled: DataFrame, opts: RunOptio
         F.desc_nulls_last("start_time"), F.asc("test_id"), F.asc("copy_id")], opts.history_depth)
 
 
-def classify(runs: DataFrame, keys: list[str], order_key: Column, status_col: str = "status",
-             id_col: str = "test_id") -> DataFrame:
-    """Verdict of every series, from one aggregate per series.
-
-    ``order_key`` sorts a series newest first. A series with one distinct raw
-    status (NULL counting as a value) is ``steady``; otherwise it is a
-    ``regression`` when its newest runs are all FAIL and every older run PASS,
-    ``fixed`` for the reverse, and ``unstable`` for anything else. The test is
-    done with conditional minima and maxima of the order key, so no series is
-    ever collected: partial aggregation keeps long series cheap.
-    """
+def classifier_aggregates(order_key: Column, status_col: str = "status", id_col: str = "test_id") -> list[Column]:
+    """Aggregates a series verdict needs; combine with other aggregates of the same grouping."""
     st = F.col(status_col)
-    agg = runs.groupBy(*keys).agg(
+    return [
         F.count(F.lit(1)).cast("int").alias("runs"),
         F.count_if(st.isNull()).alias("_nulls"),
         F.min(st).alias("_smin"), F.max(st).alias("_smax"),
@@ -140,7 +131,11 @@ def classify(runs: DataFrame, keys: list[str], order_key: Column, status_col: st
         F.min(F.when(st == "PASS", order_key)).alias("_p0"),
         F.max(F.when(st == "PASS", order_key)).alias("_p1"),
         F.min_by(F.col(id_col), order_key).alias("last_test_id"),
-    )
+    ]
+
+
+def with_verdict(agg: DataFrame) -> DataFrame:
+    """Turn the classifier aggregates into a ``verdict`` column and drop the helpers."""
     steady = (F.col("_nulls") == F.col("runs")) | (
         (F.col("_nulls") == 0) & (F.col("_smin") == F.col("_smax")))
     both = (F.col("_other") == 0) & F.col("_f0").isNotNull() & F.col("_p0").isNotNull()
@@ -152,24 +147,28 @@ def classify(runs: DataFrame, keys: list[str], order_key: Column, status_col: st
                                                    "_p0", "_p1")
 
 
+def classify(runs: DataFrame, keys: list[str], order_key: Column, status_col: str = "status",
+             id_col: str = "test_id") -> DataFrame:
+    """Verdict of every series, from one aggregate per series.
+
+    ``order_key`` sorts a series newest first. A series with one distinct raw
+    status (NULL counting as a value) is ``steady``; otherwise it is a
+    ``regression`` when its newest runs are all FAIL and every older run PASS,
+    ``fixed`` for the reverse, and ``unstable`` for anything else. The test is
+    done with conditional minima and maxima of the order key, so no series is
+    ever collected: partial aggregation keeps long series cheap.
+    """
+    return with_verdict(runs.groupBy(*keys).agg(*classifier_aggregates(order_key, status_col, id_col)))
+
+
 def status_series_detail(history: DataFrame) -> DataFrame:
     """Series of each branch's recent history with verdict and its runs, newest first.
 
     A series holds at most ``history_depth`` runs per path, so its runs are
-    collected as an ordered array.
+    collected as an ordered array in the same aggregation that classifies it.
     """
-    verdicts = classify(history, SERIES, F.col("rn"))
-    runs = history.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct(
-        "rn", "test_id", "status", "start_time", "git_commit_hash"))).alias("series"))
-    return _join_null_safe(verdicts, runs, SERIES)
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join on ``keys`` where NULL equals NULL, keeping one copy of each key."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond).drop(*[f"_r_{k}" for k in keys])
+    runs = F.sort_array(F.collect_list(F.struct("rn", "test_id", "status", "start_time", "git_commit_hash")))
+    return with_verdict(history.groupBy(*SERIES).agg(*classifier_aggregates(F.col("rn")), runs.alias("series")))
 
 
 def status_series(history: DataFrame) -> DataFrame:
