@@ -181,7 +181,8 @@ def last_clean_pass(tables: ResultTables, opts: RunOptions, affected: DataFrame
               .join(keys, PASS_KEYS, "left_semi"))
     best = first_per_key(passes, [*PASS_KEYS, "git_commit_hash"], clean_pass_order()).select(
         *PASS_KEYS, "git_commit_hash", "test_id", "start_time", "build_start_time")
-    tainted = tainted_commits(tables)
+    # Used twice below (commit exclusion and per-issue flags), so it is written once.
+    tainted = materialize(tainted_commits(tables))
     taint_stats = tainted.groupBy("issue_id").agg(
         F.count(F.lit(1)).alias("_tainted"),
         F.max(F.col("git_commit_hash").isNull().cast("int")).alias("_null_taint"))
