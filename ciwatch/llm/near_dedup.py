@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_do
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = (members.join(blocks, "clump").withColumn("block", block).withColumn("partner", partner)
               .withColumn("low", F.least("block", "partner")).withColumn("high", F.greatest("block", "partner")))
-    full = materialize(_shingled(docs.join(members.select("doc_id"), "doc_id", "left_semi"), words))
+    full = materialize(_shingled(docs.join(members.select("doc_id").hint("merge"), "doc_id", "left_semi"), words))
     rows = placed.select("clump", "low", "high", "doc_id", "n_shingles", "sketch").join(full, "doc_id")
 
     def link(group: pa.Table) -> pa.Table:
