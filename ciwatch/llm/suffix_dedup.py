@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ciwatch.llm.words import ragged, text_chunks
-from ciwatch.operators.ranking import materialize
 
 FACTOR = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(FACTOR, -1, 2**64)
@@ -149,10 +148,14 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Reads ``doc_id`` and ``text``. A byte goes when a string of ``length`` bytes that covers it
     also starts in a document with a smaller doc_id. Returns ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs of removed bytes) and ``kept`` (the remaining UTF-8 bytes; a cut may split
-    a character). Null texts are empty, texts shorter than ``length`` stay whole, rows that
+    a character). A whole copy of an earlier text is settled by its digest and not compared
+    again. Null texts are empty, texts shorter than ``length`` stay whole, rows that
     repeat a doc_id never remove each other, and rows without a doc_id are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    firsts_of_text = docs.groupBy(digest.alias("digest")).agg(F.min("doc_id").alias("doc_id")).select("doc_id").hint("merge")
+    originals = docs.join(firsts_of_text, "doc_id", "left_semi")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     name_of = lambda hashes: (hashes >> np.uint64(32) << np.uint64(32)) | (hashes & np.uint64(2**32 - 1)) % np.uint64(buckets)
 
@@ -184,9 +187,9 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         who, begin = np.unique(ids[used][order], return_index=True)
         return pa.table({"doc_id": who, "names": pa.array([x.tobytes() for x in np.split(found[order], begin[1:])][:len(who)], pa.binary())})
 
-    hits = (docs.mapInArrow(names, "bucket int, names binary, ids binary, uses binary")
+    hits = (originals.mapInArrow(names, "bucket int, names binary, ids binary, uses binary")
             .groupBy("bucket").applyInArrow(shared, "doc_id long, names binary"))
-    hits = materialize(hits).groupBy("doc_id").agg(F.collect_list("names").alias("names"))
+    hits = hits.groupBy("doc_id").agg(F.collect_list("names").alias("names"))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -202,10 +205,10 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             data = pa.Array.from_buffers(pa.binary(), len(sizes), [
                 None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(text[ragged(start, sizes)])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[used].view(np.int64)), pa.array(ids[owner]), pa.array(start - (ends - np.diff(ends, prepend=0))[owner]), data],
+                [pa.array(hashes[used].view(np.int64)), pa.array(ids[owner]), pa.array(start - (ends - np.diff(ends, prepend=0))[owner], pa.int32()), data],
                 ["name", "doc_id", "start", "segment"])
 
-    segments = docs.join(hits, "doc_id").mapInArrow(around, "name long, doc_id long, start long, segment binary")
+    segments = originals.join(hits, "doc_id").mapInArrow(around, "name long, doc_id long, start int, segment binary")
     segments = segments.withColumn("same", F.xxhash64("segment"))
 
     def resolve(group: pa.Table) -> pa.Table:
@@ -240,8 +243,11 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             rows = []
-            for doc_id, text, starts, stops in zip(*(chunk.column(c).to_pylist() for c in ("doc_id", "text", "starts", "stops"))):
+            columns = (chunk.column(c).to_pylist() for c in ("doc_id", "text", "original", "starts", "stops"))
+            for doc_id, text, original, starts, stops in zip(*columns):
                 data = np.frombuffer((text or "").encode(), np.uint8)
+                if not original and len(data) >= length:
+                    starts, stops = [0], [len(data)]
                 depth = np.zeros(len(data) + 1, np.int64)
                 np.add.at(depth, starts or [], 1)
                 np.add.at(depth, stops or [], -1)
@@ -251,7 +257,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 4, pa.binary()))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(removed, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    marked = docs.join(firsts_of_text.withColumn("original", F.lit(True)), "doc_id", "left")
+    return marked.join(removed, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
