@@ -186,7 +186,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_
     chosen = (labels.filter("quality is not null and doc_id is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled))
     examples = text_statistics(docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi"))
-    rules = learn_rules(features(examples.join(chosen, "doc_id")))
+    rules = learn_rules(materialize(features(examples.join(chosen, "doc_id"))))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (features(stats).withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & decision_list(rules)))
