@@ -165,7 +165,8 @@ def _highest(texts: pa.Array, margins: WordCache) -> np.ndarray:
 
 def _score_rows(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        margins = WordCache(model.margins)
+        plain = WordCache(model.margins)
+        margins = WordCache(lambda new: plain([EDGES.sub("", w.lower()) for w in new]))
         for chunk in text_chunks(batches):
             top = _highest(chunk.column("text"), margins)
             yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(top[:, 0].astype(float)), pa.array(top[:, 1].astype(float))],
@@ -183,7 +184,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
     """
     chosen = (labels.filter("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled))
-    examples = docs.select("doc_id", "text").join(chosen, "doc_id").filter("text is not null")
+    examples = materialize(docs.select("doc_id", "text").join(chosen, "doc_id").filter("text is not null"))
     words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
     pairs = examples.select("toxic", words.alias("words")).select("toxic", F.explode(F.arrays_zip(
         F.col("words").alias("word"), F.slice("words", 2, 2**31 - 1).alias("next"))).alias("pair")).select("toxic", "pair.*")
