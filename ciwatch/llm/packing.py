@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -82,8 +83,13 @@ class _Packer:
             self.rows = []
 
 
+def _spread(texts: pa.Array) -> pa.Array:
+    """ASCII letters in lower case, with a space between a letter and a mark that follows it."""
+    return pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,!$*%&#])", r"\1 \2")
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, tiers: tuple[int, ...] = TIERS,
-                   step_tokens: int = 1 << 17) -> DataFrame:
+                   step_tokens: int = 1 << 17, lower_case: bool = False) -> DataFrame:
     """Training windows over all documents, one row per piece of a document.
 
     Reads ``doc_id`` and ``text``. A document is its text's token ids followed by ``end_id``; a
@@ -94,16 +100,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, tiers:
     optimiser step sees as many. Repeated rows and null ids are packed like others.
 
     ``tokenizer_file`` is a ``tokenizers`` file, readable on every machine, whose tokens
-    don't span ASCII white space: each distinct word is encoded once.
+    don't span ASCII white space: each distinct word is encoded once. ``lower_case`` says that it
+    ignores case and parts words from the marks after them, which leaves fewer to encode.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         words = RaggedCache(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
         packer = _Packer(tiers, step_tokens, TaskContext.get().partitionId() << 32)
         for chunk in text_chunks(batches, 2 << 20):
-            distinct, codes, offsets = split_words(chunk.column("text"))
+            distinct, codes, offsets = split_words(_spread(chunk.column("text")) if lower_case else chunk.column("text"))
             rows = words(distinct)[codes]
             lengths = words.lengths[rows]
             ids = words.flat[ragged(words.starts[rows], lengths)]
@@ -121,6 +129,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, tiers:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Windows of at most 4096 tokens over the folder's ``documents``, with a checksum per piece."""
     packed = pack_documents(spark.read.parquet(f"{folder}/documents.parquet"),
-                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), lower_case=True)
     return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "window_tokens", "step_group")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ class WordCache:
         if len(self.places) > MAX_CACHED:
             self.places, self.values = {}, np.empty((0, self.width), self.dtype)
         places = self.places
-        if new := [w for w in words if w not in places]:
+        if new := list(dict.fromkeys(w for w in words if w not in places)):
             places.update(zip(new, range(len(places), len(places) + len(new))))
             self.values = np.concatenate([self.values, np.asarray(self.compute(new), self.dtype).reshape(len(new), self.width)])
         return self.values[np.fromiter((places[w] for w in words), np.int64, len(words))]
@@ -85,7 +86,7 @@ class RaggedCache:
             places.update(zip(new, range(len(places), len(places) + len(new))))
             found = self.compute(new)
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            more = np.fromiter((x for one in found for x in one), self.dtype, int(lengths.sum()))
+            more = np.fromiter(chain.from_iterable(found), self.dtype, int(lengths.sum()))
             self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.flat = np.concatenate([self.flat, more])
