@@ -38,7 +38,8 @@ def run_new_issue_digest(spark: SparkSession, tables: ResultTables, recipients:
     report = render_digest(digest, opts).select(
         F.lit("digest").alias("kind"), F.lit("digest").alias("report_key"),
         F.lit(None).cast("string").alias("tree_name"), "subject", "body")
-    write_outbox(route_reports(report, recipients, opts).withColumn("run_id", F.lit(run_id)), outbox_path)
+    write_outbox(route_reports(report, recipients, opts).withColumn("run_id", F.lit(run_id)), outbox_path,
+                 run_id, ("digest",))
     entries = new_ledger_entries(digest.withColumnRenamed("issue_id", "id"), opts)
     append_events(found_events(entries, run_id, opts.as_of), events_path)
     return digest.select(*DIGEST_COLUMNS)
@@ -48,8 +49,7 @@ def run_apply_ledger_actions(spark: SparkSession, ledger: DataFrame, actions: Da
                              events_path: str) -> DataFrame:
     """Store the ledger and the actions as events and return the folded current ledger.
 
-    Events are written per run id with partition overwrite, so applying the same
-    actions again rewrites identical partitions and adds nothing.
+    Events are added by their id, so applying the same actions again adds nothing.
     """
     append_events(ledger_events(ledger), events_path)
     append_events(action_events(actions), events_path)

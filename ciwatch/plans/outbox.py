@@ -39,7 +39,7 @@ def run_outbox(spark: SparkSession, tables: ResultTables, watchlist: DataFrame,
     rows = outbox_rows(tables, watchlist, recipients, ledger, opts, run_id)
     if preview or outbox_path is None:
         return rows
-    write_outbox(rows, outbox_path)
+    write_outbox(rows, outbox_path, run_id, ("digest", "issue", "summary"))
     return read_outbox(spark, outbox_path, run_id)
 
 
@@ -47,8 +47,8 @@ def publish_reports(spark: SparkSession, reports: DataFrame, kind: str, key_col:
                     opts: RunOptions, run_id: str, outbox_path: str, preview: bool = False) -> DataFrame:
     """Address one kind of report (rows with ``tree_name``, ``subject``, ``body``) and write it.
 
-    Each report becomes one outbox row keyed by ``key_col``. The run's partition
-    is replaced, so publishing again in the same run rewrites the same rows. In
+    Each report becomes one outbox row keyed by ``key_col``. The run's rows of
+    this kind are replaced, so publishing again rewrites them and leaves other kinds. In
     preview mode the addressed rows are returned and nothing is written.
     """
     rows = route_reports(reports.select(F.lit(kind).alias("kind"), F.col(key_col).alias("report_key"),
@@ -56,5 +56,5 @@ def publish_reports(spark: SparkSession, reports: DataFrame, kind: str, key_col:
     rows = rows.withColumn("run_id", F.lit(run_id)).select(*OUTBOX_COLUMNS)
     if preview:
         return rows
-    write_outbox(rows, outbox_path)
-    return read_outbox(spark, outbox_path, run_id)
+    write_outbox(rows, outbox_path, run_id, (kind,))
+    return read_outbox(spark, outbox_path, run_id).filter(F.col("kind") == kind)

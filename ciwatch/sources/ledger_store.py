@@ -1,15 +1,20 @@
 """Durable notification state and report outbox.
 
-Both are Parquet tables partitioned by ``run_id``. A run replaces only its own
-partition (dynamic partition overwrite), so retrying a run rewrites the same
-rows instead of adding them twice, and other runs' rows are never touched.
+The ledger only grows: an event is added when its ``event_id`` isn't stored yet, so a
+retry adds nothing and a receipt never replaces the event that announced an issue.
+The outbox keeps one folder per run and kind of report, and a retry replaces just
+that folder, also when it has no report left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ciwatch.operators.ledger import EVENT_COLUMNS, EVENT_SCHEMA, fold_ledger, ledger_events
+from ciwatch.operators.ranking import materialize
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("issue_id", T.StringType()), T.StructField("comment", T.StringType()),
@@ -29,12 +34,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def write_run_partitions(df: DataFrame, path: str) -> None:
-    """Replace the ``run_id`` partitions present in ``df``; leave all others alone."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
-
-
 def read_events(spark: SparkSession, path: str, exclude_run: str | None = None) -> DataFrame:
     """Ledger events stored at ``path``; a missing table is empty.
 
@@ -51,7 +50,10 @@ def read_events(spark: SparkSession, path: str, exclude_run: str | None = None)
 
 
 def append_events(events: DataFrame, path: str) -> None:
-    write_run_partitions(events.select(*EVENT_COLUMNS), path)
+    """Add the events that the ledger doesn't hold yet."""
+    events = events.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
+    stored = read_events(events.sparkSession, path).select("event_id")
+    events.join(stored, "event_id", "left_anti").write.mode("append").partitionBy("run_id").parquet(path)
 
 
 def current_ledger(spark: SparkSession, events_path: str, base_ledger: DataFrame | None = None,
@@ -85,9 +87,12 @@ def import_ledger_json(spark: SparkSession, path: str, run_id: str = "legacy-imp
     return ledger_events(ledger, run_id)
 
 
-def write_outbox(reports: DataFrame, path: str) -> None:
-    """Write one run's reports, replacing that run's earlier attempt."""
-    write_run_partitions(reports.select(*OUTBOX_COLUMNS), path)
+def write_outbox(reports: DataFrame, path: str, run_id: str, kinds: Sequence[str]) -> None:
+    """Write one run's reports of the given kinds, replacing an earlier attempt at these kinds."""
+    reports = materialize(reports.select(*OUTBOX_COLUMNS))
+    for kind in kinds:
+        rows = reports.filter((F.col("kind") == kind) & (F.col("run_id") == run_id)).drop("run_id", "kind")
+        rows.write.mode("overwrite").parquet(f"{path}/run_id={quote(run_id, safe='')}/kind={quote(kind, safe='')}")
 
 
 def read_outbox(spark: SparkSession, path: str, run_id: str) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from ciwatch import jobs
 from ciwatch.plans import issue_reports as issue_reports_plan, ledger_runs, load, outbox
 from ciwatch.sources.config import read_recipients, read_watchlist
-from ciwatch.sources.ledger_store import current_ledger, read_events
+from ciwatch.operators.ledger import EVENT_SCHEMA
+from ciwatch.sources.ledger_store import (OUTBOX_SCHEMA, append_events, current_ledger, read_events, read_outbox,
+                                          write_outbox)
 from ciwatch.sources.results import ResultTables
+from tests.tables import AS_OF
 
 
 def test_outbox_retry_replaces_partition(spark, data_dir, scratch):
@@ -80,3 +83,26 @@ def test_applying_actions_twice_adds_no_events(spark, data_dir, scratch):
     again = sorted(tuple(r) for r in ledger_runs.run_apply_ledger_actions(spark, ledger, actions, events).collect())
     assert first == again and read_events(spark, events).count() == stored
     assert stored == ledger.count() + actions.dropDuplicates(["action_id"]).count()
+
+
+def test_receipt_of_the_announcing_run_keeps_the_issue(spark, scratch):
+    """The issue, runs and receipts are made up for the test."""
+    found = spark.createDataFrame([("d1", "found:i1", "i1", "found", AS_OF, "broken", "boot", AS_OF, "d", False, False, None)], EVENT_SCHEMA)
+    receipt = lambda action, message: spark.createDataFrame(
+        [("d1", action, "i1", "sent", AS_OF, None, None, None, None, True, None, message)], EVENT_SCHEMA)
+    for events in (found, receipt("a1", "m1"), receipt("a2", "m2"), receipt("a2", "m2")):
+        append_events(events, f"{scratch}/events")
+    assert read_events(spark, f"{scratch}/events").count() == 3
+    row = current_ledger(spark, f"{scratch}/events").first()
+    assert (row.issue_id, row.sent) == ("i1", True)
+
+
+def test_outbox_keeps_other_kinds_and_clears_an_empty_retry(spark, scratch):
+    """The reports are made up for the test."""
+    row = lambda kind: ("r1", kind, "k", "t", "a@example.org", None, None, "s", "b")
+    reports = spark.createDataFrame([row("issue"), row("summary")], OUTBOX_SCHEMA)
+    write_outbox(reports.filter("kind = 'issue'"), scratch, "r1", ["issue"])
+    write_outbox(reports.filter("kind = 'summary'"), scratch, "r1", ["summary"])
+    assert sorted(r.kind for r in read_outbox(spark, scratch, "r1").collect()) == ["issue", "summary"]
+    write_outbox(reports.filter("false"), scratch, "r1", ["issue"])
+    assert [r.kind for r in read_outbox(spark, scratch, "r1").collect()] == ["summary"]
