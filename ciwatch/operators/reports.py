@@ -15,9 +15,8 @@ from ciwatch.functions.text import comment_snippet, format_instant, format_minut
 from ciwatch.operators.ranking import newest_first_key
 from ciwatch.options import RunOptions
 
-FOOTER = ("--\nThis report is generated from CI results; reply to give feedback.\n"
-          "Entries marked unknown had no value in the results.")
-LEGEND = "Legend: P = PASS, F = FAIL, ? = any other status; oldest run first."
+FOOTER = "Made by ciwatch from stored test results. A value that the results lack reads 'unknown'."
+LEGEND = "A history runs from the oldest result to the newest: P passed, F failed, ? ended in another way."
 
 
 def _lines(*parts: Column) -> Column:
@@ -29,35 +28,35 @@ def _ordered_text(blocks: Column, sep: str = "\n") -> Column:
     return F.array_join(F.transform(F.sort_array(blocks), lambda b: b["text"]), sep)
 
 
+def _fact(label: str, *value: Column) -> Column:
+    """One labelled line of a report."""
+    return F.concat(F.lit(f"{label}: "), *value)
+
+
+def _place() -> Column:
+    return F.concat(or_unknown(F.col("tree_name")), F.lit(", branch "), or_unknown(F.col("git_repository_branch")))
+
+
 def issue_header(kind_text: str, opts: RunOptions) -> Column:
-    """Greeting, issue comment, links and the optional log excerpt of an issue report."""
+    """What is known about the issue itself: id and kind, comment, first occurrence, link and log excerpt."""
     excerpt = log_excerpt(F.col("misc"))
     return _lines(
-        F.lit("Hello,"), F.lit(""),
-        F.concat(F.lit(f"New {kind_text} found on "), or_unknown(F.col("tree_name")), F.lit("/"),
-                 or_unknown(F.col("git_repository_branch")), F.lit(":")),
-        F.lit(""), F.lit("---"), or_unknown(F.col("comment")), F.lit("---"), F.lit(""),
-        F.concat(F.lit("- dashboard: "), F.lit(opts.issue_link_base), F.col("id")),
-        F.concat(F.lit("- giturl: "), or_unknown(F.col("git_repository_url"))),
-        F.concat(F.lit("- commit HEAD: "), or_unknown(F.col("git_commit_hash"))),
-        F.when(excerpt.isNotNull(), _lines(F.lit(""), F.lit("Log excerpt:"), F.lit("=" * 60), excerpt,
-                                           F.lit("=" * 60))),
-    )
+        F.concat(F.col("id"), F.lit(f" is a {kind_text}.")),
+        _fact("Comment", or_unknown(F.col("comment"))), _fact("First hit", _place()),
+        _fact("Revision", or_unknown(F.col("git_commit_hash")), F.lit(" of "), or_unknown(F.col("git_repository_url"))),
+        _fact("All occurrences", F.lit(opts.issue_link_base), F.col("id")),
+        F.when(excerpt.isNotNull(), F.concat(F.lit("\nFrom the log:\n"), excerpt)))
 
 
 def issue_trailer(opts: RunOptions) -> Column:
-    return _lines(F.lit(""), F.concat(F.lit("Tracking: issue "), F.col("id")),
-                  F.lit(f"Reported-by: {opts.sender}"), F.lit(""), F.lit(FOOTER))
+    return _lines(F.lit(""), F.concat(F.lit("Quote "), F.col("id"), F.lit(f" when you write to {opts.sender} about it.")),
+                  F.lit(FOOTER))
 
 
 def variant_blocks(variants: DataFrame, opts: RunOptions) -> DataFrame:
     """Per issue: the number of affected build variants and their text blocks, in order."""
-    text = _lines(
-        F.concat(F.lit("## "), or_unknown(F.col("config_name")), F.lit(" on ("),
-                 or_unknown(F.col("architecture")), F.lit("):")),
-        F.concat(F.lit("- compiler: "), or_unknown(F.col("compiler"))),
-        F.concat(F.lit("- dashboard: "), F.lit(opts.build_link_base), F.col("build_id")),
-    )
+    text = F.concat(or_unknown(F.col("architecture")), F.lit(", "), or_unknown(F.col("compiler")), F.lit(", "),
+                    or_unknown(F.col("config_name")), F.lit(f"\n  {opts.build_link_base}"), F.col("build_id"))
     return variants.groupBy("issue_id").agg(
         F.count(F.lit(1)).alias("variant_count"),
         _ordered_text(F.collect_list(F.struct("config_name", "architecture", "compiler",
@@ -66,7 +65,7 @@ def variant_blocks(variants: DataFrame, opts: RunOptions) -> DataFrame:
 
 def build_issue_body(opts: RunOptions) -> Column:
     return _lines(issue_header("build issue", opts), F.lit(""),
-                  F.lit("# Build variants where the issue occurred:"), F.col("variant_text"),
+                  F.concat(F.lit("Builds hit, the newest of each kind ("), F.col("variant_count").cast("string"), F.lit(")")), F.col("variant_text"),
                   issue_trailer(opts))
 
 
@@ -81,18 +80,15 @@ def platform_blocks(platforms: DataFrame, opts: RunOptions) -> DataFrame:
     compat = join_list(F.col("environment_compatible"), " | ")
     last_pass = F.when(
         F.col("last_pass_id").isNotNull(),
-        _lines(F.concat(F.lit("- last pass: "), F.lit(opts.test_link_base), F.col("last_pass_id")),
-               F.concat(F.lit("    - on "), F.coalesce(format_minute(F.col("last_pass")), F.lit("unknown"))),
-               F.concat(F.lit("    - commit hash: "), or_unknown(F.col("last_pass_commit"))),
-               F.concat(F.lit("    - test id: "), F.col("last_pass_id")))
-    ).otherwise(F.lit("- last pass: none found"))
+        F.concat(F.lit("  Passed last at "), F.coalesce(format_minute(F.col("last_pass")), F.lit("unknown")),
+                 F.lit(" with revision "), or_unknown(F.col("last_pass_commit")), F.lit(f", {opts.test_link_base}"),
+                 F.col("last_pass_id"))
+    ).otherwise(F.lit("  Earlier pass: none found"))
     text = _lines(
-        F.concat(F.lit("## "), F.col("platform")),
-        F.concat(F.lit("- dashboard: "), F.lit(opts.test_link_base), F.col("test_id")),
-        F.when(compat.isNotNull(), F.concat(F.lit("- compatibles: "), compat)),
-        F.concat(F.lit("- "), F.col("platform_count").cast("string"), F.lit(" incidents since "),
-                 format_minute(F.col("oldest_timestamp"))),
-        F.concat(F.lit("- test path: "), or_unknown(F.col("path"))),
+        F.concat(F.col("platform"), F.lit(" failed "), F.col("platform_count").cast("string"), F.lit(" times from "),
+                 format_minute(F.col("oldest_timestamp")), F.lit(" in "), or_unknown(F.col("path"))),
+        F.concat(F.lit(f"  Newest failure {opts.test_link_base}"), F.col("test_id")),
+        F.when(compat.isNotNull(), F.concat(F.lit("  Hardware "), compat)),
         last_pass,
     )
     return platforms.groupBy("issue_id").agg(
@@ -103,7 +99,7 @@ def platform_blocks(platforms: DataFrame, opts: RunOptions) -> DataFrame:
 
 
 def boot_issue_body(opts: RunOptions) -> Column:
-    return _lines(issue_header("boot issue", opts), F.lit(""), F.lit("# Hardware platforms affected:"),
+    return _lines(issue_header("boot issue", opts), F.lit(""), F.lit("By platform"),
                   F.coalesce(F.col("platform_text"), F.lit("No affected boot platform was found.")),
                   issue_trailer(opts))
 
@@ -141,19 +137,13 @@ def status_sections(timelines: DataFrame, settled: DataFrame, opts: RunOptions)
 
 def branch_summary_body(opts: RunOptions) -> Column:
     return _lines(
-        F.lit("Hello,"), F.lit(""),
-        F.concat(F.lit("Status summary for "), or_unknown(F.col("tree_name")), F.lit("/"),
-                 or_unknown(F.col("git_repository_branch"))),
-        F.lit(""), F.lit("Dashboard:"), F.col("link"), F.lit(""),
-        F.concat(F.lit("giturl: "), or_unknown(F.col("git_repository_url"))),
-        F.concat(F.lit("branch: "), or_unknown(F.col("git_repository_branch"))),
-        F.concat(F.lit("commit hash: "), or_unknown(F.col("git_commit_hash"))),
-        F.concat(F.lit("origin: "), or_unknown(F.col("origin"))),
-        F.concat(F.lit("checkout time: "), F.coalesce(format_instant(F.col("checkout_timestamp")), F.lit("unknown"))),
-        F.lit(""), F.col(f"{REGRESSION}_section"), F.lit(""), F.col(f"{FIXED}_section"), F.lit(""),
-        F.col(f"{UNSTABLE}_section"), F.lit(""), F.lit("---"),
-        F.lit("Each line shows the history of one test, oldest run first."), F.lit(LEGEND),
-        F.lit(""), F.lit(FOOTER),
+        F.concat(_place(), F.lit(" was last checked out at "),
+                 F.coalesce(format_instant(F.col("checkout_timestamp")), F.lit("unknown")), F.lit(" by "),
+                 or_unknown(F.col("origin")), F.lit(".")),
+        _fact("Revision", or_unknown(F.col("git_commit_hash")), F.lit(" of "), or_unknown(F.col("git_repository_url"))),
+        _fact("Results", F.col("link")),
+        F.lit(""), F.col(f"{REGRESSION}_section"), F.lit(""), F.col(f"{UNSTABLE}_section"), F.lit(""),
+        F.col(f"{FIXED}_section"), F.lit(""), F.lit(LEGEND), F.lit(FOOTER),
     )
 
 
@@ -165,15 +155,11 @@ def branch_summary_subject() -> Column:
 
 def digest_entry() -> Column:
     return _lines(
-        F.concat(F.lit("Issue "), F.col("issue_id")),
-        F.concat(F.lit("- comment: "), or_unknown(F.col("comment"))),
-        F.concat(F.lit("- first seen: "), F.coalesce(format_minute(F.col("first_seen")), F.lit("unknown"))),
-        F.concat(F.lit("- tree: "), or_unknown(F.col("tree_name"))),
-        F.concat(F.lit("- commit HEAD: "), or_unknown(F.col("git_commit_hash"))),
-        F.concat(F.lit("- incidents: "), F.col("incident_count").cast("string")),
-        F.concat(F.lit("- dashboard: "), F.col("dashboard")),
-        F.lit("---"),
-    )
+        F.concat(F.col("issue_id"), F.lit(", "), F.col("incident_count").cast("string"), F.lit(" incidents since "),
+                 F.coalesce(format_minute(F.col("first_seen")), F.lit("unknown"))),
+        F.concat(F.lit("  "), or_unknown(F.col("comment"))),
+        F.concat(F.lit("  first in "), or_unknown(F.col("tree_name")), F.lit(" at "), or_unknown(F.col("git_commit_hash"))),
+        F.concat(F.lit("  "), F.col("dashboard")))
 
 
 def render_digest(digest: DataFrame, opts: RunOptions) -> DataFrame:
@@ -190,12 +176,11 @@ def render_digest(digest: DataFrame, opts: RunOptions) -> DataFrame:
         F.collect_list(F.when(F.col("type") == "build", entry)).alias("_b"),
         F.collect_list(F.when(F.col("type") == "boot", entry)).alias("_o"),
     )
-    body = _lines(
-        F.lit("Hello,"), F.lit(""), F.lit(f"New issues as of {format_as_of(opts)}:"), F.lit(""),
-        F.when(F.size("_b") > 0, F.concat(F.lit("Build issues:\n-------------\n"), _ordered_text(F.col("_b")))),
-        F.when(F.size("_o") > 0, F.concat(F.lit("Boot issues:\n------------\n"), _ordered_text(F.col("_o")))),
-        F.lit(""), F.lit(FOOTER),
-    )
+    section = lambda title, entries: F.when(
+        F.size(entries) > 0, F.concat(F.lit(f"{title} ("), F.size(entries).cast("string"), F.lit(")\n"),
+                                      _ordered_text(F.col(entries)), F.lit("\n")))
+    body = _lines(F.lit(f"Failures first seen in the days before {format_as_of(opts)}\n"),
+                  section("While building", "_b"), section("While booting", "_o"), F.lit(FOOTER))
     return agg.filter((F.col("build_count") + F.col("boot_count")) > 0).select(
         "build_count", "boot_count",
         F.lit(f"[CI] New issues found as of {format_as_of(opts)}").alias("subject"), body.alias("body"))

@@ -262,9 +262,9 @@ def checkout_links(settled: DataFrame, opts: RunOptions) -> DataFrame:
     """Dashboard link of each settled checkout, with the repository url form-encoded."""
     enc = form_encode(F.col("git_repository_url"))
     link = F.concat(
-        F.lit(opts.tree_link_base), _part("git_commit_hash"), F.lit("?c="), _part("git_commit_name"),
-        F.lit("&ch="), _part("git_commit_hash"), F.lit("&gb="), _part("git_repository_branch"),
-        F.lit("&gu="), enc, F.lit("&t="), _part("tree_name"))
+        F.lit(opts.tree_link_base), _part("git_commit_hash"), F.lit("?tree="), _part("tree_name"),
+        F.lit("&branch="), _part("git_repository_branch"), F.lit("&repository="), enc,
+        F.lit("&version="), _part("git_commit_name"))
     return settled.select("name", enc.alias("encoded_url"), link.alias("link"))
 
 

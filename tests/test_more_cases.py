@@ -93,7 +93,7 @@ def test_report_text_survives_null_fields(spark):
                incidents=[incident("n1", "A", ago(days=1), build_id="b1")])
     rows = issue_reports.build_issue_reports(t, spark.createDataFrame([], RECIPIENTS_DDL), OPTS).collect()
     assert len(rows) == 1 and rows[0]["body"] is not None and "unknown" in rows[0]["body"]
-    assert rows[0]["has_excerpt"] is False and "Log excerpt" not in rows[0]["body"]
+    assert rows[0]["has_excerpt"] is False and "From the log" not in rows[0]["body"]
 
 
 def test_excerpt_appears_when_present(spark):
@@ -141,8 +141,8 @@ def test_digest_orders_build_before_boot(spark):
     row = render_digest(digest, OPTS).first()
     body = row["body"]
     assert (row["build_count"], row["boot_count"]) == (2, 1)
-    assert body.index("Issue i3") < body.index("Issue i2") < body.index("Issue i1")
-    assert "comment: unknown" in body
+    assert body.index("i3, ") < body.index("i2, ") < body.index("i1, ")
+    assert "\n  unknown\n" in body
     empty = render_digest(digest.limit(0), OPTS)
     assert empty.count() == 0
 
