@@ -2,10 +2,12 @@
 
 Every window of ``length`` bytes is tied to one of its shorter strings, the one with the
 smallest hash, so equal windows of any two documents name the same string. Spark first
-finds the strings that several documents name; only the text around those is compared.
-There, suffixes are sorted by a mergesort that compares two of them through prefix
-polynomial hashes and a binary search for their common extension, and equal windows end
-up side by side. Their bytes are compared as well, so a hash collision removes nothing.
+finds the strings that several documents name. Where the text around such a string is the
+same in several documents, by two 64-bit hashes of all its bytes, only the first document's
+is looked at further; where it differs, it is compared. There, suffixes are sorted by a
+mergesort that compares two of them through prefix polynomial hashes and a binary search for
+their common extension, and equal windows end up side by side. Their bytes are compared as
+well, so a collision of these hashes removes nothing.
 """
 
 from __future__ import annotations
@@ -19,16 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ciwatch.llm.words import ragged, text_chunks
 
-FACTOR = 0x9E3779B97F4A7C15 | 1
-INVERSE = pow(FACTOR, -1, 2**64)
+FACTOR, OTHER_FACTOR = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
 class PrefixHashes:
     """Polynomial hashes of all prefixes of a text, which give the hash of any part of it."""
 
-    def __init__(self, text: np.ndarray):
-        powers = np.full(len(text) + 1, FACTOR, np.uint64)
-        inverses = np.full(len(text) + 1, INVERSE, np.uint64)
+    def __init__(self, text: np.ndarray, factor: int = FACTOR):
+        powers = np.full(len(text) + 1, factor, np.uint64)
+        inverses = np.full(len(text) + 1, pow(factor, -1, 2**64), np.uint64)
         powers[0] = inverses[0] = 1
         self.inverses = np.multiply.accumulate(inverses)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * np.multiply.accumulate(powers)[:-1])])
@@ -120,26 +121,56 @@ def sort_suffixes(text: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, gr
     return order
 
 
-def first_owners(segments: list[bytes], groups: np.ndarray, owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each window of each segment, the smallest owner of an equal window in the same group."""
+def first_owners(segments: list[bytes], groups: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+    """For each window of each segment in turn, the smallest owner of an equal window in the same group."""
     text = np.frombuffer(b"".join(segments), np.uint8)
     sizes = np.fromiter(map(len, segments), np.int64, len(segments))
     counts = sizes - length + 1
     starts = ragged(np.cumsum(sizes) - sizes, counts)
-    least = np.repeat(owners, counts)
-    shared = np.repeat(np.bincount(groups)[groups] > 1, counts)  # a lone segment has nothing to be compared with
-    if shared.any():
-        near, own = starts[shared], least[shared]
-        order = sort_suffixes(text, PrefixHashes(text), near, np.repeat(groups, counts)[shared], length)
-        a, b = near[order[:-1]], near[order[1:]]
-        equal = np.ones(len(a), bool)
-        for k in range(length):  # the bytes themselves, whatever the hashes say
-            equal &= text[a + k] == text[b + k]
-        runs = np.flatnonzero(np.concatenate([[True], ~equal]))
-        smallest = np.minimum.reduceat(own[order], runs)
-        own[order] = np.repeat(smallest, np.diff(np.append(runs, len(order))))
-        least[shared] = own
-    return np.split(least, np.cumsum(counts)[:-1])
+    own = np.repeat(owners, counts)
+    order = sort_suffixes(text, PrefixHashes(text), starts, np.repeat(groups, counts), length)
+    a, b = starts[order[:-1]], starts[order[1:]]
+    equal = np.repeat(groups, counts)[order]
+    equal = equal[:-1] == equal[1:]
+    for k in range(length):  # the bytes themselves, whatever the hashes say
+        equal &= text[a + k] == text[b + k]
+    runs = np.flatnonzero(np.concatenate([[True], ~equal]))
+    least = np.empty_like(own)
+    least[order] = np.repeat(np.minimum.reduceat(own[order], runs), np.diff(np.append(runs, len(order))))
+    return least
+
+
+def _by_bucket(bucket: np.ndarray, buckets: int, owner: np.ndarray, ids: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket with all its entries: their documents, how many each has, and the columns' values."""
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    rows = []
+    for k in np.flatnonzero(np.diff(cuts)):
+        part = order[cuts[k]:cuts[k + 1]]
+        who, uses = np.unique(owner[part], return_counts=True)
+        rows.append((int(k), ids[who].tobytes(), uses.astype("<u4").tobytes(), *(c[part].tobytes() for c in columns)))
+    names = ["bucket", "ids", "uses", *(f"c{k}" for k in range(len(columns)))]
+    values = zip(*rows) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(v, pa.binary() if k else pa.int32()) for k, v in enumerate(values)], names)
+
+
+def _entries(group: pa.Table, *kinds: str) -> list[np.ndarray]:
+    """The entries of a bucket: each one's doc_id, then the columns' values."""
+    read = lambda column, kind: np.frombuffer(b"".join(group[column].to_pylist()), kind)
+    return [np.repeat(read("ids", np.int64), read("uses", "<u4"))] + [read(f"c{k}", kind) for k, kind in enumerate(kinds)]
+
+
+def _per_document(ids: np.ndarray, values: np.ndarray, who: np.ndarray) -> pa.Array:
+    """The values of each document of ``who``, as bytes; ``ids`` says whose they are."""
+    order = np.argsort(ids, kind="stable")
+    cuts = np.searchsorted(ids[order], who), np.searchsorted(ids[order], who, "right")
+    values = values[order]
+    return pa.array([values[a:b].tobytes() for a, b in zip(*cuts)], pa.binary())
+
+
+def _starts_of_runs(*columns: np.ndarray) -> np.ndarray:
+    """Where any of the sorted columns changes, as a mask."""
+    return np.concatenate([np.ones(min(1, len(columns[0])), bool), np.any([c[1:] != c[:-1] for c in columns], axis=0)])
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -150,107 +181,116 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     ``n_spans`` (runs of removed bytes) and ``kept`` (the remaining UTF-8 bytes; a cut may split
     a character). A whole copy of an earlier text is settled by its digest and not compared
     again. Null texts are empty, texts shorter than ``length`` stay whole, rows that
-    repeat a doc_id never remove each other, and rows without a doc_id are left out.
+    repeat a doc_id never remove each other and are cut at the same places, and rows without a
+    doc_id are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     firsts_of_text = docs.groupBy(digest.alias("digest")).agg(F.min("doc_id").alias("doc_id")).select("doc_id").hint("merge")
     originals = docs.join(firsts_of_text, "doc_id", "left_semi")
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    name_of = lambda hashes: (hashes >> np.uint64(32) << np.uint64(32)) | (hashes & np.uint64(2**32 - 1)) % np.uint64(buckets)
+    high = lambda hashes: (hashes >> np.uint64(32)).astype("<u4")
+    bucket_of = lambda hashes: ((hashes & np.uint64(2**32 - 1)) % np.uint64(buckets)).astype(np.int64)
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             _, _, hashes, owner = _anchors(*_bytes_of(chunk.column("text")), length)
-            found, ids = name_of(hashes), chunk.column("doc_id").to_numpy()
-            bucket = (found & np.uint64(2**32 - 1)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = []
-            for k in np.flatnonzero(np.diff(cuts)):
-                part = order[cuts[k]:cuts[k + 1]]
-                who, uses = np.unique(owner[part], return_counts=True)
-                rows.append((int(k), (found[part] >> np.uint64(32)).astype("<u4").tobytes(), ids[who].tobytes(), uses.astype("<u4").tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
-                                                 ["bucket", "names", "ids", "uses"])
+            yield _by_bucket(bucket_of(hashes), buckets, owner, chunk.column("doc_id").to_numpy(), high(hashes))
 
     def shared(group: pa.Table) -> pa.Table:
-        read = lambda column, kind: np.frombuffer(b"".join(group[column].to_pylist()), kind)
-        found, ids = read("names", "<u4"), np.repeat(read("ids", np.int64), read("uses", "<u4"))
+        ids, found = _entries(group, "<u4")
         order = np.argsort(found, kind="stable")
-        runs = np.flatnonzero(np.concatenate([[True], found[order][1:] != found[order][:-1]]))
+        runs = np.flatnonzero(_starts_of_runs(found[order]))
         several = np.minimum.reduceat(ids[order], runs) != np.maximum.reduceat(ids[order], runs)
-        used = np.sort(order[np.repeat(several, np.diff(np.append(runs, len(order))))])
+        used = order[np.repeat(several, np.diff(np.append(runs, len(order))))]
         found = (found[used].astype(np.uint64) << np.uint64(32)) | np.uint64(group["bucket"][0].as_py())
-        order = np.argsort(ids[used], kind="stable")
-        who, begin = np.unique(ids[used][order], return_index=True)
-        return pa.table({"doc_id": who, "names": pa.array([x.tobytes() for x in np.split(found[order], begin[1:])][:len(who)], pa.binary())})
+        who = np.unique(ids[used])
+        return pa.table({"doc_id": who, "names": _per_document(ids[used], found, who)})
 
-    hits = (originals.mapInArrow(names, "bucket int, names binary, ids binary, uses binary")
-            .groupBy("bucket").applyInArrow(shared, "doc_id long, names binary"))
+    packed = "bucket int, ids binary, uses binary, c0 binary"
+    hits = originals.mapInArrow(names, packed).groupBy("bucket").applyInArrow(shared, "doc_id long, names binary")
     hits = hits.groupBy("doc_id").agg(F.collect_list("names").alias("names"))
 
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             text, ends = _bytes_of(chunk.column("text"))
             start, last, hashes, owner = _anchors(text, ends, length)
-            found, ids = name_of(hashes), chunk.column("doc_id").to_numpy()
-            cuts, used = np.searchsorted(owner, np.arange(len(ids) + 1)), np.zeros(len(found), bool)
+            found = (high(hashes).astype(np.uint64) << np.uint64(32)) | bucket_of(hashes).astype(np.uint64)
+            cuts, used = np.searchsorted(owner, np.arange(len(ends) + 1)), np.zeros(len(found), bool)
             for k, wanted in enumerate(chunk.column("names").to_pylist()):
                 part = slice(cuts[k], cuts[k + 1])
                 used[part] = np.isin(found[part], np.frombuffer(b"".join(wanted), np.uint64))
-            start, stop, owner = start[used], last[used] + length, owner[used]
+            start, sizes, owner, hashes = start[used], (last - start)[used] + length, owner[used], hashes[used]
+            yield _by_bucket(bucket_of(hashes), buckets, owner, chunk.column("doc_id").to_numpy(), high(hashes),
+                             *(PrefixHashes(text, f).of(start, sizes) for f in (FACTOR, OTHER_FACTOR)),
+                             (start - (ends - np.diff(ends, prepend=0))[owner]).astype("<u4"), sizes.astype("<u4"))
+
+    def settle(group: pa.Table) -> pa.Table:
+        """Surroundings that an earlier document has too go; the others are compared if their string has several."""
+        columns = _entries(group, "<u4", np.uint64, np.uint64, "<u4", "<u4")
+        order = np.lexsort((columns[0], columns[3], columns[2], columns[1]))
+        ids, found, one, two, start, size = (c[order] for c in columns)
+        by_name, alike = _starts_of_runs(found), _starts_of_runs(found, one, two)
+        later = ids > ids[alike][np.cumsum(alike) - 1]
+        several = (np.add.reduceat(alike.astype(np.int64), np.flatnonzero(by_name)) > 1)[np.cumsum(by_name) - 1]
+        asked = several & ~later
+        name = found.astype(np.int64) << 32 | group["bucket"][0].as_py()
+        spans = np.stack([start, start + size], 1).astype(np.int64)
+        who = np.unique(ids[later | asked])
+        return pa.table({"doc_id": who, "gone": _per_document(ids[later], spans[later], who),
+                         "asked": _per_document(ids[asked], np.column_stack([name, spans])[asked], who)})
+
+    settled = (originals.join(hits, "doc_id")
+               .mapInArrow(surroundings, packed + ", c1 binary, c2 binary, c3 binary, c4 binary")
+               .groupBy("bucket").applyInArrow(settle, "doc_id long, gone binary, asked binary")
+               .groupBy("doc_id").agg(F.collect_list("gone").alias("gone"), F.collect_list("asked").alias("asked")))
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            text, ends = _bytes_of(chunk.column("text"))
+            asked = [np.frombuffer(b"".join(a), np.int64).reshape(-1, 3) for a in chunk.column("asked").to_pylist()]
+            owner = np.repeat(np.arange(len(asked)), [len(a) for a in asked])
+            name, start, stop = np.concatenate(asked).T
+            begin = (ends - np.diff(ends, prepend=0))[owner]
+            fits = stop <= ends[owner] - begin
+            name, start, stop, owner, begin = (c[fits] for c in (name, start, stop, owner, begin))
             sizes = stop - start
             data = pa.Array.from_buffers(pa.binary(), len(sizes), [
-                None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(text[ragged(start, sizes)])])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[used].view(np.int64)), pa.array(ids[owner]), pa.array(start - (ends - np.diff(ends, prepend=0))[owner], pa.int32()), data],
-                ["name", "doc_id", "start", "segment"])
-
-    segments = originals.join(hits, "doc_id").mapInArrow(around, "name long, doc_id long, start int, segment binary")
-    segments = segments.withColumn("same", F.xxhash64("segment"))
+                None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(text[ragged(start + begin, sizes)])])
+            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(chunk.column("doc_id").to_numpy()[owner]), pa.array(start), data],
+                                             ["name", "doc_id", "start", "segment"])
 
     def resolve(group: pa.Table) -> pa.Table:
+        """Runs of windows that an earlier document has too."""
         group = group.combine_chunks()
         _, names = np.unique(group["name"].to_numpy(), return_inverse=True)
-        firsts = first_owners(group["segment"].to_pylist(), names, group["first"].to_numpy(), length)
-        return pa.table({"name": group["name"], "same": group["same"], "firsts": pa.array([f.tobytes() for f in firsts], pa.binary())})
-
-    distinct = segments.groupBy("name", "same", "segment").agg(F.min("doc_id").alias("first"))
-    firsts = (distinct.withColumn("bucket", F.pmod("name", F.lit(4 * buckets)))
-              .groupBy("bucket").applyInArrow(resolve, "name long, same long, firsts binary"))
-
-    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column("firsts")
-            counts = pc.binary_length(column).to_numpy(zero_copy_only=False).astype(np.int64) // 8
-            row = np.repeat(np.arange(len(counts)), counts)
-            ids = batch.column("doc_id").to_numpy()
-            gone = np.frombuffer(b"".join(column.to_pylist()), np.int64) < ids[row]
-            at = np.flatnonzero(gone)
-            breaks = np.concatenate([[True], (np.diff(at) > 1) | (row[at[1:]] != row[at[:-1]])]) if len(at) else np.empty(0, bool)
-            opens, closes = at[breaks], at[np.append(breaks[1:], True)] if len(at) else at
-            offset = batch.column("start").to_numpy() - (np.cumsum(counts) - counts)
-            owner = row[opens]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[owner]), pa.array(opens + offset[owner]), pa.array(closes + offset[owner] + length)],
-                                             ["doc_id", "start", "stop"])
-
-    removed = (segments.select("name", "same", "doc_id", "start").join(firsts, ["name", "same"])
-               .select("doc_id", "start", "firsts").mapInArrow(spans, "doc_id long, start long, stop long")
-               .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
+        ids, segments = group["doc_id"].to_numpy(), group["segment"].to_pylist()
+        counts = np.fromiter(map(len, segments), np.int64, len(segments)) - length + 1
+        row = np.repeat(np.arange(len(counts)), counts)
+        at = np.flatnonzero(first_owners(segments, names, ids, length) < ids[row])
+        breaks = _starts_of_runs(at - np.arange(len(at)), row[at])
+        opens, closes = at[breaks], at[np.append(breaks[1:], True)] if len(at) else at
+        owner = row[opens]
+        offset = (group["start"].to_numpy() - (np.cumsum(counts) - counts))[owner]
+        spans, who = np.stack([opens + offset, closes + offset + length], 1), np.unique(ids[owner])
+        return pa.table({"doc_id": who, "found": _per_document(ids[owner], spans, who)})
+
+    found = (originals.join(settled, "doc_id").mapInArrow(around, "name long, doc_id long, start long, segment binary")
+             .groupBy(F.pmod(F.xxhash64("name"), F.lit(4 * buckets)).alias("bucket"))
+             .applyInArrow(resolve, "doc_id long, found binary")
+             .groupBy("doc_id").agg(F.collect_list("found").alias("found")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             rows = []
-            columns = (chunk.column(c).to_pylist() for c in ("doc_id", "text", "original", "starts", "stops"))
-            for doc_id, text, original, starts, stops in zip(*columns):
+            columns = (chunk.column(c).to_pylist() for c in ("doc_id", "text", "original", "gone", "found"))
+            for doc_id, text, original, gone, found in zip(*columns):
                 data = np.frombuffer((text or "").encode(), np.uint8)
+                spans = np.frombuffer(b"".join((gone or []) + (found or [])), np.int64).reshape(-1, 2)
                 if not original and len(data) >= length:
-                    starts, stops = [0], [len(data)]
-                depth = np.zeros(len(data) + 1, np.int64)
-                np.add.at(depth, starts or [], 1)
-                np.add.at(depth, stops or [], -1)
+                    spans = np.array([[0, len(data)]])
+                starts, stops = np.minimum(spans, len(data)).T
+                depth = np.bincount(starts, minlength=len(data) + 1) - np.bincount(stops, minlength=len(data) + 1)
                 gone = np.cumsum(depth)[:-1] > 0
                 n_spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())
                 rows.append((doc_id, len(data), int(gone.sum()), n_spans, data[~gone].tobytes()))
@@ -258,7 +298,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     marked = docs.join(firsts_of_text.withColumn("original", F.lit(True)), "doc_id", "left")
-    return marked.join(removed, "doc_id", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return (marked.join(settled, "doc_id", "left").join(found, "doc_id", "left")
+            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
