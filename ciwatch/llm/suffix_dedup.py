@@ -127,16 +127,25 @@ def first_owners(segments: list[bytes], groups: np.ndarray, owners: np.ndarray,
     sizes = np.fromiter(map(len, segments), np.int64, len(segments))
     counts = sizes - length + 1
     starts = ragged(np.cumsum(sizes) - sizes, counts)
-    own = np.repeat(owners, counts)
-    order = sort_suffixes(text, PrefixHashes(text), starts, np.repeat(groups, counts), length)
-    a, b = starts[order[:-1]], starts[order[1:]]
-    equal = np.repeat(groups, counts)[order]
-    equal = equal[:-1] == equal[1:]
+    least, groups = np.repeat(owners, counts), np.repeat(groups, counts)
+    head = np.zeros(len(starts), np.uint64)
+    for k in range(min(8, length)):
+        head = head << np.uint64(8) | text[starts + k]
+    order = np.lexsort((head, groups))  # only suffixes with the same first bytes are left to compare
+    runs = _starts_of_runs(groups[order], head[order])
+    alike = np.cumsum(runs) - 1
+    several = np.bincount(alike)[alike] > 1
+    at, alike = order[several], alike[several]
+    if not len(at):
+        return least
+    near, own = starts[at], least[at]
+    order = sort_suffixes(text, PrefixHashes(text), near, alike, length)
+    a, b = near[order[:-1]], near[order[1:]]
+    equal = alike[order[:-1]] == alike[order[1:]]
     for k in range(length):  # the bytes themselves, whatever the hashes say
         equal &= text[a + k] == text[b + k]
     runs = np.flatnonzero(np.concatenate([[True], ~equal]))
-    least = np.empty_like(own)
-    least[order] = np.repeat(np.minimum.reduceat(own[order], runs), np.diff(np.append(runs, len(order))))
+    least[at[order]] = np.repeat(np.minimum.reduceat(own[order], runs), np.diff(np.append(runs, len(order))))
     return least
 
 
