@@ -20,10 +20,8 @@ def platform_of(environment_misc: Column) -> Column:
 
 def has_string_platform(environment_misc: Column) -> Column:
     """True when the JSON is valid and ``platform`` holds a non-null string."""
-    return (
-        platform_of(environment_misc).isNotNull()
-        & F.coalesce(environment_misc.rlike(r'"platform"\s*:\s*"'), F.lit(False))
-    )
+    value = F.try_variant_get(F.try_parse_json(environment_misc), "$.platform", "variant")
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
 def has_top_level_key(doc: Column, key: str) -> Column:

@@ -37,7 +37,7 @@ def affected_builds(incidents: DataFrame, builds: DataFrame) -> DataFrame:
 
     NULL variant parts form their own value; ties on arrival go to the smaller id.
     """
-    hits = (incidents.filter(F.col("build_id").isNotNull()).select("issue_id", "build_id")
+    hits = (incidents.filter(non_empty(F.col("build_id"))).select("issue_id", "build_id")
             .join(builds_view(builds), "build_id"))
     newest = first_per_key(hits, ["issue_id", *VARIANT], [F.desc("build_timestamp"), F.asc("build_id")])
     return newest.select("issue_id", *VARIANT, "build_id", "checkout_id", "build_timestamp",
@@ -45,7 +45,7 @@ def affected_builds(incidents: DataFrame, builds: DataFrame) -> DataFrame:
 
 
 def _boot_incident_tests(incidents: DataFrame, tests: DataFrame, opts: RunOptions) -> DataFrame:
-    inc = incidents.filter(F.col("test_id").isNotNull()).select(
+    inc = incidents.filter(non_empty(F.col("test_id"))).select(
         F.col("id").alias("incident_id"), "issue_id", "test_id")
     boot = tests_view(boot_filter(tests, "path", opts.boot_paths)).filter(F.col("platform").isNotNull())
     return inc.join(boot, "test_id").dropDuplicates(["test_id", "incident_id"])
@@ -96,14 +96,14 @@ def hardware_compatibles(affected: DataFrame) -> DataFrame:
 
 def tainted_commits(tables: ResultTables) -> DataFrame:
     """Distinct commits whose tests carried an incident of each issue; NULL hash included."""
-    lin = incident_lineage(tables.incidents.filter(F.col("test_id").isNotNull()), tables.tests,
+    lin = incident_lineage(tables.incidents.filter(non_empty(F.col("test_id"))), tables.tests,
                            tables.builds, tables.checkouts)
     return lin.filter(F.col("kind") == "test").select("issue_id", "git_commit_hash").distinct()
 
 
 def first_test_context(tables: ResultTables) -> DataFrame:
     """Repository and branch of each issue's earliest test incident (any path)."""
-    lin = incident_lineage(tables.incidents.filter(F.col("test_id").isNotNull()), tables.tests,
+    lin = incident_lineage(tables.incidents.filter(non_empty(F.col("test_id"))), tables.tests,
                            tables.builds, tables.checkouts).filter(F.col("kind") == "test")
     first = first_per_key(lin, ["issue_id"], [F.asc("incident_timestamp"), F.asc("incident_id")])
     return first.select("issue_id", "git_repository_url", "git_repository_branch")
@@ -296,7 +296,7 @@ def platform_health(incidents: DataFrame, tests: DataFrame, opts: RunOptions) ->
     runs = boot.groupBy("platform", "day").agg(
         F.count(F.lit(1)).alias("boot_runs"), F.count_if(st == "PASS").alias("boot_passes"),
         F.count_if(st == "FAIL").alias("boot_fails"))
-    hit = (incidents.filter(F.col("test_id").isNotNull()).select("issue_id", F.col("test_id").alias("id"))
+    hit = (incidents.filter(non_empty(F.col("test_id"))).select("issue_id", F.col("test_id").alias("id"))
            .join(boot.select("id", "platform", "day"), "id")
            .select("platform", "day", "issue_id").distinct()
            .groupBy("platform", "day").agg(F.count(F.lit(1)).alias("issues")))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ciwatch.functions.json import platform_of
-from ciwatch.operators.ranking import bounded_broadcast
 
 
 def tests_view(tests: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def incident_lineage(incidents: DataFrame, tests: DataFrame, builds: DataFrame,
     bv = builds_view(builds)
 
     build_rows = (
-        inc.filter(F.col("build_id").isNotNull())
+        inc.filter(F.col("build_id") != "")
         .join(bv.select("build_id", "checkout_id", "config_name"), "build_id")
         .dropDuplicates(["build_id", "incident_id"])
         .join(co, "checkout_id")
@@ -107,7 +106,7 @@ def incident_lineage(incidents: DataFrame, tests: DataFrame, builds: DataFrame,
         F.col("build_id").alias("run_build_id"),
     )
     test_rows = (
-        inc.filter(F.col("test_id").isNotNull())
+        inc.filter(F.col("test_id") != "")
         .join(tv, "test_id")
         .dropDuplicates(["test_id", "incident_id"])
         .join(bv.select(F.col("build_id").alias("run_build_id"), "checkout_id"), "run_build_id")
@@ -172,10 +171,7 @@ SELECT incident_id, kind, issue_id, issue_version, incident_timestamp, origin, b
        checkout_id, tree_name, git_repository_url, git_repository_branch, git_commit_hash
 FROM lineage"""
 
-
 BRANCH_KEYS = ["git_repository_url", "git_repository_branch"]
-# Largest build set broadcast to the tasks scanning tests (about 150 bytes a row).
-BUILD_BROADCAST_LIMIT = 2_000_000
 
 
 def runs_on_branches(tests: DataFrame, builds: DataFrame, checkouts: DataFrame, branches: DataFrame) -> DataFrame:
@@ -189,4 +185,4 @@ def runs_on_branches(tests: DataFrame, builds: DataFrame, checkouts: DataFrame,
     keys = branches.select(*BRANCH_KEYS).distinct()
     co = checkouts.join(keys, BRANCH_KEYS, "left_semi")
     bu = builds.join(co.select(F.col("id").alias("checkout_id")), "checkout_id", "left_semi")
-    return test_runs(tests, bounded_broadcast(bu, BUILD_BROADCAST_LIMIT), co)
+    return test_runs(tests, bu, co)

@@ -52,11 +52,12 @@ def global_position(df: DataFrame, order: Sequence[Column], col: str = "position
 
     The rows are range-partitioned and sorted by Spark; each row's position is the
     number of rows in earlier partitions plus its place in its own partition.
-    Only one count per partition travels to a single task.
+    Only one count per partition travels to a single task. The sorted rows are written
+    once, as a second sort could split them differently.
     """
-    ordered = (df.orderBy(*order)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = materialize(df.orderBy(*order)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
     offsets = sizes.withColumn(
         "_off",
@@ -68,31 +69,6 @@ def global_position(df: DataFrame, order: Sequence[Column], col: str = "position
             .drop("_pid", "_mid", "_m0", "_n", "_off"))
 
 
-def _planner_broadcasts(df: DataFrame) -> bool:
-    """True when Spark's own size estimate already puts ``df`` under its broadcast threshold."""
-    spark = df.sparkSession
-    threshold = int(str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).rstrip("bB") or -1)
-    if threshold <= 0:
-        return False
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= threshold
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it is proven small.
-
-    When the planner's own estimate is under its broadcast threshold the table
-    is left to the planner, which broadcasts it anyway. Otherwise the rows are
-    counted (up to ``max_rows + 1``) and ``df`` is marked for broadcast only
-    within the bound; above it the join stays a shuffle join.
-    """
-    if _planner_broadcasts(df):
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a small intermediate once and reuse it, as a written table.
 

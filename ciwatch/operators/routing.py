@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ciwatch.functions.text import join_list
-from ciwatch.operators.ranking import bounded_broadcast
 from ciwatch.options import RunOptions
 
-RECIPIENTS_BROADCAST_LIMIT = 100_000
-
 
 def route_reports(reports: DataFrame, recipients: DataFrame, opts: RunOptions) -> DataFrame:
     """Add ``to``, ``cc`` and ``reply_to`` to rows of (report_key, kind, tree_name).
@@ -19,8 +16,7 @@ def route_reports(reports: DataFrame, recipients: DataFrame, opts: RunOptions) -
     trees), the caller's cc and the subscribers of the report's tree. Nothing is
     deduplicated; an empty cc is NULL. A digest has no tree, hence no subscribers.
     """
-    subs = bounded_broadcast(recipients.select("tree_name", F.col("addresses").alias("_subs")),
-                             RECIPIENTS_BROADCAST_LIMIT)
+    subs = recipients.select("tree_name", F.col("addresses").alias("_subs"))
     j = reports.join(subs, "tree_name", "left")
     empty = F.array().cast("array<string>")
     regression = F.lit(opts.list_mode) & (

@@ -15,15 +15,12 @@ from ciwatch.functions.text import form_encode
 from ciwatch.operators.filters import hardware_filter, like_pattern, settle_filter, time_cutoff
 from ciwatch.operators.lineage import PLATFORM_SQL, RUNS_CTE_SQL, runs_on_branches, test_runs
 from ciwatch.operators.ranking import (
-    bounded_broadcast, first_per_key, global_position, materialize, newest_first_key, top_n_per_key,
+    first_per_key, global_position, materialize, newest_first_key, top_n_per_key,
 )
 from ciwatch.options import RunOptions
 from ciwatch.sources.config import watchlist_entries
 from ciwatch.sources.results import ResultTables
 
-# Upper bound on watchlist entries (and anchor copies) broadcast to every task.
-WATCHLIST_BROADCAST_LIMIT = 100_000
-
 SERIES = ["name", "platform", "config_name", "path"]
 
 
@@ -33,7 +30,7 @@ def settled_checkouts(watchlist: DataFrame, checkouts: DataFrame, opts: RunOptio
     The age window stands in for an end-of-testing signal. Two entries watching
     one branch each get the row.
     """
-    entries = bounded_broadcast(watchlist_entries(watchlist), WATCHLIST_BROADCAST_LIMIT)
+    entries = watchlist_entries(watchlist)
     recent = settle_filter(checkouts.filter(F.col("origin") == opts.origin), "_timestamp", opts.as_of,
                            opts.settle_min_age, opts.settle_max_age)
     j = recent.join(entries, (recent["git_repository_url"] == entries["giturl"])
@@ -66,8 +63,7 @@ def anchor_copies(settled: DataFrame, checkouts: DataFrame, opts: RunOptions) ->
 
 
 def _anchor_branches(settled: DataFrame) -> DataFrame:
-    return bounded_broadcast(settled.select("git_repository_url", "git_repository_branch").distinct(),
-                             WATCHLIST_BROADCAST_LIMIT)
+    return settled.select("git_repository_url", "git_repository_branch").distinct()
 
 
 def history_pairs(tables: ResultTables, settled: DataFrame, opts: RunOptions,
@@ -77,7 +73,7 @@ def history_pairs(tables: ResultTables, settled: DataFrame, opts: RunOptions,
     The comparison is strict, so the anchor's own runs are left out unless a later
     copy of the same commit exists (or ``include_anchor`` is set).
     """
-    copies = bounded_broadcast(anchor_copies(settled, tables.checkouts, opts), WATCHLIST_BROADCAST_LIMIT)
+    copies = anchor_copies(settled, tables.checkouts, opts)
     if runs is None:
         runs = runs_on_branches(tables.tests.filter(F.col("origin") == opts.origin), tables.builds,
                                 tables.checkouts, _anchor_branches(settled))
@@ -249,7 +245,7 @@ def watch_path_match(watchlist: DataFrame, tests: DataFrame) -> DataFrame:
     """Test paths each watch entry selects by its LIKE pattern, with their run counts."""
     paths = (tests.select("path", "id").dropDuplicates(["path", "id"])
              .groupBy("path").agg(F.count(F.lit(1)).alias("runs")))
-    entries = bounded_broadcast(watchlist_entries(watchlist), WATCHLIST_BROADCAST_LIMIT)
+    entries = watchlist_entries(watchlist)
     return paths.join(entries, like_pattern(paths["path"], entries["path_pattern"])).select(
         "name", "path", "runs")
 

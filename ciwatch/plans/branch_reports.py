@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ciwatch.operators.filters import hardware_filter, like_pattern
 from ciwatch.operators.lineage import RUNS_CTE_SQL, runs_on_branches
-from ciwatch.operators.ranking import bounded_broadcast, first_per_key, top_n_per_key
+from ciwatch.operators.ranking import first_per_key, top_n_per_key
 from ciwatch.operators.reports import branch_summary_body, branch_summary_subject, status_sections
 from ciwatch.operators.status import (
-    WATCHLIST_BROADCAST_LIMIT, checkout_links, classify, recent_test_history, settled_checkouts,
+    checkout_links, classify, recent_test_history, settled_checkouts,
     status_series_detail, status_timeline, verdict_counts, verdict_presence,
 )
 from ciwatch.options import RunOptions
@@ -83,7 +83,7 @@ def status_backfill(spark: SparkSession, tables: ResultTables, watchlist: DataFr
     days = (spark.range(int((last_day - first_day) / DAY) + 1)
             .select((F.lit(first_day) + F.make_dt_interval(F.col("id"))).alias("as_of")))
     days = F.broadcast(days)
-    entries = bounded_broadcast(watchlist_entries(watchlist), WATCHLIST_BROADCAST_LIMIT)
+    entries = watchlist_entries(watchlist)
 
     # Settled anchors: as_of - max_age <= ts <= as_of - min_age, and ts < as_of.
     co = tables.checkouts.filter(F.col("origin") == opts.origin)
@@ -103,12 +103,13 @@ def status_backfill(spark: SparkSession, tables: ResultTables, watchlist: DataFr
     ).filter(F.col("copy_timestamp") < F.col("as_of"))
     if opts.dedupe_anchor:
         copies = first_per_key(copies, ["as_of", "name"], [F.desc("copy_timestamp"), F.asc("copy_id")])
-    copies = bounded_broadcast(copies, WATCHLIST_BROADCAST_LIMIT)
 
-    branches = F.broadcast(entries.select(F.col("giturl").alias("git_repository_url"),
-                                          F.col("branch").alias("git_repository_branch")))
-    runs = hardware_filter(runs_on_branches(tables.tests.filter(F.col("origin") == opts.origin), tables.builds,
-                                            tables.checkouts, branches), "platform", opts.excluded_platforms)
+    branches = entries.select(F.col("giturl").alias("git_repository_url"),
+                              F.col("branch").alias("git_repository_branch")).distinct()
+    visible = (F.col("_timestamp") >= F.lit(first_day - opts.history_window)) & (F.col("_timestamp") < F.lit(last_day))
+    runs = hardware_filter(runs_on_branches(
+        tables.tests.filter((F.col("origin") == opts.origin) & visible), tables.builds.filter(visible),
+        tables.checkouts.filter(visible), branches), "platform", opts.excluded_platforms)
     newest_arrival = F.greatest("test_timestamp", "build_timestamp", "checkout_timestamp")
     oldest_arrival = F.least("test_timestamp", "build_timestamp", "checkout_timestamp")
     older = (runs["checkout_timestamp"] <= copies["copy_timestamp"]) if opts.include_anchor else (

@@ -10,7 +10,7 @@ from ciwatch.operators.issues import (
     ISSUE_DETAILS_SQL, NEW_ISSUES_SQL, issue_details, kinded_new_issues, new_issues,
 )
 from ciwatch.operators.ledger import pending_issues
-from ciwatch.operators.ranking import bounded_broadcast, materialize
+from ciwatch.operators.ranking import materialize
 from ciwatch.operators.reports import (
     boot_issue_body, build_issue_body, issue_subject, platform_blocks, variant_blocks,
 )
@@ -18,7 +18,6 @@ from ciwatch.options import RunOptions
 from ciwatch.sources.config import recipient_lists
 from ciwatch.sources.results import ResultTables
 
-RECIPIENTS_LIMIT = 100_000
 
 BUILD_REPORT_COLUMNS = [
     "issue_id", "version", "tree_name", "git_repository_branch", "variant_count", "has_excerpt",
@@ -31,9 +30,9 @@ BOOT_REPORT_COLUMNS = [
 
 
 def subscriber_text(recipients: DataFrame) -> DataFrame:
-    """Tree name to its joined subscriber addresses, checked small enough to broadcast."""
-    return bounded_broadcast(recipient_lists(recipients).select(
-        "tree_name", F.col("joined").alias("recipients")), RECIPIENTS_LIMIT)
+    """Tree name to its joined subscriber addresses."""
+    return recipient_lists(recipients).select(
+        "tree_name", F.col("joined").alias("recipients"))
 
 
 def build_issue_reports(tables: ResultTables, recipients: DataFrame, opts: RunOptions,

@@ -40,14 +40,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up when only named in the settings.
 
     ``spark.checkpoint.dir`` is read from the session. When nothing names a
-    folder, one is placed below the session's warehouse location, which a
-    cluster keeps on shared storage.
+    folder, a session on one machine uses one below its warehouse location; on a
+    cluster that is an error, as executors need a folder they all share.
     """
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ciwatch-checkpoints"
     sc.setCheckpointDir(root)
     return root.rstrip("/")

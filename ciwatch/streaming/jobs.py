@@ -8,8 +8,8 @@ from ciwatch.functions.json import has_string_platform
 from ciwatch.operators.filters import hardware_filter
 from ciwatch.operators.ledger import found_events, new_ledger_entries
 from ciwatch.operators.lineage import RUNS_CTE_SQL, test_runs
-from ciwatch.operators.ranking import bounded_broadcast, newest_first_key, top_n_per_key
-from ciwatch.operators.status import WATCHLIST_BROADCAST_LIMIT, classify
+from ciwatch.operators.ranking import newest_first_key, top_n_per_key
+from ciwatch.operators.status import classify
 from ciwatch.options import RunOptions
 from ciwatch.sources.config import watchlist_entries
 from ciwatch.sources.ledger_store import append_events, path_exists
@@ -43,7 +43,8 @@ def load_tests_stream(spark: SparkSession, source_dir: str, results_path: str, q
                 .withColumn("valid_platform", has_string_platform(F.col("environment_misc")))
                 .withColumn("arrival_date", F.to_date("_timestamp")))
         if path_exists(spark, results_path):
-            stored = spark.read.parquet(results_path).select("arrival_date", "id")
+            dates = [r["arrival_date"] for r in good.select("arrival_date").distinct().collect()]
+            stored = spark.read.parquet(results_path).filter(F.col("arrival_date").isin(dates)).select("arrival_date", "id")
             good = good.join(stored, ["arrival_date", "id"], "left_anti")
         good.write.mode("append").partitionBy("arrival_date").parquet(results_path)
         write_batch_partition(batch.filter(~valid).withColumn("reason", reason), quarantine_path, batch_id)
@@ -122,19 +123,21 @@ def settled_checkouts_stream(spark: SparkSession, source_dir: str, watchlist: Da
     """Each watched branch's newest checkout per UTC day, once the day is settled.
 
     A day window closes when event time has passed its end by the settle delay
-    (the watermark); its newest checkout is then appended exactly once.
+    (the watermark); its newest checkout is then appended exactly once. Checkouts of
+    every origin move event time on, so our origin is picked inside the aggregate: Spark
+    would move a filter below the watermark.
     """
-    entries = bounded_broadcast(watchlist_entries(watchlist), WATCHLIST_BROADCAST_LIMIT)
+    entries = watchlist_entries(watchlist)
     delay = f"{int(opts.settle_min_age.total_seconds())} seconds"
     co = (file_stream(spark, source_dir, RESULT_SCHEMAS["checkouts"], glob, max_files_per_trigger)
-          .withWatermark("_timestamp", delay)
-          .filter(F.col("origin") == opts.origin))
+          .withWatermark("_timestamp", delay))
     joined = co.join(entries, (co["git_repository_url"] == entries["giturl"])
                      & (co["git_repository_branch"] == entries["branch"]))
     best = (joined
             .groupBy(F.window("_timestamp", "1 day"), "name")
             .agg(F.min_by(F.struct("id", "_timestamp", "git_commit_hash"),
-                          newest_first_key(F.col("_timestamp"), F.col("id"))).alias("b"))
+                          F.when(F.col("origin") == opts.origin, newest_first_key(F.col("_timestamp"), F.col("id")))).alias("b"))
+            .filter(F.col("b").isNotNull())
             .select("name", F.col("window.start").alias("window_start"), F.col("b.id").alias("checkout_id"),
                     F.col("b._timestamp").alias("checkout_timestamp"), F.col("b.git_commit_hash").alias("git_commit_hash")))
     run_to_end(best.writeStream.outputMode("append").format("parquet").option("path", output_path)
@@ -176,19 +179,30 @@ def status_changes_stream(spark: SparkSession, source_dir: str, builds: DataFram
     keeps the newest ``history_depth`` per path, writes a new history snapshot
     and appends the touched series' verdicts as updates. The stored history is
     bounded by paths times depth, whatever the data volume. The updates table
-    holds, per batch, only the series whose verdict changed.
+    holds, per batch, only the series whose verdict changed. Tests whose build or checkout
+    has not arrived wait in a table beside the history (``<history_path>-waiting``) and are
+    tried again with every batch and in the result.
     """
-    stream = file_stream(spark, source_dir, RESULT_SCHEMAS["tests"], glob, max_files_per_trigger)
+    schema, waiting_path = RESULT_SCHEMAS["tests"], f"{history_path.rstrip('/')}-waiting"
+    stream = file_stream(spark, source_dir, schema, glob, max_files_per_trigger)
+
+    def newest(runs: DataFrame) -> DataFrame:
+        return top_n_per_key(runs.dropDuplicates([*PATH_KEY, "test_id"]), PATH_KEY,
+                             [F.desc_nulls_last("start_time"), F.asc("test_id")], opts.history_depth, "_rn").drop("_rn")
+
+    def hardware_runs(found: DataFrame) -> DataFrame:
+        return hardware_filter(found, "platform", opts.excluded_platforms).select(*HISTORY.fieldNames())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        runs = hardware_filter(test_runs(batch.filter(F.col("origin") == opts.origin), builds, checkouts),
-                               "platform", opts.excluded_platforms).select(*HISTORY.fieldNames())
+        tests = (latest_snapshot(spark, waiting_path, schema, before=batch_id)
+                 .unionByName(batch.filter(F.col("origin") == opts.origin)))
+        found = test_runs(tests, builds, checkouts)
+        waiting = tests.join(found.select(F.col("test_id").alias("id")), "id", "left_anti").select(*schema.fieldNames())
+        write_batch_partition(waiting, waiting_path, batch_id)
+        runs = hardware_runs(found)
         prev = latest_snapshot(spark, history_path, HISTORY, before=batch_id)
         touched = runs.select(*PATH_KEY).distinct()
-        merged = (prev.join(touched, PATH_KEY, "left_semi").unionByName(runs)
-                  .dropDuplicates([*PATH_KEY, "test_id"]))
-        kept = top_n_per_key(merged, PATH_KEY, [F.desc_nulls_last("start_time"), F.asc("test_id")],
-                             opts.history_depth, "_rn").drop("_rn").cache()
+        kept = newest(prev.join(touched, PATH_KEY, "left_semi").unionByName(runs)).cache()
         before = series_verdicts(prev.join(touched, PATH_KEY, "left_semi"))
         write_batch_partition(prev.join(touched, PATH_KEY, "left_anti").unionByName(kept), history_path, batch_id)
         write_batch_partition(verdict_changes(before, series_verdicts(kept)), updates_path, batch_id)
@@ -196,7 +210,8 @@ def status_changes_stream(spark: SparkSession, source_dir: str, builds: DataFram
 
     run_to_end(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
-    return series_verdicts(latest_snapshot(spark, history_path, HISTORY))
+    arrived = hardware_runs(test_runs(latest_snapshot(spark, waiting_path, schema), builds, checkouts))
+    return series_verdicts(newest(latest_snapshot(spark, history_path, HISTORY).unionByName(arrived)))
 
 
 # Independent DuckDB SQL for the final state of each stream over a whole table.

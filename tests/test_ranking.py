@@ -1,11 +1,11 @@
-"""Ranking helpers: distributed global positions and bounded broadcasts."""
+"""Ranking helpers: distributed global positions and first rows per key."""
 
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from ciwatch.operators.ranking import bounded_broadcast, global_position, top_n_per_key
+from ciwatch.operators.ranking import global_position, top_n_per_key
 
 
 @pytest.mark.parametrize("parts", [1, 3, 17])
@@ -26,12 +26,7 @@ def test_top_n_keeps_ties_deterministic(spark):
     assert sorted((r["g"], r["rn"], r["id"]) for r in got) == [("a", 1, "w"), ("a", 2, "x"), ("b", 1, "y")]
 
 
-def test_bounded_broadcast_respects_the_bound(spark):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = spark.range(3)
-        assert "broadcast" in bounded_broadcast(small, 5)._jdf.queryExecution().logical().toString().lower()
-        assert "broadcast" not in bounded_broadcast(small, 2)._jdf.queryExecution().logical().toString().lower()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+def test_global_position_has_no_gaps_on_many_rows(spark):
+    df = spark.range(1_500_000, numPartitions=24).select(F.pmod(F.xxhash64("id"), F.lit(50)).alias("k"), "id", F.lit("x").alias("more"))
+    got = global_position(df, [F.desc("k"), F.asc("id")])
+    assert got.select(F.min("position"), F.max("position"), F.count_distinct("position")).first()[:] == (1, 1_500_000, 1_500_000)

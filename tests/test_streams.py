@@ -2,13 +2,14 @@
 
 import os
 from collections import Counter
+from datetime import timedelta
 
 from pyspark.sql import Window, functions as F
 
 from ciwatch.operators import lineage
 from ciwatch.operators.ranking import top_n_per_key
 from ciwatch.options import RunOptions
-from ciwatch.sources.results import ResultTables
+from ciwatch.sources.results import RESULT_SCHEMAS, ResultTables
 from ciwatch.streaming import jobs as stream_jobs
 from tests.tables import AS_OF
 
@@ -131,3 +132,28 @@ def test_verdict_changes_lists_only_changed_series(spark):
     got = {(r["platform"], r["path"]): (r["previous_verdict"], r["verdict"])
            for r in stream_jobs.verdict_changes(before, after).collect()}
     assert got == {("p", "a"): ("steady", "regression"), ("q", "y"): ("steady", None), ("r", "z"): (None, "steady")}
+
+
+def test_status_stream_counts_tests_that_arrive_before_their_build(spark, scratch):
+    """Results made up for the test."""
+    ts = AS_OF - timedelta(days=2)
+    table = lambda name, **row: spark.createDataFrame([tuple(row.get(f) for f in RESULT_SCHEMAS[name].fieldNames())], RESULT_SCHEMAS[name])
+    table("tests", id="t", build_id="b", _timestamp=ts, start_time=ts, origin="ci", path="boot", status="PASS",
+          environment_misc='{"platform": "p"}').write.parquet(f"{scratch}/in")
+    builds = table("builds", id="b", checkout_id="c", _timestamp=ts, config_name="cfg")
+    checkouts = table("checkouts", id="c", _timestamp=ts, origin="ci", git_repository_url="u", git_repository_branch="main")
+    run = lambda known: stream_jobs.status_changes_stream(
+        spark, f"{scratch}/in", known, checkouts, f"{scratch}/history", f"{scratch}/updates", f"{scratch}/ckpt", OPTS)
+    assert run(builds.filter("false")).count() == 0
+    assert [r["last_test_id"] for r in run(builds).collect()] == ["t"]
+
+
+def test_checkouts_of_other_origins_settle_a_day(spark, scratch):
+    """Checkouts made up for the test."""
+    schema = RESULT_SCHEMAS["checkouts"]
+    rows = [dict(id="c", origin="ci", _timestamp=AS_OF), dict(id="d", origin="other", _timestamp=AS_OF + timedelta(days=3))]
+    spark.createDataFrame([tuple({"git_repository_url": "u", "git_repository_branch": "main", **r}.get(f) for f in schema.fieldNames())
+                           for r in rows], schema).write.parquet(f"{scratch}/in")
+    watch = spark.createDataFrame([("w", "u", "main", None)], "name string, giturl string, branch string, path string")
+    got = stream_jobs.settled_checkouts_stream(spark, f"{scratch}/in", watch, f"{scratch}/out", f"{scratch}/ckpt", OPTS)
+    assert [r["checkout_id"] for r in got.collect()] == ["c"]
