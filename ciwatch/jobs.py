@@ -1,5 +1,8 @@
 """Named jobs over a folder of result extracts: each takes ``(spark, folder)``.
 
+Jobs that depend on a date or a setting also take ``opts``; without it they run as of
+the extract's date. Jobs that announce something take ``preview``, which writes nothing.
+
 ``folder`` holds one Parquet table per relation (``checkouts.parquet``,
 ``tests.parquet``, ...). Jobs that write (loads, outbox runs, streams) write
 below the session's checkpoint folder, in a sub-folder named for the job and
@@ -17,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ciwatch.functions.text import format_instant, format_minute
 from ciwatch.operators import impact, issues, ledger as ledger_ops, quality, status
 from ciwatch.operators.lineage import incident_lineage_table, test_runs_table
+from ciwatch.operators.ranking import materialize
 from ciwatch.operators.reports import render_digest as render_digest_rows
 from ciwatch.options import RunOptions
 from ciwatch.plans import branch_reports, issue_reports, ledger_runs, load, outbox
 from ciwatch.session import checkpoint_root, configure, ensure_checkpoint_dir
 from ciwatch.sources.config import read_recipients, read_watchlist, recipient_lists as recipient_lists_of
 from ciwatch.sources.config import watchlist_entries as watchlist_entries_of
-from ciwatch.sources.ledger_store import import_ledger_json
 from ciwatch.sources.results import ResultTables
 from ciwatch.streaming import jobs as stream_jobs
 
@@ -121,9 +124,9 @@ def first_incident(spark: SparkSession, folder: str) -> DataFrame:
     return issues.first_incident(_tables(spark, folder))
 
 
-def new_issues(spark: SparkSession, folder: str) -> DataFrame:
+def new_issues(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Issues new in the last 4 days with first-incident context and counts."""
-    return issues.new_issues(_tables(spark, folder), options())
+    return issues.new_issues(_tables(spark, folder), opts or options())
 
 
 def issue_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,16 +134,16 @@ def issue_details(spark: SparkSession, folder: str) -> DataFrame:
     return issues.issue_details(_tables(spark, folder))
 
 
-def previously_seen_issues(spark: SparkSession, folder: str) -> DataFrame:
+def previously_seen_issues(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Recently written issues that already had an incident before the cutoff."""
     t = _tables(spark, folder)
-    return issues.previously_seen_issues(t.issues, t.incidents, options())
+    return issues.previously_seen_issues(t.issues, t.incidents, opts or options())
 
 
-def recent_except_seen(spark: SparkSession, folder: str) -> DataFrame:
+def recent_except_seen(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Recently written issue ids without an incident before the cutoff."""
     t = _tables(spark, folder)
-    return issues.recent_except_seen(t.issues, t.incidents, options())
+    return issues.recent_except_seen(t.issues, t.incidents, opts or options())
 
 
 def issue_kind(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,9 +151,9 @@ def issue_kind(spark: SparkSession, folder: str) -> DataFrame:
     return issues.issue_kind(issues.issue_details(_tables(spark, folder)))
 
 
-def issues_newest_first(spark: SparkSession, folder: str) -> DataFrame:
+def issues_newest_first(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """New issues numbered in digest order."""
-    return issues.issues_newest_first(issues.new_issues(_tables(spark, folder), options()))
+    return issues.issues_newest_first(issues.new_issues(_tables(spark, folder), opts or options()))
 
 
 def comment_snippets(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,22 +174,22 @@ def affected_builds(spark: SparkSession, folder: str) -> DataFrame:
     return impact.affected_builds(t.incidents, t.builds)
 
 
-def affected_platforms(spark: SparkSession, folder: str) -> DataFrame:
+def affected_platforms(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Per issue and boot platform: incident count, onset and newest test."""
     t = _tables(spark, folder)
-    return impact.affected_platforms(t.incidents, t.tests, options())
+    return impact.affected_platforms(t.incidents, t.tests, opts or options())
 
 
-def platform_onset(spark: SparkSession, folder: str) -> DataFrame:
+def platform_onset(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Per issue and boot platform: first and last incident time and count."""
     t = _tables(spark, folder)
-    return impact.platform_onset(t.incidents, t.tests, options())
+    return impact.platform_onset(t.incidents, t.tests, opts or options())
 
 
-def hardware_compatibles(spark: SparkSession, folder: str) -> DataFrame:
+def hardware_compatibles(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Hardware compatibles of each affected platform as report text."""
     t = _tables(spark, folder)
-    return impact.hardware_compatibles(impact.affected_platforms(t.incidents, t.tests, options()))
+    return impact.hardware_compatibles(impact.affected_platforms(t.incidents, t.tests, opts or options()))
 
 
 def tainted_commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,24 +197,24 @@ def tainted_commits(spark: SparkSession, folder: str) -> DataFrame:
     return impact.tainted_commits(_tables(spark, folder))
 
 
-def last_pass_before(spark: SparkSession, folder: str) -> DataFrame:
+def last_pass_before(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Newest pass strictly before each onset on the same platform, path and branch."""
-    return impact.last_pass_before(_tables(spark, folder), options())
+    return impact.last_pass_before(_tables(spark, folder), opts or options())
 
 
-def recent_pass_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def recent_pass_candidates(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """The ten newest passes before each onset, ranked."""
-    return impact.recent_pass_candidates(_tables(spark, folder), options())
+    return impact.recent_pass_candidates(_tables(spark, folder), opts or options())
 
 
-def last_clean_pass(spark: SparkSession, folder: str) -> DataFrame:
+def last_clean_pass(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Last pass on a commit that never showed the issue, per affected platform."""
-    return impact.last_clean_pass(_tables(spark, folder), options())
+    return impact.last_clean_pass(_tables(spark, folder), opts or options())
 
 
-def platform_pass_status(spark: SparkSession, folder: str) -> DataFrame:
+def platform_pass_status(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Each affected platform with its last clean pass, if any."""
-    return impact.platform_pass_status(_tables(spark, folder), options())
+    return impact.platform_pass_status(_tables(spark, folder), opts or options())
 
 
 def issue_spread(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,9 +232,9 @@ def first_bad_commit_per_tree(spark: SparkSession, folder: str) -> DataFrame:
     return impact.first_bad_commit_per_tree(_tables(spark, folder))
 
 
-def issue_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+def issue_lifetime(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """First and last incident, active days and still-firing flag per issue."""
-    return impact.issue_lifetime(_tables(spark, folder).incidents, options())
+    return impact.issue_lifetime(_tables(spark, folder).incidents, opts or options())
 
 
 def tree_weekly_issues(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,10 +242,10 @@ def tree_weekly_issues(spark: SparkSession, folder: str) -> DataFrame:
     return impact.tree_weekly_issues(_tables(spark, folder))
 
 
-def platform_health(spark: SparkSession, folder: str) -> DataFrame:
+def platform_health(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Boot runs, passes, fails, pass rate and issues per platform and day."""
     t = _tables(spark, folder)
-    return impact.platform_health(t.incidents, t.tests, options())
+    return impact.platform_health(t.incidents, t.tests, opts or options())
 
 
 def config_failure_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,31 +261,31 @@ def issue_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 # Branch status -----------------------------------------------------------
 
-def _settled(spark: SparkSession, folder: str):
+def _settled(spark: SparkSession, folder: str, opts: RunOptions | None = None):
     t = _tables(spark, folder)
-    opts = options()
+    opts = opts or options()
     return t, opts, status.settled_checkouts(read_watchlist(spark, folder), t.checkouts, opts)
 
 
-def settled_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+def settled_checkouts(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """The settled anchor checkout of each watched branch."""
-    return _settled(spark, folder)[2].select(*status.SETTLED_COLUMNS)
+    return _settled(spark, folder, opts)[2].select(*status.SETTLED_COLUMNS)
 
 
-def history_before_anchor(spark: SparkSession, folder: str) -> DataFrame:
+def history_before_anchor(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Runs on each watched branch older than a checkout of its anchor commit."""
-    t, opts, settled = _settled(spark, folder)
+    t, opts, settled = _settled(spark, folder, opts)
     return status.history_before_anchor(t, settled, opts)
 
 
-def recent_test_history(spark: SparkSession, folder: str) -> DataFrame:
+def recent_test_history(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """The newest runs per watched branch and path before the anchor."""
-    t, opts, settled = _settled(spark, folder)
+    t, opts, settled = _settled(spark, folder, opts)
     return status.recent_test_history(t, settled, opts).select(*status.HISTORY_COLUMNS)
 
 
 def _series(spark: SparkSession, folder: str):
-    t, opts, settled = _settled(spark, folder)
+    t, opts, settled = _settled(spark, folder, opts)
     return settled, status.status_series(status.recent_test_history(t, settled, opts))
 
 
@@ -308,9 +311,9 @@ def status_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return status.status_timeline(_series(spark, folder)[1])
 
 
-def regression_window(spark: SparkSession, folder: str) -> DataFrame:
+def regression_window(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Last passing and first failing run of each regressed series."""
-    t, opts, settled = _settled(spark, folder)
+    t, opts, settled = _settled(spark, folder, opts)
     return status.regression_window(status.status_series_detail(status.recent_test_history(t, settled, opts)))
 
 
@@ -329,9 +332,9 @@ def watch_path_match(spark: SparkSession, folder: str) -> DataFrame:
     return status.watch_path_match(read_watchlist(spark, folder), _tables(spark, folder).tests)
 
 
-def checkout_links(spark: SparkSession, folder: str) -> DataFrame:
+def checkout_links(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Dashboard link of each settled checkout."""
-    _, opts, settled = _settled(spark, folder)
+    _, opts, settled = _settled(spark, folder, opts)
     return status.checkout_links(settled, opts)
 
 
@@ -340,27 +343,32 @@ def platform_daily_failures(spark: SparkSession, folder: str) -> DataFrame:
     return status.platform_daily_failures(_tables(spark, folder).tests)
 
 
-def status_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def status_backfill(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """The daily branch summary replayed at every midnight of the month."""
-    return branch_reports.status_backfill(spark, _tables(spark, folder), read_watchlist(spark, folder), options(),
+    return branch_reports.status_backfill(spark, _tables(spark, folder), read_watchlist(spark, folder),
+                                          opts or options(),
                                           BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
 
 
-def render_status_sections(spark: SparkSession, folder: str) -> DataFrame:
+def render_status_sections(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Text of each branch summary's status sections."""
-    return branch_reports.render_status_sections(_tables(spark, folder), read_watchlist(spark, folder), options())
+    return branch_reports.render_status_sections(_tables(spark, folder), read_watchlist(spark, folder),
+                                                 opts or options())
 
 
-def render_branch_summary(spark: SparkSession, folder: str) -> DataFrame:
+def render_branch_summary(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Body text of each branch summary."""
     return branch_reports.render_branch_summary(_tables(spark, folder), read_watchlist(spark, folder),
-                                                read_recipients(spark, folder), options())
+                                                read_recipients(spark, folder), opts or options())
 
 
-def branch_status_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One status report per watched branch with a settled checkout."""
-    return branch_reports.branch_status_reports(_tables(spark, folder), read_watchlist(spark, folder),
-                                                read_recipients(spark, folder), options())
+def branch_status_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                          preview: bool = False) -> DataFrame:
+    """One status report per watched branch with a settled checkout, put into the run's outbox."""
+    opts = opts or options()
+    reports = branch_reports.branch_status_reports(_tables(spark, folder), read_watchlist(spark, folder),
+                                                   read_recipients(spark, folder), opts)
+    return reports if preview else _published(spark, folder, "branch_status_reports", reports, "summary", "name", opts)
 
 
 # Ledger ------------------------------------------------------------------
@@ -370,14 +378,20 @@ def pending_issues(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_ops.pending_issues(_table(spark, folder, "ledger"))
 
 
-def mark_sent(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery receipts per known issue: latest message id and count."""
-    return ledger_ops.mark_sent(_table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"))
+def mark_sent(spark: SparkSession, folder: str, preview: bool = False) -> DataFrame:
+    """Delivery receipts per known issue, latest message id and count; the receipts join the ledger's events."""
+    ledger, actions = _table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions")
+    if not preview:
+        ledger_runs.store_receipts(ledger, actions, f"{work_dir(spark, folder, 'mark_sent')}/events")
+    return ledger_ops.mark_sent(ledger, actions)
 
 
-def mark_ignored(spark: SparkSession, folder: str) -> DataFrame:
-    """Ignore requests per known issue with the first request time."""
-    return ledger_ops.mark_ignored(_table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"))
+def mark_ignored(spark: SparkSession, folder: str, preview: bool = False) -> DataFrame:
+    """Ignore requests per known issue with the first request time; the requests join the ledger's events."""
+    ledger, actions = _table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions")
+    if not preview:
+        ledger_runs.store_ignores(ledger, actions, f"{work_dir(spark, folder, 'mark_ignored')}/events")
+    return ledger_ops.mark_ignored(ledger, actions)
 
 
 def ledger_current_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,64 +406,83 @@ def apply_ledger_actions(spark: SparkSession, folder: str) -> DataFrame:
         f"{work_dir(spark, folder, 'apply_ledger_actions')}/events")
 
 
-def register_new_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger with unseen new issues added."""
-    opts = options()
-    kinded = issues.kinded_new_issues(issues.new_issues(_tables(spark, folder), opts))
-    return ledger_ops.register_new_issues(_table(spark, folder, "ledger"), kinded, opts)
+def register_new_issues(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                        preview: bool = False) -> DataFrame:
+    """The ledger with unseen new issues added; each added one becomes an event of the ledger."""
+    opts = opts or options()
+    return ledger_runs.run_register_new_issues(
+        _tables(spark, folder), _table(spark, folder, "ledger"), opts, FOLDER_RUN_ID,
+        f"{work_dir(spark, folder, 'register_new_issues')}/events", preview)
 
 
-def import_legacy_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger events from legacy JSON ledger documents at ``path``."""
-    _prepare(spark)
-    return import_ledger_json(spark, path)
+# Reports -----------------------------------------------------------------
 
+def _published(spark: SparkSession, folder: str, job: str, reports: DataFrame, kind: str, key: str,
+               opts: RunOptions) -> DataFrame:
+    """The reports, after each was addressed and put into the job's outbox."""
+    reports = materialize(reports)
+    outbox.publish_reports(spark, reports, kind, key, read_recipients(spark, folder), opts, FOLDER_RUN_ID,
+                           f"{work_dir(spark, folder, job)}/outbox")
+    return reports
 
-# Reports -----------------------------------------------------------------
 
-def new_issue_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """New issues the ledger has not seen, one row each."""
-    return issue_reports.new_issue_digest(_tables(spark, folder), _table(spark, folder, "ledger"), options())
+def new_issue_digest(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                     preview: bool = False) -> DataFrame:
+    """New issues the ledger has not seen, one row each; they are announced in one digest and registered."""
+    base = work_dir(spark, folder, "new_issue_digest")
+    return ledger_runs.run_new_issue_digest(
+        spark, _tables(spark, folder), read_recipients(spark, folder), opts or options(), FOLDER_RUN_ID,
+        f"{base}/events", f"{base}/outbox", _table(spark, folder, "ledger"), preview)
 
 
-def render_digest(spark: SparkSession, folder: str) -> DataFrame:
+def render_digest(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """The new-issue digest message, when there is anything to announce."""
-    opts = options()
+    opts = opts or options()
     return render_digest_rows(issue_reports.new_issue_digest(_tables(spark, folder), _table(spark, folder, "ledger"),
                                                               opts), opts)
 
 
 def report_time_text(spark: SparkSession, folder: str) -> DataFrame:
     """Report time texts of each digest entry."""
-    digest = new_issue_digest(spark, folder)
+    digest = new_issue_digest(spark, folder, preview=True)
     return digest.select("issue_id", format_minute(F.col("first_seen")).alias("minute_text"),
                          format_instant(F.col("first_seen")).alias("full_text"))
 
 
-def build_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One report per build issue."""
-    return issue_reports.build_issue_reports(_tables(spark, folder), read_recipients(spark, folder), options())
+def build_issue_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                        preview: bool = False) -> DataFrame:
+    """One report per build issue, put into the run's outbox."""
+    opts = opts or options()
+    reports = issue_reports.build_issue_reports(_tables(spark, folder), read_recipients(spark, folder), opts)
+    return reports if preview else _published(spark, folder, "build_issue_reports", reports, "issue", "issue_id", opts)
 
 
-def boot_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One report per boot issue."""
-    return issue_reports.boot_issue_reports(_tables(spark, folder), read_recipients(spark, folder), options())
+def boot_issue_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                       preview: bool = False) -> DataFrame:
+    """One report per boot issue, put into the run's outbox."""
+    opts = opts or options()
+    reports = issue_reports.boot_issue_reports(_tables(spark, folder), read_recipients(spark, folder), opts)
+    return reports if preview else _published(spark, folder, "boot_issue_reports", reports, "issue", "issue_id", opts)
 
 
 def render_build_issue(spark: SparkSession, folder: str) -> DataFrame:
     """Body text of each build issue report."""
-    return build_issue_reports(spark, folder).select("issue_id", "body")
+    return build_issue_reports(spark, folder, preview=True).select("issue_id", "body")
 
 
 def render_boot_issue(spark: SparkSession, folder: str) -> DataFrame:
     """Body text of each boot issue report."""
-    return boot_issue_reports(spark, folder).select("issue_id", "body")
+    return boot_issue_reports(spark, folder, preview=True).select("issue_id", "body")
 
 
-def pending_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Build reports for pending ledger entries of type build."""
-    return issue_reports.pending_issue_reports(_tables(spark, folder), _table(spark, folder, "ledger"),
-                                               read_recipients(spark, folder), options())
+def pending_issue_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                          preview: bool = False) -> DataFrame:
+    """Build reports for pending ledger entries of type build, put into the run's outbox."""
+    opts = opts or options()
+    reports = issue_reports.pending_issue_reports(_tables(spark, folder), _table(spark, folder, "ledger"),
+                                                  read_recipients(spark, folder), opts)
+    return reports if preview else _published(spark, folder, "pending_issue_reports", reports, "issue",
+                                                   "issue_id", opts)
 
 
 def all_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,9 +490,9 @@ def all_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
     return issue_reports.all_issue_reports(_tables(spark, folder))
 
 
-def report_subjects(spark: SparkSession, folder: str) -> DataFrame:
+def report_subjects(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Subject line of every report: the digest, each build and boot issue, each branch summary."""
-    t, opts = _tables(spark, folder), options()
+    t, opts = _tables(spark, folder), opts or options()
     recipients, watch = read_recipients(spark, folder), read_watchlist(spark, folder)
     details = issues.issue_details(t)
     digest = render_digest_rows(issue_reports.new_issue_digest(t, _table(spark, folder, "ledger"), opts), opts)
@@ -475,10 +508,10 @@ def report_subjects(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_outbox(spark: SparkSession, folder: str) -> DataFrame:
+def write_outbox(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Every report of a run, addressed, written as the run's outbox partition."""
     return outbox.run_outbox(spark, _tables(spark, folder), read_watchlist(spark, folder),
-                             read_recipients(spark, folder), _table(spark, folder, "ledger"), options(),
+                             read_recipients(spark, folder), _table(spark, folder, "ledger"), opts or options(),
                              FOLDER_RUN_ID, f"{work_dir(spark, folder, 'write_outbox')}/outbox")
 
 
@@ -500,24 +533,25 @@ def stream_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
                                               glob="incidents.parquet")
 
 
-def stream_new_issues(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_issues(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Announce each new issue once from an issue stream."""
     base = work_dir(spark, folder, "stream_new_issues")
     return stream_jobs.new_issues_stream(spark, folder, _table(spark, folder, "ledger"), f"{base}/announced",
-                                         f"{base}/events", f"{base}/checkpoint", options(), glob="issues.parquet")
+                                         f"{base}/events", f"{base}/checkpoint", opts or options(),
+                                         glob="issues.parquet")
 
 
-def stream_settled_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_settled_checkouts(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Each watched branch's newest checkout per settled UTC day, as a stream."""
     base = work_dir(spark, folder, "stream_settled_checkouts")
     return stream_jobs.settled_checkouts_stream(spark, folder, read_watchlist(spark, folder), f"{base}/settled",
-                                                f"{base}/checkpoint", options(), glob="checkouts.parquet")
+                                                f"{base}/checkpoint", opts or options(), glob="checkouts.parquet")
 
 
-def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_status_changes(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Live status series verdicts from a test stream."""
     t = _tables(spark, folder)
     base = work_dir(spark, folder, "stream_status_changes")
     return stream_jobs.status_changes_stream(spark, folder, t.builds, t.checkouts, f"{base}/history",
-                                             f"{base}/updates", f"{base}/checkpoint", options(),
+                                             f"{base}/updates", f"{base}/checkpoint", opts or options(),
                                              glob="tests.parquet")

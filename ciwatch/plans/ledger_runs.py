@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ciwatch.operators.issues import kinded_new_issues, new_issues
 from ciwatch.operators.ledger import (
-    action_events, found_events, ledger_events, new_ledger_entries,
+    action_events, found_events, ledger_events, new_ledger_entries, receipts, register_new_issues,
 )
 from ciwatch.operators.ranking import materialize
 from ciwatch.operators.reports import render_digest
@@ -54,3 +54,25 @@ def run_apply_ledger_actions(spark: SparkSession, ledger: DataFrame, actions: Da
     append_events(ledger_events(ledger), events_path)
     append_events(action_events(actions), events_path)
     return current_ledger(spark, events_path)
+
+
+def run_register_new_issues(tables: ResultTables, ledger: DataFrame, opts: RunOptions, run_id: str,
+                            events_path: str, preview: bool = False) -> DataFrame:
+    """The ledger with unseen new issues added, after storing a ``found`` event for each added one."""
+    kinded = kinded_new_issues(new_issues(tables, opts))
+    if preview:
+        return register_new_issues(ledger, kinded, opts)
+    registered = register_new_issues(ledger, materialize(kinded), opts)
+    append_events(found_events(registered.filter("added"), run_id, opts.as_of), events_path)
+    return registered
+
+
+def store_receipts(ledger: DataFrame, actions: DataFrame, events_path: str) -> None:
+    """Add the delivery receipts of known issues to the ledger's events."""
+    append_events(receipts(action_events(actions)).join(ledger, "issue_id", "left_semi"), events_path)
+
+
+def store_ignores(ledger: DataFrame, actions: DataFrame, events_path: str) -> None:
+    """Add the ignore requests for known issues to the ledger's events."""
+    ignores = action_events(actions.filter(F.col("action") == "ignored"))
+    append_events(ignores.join(ledger, "issue_id", "left_semi"), events_path)

@@ -65,31 +65,11 @@ def current_ledger(spark: SparkSession, events_path: str, base_ledger: DataFrame
     return fold_ledger(events)
 
 
-def import_ledger_json(spark: SparkSession, path: str, run_id: str = "legacy-import") -> DataFrame:
-    """Ledger events from legacy JSON ledger documents.
-
-    Each file is one JSON object keyed by issue id whose values hold ``comment``,
-    ``type``, ``timestamp``, ``dashboard``, ``sent``, ``ignore`` and an optional
-    ``message_id``. Files are parsed in parallel; one file is one document and so
-    one task, which bounds a single document by what its writer held in memory.
-    """
-    entry = T.StructType([
-        T.StructField("comment", T.StringType()), T.StructField("type", T.StringType()),
-        T.StructField("timestamp", T.StringType()), T.StructField("dashboard", T.StringType()),
-        T.StructField("sent", T.BooleanType()), T.StructField("ignore", T.BooleanType()),
-        T.StructField("message_id", T.StringType()),
-    ])
-    docs = spark.read.text(path, wholetext=True)
-    parsed = docs.select(F.explode(F.from_json("value", T.MapType(T.StringType(), entry))).alias("issue_id", "e"))
-    ledger = parsed.select(
-        "issue_id", "e.comment", "e.type", F.to_timestamp("e.timestamp").alias("first_seen"),
-        "e.dashboard", "e.sent", "e.ignore", "e.message_id")
-    return ledger_events(ledger, run_id)
-
-
 def write_outbox(reports: DataFrame, path: str, run_id: str, kinds: Sequence[str]) -> None:
     """Write one run's reports of the given kinds, replacing an earlier attempt at these kinds."""
-    reports = materialize(reports.select(*OUTBOX_COLUMNS))
+    reports = reports.select(*OUTBOX_COLUMNS)
+    if len(kinds) > 1:  # each kind is written by itself
+        reports = materialize(reports)
     for kind in kinds:
         rows = reports.filter((F.col("kind") == kind) & (F.col("run_id") == run_id)).drop("run_id", "kind")
         rows.write.mode("overwrite").parquet(f"{path}/run_id={quote(run_id, safe='')}/kind={quote(kind, safe='')}")

@@ -1,13 +1,8 @@
-"""Readers: declared types with extra columns kept, and the legacy JSON ledger import."""
+"""Readers: declared types with extra columns kept."""
 
-import json
 import os
 
-from pyspark.sql import functions as F
-
-from ciwatch.operators.ledger import fold_ledger
 from ciwatch.plans.load import load_results
-from ciwatch.sources.ledger_store import import_ledger_json
 from ciwatch.sources.results import RESULT_SCHEMAS, ResultTables, read_relation
 
 
@@ -28,24 +23,3 @@ def test_unparsable_timestamp_is_quarantined_and_extras_pass(spark, scratch):
     assert counts[("checkouts", "clean")] == 1 and counts[("checkouts", "quarantined")] == 1
     reasons = [r["reason"] for r in spark.read.parquet(os.path.join(scratch, "out", "quarantine", "checkouts")).collect()]
     assert reasons == ["missing__timestamp"]
-
-
-def test_legacy_json_ledger_import(spark, scratch):
-    # A ledger document in the legacy layout; ids, texts and message ids are made up for the test.
-    doc = {
-        "ci:a": {"comment": "boot fails", "type": "boot", "timestamp": "2026-11-20 10:00:00+00:00",
-                 "dashboard": "https://dash.example.org/issue/ci:a", "sent": True, "ignore": False,
-                 "message_id": "<m1@example.org>"},
-        "ci:b": {"comment": None, "type": "build", "timestamp": "2026-11-21 11:30:00.250000+00:00",
-                 "dashboard": "https://dash.example.org/issue/ci:b", "sent": False, "ignore": False},
-    }
-    path = os.path.join(scratch, "legacy")
-    os.makedirs(path)
-    with open(os.path.join(path, "found_issues.json"), "w") as f:
-        json.dump(doc, f, indent=4)
-    events = import_ledger_json(spark, path)
-    ledger = {r["issue_id"]: r for r in fold_ledger(events).collect()}
-    assert set(ledger) == {"ci:a", "ci:b"}
-    assert (ledger["ci:a"]["sent"], ledger["ci:a"]["message_id"]) == (True, "<m1@example.org>")
-    assert (ledger["ci:b"]["sent"], ledger["ci:b"]["ignore"], ledger["ci:b"]["comment"]) == (False, False, None)
-    assert events.filter(F.col("first_seen").isNull()).count() == 0

@@ -1,6 +1,8 @@
 """Written outputs: retries replace a run's rows, reruns overwrite, previews write nothing."""
 
 import os
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -106,3 +108,31 @@ def test_outbox_keeps_other_kinds_and_clears_an_empty_retry(spark, scratch):
     assert sorted(r.kind for r in read_outbox(spark, scratch, "r1").collect()) == ["issue", "summary"]
     write_outbox(reports.filter("false"), scratch, "r1", ["issue"])
     assert [r.kind for r in read_outbox(spark, scratch, "r1").collect()] == ["summary"]
+
+
+def test_jobs_store_what_they_report_once(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    base = lambda job, what: f"{jobs.work_dir(spark, folder, job)}/{what}"
+    for job, key in ((jobs.build_issue_reports, "issue_id"), (jobs.boot_issue_reports, "issue_id"),
+                     (jobs.pending_issue_reports, "issue_id"), (jobs.branch_status_reports, "name")):
+        expected = sorted(r[key] for r in job(spark, folder, preview=True).collect())
+        for _ in range(2):
+            assert sorted(r[key] for r in job(spark, folder).collect()) == expected
+        stored = read_outbox(spark, base(job.__name__, "outbox"), jobs.FOLDER_RUN_ID)
+        assert sorted(r.report_key for r in stored.collect()) == expected
+    for _ in range(2):
+        added = jobs.register_new_issues(spark, folder).filter("added").count()
+        sent = jobs.mark_sent(spark, folder).agg(F.sum("receipts")).first()[0]
+        ignored = jobs.mark_ignored(spark, folder)
+        digest = jobs.new_issue_digest(spark, folder).count()
+    ledger = spark.read.parquet(f"{folder}/ledger.parquet")
+    assert added == digest == read_events(spark, base("register_new_issues", "events")).count()
+    assert sent == read_events(spark, base("mark_sent", "events")).count() > 0
+    assert current_ledger(spark, base("mark_ignored", "events"), ledger).join(ignored, "issue_id").filter("ignore").count() == ignored.count() > 0
+
+
+def test_jobs_run_as_of_the_given_date(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    later = replace(jobs.options(), as_of=jobs.EXTRACT_AS_OF + timedelta(days=400))
+    assert jobs.new_issues(spark, folder).count() > 0
+    assert jobs.new_issues(spark, folder, later).count() == 0
