@@ -284,31 +284,31 @@ def recent_test_history(spark: SparkSession, folder: str, opts: RunOptions | Non
     return status.recent_test_history(t, settled, opts).select(*status.HISTORY_COLUMNS)
 
 
-def _series(spark: SparkSession, folder: str):
+def _series(spark: SparkSession, folder: str, opts: RunOptions | None = None):
     t, opts, settled = _settled(spark, folder, opts)
     return settled, status.status_series(status.recent_test_history(t, settled, opts))
 
 
-def status_series(spark: SparkSession, folder: str) -> DataFrame:
+def status_series(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Status series of each watched branch with their verdicts."""
-    return _series(spark, folder)[1]
+    return _series(spark, folder, opts)[1]
 
 
-def status_changes(spark: SparkSession, folder: str) -> DataFrame:
+def status_changes(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Regressed, fixed and unstable series of each watched branch."""
-    settled, series = _series(spark, folder)
+    settled, series = _series(spark, folder, opts)
     return status.status_changes(series, settled)
 
 
-def verdict_presence(spark: SparkSession, folder: str) -> DataFrame:
+def verdict_presence(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Series counts by verdict per anchored branch."""
-    settled, series = _series(spark, folder)
+    settled, series = _series(spark, folder, opts)
     return status.verdict_presence(series, settled)
 
 
-def status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def status_timeline(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Oldest-to-newest timeline of every changed series."""
-    return status.status_timeline(_series(spark, folder)[1])
+    return status.status_timeline(_series(spark, folder, opts)[1])
 
 
 def regression_window(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
