@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from ciwatch.llm.words import WordCache, split_words, text_chunks
 from ciwatch.operators.ranking import materialize
 
 GAP = 0.6
+# Letters, frame included, up to which listing a word's letter triples is quicker than the recursion.
+SHORT = 18
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -60,6 +63,12 @@ def _own_kernel(words: np.ndarray) -> np.ndarray:
     return total
 
 
+def _triples(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All places i < j < k in a word of this length, and what the letters there weigh."""
+    i, j, k = np.array(list(combinations(range(length), 3)), int).reshape(-1, 3).T
+    return i, j, k, (GAP ** (k - i + 1.0)).astype(np.float32)
+
+
 class Landmarks:
     """Words that others are compared with, all at once."""
 
@@ -69,6 +78,40 @@ class Landmarks:
         self.letters = _codes(framed)[:, :, None]
         self.letters[self.letters < 0] = -2
         self.sizes = np.sqrt([float(_own_kernel(_codes([w]))[0]) for w in framed]).astype(np.float32)
+        self.alphabet = np.unique(self.letters[self.letters >= 0])
+        self.short = SHORT if len(self.letters) <= SHORT and len(self.alphabet) < 128 else 0
+        if self.short:
+            i, j, k, weight = _triples(len(self.letters))
+            keys = self._keys(self.letters[:, :, 0], i, j, k)
+            found, rows = np.unique(keys, return_inverse=True)
+            self.shares = np.zeros((len(found) + 1, len(words)), np.float32)
+            np.add.at(self.shares, (rows.reshape(keys.shape) + 1, np.arange(len(words))), weight[:, None])
+            self.rows = np.zeros((len(self.alphabet) + 1) ** 3, np.int32)
+            self.rows[found] = np.arange(1, len(found) + 1)
+            self.rows[self._unknown(np.arange(len(self.rows)))] = 0
+
+    def _keys(self, codes: np.ndarray, i: np.ndarray, j: np.ndarray, k: np.ndarray) -> np.ndarray:
+        """One number per letter triple; letters that no landmark has count as one and the same."""
+        side = len(self.alphabet) + 1
+        letter = np.searchsorted(self.alphabet, codes).clip(max=side - 2)
+        letter = np.where(self.alphabet[letter] == codes, letter, side - 1)
+        return (letter[i] * side + letter[j]) * side + letter[k]
+
+    def _unknown(self, keys: np.ndarray) -> np.ndarray:
+        """Whether a triple has a letter that no landmark has."""
+        last = len(self.alphabet)
+        return (keys % (last + 1) == last) | (keys // (last + 1) % (last + 1) == last) | (keys // (last + 1) ** 2 == last)
+
+    def kernel_of_short(self, codes: np.ndarray) -> np.ndarray:
+        """The same as ``kernel``, summed over the letter triples that a word and a landmark share."""
+        i, j, k, weight = _triples(len(codes))
+        rows = self.rows[self._keys(codes, i, j, k).T]
+        word, triple = np.nonzero(rows)
+        out = np.zeros((codes.shape[1], len(self.words)), np.float32)
+        if len(word):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            out[word[starts]] = np.add.reduceat(self.shares[rows[word, triple]] * weight[triple][:, None], starts)
+        return out.T
 
     def kernel(self, codes: np.ndarray) -> np.ndarray:
         """Gap-weighted count of common letter triples of each column of codes with each landmark.
@@ -106,13 +149,20 @@ class Landmarks:
         for rows in (order[k:k + step] for k in range(0, len(order), step)):
             codes = _codes([words[i] for i in rows])
             size = np.sqrt(np.maximum(_own_kernel(codes), 1e-9))
-            out[rows] = (self.kernel(codes) / (size * self.sizes[:, None])).T ** 2
+            kernel = self.kernel_of_short if len(codes) <= self.short else self.kernel
+            out[rows] = (kernel(codes) / (size * self.sizes[:, None])).T ** 2
         return out
 
 
+def _plain(word: str) -> str:
+    """The word in lower case, without marks around it."""
+    word = word.lower()
+    return word if word.isalnum() else EDGES.sub("", word)
+
+
 def _framed(word: str) -> str:
-    """The word in lower case, without marks around it, between signs for its start and end."""
-    return f"\x02{EDGES.sub('', word.lower())}\x03"
+    """The plain word between signs for its start and end."""
+    return f"\x02{_plain(word)}\x03"
 
 
 @dataclass
@@ -166,7 +216,7 @@ def _highest(texts: pa.Array, margins: WordCache) -> np.ndarray:
 def _score_rows(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = WordCache(model.margins)
-        margins = WordCache(lambda new: plain([EDGES.sub("", w.lower()) for w in new]))
+        margins = WordCache(lambda new: plain(list(map(_plain, new))))
         for chunk in text_chunks(batches):
             top = _highest(chunk.column("text"), margins)
             yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(top[:, 0].astype(float)), pa.array(top[:, 1].astype(float))],

@@ -152,3 +152,11 @@ def test_site_lines_drop_what_many_pages_repeat(spark):
     rows = [(i, "h", ["menu", f"text {i}", "menu"]) for i in range(10)] + [(10, None, ["menu"]), (11, "h", None)]
     got = {r.page_id: r.lines for r in line_dedup.site_lines(spark.createDataFrame(rows, "page_id long, host string, lines array<string>"), 0.5).collect()}
     assert got == {i: [f"text {i}"] for i in range(10)} | {10: ["menu"], 11: []}
+
+
+def test_string_kernel_is_the_same_by_triples_and_by_recursion():
+    """The words are made up for the test."""
+    landmarks = toxicity.Landmarks(["idiot", "aaaa", "x", "blöd"])
+    codes = toxicity._codes(["\x02idiot\x03", "\x02i-d-i.o_t\x03", "\x02aaaaaaa\x03", "\x02\x03", "", "zzz", "\x02BLÖD blöd\x03"])
+    assert np.allclose(landmarks.kernel(codes), landmarks.kernel_of_short(codes), atol=1e-5)
+    assert landmarks.similarities(["idiot" * 9])[0, 0] > 0
