@@ -23,6 +23,20 @@ from ciwatch.llm.words import text_chunks
 from ciwatch.operators.ranking import materialize
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a ``_row`` that no other row has, in the order of doc_id; rows without one come last.
+
+    This is doc_id itself where every row has its own. Otherwise the rows are sorted and
+    numbered, so that rows that share a doc_id, or have none, are told apart.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    if ids.filter("n > 1 or doc_id is null").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    # The place in the input breaks ties, which spreads a doc_id with very many rows over the tasks.
+    placed = docs.withColumn("_place", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_place")
+    return materialize(placed.drop("_place").withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in some language: those whose text is null or has no letter go.
 
@@ -41,14 +55,17 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts, the one with the smallest doc_id."""
-    return docs.join(exact_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of equal texts, the one with the smallest doc_id, also if that doc_id came several times."""
+    rows = numbered(docs)
+    first = exact_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).filter("kept")
+    return rows.join(first.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares most of its word shingles; rows without a doc_id go."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group that shares most of its word shingles, the one with the smallest doc_id."""
+    rows = numbered(docs)
+    first = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).filter("doc_id = component_id")
+    return rows.join(first.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -56,10 +73,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Characters that a cut splits go as well, and ``n_chars`` follows the text.
     """
-    found = repeated_passages(docs).filter("n_removed > 0")
+    rows = numbered(docs)
+    found = repeated_passages(rows.select(F.col("_row").alias("doc_id"), "text")).filter("n_removed > 0")
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    found = found.select("doc_id", left.alias("_left"))
-    docs_left = docs.join(found, "doc_id", "left").filter("_left is null or trim(_left) != ''")
+    found = found.select(F.col("doc_id").alias("_row"), left.alias("_left"))
+    docs_left = rows.join(found, "_row", "left").filter("_left is null or trim(_left) != ''")
     changed = {"text": F.coalesce("_left", "text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("_left")).cast(docs.schema["n_chars"].dataType)
