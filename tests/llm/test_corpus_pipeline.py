@@ -21,3 +21,9 @@ def test_rows_that_share_a_doc_id_are_told_apart(spark):
     shared, own = words(1, 80), [words(k, 100) for k in range(2, 6)]
     rows = [(1, own[0] + " " + shared)] * 3 + [(2, own[1] + " " + shared)] * 3 + [(2, own[2]), (5, own[0] + " " + shared), (5, own[3])]
     assert cleaned(spark, rows) == [(1, own[0] + " " + shared), (2, own[1]), (2, own[2]), (5, own[3])]
+
+
+def test_rows_without_a_doc_id_stay_once(spark):
+    """They go only when an equal text has a doc_id or came before."""
+    a, b, c = (words(k, 100) for k in range(10, 13))
+    assert cleaned(spark, [(None, a), (None, a), (None, b), (7, c), (None, c)]) == sorted([(7, c), (None, a), (None, b)], key=str)
