@@ -23,6 +23,11 @@ from ciwatch.llm.words import text_chunks
 from ciwatch.operators.ranking import materialize
 
 
+# Bytes from which a passage that an earlier document has too is cut: fifty words of prose have
+# more, a sentence that two documents happen to share has fewer.
+PASSAGE_BYTES = 200
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """The documents with a ``_row`` that no other row has, in the order of doc_id; rows without one come last.
 
@@ -69,12 +74,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages of earlier ones; a document with nothing left goes.
+    """Documents without the long passages of earlier ones; a document with nothing left goes.
 
     Characters that a cut splits go as well, and ``n_chars`` follows the text.
     """
     rows = numbered(docs)
-    found = repeated_passages(rows.select(F.col("_row").alias("doc_id"), "text")).filter("n_removed > 0")
+    found = repeated_passages(rows.select(F.col("_row").alias("doc_id"), "text"), PASSAGE_BYTES).filter("n_removed > 0")
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     found = found.select(F.col("doc_id").alias("_row"), left.alias("_left"))
     docs_left = rows.join(found, "_row", "left").filter("_left is null or trim(_left) != ''")

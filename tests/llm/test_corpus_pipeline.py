@@ -27,3 +27,10 @@ def test_rows_without_a_doc_id_stay_once(spark):
     """They go only when an equal text has a doc_id or came before."""
     a, b, c = (words(k, 100) for k in range(10, 13))
     assert cleaned(spark, [(None, a), (None, a), (None, b), (7, c), (None, c)]) == sorted([(7, c), (None, a), (None, b)], key=str)
+
+
+def test_only_long_passages_are_cut(spark):
+    """A sentence that two documents share stays, sixty words in common go."""
+    sentence, passage, own = words(20, 12), words(21, 60), [words(k, 100) for k in range(22, 26)]
+    rows = [(1, f"{own[0]} {sentence}"), (2, f"{own[1]} {sentence}"), (3, f"{own[2]} {passage}"), (4, f"{own[3]} {passage}")]
+    assert cleaned(spark, rows) == rows[:3] + [(4, own[3])]
