@@ -25,13 +25,15 @@ def html_lines(html: Column) -> Column:
     return F.filter(F.split(F.regexp_replace(text, r"[ \t\r\f]*\n\s*", "\n"), "\n"), lambda line: F.trim(line) != "")
 
 
-def site_lines(pages: DataFrame, max_share: float = 0.02, min_pages: int = 5) -> DataFrame:
+def site_lines(pages: DataFrame, max_share: float = 0.02, min_pages: int = 5, small_share: float = 0.1) -> DataFrame:
     """Each page's lines without its site's boilerplate.
 
-    Reads ``page_id``, ``host`` and ``lines`` (array of text). A line goes when at
-    least ``min_pages`` pages of the host and more than ``max_share`` of them hold
-    it. Returns ``page_id``, ``host``, ``n_lines``, ``n_removed`` and the remaining
-    ``lines`` in order, one row per input row. Pages without a host form no site and
+    Reads ``page_id``, ``host`` and ``lines`` (array of text). A line goes when more
+    than ``max_share`` of the host's pages hold it, at least ``min_pages`` of them. On
+    small hosts that number would be most of the pages or more than there are, so a line
+    on two pages or more also goes when they are over ``small_share`` of the host's.
+    Returns ``page_id``, ``host``, ``n_lines``, ``n_removed`` and the remaining ``lines``
+    in order, one row per input row. Pages without a host form no site and
     keep every line, null lines count as none, and a line repeated within a page
     counts once for the page.
 
@@ -43,9 +45,11 @@ def site_lines(pages: DataFrame, max_share: float = 0.02, min_pages: int = 5) ->
     pages = pages.select("page_id", "host", lines.alias("lines"))
     held = (pages.filter(F.col("host").isNotNull())
             .select("host", F.explode(F.array_distinct("lines")).alias("line"))
-            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_holding")).filter(F.col("n_holding") >= min_pages))
+            .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_holding")).filter("n_holding >= 2"))
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    boilerplate = (held.join(totals, "host").filter(F.col("n_holding") > max_share * F.col("n_pages"))
+    share = F.col("n_holding") / F.col("n_pages")
+    common = (share > small_share) | (share > max_share) & (F.col("n_holding") >= min_pages)
+    boilerplate = (held.join(totals, "host").filter(common)
                    .groupBy("host").agg(F.collect_list("line").alias("repeated")))
     repeated = F.coalesce("repeated", F.array().cast("array<string>"))
     kept = F.filter("lines", lambda line: ~F.array_contains(repeated, line))

@@ -154,6 +154,13 @@ def test_site_lines_drop_what_many_pages_repeat(spark):
     assert got == {i: [f"text {i}"] for i in range(10)} | {10: ["menu"], 11: []}
 
 
+def test_small_sites_lose_their_common_lines(spark):
+    rows = [(i, "three", ["menu", f"text {i}"]) for i in range(3)] + [(10, "one", ["menu"])]
+    rows += [(i, "forty", [f"text {i}"] + ["twice"] * (i < 22)) for i in range(20, 60)]
+    got = {r.page_id: r.lines for r in line_dedup.site_lines(spark.createDataFrame(rows, "page_id long, host string, lines array<string>")).collect()}
+    assert got == {i: [f"text {i}"] for i in range(3)} | {10: ["menu"]} | {i: lines for i, _, lines in rows[4:]}
+
+
 def test_string_kernel_is_the_same_by_triples_and_by_recursion():
     """The words are made up for the test."""
     landmarks = toxicity.Landmarks(["idiot", "aaaa", "x", "blöd"])
