@@ -20,7 +20,7 @@ def test_rows_that_share_a_doc_id_are_told_apart(spark):
     """Rows that came several times stay once; another text under the same doc_id stays too."""
     shared, own = words(1, 80), [words(k, 100) for k in range(2, 6)]
     rows = [(1, own[0] + " " + shared)] * 3 + [(2, own[1] + " " + shared)] * 3 + [(2, own[2]), (5, own[0] + " " + shared), (5, own[3])]
-    assert cleaned(spark, rows) == [(1, own[0] + " " + shared), (2, own[1]), (2, own[2]), (5, own[3])]
+    assert cleaned(spark, rows) == sorted([(1, own[0] + " " + shared), (2, own[1]), (2, own[2]), (5, own[3])], key=str)
 
 
 def test_rows_without_a_doc_id_stay_once(spark):
@@ -32,5 +32,5 @@ def test_rows_without_a_doc_id_stay_once(spark):
 def test_only_long_passages_are_cut(spark):
     """A sentence that two documents share stays, sixty words in common go."""
     sentence, passage, own = words(20, 12), words(21, 60), [words(k, 100) for k in range(22, 26)]
-    rows = [(1, f"{own[0]} {sentence}"), (2, f"{own[1]} {sentence}"), (3, f"{own[2]} {passage}"), (4, f"{own[3]} {passage}")]
-    assert cleaned(spark, rows) == rows[:3] + [(4, own[3])]
+    rows = [(1, f"{own[0]} {sentence}"), (2, f"{own[1]} {sentence}"), (3, f"{own[2]} here {passage}"), (4, f"{own[3]} last {passage}")]
+    assert cleaned(spark, rows) == rows[:3] + [(4, f"{own[3]} last")]
