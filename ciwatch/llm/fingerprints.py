@@ -16,6 +16,7 @@ PLACE_BITS, SLOT_BITS = 30, 6
 ID_BITS = 64 - PLACE_BITS - SLOT_BITS
 # An entry of a fingerprint holds its slot and the hash of what the slot kept.
 ENTRY_BITS = 32 - SLOT_BITS
+SMALLEST = 2**31  # entries are signed numbers of 32 bits
 
 
 def _low(value: Column, bits: int) -> Column:
@@ -63,8 +64,8 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, k: int = 5, chosen:
     docs = docs.withColumn(kept, F.sort_array(F.transform(F.filter(ranked, smallest), in_order)))
 
     together = lambda x, i: F.transform(F.filter(F.slice(kept, i + 1, chosen), lambda y: _slot(y) == _slot(x)), lambda y: _low(y, ID_BITS))
-    entry = lambda x, i: F.when((i == 0) | (_slot(F.get(kept, i - 1)) != _slot(x)), F.shiftleft(_slot(x), ENTRY_BITS).bitwiseOR(
-        _low(F.xxhash64(together(x, i)), ENTRY_BITS)))
+    entry = lambda x, i: F.when((i == 0) | (_slot(F.get(kept, i - 1)) != _slot(x)), (F.shiftleft(_slot(x), ENTRY_BITS).bitwiseOR(
+        _low(F.xxhash64(together(x, i)), ENTRY_BITS)) - SMALLEST).cast("int"))
     return docs.withColumn(name, F.array_compact(F.transform(kept, entry))).drop(words, placed, starts, ranked, kept)
 
 
@@ -80,7 +81,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def fingerprint_text(fingerprint: Column) -> Column:
     """A fingerprint as text, eight hexadecimal digits an entry."""
-    return F.array_join(F.transform(fingerprint, lambda entry: F.lpad(F.hex(entry), 8, "0")), "")
+    return F.array_join(F.transform(fingerprint, lambda entry: F.lpad(F.hex(entry.cast("long") + SMALLEST), 8, "0")), "")
 
 
 def document_fingerprints(docs: DataFrame, k: int = 5, chosen: int = 2) -> DataFrame:

@@ -33,7 +33,7 @@ def expected(text, k=5, chosen=2):
     entries = []
     for slot, kmers in slots.items():
         in_order = sorted(sorted(kmers)[:chosen], key=lambda x: x[1])
-        entries.append(slot << 26 | mixed(*((rank % 2**28, 8) for rank, _ in in_order)) % 2**26)
+        entries.append((slot - 32) << 26 | mixed(*((rank % 2**28, 8) for rank, _ in in_order)) % 2**26)
     return sorted(entries)
 
 
