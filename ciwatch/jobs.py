@@ -18,12 +18,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ciwatch.functions.text import format_instant, format_minute
-from ciwatch.operators import impact, issues, ledger as ledger_ops, quality, status
+from ciwatch.operators import impact, issues, ledger as ledger_ops, quality, similarity, status, trends, triage
 from ciwatch.operators.lineage import incident_lineage_table, test_runs_table
 from ciwatch.operators.ranking import materialize
 from ciwatch.operators.reports import render_digest as render_digest_rows
 from ciwatch.options import RunOptions
-from ciwatch.plans import branch_reports, issue_reports, ledger_runs, load, outbox
+from ciwatch.plans import branch_reports, digest_replay, issue_reports, ledger_runs, load, outbox, rollup
 from ciwatch.session import checkpoint_root, configure, ensure_checkpoint_dir
 from ciwatch.sources.config import read_recipients, read_watchlist, recipient_lists as recipient_lists_of
 from ciwatch.sources.config import watchlist_entries as watchlist_entries_of
@@ -259,6 +259,27 @@ def issue_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return impact.issue_daily_activity(_tables(spark, folder).incidents)
 
 
+def likely_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every issue, the earlier issue that hit the most similar tests and platforms."""
+    t = _tables(spark, folder)
+    return similarity.likely_duplicates(t.incidents, t.tests)
+
+
+def issue_fixes(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
+    """For every issue and place it hit, the first later checkout that passes there."""
+    return triage.issue_fixes(_tables(spark, folder), opts or options())
+
+
+def untriaged_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures that no incident names, per branch and platform, with the likeliest known issue."""
+    return triage.untriaged_failures(_tables(spark, folder))
+
+
+def tree_regression_rate(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
+    """New issues, regressed and fixed series per tree and ISO week."""
+    return trends.tree_regression_rate(_tables(spark, folder), opts or options())
+
+
 # Branch status -----------------------------------------------------------
 
 def _settled(spark: SparkSession, folder: str, opts: RunOptions | None = None):
@@ -350,6 +371,19 @@ def status_backfill(spark: SparkSession, folder: str, opts: RunOptions | None =
                                           BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
 
 
+def summary_corrections(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
+    """Verdicts of the month's daily summaries that late results have changed."""
+    return branch_reports.summary_corrections(spark, _tables(spark, folder), read_watchlist(spark, folder), opts or options(),
+                                              BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+
+
+def refresh_daily_rollup(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
+    """Load the folder's results, then recount the tree-days that the last day's arrivals touched."""
+    load_results(spark, folder)
+    clean = load.read_clean_tables(spark, work_dir(spark, folder, "load_results"))
+    return rollup.refresh_daily_rollup(clean, f"{work_dir(spark, folder, 'refresh_daily_rollup')}/statistics", opts or options())
+
+
 def render_status_sections(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """Text of each branch summary's status sections."""
     return branch_reports.render_status_sections(_tables(spark, folder), read_watchlist(spark, folder),
@@ -435,6 +469,11 @@ def new_issue_digest(spark: SparkSession, folder: str, opts: RunOptions | None =
         f"{base}/events", f"{base}/outbox", _table(spark, folder, "ledger"), preview)
 
 
+def digest_backfill(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
+    """Which issue the digest would have announced on which day of the month."""
+    return digest_replay.digest_backfill(spark, _tables(spark, folder), opts or options(), BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+
+
 def render_digest(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
     """The new-issue digest message, when there is anything to announce."""
     opts = opts or options()

@@ -6,12 +6,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ciwatch.functions.status import STEADY
 from ciwatch.operators.filters import hardware_filter, like_pattern
 from ciwatch.operators.lineage import RUNS_CTE_SQL, runs_on_branches
 from ciwatch.operators.ranking import first_per_key, top_n_per_key
 from ciwatch.operators.reports import branch_summary_body, branch_summary_subject, status_sections
 from ciwatch.operators.status import (
-    checkout_links, classify, recent_test_history, settled_checkouts,
+    SERIES, checkout_links, classify, recent_test_history, settled_checkouts,
     status_series_detail, status_timeline, verdict_counts, verdict_presence,
 )
 from ciwatch.options import RunOptions
@@ -71,18 +72,22 @@ def render_branch_summary(tables: ResultTables, watchlist: DataFrame, recipients
 DAY = timedelta(days=1)
 
 
-def status_backfill(spark: SparkSession, tables: ResultTables, watchlist: DataFrame, opts: RunOptions,
-                    first_day: datetime, last_day: datetime) -> DataFrame:
-    """Verdict counts per watched branch as the daily summary would have given them.
+def replay_days(spark: SparkSession, first_day: datetime, last_day: datetime) -> DataFrame:
+    """Every midnight from ``first_day`` to ``last_day`` as ``as_of``, marked for broadcast: one row a day."""
+    days = spark.range(int((last_day - first_day) / DAY) + 1)
+    return F.broadcast(days.select((F.lit(first_day) + F.make_dt_interval(F.col("id"))).alias("as_of")))
+
+
+def _daily_runs(spark: SparkSession, tables: ResultTables, watchlist: DataFrame, opts: RunOptions, first_day: datetime,
+                last_day: datetime, late: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Anchors and (run, anchor) pairs of the daily summary at every midnight, in one plan.
 
-    One plan covers every midnight from ``first_day`` to ``last_day``: each row
-    is tagged with the run instants it is visible to (arrived before the instant,
-    inside the lookback), instead of re-running the job once per day. A run is
-    eligible for at most ``history_window`` days, which bounds the fan-out.
+    Each run is tagged with the days it is visible on (arrived before the instant, inside the
+    lookback), instead of re-running the job once per day. It is eligible for at most
+    ``history_window`` days, which bounds the fan-out. With ``late``, runs that had started but
+    whose test or build arrived only afterwards come too, with ``on_time`` false.
     """
-    days = (spark.range(int((last_day - first_day) / DAY) + 1)
-            .select((F.lit(first_day) + F.make_dt_interval(F.col("id"))).alias("as_of")))
-    days = F.broadcast(days)
+    days = replay_days(spark, first_day, last_day)
     entries = watchlist_entries(watchlist)
 
     # Settled anchors: as_of - max_age <= ts <= as_of - min_age, and ts < as_of.
@@ -106,29 +111,61 @@ def status_backfill(spark: SparkSession, tables: ResultTables, watchlist: DataFr
 
     branches = entries.select(F.col("giturl").alias("git_repository_url"),
                               F.col("branch").alias("git_repository_branch")).distinct()
-    visible = (F.col("_timestamp") >= F.lit(first_day - opts.history_window)) & (F.col("_timestamp") < F.lit(last_day))
+    recent = F.col("_timestamp") >= F.lit(first_day - opts.history_window)
+    arrived = F.col("_timestamp") < F.lit(last_day)
+    test_known = arrived | (F.col("start_time") < F.lit(last_day)) if late else arrived
     runs = hardware_filter(runs_on_branches(
-        tables.tests.filter((F.col("origin") == opts.origin) & visible), tables.builds.filter(visible),
-        tables.checkouts.filter(visible), branches), "platform", opts.excluded_platforms)
-    newest_arrival = F.greatest("test_timestamp", "build_timestamp", "checkout_timestamp")
+        tables.tests.filter((F.col("origin") == opts.origin) & recent & test_known),
+        tables.builds.filter(recent if late else recent & arrived),
+        tables.checkouts.filter(recent & arrived), branches), "platform", opts.excluded_platforms)
     oldest_arrival = F.least("test_timestamp", "build_timestamp", "checkout_timestamp")
     older = (runs["checkout_timestamp"] <= copies["copy_timestamp"]) if opts.include_anchor else (
         runs["checkout_timestamp"] < copies["copy_timestamp"])
+    on_time = F.greatest("test_timestamp", "build_timestamp", "checkout_timestamp") < copies["as_of"]
+    in_time = ((F.least("test_timestamp", "start_time") < copies["as_of"]) & (runs["checkout_timestamp"] < copies["as_of"])
+               if late else on_time)
     pairs = runs.join(copies, (runs["git_repository_url"] == copies["anchor_url"])
-                      & (runs["git_repository_branch"] == copies["anchor_branch"]) & older
-                      & (newest_arrival < copies["as_of"])
+                      & (runs["git_repository_branch"] == copies["anchor_branch"]) & older & in_time
                       & (oldest_arrival >= copies["as_of"] - F.lit(opts.history_window))
                       & like_pattern(runs["path"], copies["path_pattern"]))
-    history = top_n_per_key(pairs, ["as_of", "name", "path"], [
+    return settled, pairs.withColumn("on_time", on_time)
+
+
+def _daily_series(pairs: DataFrame, opts: RunOptions, view: tuple[str, ...] = ()) -> DataFrame:
+    """Verdict of each series on each day, from its newest runs per path."""
+    history = top_n_per_key(pairs, [*view, "as_of", "name", "path"], [
         F.desc_nulls_last("start_time"), F.asc("test_id"), F.asc("copy_id")], opts.history_depth)
-    series = classify(history, ["as_of", "name", "platform", "config_name", "path"], F.col("rn"))
-    counts = verdict_counts(series, ["as_of", "name"])
+    return classify(history, [*view, "as_of", *SERIES], F.col("rn"))
+
+
+def status_backfill(spark: SparkSession, tables: ResultTables, watchlist: DataFrame, opts: RunOptions,
+                    first_day: datetime, last_day: datetime) -> DataFrame:
+    """Verdict counts per watched branch as the daily summary would have given them, for every midnight."""
+    settled, pairs = _daily_runs(spark, tables, watchlist, opts, first_day, last_day)
+    counts = verdict_counts(_daily_series(pairs, opts), ["as_of", "name"])
     out = settled.select("as_of", "name", "checkout_id").join(counts, ["as_of", "name"], "left")
     for c in ("regressions", "fixed", "unstable", "steady"):
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
     return out
 
 
+def summary_corrections(spark: SparkSession, tables: ResultTables, watchlist: DataFrame, opts: RunOptions,
+                        first_day: datetime, last_day: datetime) -> DataFrame:
+    """Verdicts of past daily summaries that results arriving later have changed.
+
+    Each day is seen twice: as it was reported, from what had arrived by then, and corrected,
+    with the tests that had already started and the builds that were still missing. A run that
+    was on time takes part in both views. Only series whose listed verdict differs are returned;
+    a verdict is null where the series was steady or absent, as summaries don't list it.
+    """
+    _, pairs = _daily_runs(spark, tables, watchlist, opts, first_day, last_day, late=True)
+    views = F.when(F.col("on_time"), F.array(F.lit("reported"), F.lit("corrected"))).otherwise(F.array(F.lit("corrected")))
+    series = _daily_series(pairs.withColumn("view", F.explode(views)), opts, ("view",)).filter(F.col("verdict") != STEADY)
+    verdict = lambda view: F.max(F.when(F.col("view") == view, F.col("verdict"))).alias(f"{view}_verdict")
+    both = series.groupBy("as_of", *SERIES).agg(verdict("reported"), verdict("corrected"))
+    return both.filter(~F.col("reported_verdict").eqNullSafe(F.col("corrected_verdict")))
+
+
 # Independent DuckDB SQL over the raw tables, stating what the daily replay returns.
 STATUS_BACKFILL_SQL = """
 WITH days AS (
@@ -186,3 +223,52 @@ SELECT s.as_of, s.name, s.checkout_id,
        count(*) FILTER (WHERE v.verdict = 'steady') AS steady
 FROM settled s LEFT JOIN verdicts v ON v.as_of = s.as_of AND v.name = s.name
 GROUP BY s.as_of, s.name, s.checkout_id"""
+
+
+SUMMARY_CORRECTIONS_SQL = """
+WITH days AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-11-02 00:00:00+00', TIMESTAMPTZ '2026-12-01 00:00:00+00',
+                                INTERVAL 1 DAY)) AS as_of
+),
+anchors AS (
+  SELECT * FROM (
+    SELECT d.as_of, w.name, coalesce(w.path, '%') AS path_pattern, c.git_commit_hash, c.git_repository_url,
+           c.git_repository_branch,
+           row_number() OVER (PARTITION BY d.as_of, w.name ORDER BY c._timestamp DESC, c.id) AS rn
+    FROM days d JOIN checkouts c ON c._timestamp BETWEEN d.as_of - INTERVAL 29 HOUR AND d.as_of - INTERVAL 5 HOUR
+    JOIN watchlist w ON c.git_repository_url = w.giturl AND c.git_repository_branch = w.branch
+    WHERE c.origin = 'ci')
+  WHERE rn = 1
+),
+""" + RUNS_CTE_SQL + """,
+seen AS (
+  SELECT a.as_of, a.name, k.id AS copy_id, r.*, r.test_timestamp < a.as_of AND r.build_timestamp < a.as_of AS on_time
+  FROM anchors a
+  JOIN checkouts k ON k.git_commit_hash = a.git_commit_hash AND k._timestamp < a.as_of
+  JOIN runs r ON r.git_repository_url = a.git_repository_url AND r.git_repository_branch = a.git_repository_branch
+             AND r.checkout_timestamp < k._timestamp AND r.path LIKE a.path_pattern
+  WHERE r.origin = 'ci' AND r.platform <> 'kubernetes' AND r.checkout_timestamp < a.as_of
+    AND (r.test_timestamp < a.as_of OR r.start_time < a.as_of)
+    AND r.checkout_timestamp >= a.as_of - INTERVAL 25 DAY AND r.build_timestamp >= a.as_of - INTERVAL 25 DAY
+    AND r.test_timestamp >= a.as_of - INTERVAL 25 DAY
+),
+views AS (SELECT 'corrected' AS view, * FROM seen UNION ALL SELECT 'reported', * FROM seen WHERE on_time),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY view, as_of, name, path
+                               ORDER BY start_time DESC NULLS LAST, test_id, copy_id) AS rn FROM views
+),
+coded AS (
+  SELECT view, as_of, name, platform, config_name, path,
+         string_agg(CASE WHEN status = 'PASS' THEN 'P' WHEN status = 'FAIL' THEN 'F' ELSE 'O' END, '' ORDER BY rn) AS code,
+         count(DISTINCT status) + CAST(bool_or(status IS NULL) AS INTEGER) AS n_status
+  FROM ranked WHERE rn <= 9 GROUP BY ALL
+),
+listed AS (
+  SELECT *, CASE WHEN regexp_matches(code, '^F+P+$') THEN 'regression' WHEN regexp_matches(code, '^P+F+$') THEN 'fixed'
+                 ELSE 'unstable' END AS verdict
+  FROM coded WHERE n_status > 1
+)
+SELECT as_of, name, platform, config_name, path, max(verdict) FILTER (WHERE view = 'reported') AS reported_verdict,
+       max(verdict) FILTER (WHERE view = 'corrected') AS corrected_verdict
+FROM listed GROUP BY as_of, name, platform, config_name, path
+HAVING max(verdict) FILTER (WHERE view = 'reported') IS DISTINCT FROM max(verdict) FILTER (WHERE view = 'corrected')"""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ciwatch.operators.filters import non_empty
-from ciwatch.sources.results import REQUIRED_COLUMNS, ResultTables
+from ciwatch.sources.results import REQUIRED_COLUMNS, RESULT_SCHEMAS, ResultTables
 
 
 def _reasons(df: DataFrame, name: str, extra: list[tuple[Column, str]]) -> Column:
@@ -69,3 +69,9 @@ def load_results(spark: SparkSession, tables: ResultTables, target: str, load_id
             counts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
                           .select(F.lit(name).alias("relation"), F.lit(outcome).alias("outcome"), "row_count"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def read_clean_tables(spark: SparkSession, target: str) -> ResultTables:
+    """The clean tables of all loads below ``target``; a row that several loads hold counts once."""
+    read = lambda name: spark.read.schema(RESULT_SCHEMAS[name]).parquet(f"{target.rstrip('/')}/clean/{name}")
+    return ResultTables(**{name: read(name) if name == "tests" else read(name).dropDuplicates() for name in RESULT_SCHEMAS})
