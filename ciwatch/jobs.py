@@ -1,7 +1,8 @@
 """Named jobs over a folder of result extracts: each takes ``(spark, folder)``.
 
 Jobs that depend on a date or a setting also take ``opts``; without it they run as of
-the extract's date. Jobs that announce something take ``preview``, which writes nothing.
+the extract's date. Jobs that announce something take ``preview``, which writes nothing, and
+``run_id``: what a run stored is replaced when it is started again, and other runs see it.
 
 ``folder`` holds one Parquet table per relation (``checkouts.parquet``,
 ``tests.parquet``, ...). Jobs that write (loads, outbox runs, streams) write
@@ -18,7 +19,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ciwatch.functions.text import format_instant, format_minute
-from ciwatch.operators import impact, issues, ledger as ledger_ops, quality, similarity, status, trends, triage
+from ciwatch.operators import impact, issues, ledger as ledger_ops, links, quality, similarity, status, trends, triage
 from ciwatch.operators.lineage import incident_lineage_table, test_runs_table
 from ciwatch.operators.ranking import materialize
 from ciwatch.operators.reports import render_digest as render_digest_rows
@@ -27,6 +28,7 @@ from ciwatch.plans import branch_reports, digest_replay, issue_reports, ledger_r
 from ciwatch.session import checkpoint_root, configure, ensure_checkpoint_dir
 from ciwatch.sources.config import read_recipients, read_watchlist, recipient_lists as recipient_lists_of
 from ciwatch.sources.config import watchlist_entries as watchlist_entries_of
+from ciwatch.sources.ledger_store import NotificationStore
 from ciwatch.sources.results import ResultTables
 from ciwatch.streaming import jobs as stream_jobs
 
@@ -35,8 +37,6 @@ EXTRACT_AS_OF = datetime(2026, 12, 1, tzinfo=timezone.utc)
 # The daily replay covers every midnight of the extract's month.
 BACKFILL_FIRST_DAY = datetime(2026, 11, 2, tzinfo=timezone.utc)
 BACKFILL_LAST_DAY = datetime(2026, 12, 1, tzinfo=timezone.utc)
-# Run id of outbox jobs started from a folder.
-FOLDER_RUN_ID = "folder-run"
 
 
 def options() -> RunOptions:
@@ -65,6 +65,16 @@ def work_dir(spark: SparkSession, folder: str, job: str) -> str:
     return f"{checkpoint_root(spark)}/ciwatch/{job}/{tag}"
 
 
+def notifications(spark: SparkSession, folder: str) -> NotificationStore:
+    """The ledger events and reports that all jobs over this folder share."""
+    return NotificationStore(spark, f"{work_dir(spark, folder, 'notifications')}/store")
+
+
+def run_name(opts: RunOptions) -> str:
+    """Jobs started for one instant belong to one run, unless told otherwise: starting one again is a retry."""
+    return opts.as_of.isoformat()
+
+
 # Sources -----------------------------------------------------------------
 
 def watchlist_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,12 +407,12 @@ def render_branch_summary(spark: SparkSession, folder: str, opts: RunOptions | N
 
 
 def branch_status_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
-                          preview: bool = False) -> DataFrame:
+                          preview: bool = False, run_id: str | None = None) -> DataFrame:
     """One status report per watched branch with a settled checkout, put into the run's outbox."""
     opts = opts or options()
     reports = branch_reports.branch_status_reports(_tables(spark, folder), read_watchlist(spark, folder),
                                                    read_recipients(spark, folder), opts)
-    return reports if preview else _published(spark, folder, "branch_status_reports", reports, "summary", "name", opts)
+    return reports if preview else _published(spark, folder, "branch_status_reports", reports, "summary", "name", opts, run_id)
 
 
 # Ledger ------------------------------------------------------------------
@@ -412,19 +422,19 @@ def pending_issues(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_ops.pending_issues(_table(spark, folder, "ledger"))
 
 
-def mark_sent(spark: SparkSession, folder: str, preview: bool = False) -> DataFrame:
+def mark_sent(spark: SparkSession, folder: str, preview: bool = False, run_id: str | None = None) -> DataFrame:
     """Delivery receipts per known issue, latest message id and count; the receipts join the ledger's events."""
     ledger, actions = _table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions")
     if not preview:
-        ledger_runs.store_receipts(ledger, actions, f"{work_dir(spark, folder, 'mark_sent')}/events")
+        ledger_runs.store_receipts(ledger, actions, run_id or run_name(options()), notifications(spark, folder))
     return ledger_ops.mark_sent(ledger, actions)
 
 
-def mark_ignored(spark: SparkSession, folder: str, preview: bool = False) -> DataFrame:
+def mark_ignored(spark: SparkSession, folder: str, preview: bool = False, run_id: str | None = None) -> DataFrame:
     """Ignore requests per known issue with the first request time; the requests join the ledger's events."""
     ledger, actions = _table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions")
     if not preview:
-        ledger_runs.store_ignores(ledger, actions, f"{work_dir(spark, folder, 'mark_ignored')}/events")
+        ledger_runs.store_ignores(ledger, actions, run_id or run_name(options()), notifications(spark, folder))
     return ledger_ops.mark_ignored(ledger, actions)
 
 
@@ -433,40 +443,61 @@ def ledger_current_view(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_ops.apply_ledger_actions(_table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"))
 
 
-def apply_ledger_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the ledger and actions as events and return the folded ledger."""
-    return ledger_runs.run_apply_ledger_actions(
-        spark, _table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"),
-        f"{work_dir(spark, folder, 'apply_ledger_actions')}/events")
+def apply_ledger_actions(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Store the actions as events and return the ledger with them applied."""
+    return ledger_runs.run_apply_ledger_actions(_table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"),
+                                                run_id or run_name(options()), notifications(spark, folder))
 
 
 def register_new_issues(spark: SparkSession, folder: str, opts: RunOptions | None = None,
-                        preview: bool = False) -> DataFrame:
+                        preview: bool = False, run_id: str | None = None) -> DataFrame:
     """The ledger with unseen new issues added; each added one becomes an event of the ledger."""
     opts = opts or options()
     return ledger_runs.run_register_new_issues(
-        _tables(spark, folder), _table(spark, folder, "ledger"), opts, FOLDER_RUN_ID,
-        f"{work_dir(spark, folder, 'register_new_issues')}/events", preview)
+        _tables(spark, folder), _table(spark, folder, "ledger"), opts, run_id or run_name(opts), notifications(spark, folder), preview)
 
 
 # Reports -----------------------------------------------------------------
 
 def _published(spark: SparkSession, folder: str, job: str, reports: DataFrame, kind: str, key: str,
-               opts: RunOptions) -> DataFrame:
-    """The reports, after each was addressed and put into the job's outbox."""
+               opts: RunOptions, run_id: str | None) -> DataFrame:
+    """The reports, after each was addressed and put into the outbox."""
     reports = materialize(reports)
-    outbox.publish_reports(spark, reports, kind, key, read_recipients(spark, folder), opts, FOLDER_RUN_ID,
-                           f"{work_dir(spark, folder, job)}/outbox")
+    outbox.publish_reports(reports, job, kind, key, read_recipients(spark, folder), opts, run_id or run_name(opts),
+                           notifications(spark, folder))
     return reports
 
 
 def new_issue_digest(spark: SparkSession, folder: str, opts: RunOptions | None = None,
-                     preview: bool = False) -> DataFrame:
+                     preview: bool = False, run_id: str | None = None) -> DataFrame:
     """New issues the ledger has not seen, one row each; they are announced in one digest and registered."""
-    base = work_dir(spark, folder, "new_issue_digest")
+    opts = opts or options()
     return ledger_runs.run_new_issue_digest(
-        spark, _tables(spark, folder), read_recipients(spark, folder), opts or options(), FOLDER_RUN_ID,
-        f"{base}/events", f"{base}/outbox", _table(spark, folder, "ledger"), preview)
+        _tables(spark, folder), read_recipients(spark, folder), opts, run_id or run_name(opts), notifications(spark, folder),
+        _table(spark, folder, "ledger"), preview)
+
+
+def notification_run(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                     preview: bool = False, run_id: str | None = None) -> DataFrame:
+    """One complete scheduled run: receipts, digest, issue reports and branch summaries; returns the ledger afterwards."""
+    opts = opts or options()
+    return ledger_runs.notification_run(
+        _tables(spark, folder), read_watchlist(spark, folder), read_recipients(spark, folder), _table(spark, folder, "ledger"),
+        _table(spark, folder, "ledger_actions"), opts, run_id or run_name(opts), notifications(spark, folder), preview)
+
+
+def resend_failed_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                          preview: bool = False, run_id: str | None = None) -> DataFrame:
+    """Reports again for just the issues whose earlier delivery left no message id."""
+    opts = opts or options()
+    return ledger_runs.resend_failed_reports(
+        _tables(spark, folder), _table(spark, folder, "ledger"), _table(spark, folder, "ledger_actions"),
+        read_recipients(spark, folder), opts, run_id or run_name(opts), notifications(spark, folder), preview)
+
+
+def entity_links(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
+    """Dashboard link of every issue, build and test, and metrics link of every issue."""
+    return links.entity_links(_tables(spark, folder), opts or options())
 
 
 def digest_backfill(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
@@ -489,19 +520,19 @@ def report_time_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_issue_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
-                        preview: bool = False) -> DataFrame:
+                        preview: bool = False, run_id: str | None = None) -> DataFrame:
     """One report per build issue, put into the run's outbox."""
     opts = opts or options()
     reports = issue_reports.build_issue_reports(_tables(spark, folder), read_recipients(spark, folder), opts)
-    return reports if preview else _published(spark, folder, "build_issue_reports", reports, "issue", "issue_id", opts)
+    return reports if preview else _published(spark, folder, "build_issue_reports", reports, "issue", "issue_id", opts, run_id)
 
 
 def boot_issue_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
-                       preview: bool = False) -> DataFrame:
+                       preview: bool = False, run_id: str | None = None) -> DataFrame:
     """One report per boot issue, put into the run's outbox."""
     opts = opts or options()
     reports = issue_reports.boot_issue_reports(_tables(spark, folder), read_recipients(spark, folder), opts)
-    return reports if preview else _published(spark, folder, "boot_issue_reports", reports, "issue", "issue_id", opts)
+    return reports if preview else _published(spark, folder, "boot_issue_reports", reports, "issue", "issue_id", opts, run_id)
 
 
 def render_build_issue(spark: SparkSession, folder: str) -> DataFrame:
@@ -515,13 +546,13 @@ def render_boot_issue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_issue_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
-                          preview: bool = False) -> DataFrame:
+                          preview: bool = False, run_id: str | None = None) -> DataFrame:
     """Build reports for pending ledger entries of type build, put into the run's outbox."""
     opts = opts or options()
     reports = issue_reports.pending_issue_reports(_tables(spark, folder), _table(spark, folder, "ledger"),
                                                   read_recipients(spark, folder), opts)
     return reports if preview else _published(spark, folder, "pending_issue_reports", reports, "issue",
-                                                   "issue_id", opts)
+                                              "issue_id", opts, run_id)
 
 
 def all_issue_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -547,11 +578,11 @@ def report_subjects(spark: SparkSession, folder: str, opts: RunOptions | None =
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_outbox(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
-    """Every report of a run, addressed, written as the run's outbox partition."""
-    return outbox.run_outbox(spark, _tables(spark, folder), read_watchlist(spark, folder),
-                             read_recipients(spark, folder), _table(spark, folder, "ledger"), opts or options(),
-                             FOLDER_RUN_ID, f"{work_dir(spark, folder, 'write_outbox')}/outbox")
+def write_outbox(spark: SparkSession, folder: str, opts: RunOptions | None = None, run_id: str | None = None) -> DataFrame:
+    """Every report of a run, addressed and put into the outbox."""
+    opts = opts or options()
+    return outbox.run_outbox(_tables(spark, folder), read_watchlist(spark, folder), read_recipients(spark, folder),
+                             _table(spark, folder, "ledger"), opts, run_id or run_name(opts), notifications(spark, folder))
 
 
 # Streams -----------------------------------------------------------------
@@ -572,12 +603,17 @@ def stream_incident_counts(spark: SparkSession, folder: str) -> DataFrame:
                                               glob="incidents.parquet")
 
 
-def stream_new_issues(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
-    """Announce each new issue once from an issue stream."""
+def stream_new_issues(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                      store: NotificationStore | None = None) -> DataFrame:
+    """Announce each new issue once from an issue stream.
+
+    The stream announces instead of the daily digest, so it keeps a store of its own; pass
+    ``notifications(...)`` to make the other jobs see what it registers.
+    """
     base = work_dir(spark, folder, "stream_new_issues")
-    return stream_jobs.new_issues_stream(spark, folder, _table(spark, folder, "ledger"), f"{base}/announced",
-                                         f"{base}/events", f"{base}/checkpoint", opts or options(),
-                                         glob="issues.parquet")
+    return stream_jobs.new_issues_stream(spark, folder, _table(spark, folder, "ledger"), _tables(spark, folder).incidents,
+                                         f"{base}/announced", store or NotificationStore(spark, f"{base}/store"), f"{base}/checkpoint",
+                                         opts or options(), glob="issues.parquet")
 
 
 def stream_settled_checkouts(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:

@@ -232,7 +232,8 @@ def approx_issue_spread(tables: ResultTables) -> DataFrame:
     exact = (lin.select("issue_id", "incident_id").dropDuplicates(["issue_id", "incident_id"])
              .groupBy("issue_id").agg(F.count(F.lit(1)).alias("incidents")))
     est = lin.groupBy("issue_id").agg(
-        F.approx_count_distinct("test_id", APPROX_RSD).cast("double").alias("tests_est"),
+        F.approx_count_distinct(F.when(F.col("kind") == "test", F.col("test_id")), APPROX_RSD)
+        .cast("double").alias("tests_est"),
         F.approx_count_distinct(F.when(F.col("kind") == "test", F.col("platform")), APPROX_RSD)
         .cast("double").alias("platforms_est"),
         F.approx_count_distinct("git_commit_hash", APPROX_RSD).cast("double").alias("commits_est"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ciwatch.functions.json import log_excerpt
 from ciwatch.functions.status import FIXED, REGRESSION, UNSTABLE
 from ciwatch.functions.text import comment_snippet, format_instant, format_minute, join_list, or_unknown
+from ciwatch.operators.links import metrics_link
 from ciwatch.operators.ranking import newest_first_key
 from ciwatch.options import RunOptions
 
@@ -153,13 +154,14 @@ def branch_summary_subject() -> Column:
                     or_unknown(F.col("git_commit_hash")))
 
 
-def digest_entry() -> Column:
+def digest_entry(opts: RunOptions) -> Column:
     return _lines(
         F.concat(F.col("issue_id"), F.lit(", "), F.col("incident_count").cast("string"), F.lit(" incidents since "),
                  F.coalesce(format_minute(F.col("first_seen")), F.lit("unknown"))),
         F.concat(F.lit("  "), or_unknown(F.col("comment"))),
         F.concat(F.lit("  first in "), or_unknown(F.col("tree_name")), F.lit(" at "), or_unknown(F.col("git_commit_hash"))),
-        F.concat(F.lit("  "), F.col("dashboard")))
+        F.concat(F.lit("  "), F.col("dashboard")),
+        F.concat(F.lit("  metrics: "), metrics_link(F.col("issue_id"), opts)))
 
 
 def render_digest(digest: DataFrame, opts: RunOptions) -> DataFrame:
@@ -169,7 +171,7 @@ def render_digest(digest: DataFrame, opts: RunOptions) -> DataFrame:
     bounded by the issues first seen within the new-issue window.
     """
     entry = F.struct(newest_first_key(F.col("first_seen"), F.col("issue_id")).alias("k"),
-                     digest_entry().alias("text"))
+                     digest_entry(opts).alias("text"))
     agg = digest.agg(
         F.count_if(F.col("type") == "build").alias("build_count"),
         F.count_if(F.col("type") == "boot").alias("boot_count"),

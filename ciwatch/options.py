@@ -45,6 +45,7 @@ class RunOptions:
     include_anchor: bool = False
     # Link bases used in report text.
     dashboard_base: str = "https://dash.example.org"
+    metrics_base: str = "https://metrics.example.org"
     # Addressing of reports.
     sender: str = "CI bot <bot@example.org>"
     to_address: str = "ci-results@example.org"
@@ -63,6 +64,10 @@ class RunOptions:
     def issue_link_base(self) -> str:
         return f"{self.dashboard_base}/issue/"
 
+    @property
+    def metrics_link_base(self) -> str:
+        return f"{self.metrics_base}/d/issue/issue?var-id="
+
     @property
     def build_link_base(self) -> str:
         return f"{self.dashboard_base}/build/"

@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A document that repeats a key is valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -1,20 +1,20 @@
-"""Durable notification state and report outbox.
+"""Durable notification state: one ledger and one outbox that all jobs share.
 
-The ledger only grows: an event is added when its ``event_id`` isn't stored yet, so a
-retry adds nothing and a receipt never replaces the event that announced an issue.
-The outbox keeps one folder per run and kind of report, and a retry replaces just
-that folder, also when it has no report left.
+A run's job hands over everything it wants to store at once: ledger events and addressed
+reports. They are written under a fresh attempt number, and one last row makes the attempt
+valid. Readers see the newest valid attempt of each run and job, so a job that dies halfway
+leaves nothing visible, and a retry replaces what the first attempt stored. Runs never touch
+each other's rows, so past reports stay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import quote
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ciwatch.operators.ledger import EVENT_COLUMNS, EVENT_SCHEMA, fold_ledger, ledger_events
-from ciwatch.operators.ranking import materialize
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("issue_id", T.StringType()), T.StructField("comment", T.StringType()),
@@ -34,47 +34,62 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_events(spark: SparkSession, path: str, exclude_run: str | None = None) -> DataFrame:
-    """Ledger events stored at ``path``; a missing table is empty.
-
-    ``exclude_run`` leaves out one run's events, so a retried run sees the ledger
-    as it was before its first attempt. A table that exists but cannot be read
-    raises.
-    """
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], EVENT_SCHEMA)
-    events = spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
-    if exclude_run is not None:
-        events = events.filter(F.col("run_id") != exclude_run)
-    return events
-
-
-def append_events(events: DataFrame, path: str) -> None:
-    """Add the events that the ledger doesn't hold yet."""
-    events = events.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
-    stored = read_events(events.sparkSession, path).select("event_id")
-    events.join(stored, "event_id", "left_anti").write.mode("append").partitionBy("run_id").parquet(path)
-
-
-def current_ledger(spark: SparkSession, events_path: str, base_ledger: DataFrame | None = None,
-                   exclude_run: str | None = None) -> DataFrame:
-    """The current ledger folded from a stored ledger table and the event table."""
-    events = read_events(spark, events_path, exclude_run)
-    if base_ledger is not None:
-        events = ledger_events(base_ledger).unionByName(events)
-    return fold_ledger(events)
-
-
-def write_outbox(reports: DataFrame, path: str, run_id: str, kinds: Sequence[str]) -> None:
-    """Write one run's reports of the given kinds, replacing an earlier attempt at these kinds."""
-    reports = reports.select(*OUTBOX_COLUMNS)
-    if len(kinds) > 1:  # each kind is written by itself
-        reports = materialize(reports)
-    for kind in kinds:
-        rows = reports.filter((F.col("kind") == kind) & (F.col("run_id") == run_id)).drop("run_id", "kind")
-        rows.write.mode("overwrite").parquet(f"{path}/run_id={quote(run_id, safe='')}/kind={quote(kind, safe='')}")
-
-
-def read_outbox(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    return (spark.read.schema(OUTBOX_SCHEMA).parquet(path).filter(F.col("run_id") == run_id)
-            .select(*OUTBOX_COLUMNS))
+ATTEMPT = ["run_id", "job", "attempt"]
+VALID_SCHEMA = "run_id string, job string, attempt string, number long"
+
+
+@dataclass(frozen=True)
+class NotificationStore:
+    """The ledger events and reports stored below ``path``. A missing store is empty, an unreadable one an error."""
+
+    spark: SparkSession
+    path: str
+
+    def _valid_attempts(self) -> DataFrame:
+        path = f"{self.path}/valid"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], VALID_SCHEMA)
+        return self.spark.read.schema(VALID_SCHEMA).parquet(path)
+
+    def _read(self, table: str, schema: T.StructType) -> DataFrame:
+        path = f"{self.path}/{table}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        fields = [f for f in schema.fields if f.name != "run_id"] + [T.StructField(c, T.StringType()) for c in ATTEMPT]
+        last = self._valid_attempts().groupBy("run_id", "job").agg(F.max_by("attempt", "number").alias("attempt"))
+        rows = self.spark.read.schema(T.StructType(fields)).parquet(path).join(last, ATTEMPT, "left_semi")
+        return rows.select(*schema.fieldNames())
+
+    def save(self, run_id: str, job: str, events: DataFrame | None = None, reports: DataFrame | None = None) -> None:
+        """Store what one job of a run announces, in place of what its earlier attempts stored."""
+        attempt = uuid.uuid4().hex
+        for table, rows, columns in (("events", events, EVENT_COLUMNS), ("outbox", reports, OUTBOX_COLUMNS)):
+            if rows is not None:
+                rows = rows.select(*[c for c in columns if c != "run_id"])
+                for name, value in zip(ATTEMPT, (run_id, job, attempt)):
+                    rows = rows.withColumn(name, F.lit(value))
+                rows.write.mode("append").partitionBy(*ATTEMPT).parquet(f"{self.path}/{table}")
+        number = self._valid_attempts().filter((F.col("run_id") == run_id) & (F.col("job") == job)).count()
+        valid = self.spark.createDataFrame([(run_id, job, attempt, number)], VALID_SCHEMA)
+        valid.coalesce(1).write.mode("append").parquet(f"{self.path}/valid")
+
+    def events(self, exclude_run: str | None = None) -> DataFrame:
+        """Ledger events, each id once. ``exclude_run`` leaves out one run, so that its retry sees the ledger as it found it."""
+        events = self._read("events", EVENT_SCHEMA)
+        if exclude_run is not None:
+            events = events.filter(F.col("run_id") != exclude_run)
+        return events.dropDuplicates(["event_id"])
+
+    def ledger(self, base: DataFrame | None = None, exclude_run: str | None = None) -> DataFrame:
+        """The current ledger: the rows of ``base`` as they stand now, issues registered since, and all receipts and ignore requests."""
+        events = self.events(exclude_run)
+        if base is not None:
+            known = base.select("issue_id", F.lit("found").alias("action")).distinct()
+            events = ledger_events(base).unionByName(events.join(known, ["issue_id", "action"], "left_anti"))
+        return fold_ledger(events)
+
+    def reports(self, run_id: str | None = None) -> DataFrame:
+        """Reports of one run or of all; one that several jobs of a run made is there once."""
+        rows = self._read("outbox", OUTBOX_SCHEMA)
+        rows = rows if run_id is None else rows.filter(F.col("run_id") == run_id)
+        return rows.dropDuplicates(["run_id", "kind", "report_key"])

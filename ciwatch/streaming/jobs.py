@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ciwatch.functions.json import has_string_platform
-from ciwatch.operators.filters import hardware_filter
+from ciwatch.operators.filters import hardware_filter, non_empty
 from ciwatch.operators.ledger import found_events, new_ledger_entries
 from ciwatch.operators.lineage import RUNS_CTE_SQL, test_runs
-from ciwatch.operators.ranking import newest_first_key, top_n_per_key
+from ciwatch.operators.ranking import materialize, newest_first_key, top_n_per_key
 from ciwatch.operators.status import classify
 from ciwatch.options import RunOptions
 from ciwatch.sources.config import watchlist_entries
-from ciwatch.sources.ledger_store import append_events, path_exists
+from ciwatch.sources.ledger_store import NotificationStore, path_exists
 from ciwatch.sources.results import RESULT_SCHEMAS
 from ciwatch.streaming.common import (
     file_stream, latest_snapshot, read_batches, run_to_end, write_batch_partition,
@@ -31,6 +33,7 @@ def load_tests_stream(spark: SparkSession, source_dir: str, results_path: str, q
     ``quarantine_path`` with a reason, in a partition per batch.
     """
     schema = RESULT_SCHEMAS["tests"]
+    stored_schema = T.StructType([*schema.fields, T.StructField("valid_platform", T.BooleanType()), T.StructField("arrival_date", T.DateType())])
     stream = file_stream(spark, source_dir, schema, glob, max_files_per_trigger)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -44,14 +47,16 @@ def load_tests_stream(spark: SparkSession, source_dir: str, results_path: str, q
                 .withColumn("arrival_date", F.to_date("_timestamp")))
         if path_exists(spark, results_path):
             dates = [r["arrival_date"] for r in good.select("arrival_date").distinct().collect()]
-            stored = spark.read.parquet(results_path).filter(F.col("arrival_date").isin(dates)).select("arrival_date", "id")
+            stored = spark.read.schema(stored_schema).parquet(results_path).filter(F.col("arrival_date").isin(dates)).select("arrival_date", "id")
             good = good.join(stored, ["arrival_date", "id"], "left_anti")
         good.write.mode("append").partitionBy("arrival_date").parquet(results_path)
         write_batch_partition(batch.filter(~valid).withColumn("reason", reason), quarantine_path, batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
-    return spark.read.parquet(results_path).select(*schema.fieldNames(), "valid_platform")
+    if not path_exists(spark, results_path):
+        return spark.createDataFrame([], stored_schema).drop("arrival_date")
+    return spark.read.schema(stored_schema).parquet(results_path).drop("arrival_date")
 
 
 def incident_counts_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str,
@@ -81,19 +86,20 @@ def incident_counts_stream(spark: SparkSession, source_dir: str, output_path: st
 
 
 ANNOUNCED = T.StructType([T.StructField("id", T.StringType()), T.StructField("version", T.IntegerType()),
-                          T.StructField("_timestamp", T.TimestampType()), T.StructField("comment", T.StringType()),
-                          T.StructField("type", T.StringType())])
+                          T.StructField("_timestamp", T.TimestampType()), T.StructField("comment", T.StringType())])
 
 
-def new_issues_stream(spark: SparkSession, source_dir: str, ledger: DataFrame, announced_path: str,
-                      events_path: str, checkpoint: str, opts: RunOptions, glob: str = "*.parquet",
+def new_issues_stream(spark: SparkSession, source_dir: str, ledger: DataFrame, incidents: DataFrame, announced_path: str,
+                      store: NotificationStore, checkpoint: str, opts: RunOptions, glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Announce each issue of our origin once, however often its versions arrive.
 
     The stream's state keeps, per issue id, its earliest version seen; each
-    batch announces ids not announced before nor already in the ledger, and
-    registers them in the ledger event table. A replayed batch ignores its own
-    earlier attempt and rewrites the same partitions.
+    batch announces ids not announced before nor already in the ledger. A replayed batch
+    ignores its own earlier attempt and rewrites the same partitions.
+
+    An announced issue joins the ledger once an incident tells its type: ``build`` when one
+    names a build, else ``boot``. Those without an incident wait for a later batch or call.
     """
     first = (file_stream(spark, source_dir, RESULT_SCHEMAS["issues"], glob, max_files_per_trigger)
              .filter(F.col("origin") == opts.origin)
@@ -104,17 +110,21 @@ def new_issues_stream(spark: SparkSession, source_dir: str, ledger: DataFrame, a
 
     def announce(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, announced_path, ANNOUNCED, before=batch_id).select("id")
-        fresh = (batch.join(known, "id", "left_anti").join(earlier, "id", "left_anti")
-                 .withColumn("type", F.lit(None).cast("string")))
-        fresh = fresh.cache()
+        fresh = batch.join(known, "id", "left_anti").join(earlier, "id", "left_anti")
         write_batch_partition(fresh, announced_path, batch_id)
-        entries = new_ledger_entries(fresh.withColumnRenamed("_timestamp", "first_seen"), opts)
-        append_events(found_events(entries, f"stream-{batch_id}", opts.as_of), events_path)
-        fresh.unpersist()
 
     run_to_end(first.writeStream.outputMode("update").foreachBatch(announce)
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return read_batches(spark, announced_path, ANNOUNCED).select("id", "version", "_timestamp", "comment")
+    announced = read_batches(spark, announced_path, ANNOUNCED).select("id", "version", "_timestamp", "comment")
+    named = incidents.select("issue_id", non_empty(F.col("build_id")).alias("build"), non_empty(F.col("test_id")).alias("test"))
+    types = named.filter("build OR test").groupBy(F.col("issue_id").alias("id")).agg(
+        F.when(F.max("build"), "build").otherwise("boot").alias("type"))
+    registered = store.events().filter(F.col("action") == "found").select(F.col("issue_id").alias("id"))
+    typed = materialize(announced.join(types, "id").join(registered, "id", "left_anti").withColumnRenamed("_timestamp", "first_seen"))
+    if not typed.isEmpty():
+        events = found_events(new_ledger_entries(typed, opts), "", opts.as_of)
+        store.save(f"stream {uuid.uuid4().hex}", "new_issues_stream", events)
+    return announced
 
 
 def settled_checkouts_stream(spark: SparkSession, source_dir: str, watchlist: DataFrame, output_path: str,

@@ -13,7 +13,7 @@ def test_estimates_close_to_exact(spark, data_dir):
     tables = ResultTables.read(spark, os.path.join(data_dir, "sf0.1"))
     lin = incident_lineage(tables.incidents, tables.tests, tables.builds, tables.checkouts)
     exact = lin.groupBy("issue_id").agg(
-        F.countDistinct("incident_id").alias("incidents_x"), F.countDistinct("test_id").alias("tests_x"),
+        F.countDistinct("incident_id").alias("incidents_x"), F.countDistinct(F.when(F.col("kind") == "test", F.col("test_id"))).alias("tests_x"),
         F.countDistinct(F.when(F.col("kind") == "test", F.col("platform"))).alias("platforms_x"),
         F.countDistinct("git_commit_hash").alias("commits_x"))
     rows = impact.approx_issue_spread(tables).join(exact, "issue_id").collect()

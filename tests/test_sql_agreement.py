@@ -5,8 +5,8 @@ import os
 import pytest
 
 from ciwatch import jobs
-from ciwatch.operators import impact, issues, ledger, lineage, quality, status
-from ciwatch.plans import branch_reports, issue_reports
+from ciwatch.operators import impact, issues, ledger, lineage, links, quality, similarity, status, trends, triage
+from ciwatch.plans import branch_reports, issue_reports, rollup
 from ciwatch.sources import config
 from ciwatch.streaming import jobs as stream_jobs
 from tests.compare import compare, duck_connection
@@ -44,7 +44,10 @@ CASES = {
     "all_issue_reports": issue_reports.ALL_ISSUE_REPORTS_SQL, "new_issue_digest": issue_reports.NEW_ISSUE_DIGEST_SQL,
     "register_new_issues": issue_reports.REGISTER_NEW_ISSUES_SQL,
     "report_time_text": issue_reports.REPORT_TIME_TEXT_SQL,
-    "status_backfill": branch_reports.STATUS_BACKFILL_SQL,
+    "status_backfill": branch_reports.STATUS_BACKFILL_SQL, "summary_corrections": branch_reports.SUMMARY_CORRECTIONS_SQL,
+    "refresh_daily_rollup": rollup.REFRESH_DAILY_ROLLUP_SQL, "entity_links": links.ENTITY_LINKS_SQL,
+    "likely_duplicates": similarity.LIKELY_DUPLICATES_SQL, "tree_regression_rate": trends.TREE_REGRESSION_RATE_SQL,
+    "issue_fixes": triage.ISSUE_FIXES_SQL, "untriaged_failures": triage.UNTRIAGED_FAILURES_SQL,
     "stream_load_tests": stream_jobs.LOAD_TESTS_SQL, "stream_incident_counts": stream_jobs.INCIDENT_COUNTS_SQL,
     "stream_new_issues": stream_jobs.NEW_ISSUES_SQL, "stream_settled_checkouts": stream_jobs.SETTLED_CHECKOUTS_SQL,
     "stream_status_changes": stream_jobs.STATUS_CHANGES_SQL,

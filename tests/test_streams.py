@@ -9,6 +9,7 @@ from pyspark.sql import Window, functions as F
 from ciwatch.operators import lineage
 from ciwatch.operators.ranking import top_n_per_key
 from ciwatch.options import RunOptions
+from ciwatch.sources.ledger_store import NotificationStore
 from ciwatch.sources.results import RESULT_SCHEMAS, ResultTables
 from ciwatch.streaming import jobs as stream_jobs
 from tests.tables import AS_OF
@@ -83,20 +84,37 @@ def test_new_issues_announced_once(spark, data_dir, scratch):
     ledger = spark.read.parquet(f"{folder}/ledger.parquet")
     _split(spark, t.issues, scratch, 3, "_timestamp")
     staged = f"{scratch}/staged"
-    paths = (f"{scratch}/announced", f"{scratch}/events", f"{scratch}/ckpt")
+    store = NotificationStore(spark, f"{scratch}/store")
+    paths = (f"{scratch}/announced", store, f"{scratch}/ckpt")
+    late = t.incidents.filter(F.col("_timestamp") >= F.lit(AS_OF))
+    early = t.incidents.join(late, "issue_id", "left_anti")
     for part in (1, 2):
         _stage(spark, scratch, staged, part)
-    stream_jobs.new_issues_stream(spark, staged, ledger, *paths, OPTS, max_files_per_trigger=1)
+    stream_jobs.new_issues_stream(spark, staged, ledger, early, *paths, OPTS, max_files_per_trigger=1)
     _stage(spark, scratch, staged, 3)
     # Versions polled again after a restart.
     _stage(spark, scratch, staged, 1)
-    got = stream_jobs.new_issues_stream(spark, staged, ledger, *paths, OPTS, max_files_per_trigger=1)
+    got = stream_jobs.new_issues_stream(spark, staged, ledger, t.incidents, *paths, OPTS, max_files_per_trigger=1)
     want = (t.issues.filter(F.col("origin") == "ci").join(ledger.select(F.col("issue_id").alias("id")), "id",
                                                            "left_anti").select("id").distinct())
     assert got.count() == got.select("id").distinct().count()
     assert {r["id"] for r in got.collect()} == {r["id"] for r in want.collect()}
-    events = spark.read.parquet(paths[1])
-    assert events.count() == events.select("issue_id").distinct().count() == got.count()
+    # Each announced issue is registered once, as soon as an incident tells its type.
+    events = {r.issue_id: r.type for r in store.events().collect()}
+    named = t.incidents.filter("build_id != '' OR test_id != ''").join(got.select(F.col("id").alias("issue_id")), "issue_id")
+    builds = {r.issue_id for r in named.filter("build_id != ''").collect()}
+    assert events == {r.issue_id: "build" if r.issue_id in builds else "boot" for r in named.collect()}
+    assert 0 < len(events) <= got.count() and set(events.values()) == {"build", "boot"}
+
+
+def test_load_tests_without_a_clean_row(spark, scratch):
+    """The only test is made up and has no id."""
+    row = (None, "b", AS_OF, AS_OF, "ci", "boot", "PASS", None, None)
+    spark.createDataFrame([row], RESULT_SCHEMAS["tests"]).write.parquet(f"{scratch}/in")
+    for _ in range(2):
+        got = stream_jobs.load_tests_stream(spark, f"{scratch}/in", f"{scratch}/results", f"{scratch}/bad", f"{scratch}/ckpt")
+        assert got.count() == 0 and "valid_platform" in got.columns
+    assert spark.read.parquet(f"{scratch}/bad").count() == 1
 
 
 def test_settled_checkouts_stream_matches_batch(spark, data_dir, scratch):
