@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from ciwatch.operators.ranking import materialize
+
 # Elements that start a new line when a page is rendered.
 BLOCKS = "address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|body|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul"
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
@@ -25,7 +27,8 @@ def html_lines(html: Column) -> Column:
     return F.filter(F.split(F.regexp_replace(text, r"[ \t\r\f]*\n\s*", "\n"), "\n"), lambda line: F.trim(line) != "")
 
 
-def site_lines(pages: DataFrame, max_share: float = 0.02, min_pages: int = 5, small_share: float = 0.1) -> DataFrame:
+def site_lines(pages: DataFrame, max_share: float = 0.02, min_pages: int = 5, small_share: float = 0.1,
+               salts: int = 64) -> DataFrame:
     """Each page's lines without its site's boilerplate.
 
     Reads ``page_id``, ``host`` and ``lines`` (array of text). A line goes when more
@@ -39,7 +42,9 @@ def site_lines(pages: DataFrame, max_share: float = 0.02, min_pages: int = 5, sm
 
     Lines are counted per host and text with map-side combining, so a host with a
     third of all pages is spread over the tasks. At most (mean lines per page /
-    ``max_share``) lines of a host can exceed the share, which bounds its list.
+    ``max_share``) lines of a host can exceed the share, which bounds its list. The lists are
+    written first and then meet the pages of a host in ``salts`` parts, or all pages where
+    Spark finds them small enough to broadcast.
     """
     lines = F.coalesce(F.col("lines"), F.array().cast("array<string>"))
     pages = pages.select("page_id", "host", lines.alias("lines"))
@@ -49,11 +54,13 @@ def site_lines(pages: DataFrame, max_share: float = 0.02, min_pages: int = 5, sm
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
     share = F.col("n_holding") / F.col("n_pages")
     common = (share > small_share) | (share > max_share) & (F.col("n_holding") >= min_pages)
-    boilerplate = (held.join(totals, "host").filter(common)
-                   .groupBy("host").agg(F.collect_list("line").alias("repeated")))
+    boilerplate = materialize(held.join(totals, "host").filter(common)
+                              .groupBy("host").agg(F.collect_list("line").alias("repeated")))
+    boilerplate = boilerplate.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     repeated = F.coalesce("repeated", F.array().cast("array<string>"))
     kept = F.filter("lines", lambda line: ~F.array_contains(repeated, line))
-    return (pages.join(boilerplate, "host", "left").withColumn("kept", kept)
+    salted = pages.withColumn("salt", F.pmod(F.xxhash64("page_id", F.size("lines")), F.lit(salts)).cast("int"))
+    return (salted.join(boilerplate, ["host", "salt"], "left").withColumn("kept", kept)
             .select("page_id", "host", F.size("lines").alias("n_lines"),
                     (F.size("lines") - F.size("kept")).alias("n_removed"), F.col("kept").alias("lines")))
 

@@ -54,7 +54,7 @@ class _Packer:
 
     def window(self, size: int) -> None:
         """Fill one window of ``size`` tokens, or with all that waits."""
-        offset, group = 0, self.first_id + self.made[size] * size // self.step_tokens
+        offset, group = 0, self.first_id + (self.tiers.index(size) << 28) + self.made[size] * size // self.step_tokens
         while offset < size and self.waiting:
             piece = self.take(size - offset)
             if piece is None:  # every piece is longer than the gap
@@ -84,8 +84,12 @@ class _Packer:
 
 
 def _spread(texts: pa.Array) -> pa.Array:
-    """ASCII letters in lower case, with a space between a letter and a mark that follows it."""
-    return pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,!$*%&#])", r"\1 \2")
+    """ASCII letters in lower case, with a space between a letter and a mark that follows it.
+
+    Texts with ``<|`` stay as they are, as a control token is told by its case.
+    """
+    spread = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,!$*%&#])", r"\1 \2")
+    return pc.if_else(pc.match_substring(texts, "<|"), texts, spread)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, tiers: tuple[int, ...] = TIERS,
@@ -97,7 +101,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, tiers:
     document before the piece), ``length``, ``token_ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, ``sequence_id``, ``offset`` in that window, ``window_tokens`` (its size) and
     ``step_group``: windows of one size whose tokens add up to ``step_tokens``, so every
-    optimiser step sees as many. Repeated rows and null ids are packed like others.
+    optimiser step sees as many; a task's last group of each size may be short. Repeated rows and null ids are packed like others.
 
     ``tokenizer_file`` is a ``tokenizers`` file, readable on every machine, whose tokens
     don't span ASCII white space: each distinct word is encoded once. ``lower_case`` says that it

@@ -1,26 +1,29 @@
 """Toxicity scores from a subsequence string kernel and a support vector machine.
 
 Two words are alike when they share letter triples in the same order, close together;
-gaps cost a factor per letter, so ``idiot`` and ``i-d-i.o_t`` stay alike. A word's
-features are its kernel values with a few landmark words (the Nyström map), and a
-linear support vector machine on them gives each word a margin. A document's score
-rests on its highest margins.
-
-Labels cover documents. Spark counts the different words that follow each word in toxic
-and in clean labelled documents, so copies of a document count once. Words that only
-toxic documents hold, in too many places for chance, are the positive examples, and
-words of clean documents the negative ones.
+gaps cost a factor per letter, so ``idiot`` and ``idxiiot`` stay alike. Marks inside a word don't
+count, and letters that stand alone are read together, so ``i-d-i.o_t`` and ``i d i o t`` are the word too.
+
+A sentence's features are the highest kernel values of its words with a few landmark words
+(the Nyström map), and a linear support vector machine on them gives it a margin. A document's
+score rests on its two highest sentence margins. No weight is negative, so more insults never
+lower a score.
+
+Labels cover documents, not sentences. So a toxic document stands for its worst sentence, which is
+chosen anew after each fit of the machine, and a clean document for all of its sentences.
+Landmarks come from words that only toxic documents hold, in too many places for chance; copies
+of a document count once.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ciwatch.llm.language import is_held_out
@@ -30,7 +33,12 @@ from ciwatch.operators.ranking import materialize
 GAP = 0.6
 # Letters, frame included, up to which listing a word's letter triples is quicker than the recursion.
 SHORT = 18
-EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+# Kernel values below this, of 1 for equal words, count as none.
+ALIKE = 0.4
+# Text that is split into words at a time.
+CHUNK_BYTES = 16 << 20
+# Longer words are read in overlapping pieces of this many letters.
+PIECE = 32
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -74,7 +82,7 @@ class Landmarks:
 
     def __init__(self, words: list[str]):
         self.words = words
-        framed = [_framed(w) for w in words]
+        framed = [f"\x02{w}\x03" for w in _plain(words).to_pylist()]  # signs for a word's start and end
         self.letters = _codes(framed)[:, :, None]
         self.letters[self.letters < 0] = -2
         self.sizes = np.sqrt([float(_own_kernel(_codes([w]))[0]) for w in framed]).astype(np.float32)
@@ -89,6 +97,8 @@ class Landmarks:
             self.rows = np.zeros((len(self.alphabet) + 1) ** 3, np.int32)
             self.rows[found] = np.arange(1, len(found) + 1)
             self.rows[self._unknown(np.arange(len(self.rows)))] = 0
+            self.most = (self.shares / self.sizes).max(axis=1)[self.rows]
+            self.least_size = np.array([np.sqrt((_triples(n)[3] ** 2).sum()) for n in range(SHORT + 1)], np.float32)
 
     def _keys(self, codes: np.ndarray, i: np.ndarray, j: np.ndarray, k: np.ndarray) -> np.ndarray:
         """One number per letter triple; letters that no landmark has count as one and the same."""
@@ -141,49 +151,103 @@ class Landmarks:
                 two[j + 1] += run_two
         return total * gap
 
-    def similarities(self, words: list[str], step: int = 1024) -> np.ndarray:
-        """Features of each word: its normalised kernel values, squared so that close words stand out."""
-        words = [_framed(w) for w in words]
+    def _may_be_alike(self, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether a short word can reach ``ALIKE`` with any landmark, from single sums.
+
+        Each of its triples counts as much as in the landmark that gives it the most, and the word's
+        own size is at least that of its triples one by one. So no word is left out that could.
+        """
+        i, j, k, weight = _triples(len(codes))
+        reach = weight @ self.most[self._keys(codes, i, j, k)]
+        return reach >= ALIKE * self.least_size[lengths]
+
+    def similarities(self, words: list[str], step: int = 2048) -> np.ndarray:
+        """Features of each word: how far its normalised kernel values are above ``ALIKE``, squared so that close words stand out."""
+        words = [f"\x02{w}\x03" for w in _plain(words).to_pylist()]
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
         out = np.zeros((len(words), len(self.words)), np.float32)
-        order = np.argsort([len(w) for w in words], kind="stable")
+        order = np.argsort(lengths, kind="stable")
         for rows in (order[k:k + step] for k in range(0, len(order), step)):
             codes = _codes([words[i] for i in rows])
-            size = np.sqrt(np.maximum(_own_kernel(codes), 1e-9))
-            kernel = self.kernel_of_short if len(codes) <= self.short else self.kernel
-            out[rows] = (kernel(codes) / (size * self.sizes[:, None])).T ** 2
+            short = len(codes) <= self.short
+            if short:
+                alike = self._may_be_alike(codes, lengths[rows])
+                rows, codes = rows[alike], codes[:, alike]
+            if len(rows):
+                size = np.sqrt(np.maximum(_own_kernel(codes), 1e-9))
+                kernel = self.kernel_of_short if short else self.kernel
+                value = (kernel(codes) / (size * self.sizes[:, None])).T ** 2
+                out[rows] = np.maximum(value - ALIKE ** 2, 0) / (1 - ALIKE ** 2)
         return out
 
 
-def _plain(word: str) -> str:
-    """The word in lower case, without marks around it."""
-    word = word.lower()
-    return word if word.isalnum() else EDGES.sub("", word)
-
-
-def _framed(word: str) -> str:
-    """The plain word between signs for its start and end."""
-    return f"\x02{_plain(word)}\x03"
+def _plain(words: list[str]) -> pa.Array:
+    """The words in lower case, without marks."""
+    return pc.replace_substring_regex(pc.utf8_lower(pa.array(words, pa.string())), r"[^\p{L}\p{N}]+", "")
+
+
+class WordFeatures:
+    """Features of words, kept for those that are like a landmark; all others share the row of zeros."""
+
+    def __init__(self, landmarks: Landmarks):
+        self.landmarks = landmarks
+        self.rows = np.zeros((1, len(landmarks.words)), np.float32)
+        self.places = WordCache(self._rows_of, dtype=np.int64)
+
+    def _rows_of(self, words: list[str]) -> np.ndarray:
+        pieces = [[w] if len(w) <= PIECE else [w[i:i + PIECE] for i in range(0, len(w) - PIECE // 2, PIECE // 2)] for w in words]
+        starts = np.cumsum([0, *map(len, pieces[:-1])])
+        found = np.maximum.reduceat(self.landmarks.similarities([piece for part in pieces for piece in part]), starts)
+        alike = found.any(axis=1)
+        self.rows = np.concatenate([self.rows, found[alike]])
+        return np.where(alike, len(self.rows) - alike.sum() + np.cumsum(alike) - 1, 0)
+
+    def sentences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Sentences with a word like a landmark: the text each is in, and its features."""
+        words, codes, offsets = split_words(pc.utf8_lower(texts))
+        plain = _plain(words)
+        rows = self.places(plain.to_pylist())[:, 0][codes] if words else np.empty(0, np.int64)
+        at = np.flatnonzero(rows)
+        rows = rows[at]
+        joined, places = self._spelled_out(plain, codes, offsets)
+        if joined:
+            more = self.places(joined)[:, 0]
+            at, rows = np.concatenate([at, places[more > 0]]), np.concatenate([rows, more[more > 0]])
+            order = np.argsort(at, kind="stable")
+            at, rows = at[order], rows[order]
+        if not len(at):
+            return np.empty(0, np.int64), self.rows[:0]
+        last = pc.match_substring_regex(pa.array(words, pa.string()), "[.!?\u3002]$").to_numpy(zero_copy_only=False)[codes]
+        sentence = (np.cumsum(last, dtype=np.int64) - last)[at]
+        text = np.searchsorted(offsets, at, "right") - 1
+        starts = np.flatnonzero((np.diff(sentence, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+        return text[starts], np.maximum.reduceat(self.rows[rows], starts)
+
+    @staticmethod
+    def _spelled_out(plain: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """Three and more single letters in a row, read as one word each, and where they begin."""
+        at = np.flatnonzero((pc.utf8_length(plain).to_numpy() == 1)[codes])
+        text = np.searchsorted(offsets, at, "right") - 1
+        starts = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(text, prepend=-1) != 0))
+        lengths = np.diff(starts, append=len(at))
+        runs = [(at[k], n) for k, n in zip(starts, lengths) if n >= 3]
+        return ["".join(plain.take(pa.array(codes[k:k + n])).to_pylist()) for k, n in runs], np.array([k for k, _ in runs], np.int64)
 
 
 @dataclass
 class ToxicityModel:
-    """Landmarks, the machine's weights on their kernel values, and the curve from margins to scores."""
+    """Landmarks, the machine's weights on sentence features, and the curve from margins to scores."""
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
     curve: np.ndarray
 
-    def margins(self, words: list[str]) -> np.ndarray:
-        return self.landmarks.similarities(words) @ self.weights + self.bias
-
 
-def _fit(x: np.ndarray, y: np.ndarray, hinge: bool, penalty: float = 1e-4) -> np.ndarray:
-    """Weights of a linear machine with squared hinge loss, or of a logistic curve; both classes weigh the same for the first."""
-    x = np.column_stack([x, np.ones(len(x))]).astype(float)
+def _newton(x: np.ndarray, y: np.ndarray, hinge: bool, penalty: float) -> np.ndarray:
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)) if hinge else np.full(len(y), 1 / len(y))
     w = np.zeros(x.shape[1])
-    for _ in range(60):  # Newton steps
+    for _ in range(60):
         m = y * (x @ w)
         if hinge:
             slope, bend = -2 * np.maximum(0, 1 - m), 2.0 * (m < 1)
@@ -198,39 +262,80 @@ def _fit(x: np.ndarray, y: np.ndarray, hinge: bool, penalty: float = 1e-4) -> np
     return w
 
 
-def _highest(texts: pa.Array, margins: WordCache) -> np.ndarray:
-    """The highest and the second highest margin among each text's words; -3 where there is none."""
-    words, codes, offsets = split_words(texts)
-    values, owners = margins(words)[codes, 0], np.repeat(np.arange(len(texts)), np.diff(offsets))
-    out = np.full((len(texts), 2), -3.0, np.float32)
-    np.maximum.at(out[:, 0], owners, values)
-    places = np.flatnonzero(values == out[owners, 0])
-    first = np.full(len(texts), -1)
-    first[owners[places][::-1]] = places[::-1]
-    values = values.copy()
-    values[first[first >= 0]] = -3
-    np.maximum.at(out[:, 1], owners, values)
-    return np.maximum(out, -3)
-
-
-def _score_rows(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain = WordCache(model.margins)
-        margins = WordCache(lambda new: plain(list(map(_plain, new))))
-        for chunk in text_chunks(batches):
-            top = _highest(chunk.column("text"), margins)
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(top[:, 0].astype(float)), pa.array(top[:, 1].astype(float))],
-                                             ["doc_id", "first", "second"])
+def _fit(x: np.ndarray, y: np.ndarray, hinge: bool, penalty: float = 1e-4) -> np.ndarray:
+    """Weights and bias of a linear machine with squared hinge loss, or of a logistic curve.
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(highest, "doc_id long, first double, second double")
+    For the machine both classes weigh the same. No weight is negative: features that would get
+    such a weight are left out, and the others are fitted again.
+    """
+    x = np.column_stack([x, np.ones(len(x))]).astype(float)
+    used = np.ones(x.shape[1], bool)
+    while True:
+        w = np.zeros(x.shape[1])
+        w[used] = _newton(x[:, used], y, hinge, penalty)
+        if not (w[:-1] < 0).any():
+            return w
+        used[:-1] &= w[:-1] > 0
+
+
+def _highest(text: np.ndarray, margins: np.ndarray, n: int, bias: float) -> np.ndarray:
+    """The highest and the second highest sentence margin of each of ``n`` texts; ``bias`` is that of a plain sentence."""
+    order = np.lexsort((-margins, text))
+    text, margins = text[order], margins[order]
+    place = np.arange(len(text)) - np.searchsorted(text, text)
+    out = np.full((n, 2), bias)
+    for k in (0, 1):
+        out[text[place == k], k] = np.maximum(margins[place == k], bias)
+    return out
+
+
+def _labelled_sentences(examples: DataFrame, landmarks: Landmarks, per_document: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Labels of the example documents, and of their sentences with suspicious words the document and features."""
+    def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = WordFeatures(landmarks)
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            text, found = features.sentences(chunk.column("text"))
+            order = np.lexsort((-found.sum(axis=1), text))
+            order = order[np.arange(len(text)) - np.searchsorted(text[order], text[order]) < per_document]
+            parts = [[] for _ in range(chunk.num_rows)]
+            for k in order:
+                parts[text[k]] += found[k].tolist()
+            yield pa.RecordBatch.from_arrays([chunk.column("toxic"), pa.array(parts, pa.list_(pa.float32()))], ["toxic", "features"])
+
+    rows = examples.select("text", F.col("toxic").cast("int")).mapInArrow(sentences, "toxic int, features array<float>").toArrow()
+    features = rows.column("features").combine_chunks()
+    counts = pc.list_value_length(features).to_numpy() // len(landmarks.words)
+    found = features.flatten().to_numpy().reshape(-1, len(landmarks.words))
+    return rows.column("toxic").to_numpy(), np.repeat(np.arange(len(counts)), counts), found
+
+
+def _fit_sentences(toxic: np.ndarray, text: np.ndarray, features: np.ndarray, rounds: int = 10) -> np.ndarray:
+    """The machine, from each toxic document's worst sentence and all sentences of clean ones."""
+    clean = np.concatenate([features[toxic[text] == 0], np.zeros((1 + (toxic == 0).sum(), features.shape[1]), np.float32)])
+    bad = np.flatnonzero(toxic[text] == 1)
+    margins, chosen = features.sum(axis=1), None
+    for _ in range(rounds):
+        order = bad[np.lexsort((-margins[bad], text[bad]))]
+        worst = order[np.diff(text[order], prepend=-1) != 0]
+        if chosen is not None and np.array_equal(worst, chosen):
+            break
+        chosen = worst
+        w = _fit(np.concatenate([features[worst], clean]), np.r_[np.ones(len(worst)), -np.ones(len(clean))], hinge=True)
+        margins = features @ w[:-1]
+    return w
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, n_landmarks: int = 48,
-                   max_words: int = 20_000) -> ToxicityModel | None:
+                   max_marked: int = 2000, per_document: int = 8) -> ToxicityModel | None:
     """A model from ``doc_id`` and ``text`` of ``docs`` and ``doc_id`` and ``toxic`` (0 or 1) of ``labels``.
 
-    At most ``max_labelled`` labelled documents, chosen by hash of doc_id, take part, and
-    ``max_words`` words of clean ones. None when no word marks toxic documents.
+    None when no word marks toxic documents, as without labels of both kinds. These bounds hold for
+    learning alone; scores read everything:
+
+    - ``max_labelled``: labelled documents that take part, chosen by hash of doc_id.
+    - ``max_marked``: words of toxic documents that landmarks are picked from, the most frequent first.
+    - ``n_landmarks``: landmarks; they are picked so that they differ most.
+    - ``per_document``: sentences a document is learned from, the most suspicious first.
     """
     chosen = (labels.filter("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled))
@@ -240,40 +345,46 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_00
         F.col("words").alias("word"), F.slice("words", 2, 2**31 - 1).alias("next"))).alias("pair")).select("toxic", "pair.*")
     counts = pairs.groupBy("word", "next").agg(F.min("toxic").alias("toxic")).groupBy("word").agg(
         F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean"))
-    counts = materialize(counts.filter((F.length("word") >= 3) & ((F.col("toxic") >= 3) | (F.col("clean") > 0))))
-    clean = [r.word for r in counts.filter("clean > 0").orderBy(F.xxhash64("word")).limit(max_words).collect()]
     sizes = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return None
     base = sizes[1] / (sizes[0] + sizes[1])
     enough = max(3, int(np.ceil(np.log(1e-5) / np.log(base))))
-    toxic = [r.word for r in counts.filter((F.col("toxic") >= enough) & (F.col("clean") <= 0.02 * F.col("toxic")))
-             .orderBy(F.desc("toxic"), "word").limit(400).collect()]
-    if not toxic or not clean:
+    marked = counts.filter((F.length("word") >= 3) & (F.length("word") <= PIECE) & (F.col("toxic") >= enough)
+                           & (F.col("clean") <= 0.02 * F.col("toxic")))
+    marked = [r.word for r in marked.orderBy(F.desc("toxic"), "word").limit(max_marked).collect()]
+    if not marked:
         return None
-    alike = Landmarks(toxic).similarities(toxic)
-    taken, nearest = [0], alike[:, 0]
-    while len(taken) < n_landmarks and nearest.min() < 0.5:  # next, the word least like those taken
-        taken.append(int(nearest.argmin()))
-        nearest = np.maximum(nearest, alike[:, taken[-1]])
-    landmarks = Landmarks([toxic[k] for k in taken])
-    w = _fit(landmarks.similarities(toxic + clean), np.r_[np.ones(len(toxic)), -np.ones(len(clean))], hinge=True)
-    model = ToxicityModel(landmarks, w[:-1].astype(np.float32), float(w[-1]), np.array([1.0, 0.0, 0.0]))
-    rows = _score_rows(examples, model).join(chosen, "doc_id").select("first", "second", "toxic").toPandas()
-    model.curve = _fit(rows[["first", "second"]].to_numpy(), np.where(rows.toxic == 1, 1, -1), hinge=False)
-    return model
+    taken, nearest = [marked[0]], Landmarks(marked[:1]).similarities(marked)[:, 0]
+    while len(taken) < n_landmarks and nearest.min() < 0.7:  # next, the word least like those taken
+        taken.append(marked[int(nearest.argmin())])
+        nearest = np.maximum(nearest, Landmarks(taken[-1:]).similarities(marked)[:, 0])
+    landmarks = Landmarks(taken)
+    toxic, text, features = _labelled_sentences(examples, landmarks, per_document)
+    w = _fit_sentences(toxic, text, features)
+    highest = _highest(text, features @ w[:-1] + w[-1], len(toxic), w[-1])
+    curve = _fit(highest, np.where(toxic == 1, 1, -1), hinge=False)
+    return ToxicityModel(landmarks, w[:-1].astype(np.float32), float(w[-1]), curve)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of each document's whole text.
+    """``doc_id`` and ``score`` (0 to 1) of each document's whole text, one row per input row.
 
     Null and empty texts get the score of a text without any suspicious word; without a
-    model every score is 0.
+    model every score is 0. An empty table gives an empty result.
     """
     if model is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    a, b, c = map(float, model.curve)
-    return _score_rows(docs, model).select("doc_id", (1 / (1 + F.exp(-(a * F.col("first") + b * F.col("second") + c)))).alias("score"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = WordFeatures(model.landmarks)
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            text, found = features.sentences(chunk.column("text"))
+            highest = _highest(text, found @ model.weights + model.bias, chunk.num_rows, model.bias)
+            scores = 1 / (1 + np.exp(-np.clip(highest @ model.curve[:-1] + model.curve[-1], -30, 30)))
+            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
