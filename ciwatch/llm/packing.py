@@ -114,7 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, tiers:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         words = RaggedCache(lambda new: [e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
         packer = _Packer(tiers, step_tokens, TaskContext.get().partitionId() << 32)
-        for chunk in text_chunks(batches, 2 << 20):
+        for chunk in text_chunks(batches, 8 << 20):
             distinct, codes, offsets = split_words(_spread(chunk.column("text")) if lower_case else chunk.column("text"))
             rows = words(distinct)[codes]
             lengths = words.lengths[rows]
