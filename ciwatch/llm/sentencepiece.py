@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from ciwatch.llm.words import RaggedCache, ragged, text_chunks
@@ -151,6 +152,41 @@ class Vocabulary:
             yield ids[::-1]
 
 
+class Decoder:
+    """Joins the bytes of many pieces at once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.sizes = np.fromiter(map(len, vocabulary.texts), np.int64, len(vocabulary.texts))
+        self.starts, self.flat = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(vocabulary.texts), np.uint8)
+
+    def __call__(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The text of each stretch of ids between neighbouring ``ends``, in UTF-8, without the space put before it."""
+        decoded = self.flat[ragged(self.starts[ids], self.sizes[ids])].tobytes()
+        places = np.concatenate([[0], np.cumsum(self.sizes[ids])])[ends].tolist()
+        return [decoded[a + decoded.startswith(b" ", a, b):b] for a, b in zip(places, places[1:])]
+
+
+def decode_texts(tokens: DataFrame, model_file: str) -> DataFrame:
+    """The text of each row's piece ids: the way back from ``encode_texts``.
+
+    Reads ``doc_id`` and ``token_ids``; returns ``doc_id`` and ``text``, one row per input row. Whitespace
+    markers become spaces and byte pieces their characters; bytes that form no character become
+    U+FFFD. Null and empty lists give an empty text. An id that the vocabulary lacks is an error.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = Decoder(Vocabulary(model_file))
+        for batch in batches:
+            lists = batch.column("token_ids")
+            ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            if len(ids) and not 0 <= ids.min() <= ids.max() < len(decoder.sizes):
+                raise ValueError("token ids outside the vocabulary")
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
+            texts = [text.decode("utf-8", "replace") for text in decoder(ids, ends.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return tokens.selectExpr("cast(doc_id as long) doc_id", "cast(token_ids as array<int>) token_ids").mapInArrow(decode, "doc_id long, text string")
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """Piece ids of each whole text, and whether they decode to the same text.
 
@@ -167,9 +203,8 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
             raise ValueError("the vocabulary has pieces that span words")
         cached = RaggedCache(vocabulary.encode_words, np.int32)
         parts = re.compile(r"\n| *[^ \n]+| +") if "\n" not in vocabulary.trie.symbols else re.compile(r" *[^ ]+| +")
-        sizes = np.fromiter(map(len, vocabulary.texts), np.int64, len(vocabulary.texts))
-        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(vocabulary.texts), np.uint8)
-        is_byte = np.zeros(len(sizes), np.int64)
+        decoder = Decoder(vocabulary)
+        is_byte = np.zeros(len(vocabulary.texts), np.int64)
         is_byte[list(vocabulary.bytes.values())] = 1
         for chunk in text_chunks(batches, 2 << 20):
             texts = chunk.column("text").to_pylist()
@@ -179,9 +214,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
             lengths = cached.lengths[rows]
             ids = cached.flat[ragged(cached.starts[rows], lengths)]
             ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum([len(f) for f in found])])]
-            decoded = flat[ragged(starts[ids], sizes[ids])].tobytes()
-            places = np.concatenate([[0], np.cumsum(sizes[ids])])[ends]
-            same = [decoded[a + (b > a):b] == (t or "").encode() for t, a, b in zip(texts, places[:-1], places[1:])]
+            same = [back == (text or "").encode() for text, back in zip(texts, decoder(ids, ends))]
             n_bytes = np.diff(np.concatenate([[0], np.cumsum(is_byte[ids])])[ends])
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
