@@ -290,6 +290,16 @@ def tree_regression_rate(spark: SparkSession, folder: str, opts: RunOptions | No
     return trends.tree_regression_rate(_tables(spark, folder), opts or options())
 
 
+def result_delays(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
+    """How long after a checkout its results arrive, per branch."""
+    return trends.result_delays(_tables(spark, folder), opts or options())
+
+
+def stopped_tests(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
+    """Tests that have been away from their branch for longer than ever before."""
+    return trends.stopped_tests(_tables(spark, folder), opts or options())
+
+
 # Branch status -----------------------------------------------------------
 
 def _settled(spark: SparkSession, folder: str, opts: RunOptions | None = None):

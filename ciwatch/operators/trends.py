@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ciwatch.operators.filters import hardware_filter
 from ciwatch.operators.lineage import LINEAGE_CTE_SQL, RUNS_CTE_SQL, incident_lineage, test_runs
-from ciwatch.operators.ranking import newest_first_key
+from ciwatch.operators.ranking import materialize, newest_first_key
 from ciwatch.operators.status import classify
 from ciwatch.options import RunOptions
 from ciwatch.sources.results import ResultTables
@@ -43,6 +43,69 @@ def tree_regression_rate(tables: ResultTables, opts: RunOptions) -> DataFrame:
         (F.col("regressed") / F.col("series")).alias("regression_rate"))
 
 
+BRANCH = ["git_repository_url", "git_repository_branch"]
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def _own_runs(tables: ResultTables, opts: RunOptions) -> DataFrame:
+    """Runs of our origin on checkouts of our origin."""
+    return test_runs(tables.tests.filter(F.col("origin") == opts.origin), tables.builds,
+                     tables.checkouts.filter(F.col("origin") == opts.origin))
+
+
+def result_delays(tables: ResultTables, opts: RunOptions) -> DataFrame:
+    """Per branch, how long after a checkout its results arrive.
+
+    Returns the share of runs that arrived within the ages between which a checkout is summarised, and the
+    delays, in hours, that half, 95 and 99 percent of the runs don't exceed. The delays are exact
+    and found in two steps, so that a busy branch is never sorted in one task: counts per minute tell
+    in which minute each one lies, and only the runs of that minute are ranked.
+    """
+    delay = F.unix_micros("test_timestamp") - F.unix_micros("checkout_timestamp")
+    runs = materialize(_own_runs(tables, opts).select(*BRANCH, "checkout_id", delay.alias("delay")).withColumn(
+        "minute", F.floor(F.col("delay") / 60_000_000)))
+    within = lambda age: (F.count_if(F.col("delay") <= int(age.total_seconds() * 1_000_000)) / F.count(F.lit(1)))
+    totals = runs.groupBy(*BRANCH).agg(
+        F.countDistinct("checkout_id").alias("checkouts"), F.count(F.lit(1)).alias("runs"),
+        within(opts.settle_min_age).alias("share_5h"), within(opts.settle_max_age).alias("share_29h"))
+
+    minutes = runs.groupBy(*BRANCH, "minute").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*BRANCH).orderBy("minute"))
+    minutes = minutes.withColumn("before", upto - F.col("n")).join(totals.select(*BRANCH, "runs"), BRANCH)
+    percent = F.explode(F.array(*map(F.lit, (50, 95, 99))))
+    rank = F.floor((F.col("percent") * F.col("runs") + 99) / 100) - F.col("before")
+    wanted = minutes.withColumn("percent", percent).withColumn("rank", rank).filter("rank BETWEEN 1 AND n")
+    order = F.row_number().over(Window.partitionBy(*BRANCH, "percent").orderBy("delay"))
+    found = (runs.join(wanted.select(*BRANCH, "minute", "percent", "rank"), [*BRANCH, "minute"]).withColumn("place", order)
+             .filter("place = rank").groupBy(*BRANCH)
+             .agg(*[(F.max(F.when(F.col("percent") == p, F.col("delay"))) / MICROS_PER_HOUR).alias(f"hours_{p}") for p in (50, 95, 99)]))
+    return totals.join(found, BRANCH)
+
+
+def stopped_tests(tables: ResultTables, opts: RunOptions) -> DataFrame:
+    """Tests that have been away from their branch for longer than ever before.
+
+    A branch's checkouts with runs are numbered in time, so a test's gaps are differences of numbers.
+    Checkouts too young to have all results don't count, and neither do container runs.
+    """
+    runs = hardware_filter(_own_runs(tables, opts), "platform", opts.excluded_platforms).filter(
+        F.col("checkout_timestamp") <= F.lit(opts.as_of - opts.settle_min_age))
+    runs = materialize(runs.select(*BRANCH, "platform", "path", "checkout_id", "checkout_timestamp", "git_commit_hash").distinct())
+    checkouts = runs.select(*BRANCH, "checkout_id", "checkout_timestamp").distinct()
+    checkouts = checkouts.withColumn("number", F.row_number().over(Window.partitionBy(*BRANCH).orderBy("checkout_timestamp", "checkout_id")))
+    latest = checkouts.groupBy(*BRANCH).agg(F.max("number").alias("latest"))
+    series = [*BRANCH, "platform", "path"]
+    placed = runs.join(checkouts.select(*BRANCH, "checkout_id", "number"), [*BRANCH, "checkout_id"])
+    skipped = F.col("number") - F.lag("number").over(Window.partitionBy(*series).orderBy("number")) - 1
+    last = F.max(F.struct("number", "checkout_id", "checkout_timestamp", "git_commit_hash"))
+    found = placed.withColumn("skipped", skipped).groupBy(*series).agg(
+        F.count(F.lit(1)).alias("checkouts"), F.max("skipped").cast("long").alias("longest_gap"), last.alias("last"))
+    missed = (F.col("latest") - F.col("last.number")).cast("long")
+    return found.join(latest, BRANCH).withColumn("missed", missed).filter("checkouts >= 2 AND missed > longest_gap").select(
+        *series, "checkouts", "missed", "longest_gap", F.col("last.checkout_id").alias("last_checkout_id"),
+        F.col("last.checkout_timestamp").alias("last_checkout_timestamp"), F.col("last.git_commit_hash").alias("last_commit"))
+
+
 # Independent DuckDB SQL over the raw tables, stating what each job returns.
 TREE_REGRESSION_RATE_SQL = "WITH " + RUNS_CTE_SQL + "," + LINEAGE_CTE_SQL + """,
 kept AS (
@@ -81,3 +144,46 @@ SELECT coalesce(s.tree_name, f.tree_name) AS tree_name, coalesce(s.week, f.week)
        coalesce(f.new_issues, 0) AS new_issues, coalesce(s.series, 0) AS series, coalesce(s.regressed, 0) AS regressed,
        coalesce(s.fixed, 0) AS fixed, s.regressed / s.series AS regression_rate
 FROM series s FULL JOIN firsts f ON f.tree_name = s.tree_name AND f.week = s.week"""
+
+
+RESULT_DELAYS_SQL = "WITH " + RUNS_CTE_SQL + """,
+late AS (
+  SELECT git_repository_url, git_repository_branch, checkout_id, epoch_us(test_timestamp) - epoch_us(checkout_timestamp) AS delay
+  FROM runs WHERE origin = 'ci' AND checkout_origin = 'ci'
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY git_repository_url, git_repository_branch ORDER BY delay) AS rn,
+         count(*) OVER (PARTITION BY git_repository_url, git_repository_branch) AS n
+  FROM late
+)
+SELECT git_repository_url, git_repository_branch, count(DISTINCT checkout_id) AS checkouts, count(*) AS runs,
+       count(*) FILTER (WHERE delay <= 18000000000) / count(*) AS share_5h,
+       count(*) FILTER (WHERE delay <= 104400000000) / count(*) AS share_29h,
+       min(delay) FILTER (WHERE rn * 100 >= n * 50) / 3600000000.0 AS hours_50,
+       min(delay) FILTER (WHERE rn * 100 >= n * 95) / 3600000000.0 AS hours_95,
+       min(delay) FILTER (WHERE rn * 100 >= n * 99) / 3600000000.0 AS hours_99
+FROM ranked GROUP BY git_repository_url, git_repository_branch"""
+
+STOPPED_TESTS_SQL = "WITH " + RUNS_CTE_SQL + """,
+kept AS (
+  SELECT DISTINCT git_repository_url, git_repository_branch, platform, path, checkout_id, checkout_timestamp, git_commit_hash
+  FROM runs WHERE origin = 'ci' AND checkout_origin = 'ci' AND platform <> 'kubernetes'
+              AND checkout_timestamp <= TIMESTAMPTZ '2026-11-30 19:00:00+00'
+),
+numbered AS (
+  SELECT *, dense_rank() OVER (PARTITION BY git_repository_url, git_repository_branch
+                               ORDER BY checkout_timestamp, checkout_id) AS number FROM kept
+),
+gaps AS (
+  SELECT *, number - 1 - lag(number) OVER (PARTITION BY git_repository_url, git_repository_branch, platform, path
+                                           ORDER BY number) AS gap,
+         max(number) OVER (PARTITION BY git_repository_url, git_repository_branch) AS latest,
+         max(number) OVER (PARTITION BY git_repository_url, git_repository_branch, platform, path) AS newest
+  FROM numbered
+)
+SELECT git_repository_url, git_repository_branch, platform, path, count(*) AS checkouts,
+       max(latest) - max(number) AS missed, max(gap) AS longest_gap, arg_max(checkout_id, number) AS last_checkout_id,
+       max(checkout_timestamp) AS last_checkout_timestamp,
+       max(git_commit_hash) FILTER (WHERE number = newest) AS last_commit
+FROM gaps GROUP BY git_repository_url, git_repository_branch, platform, path
+HAVING count(*) >= 2 AND max(latest) - max(number) > max(gap)"""
