@@ -2,12 +2,12 @@
 
 Every window of ``length`` bytes is tied to one of its shorter strings, the one with the
 smallest hash, so equal windows of any two documents name the same string. Spark first
-finds the strings that several documents name. Where the text around such a string is the
-same in several documents, by two 64-bit hashes of all its bytes, only the first document's
-is looked at further; where it differs, it is compared. There, suffixes are sorted by a
-mergesort that compares two of them through prefix polynomial hashes and a binary search for
-their common extension, and equal windows end up side by side. Their bytes are compared as
-well, so a collision of these hashes removes nothing.
+finds the strings that several documents name. Where the text around such a string has the
+same prefix hashes in several documents, neighbouring places are joined to long parts, and a
+part's bytes are compared with the first document's. Where the text around it differs, suffixes
+are sorted by a mergesort that compares two of them through prefix polynomial hashes and a
+binary search for their common extension, and equal windows end up side by side. Their bytes
+are compared as well, so nothing is removed on hashes alone.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ciwatch.llm.words import ragged, text_chunks
 
 FACTOR, OTHER_FACTOR = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+# A part of a document that another one seems to have too: where it starts there (``at`` in ``first``).
+SAME = np.dtype([("start", "<u4"), ("size", "<u4"), ("first", "<i8"), ("at", "<u4")])
+BLOCK = 4096  # bytes of the first document that are compared at a time
 
 
 class PrefixHashes:
@@ -177,6 +180,12 @@ def _per_document(ids: np.ndarray, values: np.ndarray, who: np.ndarray) -> pa.Ar
     return pa.array([values[a:b].tobytes() for a, b in zip(*cuts)], pa.binary())
 
 
+def _cut_out(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The parts of a text that start at ``starts``, as bytes."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(text[ragged(starts, sizes)])])
+
+
 def _starts_of_runs(*columns: np.ndarray) -> np.ndarray:
     """Where any of the sorted columns changes, as a mask."""
     return np.concatenate([np.ones(min(1, len(columns[0])), bool), np.any([c[1:] != c[:-1] for c in columns], axis=0)])
@@ -235,24 +244,60 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                              (start - (ends - np.diff(ends, prepend=0))[owner]).astype("<u4"), sizes.astype("<u4"))
 
     def settle(group: pa.Table) -> pa.Table:
-        """Surroundings that an earlier document has too go; the others are compared if their string has several."""
+        """Surroundings that an earlier document seems to have too, and those to sort as their string has several."""
         columns = _entries(group, "<u4", np.uint64, np.uint64, "<u4", "<u4")
         order = np.lexsort((columns[0], columns[3], columns[2], columns[1]))
         ids, found, one, two, start, size = (c[order] for c in columns)
         by_name, alike = _starts_of_runs(found), _starts_of_runs(found, one, two)
-        later = ids > ids[alike][np.cumsum(alike) - 1]
+        first = np.flatnonzero(alike)[np.cumsum(alike) - 1]
+        later = ids > ids[first]
+        same = later.copy()
+        same[first[later]] = True  # the first document brings the bytes to compare with
         several = (np.add.reduceat(alike.astype(np.int64), np.flatnonzero(by_name)) > 1)[np.cumsum(by_name) - 1]
         asked = several & ~later
         name = found.astype(np.int64) << 32 | group["bucket"][0].as_py()
         spans = np.stack([start, start + size], 1).astype(np.int64)
-        who = np.unique(ids[later | asked])
-        return pa.table({"doc_id": who, "gone": _per_document(ids[later], spans[later], who),
+        places = np.empty(len(ids), SAME)
+        places["start"], places["size"], places["first"], places["at"] = start, size, ids[first], start[first]
+        who = np.unique(ids[same | asked])
+        return pa.table({"doc_id": who, "same": _per_document(ids[same], places[same], who),
                          "asked": _per_document(ids[asked], np.column_stack([name, spans])[asked], who)})
 
     settled = (originals.join(hits, "doc_id")
                .mapInArrow(surroundings, packed + ", c1 binary, c2 binary, c3 binary, c4 binary")
-               .groupBy("bucket").applyInArrow(settle, "doc_id long, gone binary, asked binary")
-               .groupBy("doc_id").agg(F.collect_list("gone").alias("gone"), F.collect_list("asked").alias("asked")))
+               .groupBy("bucket").applyInArrow(settle, "doc_id long, same binary, asked binary")
+               .groupBy("doc_id").agg(F.collect_list("same").alias("same"), F.collect_list("asked").alias("asked")))
+
+    def parts(of_first: bool):
+        """Long parts made of overlapping surroundings: the first document's own, or those of later ones."""
+        def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches):
+                text, ends = _bytes_of(chunk.column("text"))
+                begins, ids = ends - np.diff(ends, prepend=0), chunk.column("doc_id").to_numpy()
+                places = [np.frombuffer(b"".join(p), SAME) for p in chunk.column("same").to_pylist()]
+                owner = np.repeat(np.arange(len(places)), [len(p) for p in places])
+                start, size, first, at = (np.concatenate(places)[name].astype(np.int64) for name in SAME.names)
+                stop = start + size
+                wanted = ((first == ids[owner]) == of_first) & (stop <= (ends - begins)[owner])
+                order = np.flatnonzero(wanted)
+                order = order[np.lexsort([c[order] for c in (start, at - start, at // BLOCK, first, owner)])]
+                start, stop, first, at, owner = (c[order] for c in (start, stop, first, at, owner))
+                opens = _starts_of_runs(owner, first, at // BLOCK, at - start)
+                opens[1:] |= start[1:] > stop[:-1]
+                opens = np.flatnonzero(opens)
+                start, stop, first, at, owner = start[opens], stop[np.append(opens, len(stop))[1:] - 1], first[opens], at[opens], owner[opens]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (first, at // BLOCK, at, ids[owner], start, stop)] + [_cut_out(text, begins[owner] + start, stop - start)],
+                    ["first", "block", "at", "doc_id", "start", "stop", "part"])
+        return join_up
+
+    with_places = originals.join(settled.select("doc_id", "same"), "doc_id")
+    schema = "first long, block long, at long, doc_id long, start long, stop long, part binary"
+    theirs = with_places.mapInArrow(parts(True), schema).select("first", "block", F.col("at").alias("from"), F.col("part").alias("whole"))
+    offset = F.col("at") - F.col("from")
+    equal = F.substring("whole", (offset + 1).cast("int"), F.length("part")) == F.col("part")
+    gone = (with_places.mapInArrow(parts(False), schema).join(theirs, ["first", "block"]).filter((offset >= 0) & equal)
+            .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -263,9 +308,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             begin = (ends - np.diff(ends, prepend=0))[owner]
             fits = stop <= ends[owner] - begin
             name, start, stop, owner, begin = (c[fits] for c in (name, start, stop, owner, begin))
-            sizes = stop - start
-            data = pa.Array.from_buffers(pa.binary(), len(sizes), [
-                None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.py_buffer(text[ragged(start + begin, sizes)])])
+            data = _cut_out(text, start + begin, stop - start)
             yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(chunk.column("doc_id").to_numpy()[owner]), pa.array(start), data],
                                              ["name", "doc_id", "start", "segment"])
 
@@ -292,10 +335,11 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             rows = []
-            columns = (chunk.column(c).to_pylist() for c in ("doc_id", "text", "original", "gone", "found"))
-            for doc_id, text, original, gone, found in zip(*columns):
+            columns = (chunk.column(c).to_pylist() for c in ("doc_id", "text", "original", "starts", "stops", "found"))
+            for doc_id, text, original, starts, stops, found in zip(*columns):
                 data = np.frombuffer((text or "").encode(), np.uint8)
-                spans = np.frombuffer(b"".join((gone or []) + (found or [])), np.int64).reshape(-1, 2)
+                spans = np.frombuffer(b"".join(found or []), np.int64).reshape(-1, 2)
+                spans = np.concatenate([spans, np.array([starts or [], stops or []], np.int64).T])
                 if not original and len(data) >= length:
                     spans = np.array([[0, len(data)]])
                 starts, stops = np.minimum(spans, len(data)).T
@@ -307,7 +351,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     marked = docs.join(firsts_of_text.withColumn("original", F.lit(True)), "doc_id", "left")
-    return (marked.join(settled, "doc_id", "left").join(found, "doc_id", "left")
+    return (marked.join(gone, "doc_id", "left").join(found, "doc_id", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
