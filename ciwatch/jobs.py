@@ -24,7 +24,7 @@ from ciwatch.operators.lineage import incident_lineage_table, test_runs_table
 from ciwatch.operators.ranking import materialize
 from ciwatch.operators.reports import render_digest as render_digest_rows
 from ciwatch.options import RunOptions
-from ciwatch.plans import branch_reports, digest_replay, issue_reports, ledger_runs, load, outbox, rollup
+from ciwatch.plans import branch_reports, checkout_changes, digest_replay, issue_reports, ledger_runs, load, notices, outbox, rollup
 from ciwatch.session import checkpoint_root, configure, ensure_checkpoint_dir
 from ciwatch.sources.config import read_recipients, read_watchlist, recipient_lists as recipient_lists_of
 from ciwatch.sources.config import watchlist_entries as watchlist_entries_of
@@ -300,6 +300,11 @@ def stopped_tests(spark: SparkSession, folder: str, opts: RunOptions | None = No
     return trends.stopped_tests(_tables(spark, folder), opts or options())
 
 
+def pass_rate_shifts(spark: SparkSession, folder: str, opts: RunOptions | None = None) -> DataFrame:
+    """When each test's pass rate changed most, also for flaky tests."""
+    return trends.pass_rate_shifts(_tables(spark, folder), opts or options())
+
+
 # Branch status -----------------------------------------------------------
 
 def _settled(spark: SparkSession, folder: str, opts: RunOptions | None = None):
@@ -425,6 +430,35 @@ def branch_status_reports(spark: SparkSession, folder: str, opts: RunOptions | N
     return reports if preview else _published(spark, folder, "branch_status_reports", reports, "summary", "name", opts, run_id)
 
 
+def checkout_reports(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                     preview: bool = False, run_id: str | None = None) -> DataFrame:
+    """What every checkout broke and repaired, one report each, put into the run's outbox."""
+    opts = opts or options()
+    reports = checkout_changes.checkout_reports(_tables(spark, folder), read_recipients(spark, folder), opts)
+    return reports if preview else _published(spark, folder, "checkout_reports", reports, "summary", "checkout_id", opts, run_id)
+
+
+def regression_notices(spark: SparkSession, folder: str, opts: RunOptions | None = None,
+                       preview: bool = False, run_id: str | None = None) -> DataFrame:
+    """Every regression notice of the month, found at once and stored; daily runs go on with ``notify_regressions``."""
+    t, watchlist, opts = _tables(spark, folder), read_watchlist(spark, folder), opts or options()
+    if preview:
+        return notices.notices_of_days(spark, t, watchlist, opts, BACKFILL_FIRST_DAY, opts.as_of)
+    return notices.catch_up(spark, t, watchlist, read_recipients(spark, folder), opts, BACKFILL_FIRST_DAY,
+                            _notices_path(spark, folder), run_id or run_name(opts), notifications(spark, folder))
+
+
+def notify_regressions(spark: SparkSession, folder: str, opts: RunOptions | None = None, run_id: str | None = None) -> DataFrame:
+    """One day's run: report regressions that opened and tests that pass again, each once; returns all notices so far."""
+    opts = opts or options()
+    return notices.notify_day(spark, _tables(spark, folder), read_watchlist(spark, folder), read_recipients(spark, folder), opts,
+                              _notices_path(spark, folder), run_id or run_name(opts), notifications(spark, folder))
+
+
+def _notices_path(spark: SparkSession, folder: str) -> str:
+    return f"{work_dir(spark, folder, 'regression_notices')}/notices"
+
+
 # Ledger ------------------------------------------------------------------
 
 def pending_issues(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,6 +106,52 @@ def stopped_tests(tables: ResultTables, opts: RunOptions) -> DataFrame:
         F.col("last.checkout_timestamp").alias("last_checkout_timestamp"), F.col("last.git_commit_hash").alias("last_commit"))
 
 
+def pass_rate_shifts(tables: ResultTables, opts: RunOptions) -> DataFrame:
+    """Where each test's pass rate changed most: its runs are cut in two at every place and the strongest cut is kept.
+
+    ``strength`` is the share of the results' variance that the cut explains: 1 when a test only passed
+    before and only failed after (or the reverse), near 0 for a test that is as flaky as ever. Tests
+    with one status only have no cut. Cuts that are equal up to rounding tie, and the earliest wins.
+
+    Runs are counted per series and hour first, so a busy series is split over the tasks: the hours'
+    running sums tell how many runs came before each hour, and only an hour's own runs are sorted.
+    """
+    series, hour = [*BRANCH, "platform", "path"], [*BRANCH, "platform", "path", "hour"]
+    runs = test_runs(tables.tests.filter(F.col("status").isin("PASS", "FAIL") & F.col("start_time").isNotNull()), tables.builds, tables.checkouts)
+    runs = hardware_filter(runs, "platform", opts.excluded_platforms).select(
+        *series, F.date_trunc("hour", "start_time").alias("hour"), "start_time", "test_id", "git_commit_hash",
+        (F.col("status") == "PASS").cast("long").alias("passed"))
+
+    hours = runs.groupBy(*hour).agg(F.count(F.lit(1)).alias("n"), F.sum("passed").alias("p"),
+                                    F.max(F.struct("start_time", "test_id"))["test_id"].alias("newest"))
+    whole, upto = Window.partitionBy(*series), Window.partitionBy(*series).orderBy("hour")
+    hours = hours.select(
+        *hour, F.sum("n").over(whole).alias("runs"), F.sum("p").over(whole).alias("passes"), F.lag("newest").over(upto).alias("newest_before"),
+        (F.sum("n").over(upto) - F.col("n")).alias("n_before"), (F.sum("p").over(upto) - F.col("p")).alias("p_before"),
+    ).filter("passes BETWEEN 1 AND runs - 1")
+
+    # Each run but a series' first is the first one after a cut.
+    order = Window.partitionBy(*hour).orderBy("start_time", "test_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cuts = runs.join(hours, hour).select(
+        *hour, "runs", (F.col("n_before") + F.row_number().over(order) - 1).alias("runs_before"),
+        (F.col("p_before") + F.sum("passed").over(earlier) - F.col("passed")).alias("passes_before"), "passes",
+        F.coalesce(F.lag("test_id").over(order), "newest_before").alias("last_before_id"),
+        F.col("test_id").alias("first_after_id"), F.col("git_commit_hash").alias("first_after_commit")).filter("runs_before > 0")
+    cuts = (cuts.withColumn("runs_after", F.col("runs") - F.col("runs_before"))
+            .withColumn("rate_before", F.col("passes_before") / F.col("runs_before"))
+            .withColumn("rate_after", (F.col("passes") - F.col("passes_before")) / F.col("runs_after")))
+    rate = F.col("passes") / F.col("runs")
+    explained = F.col("runs_before") / F.col("runs") * (F.col("runs_after") / F.col("runs")) * F.pow(F.col("rate_before") - F.col("rate_after"), F.lit(2))
+    cuts = cuts.withColumn("strength", explained / (rate * (1 - rate)))
+    # What is weaker than its own hour's best can't win, so few rows per hour are left to compare.
+    for keys in (hour, series):
+        best = F.max("strength").over(Window.partitionBy(*keys))
+        cuts = cuts.withColumn("best", best).filter(F.col("strength") >= F.col("best") * (1 - 1e-9))
+    columns = ["runs_before", "runs_after", "rate_before", "rate_after", "strength", "last_before_id", "first_after_id", "first_after_commit"]
+    return cuts.groupBy(*series).agg(F.min_by(F.struct(*columns), "runs_before").alias("cut")).select(*series, "cut.*")
+
+
 # Independent DuckDB SQL over the raw tables, stating what each job returns.
 TREE_REGRESSION_RATE_SQL = "WITH " + RUNS_CTE_SQL + "," + LINEAGE_CTE_SQL + """,
 kept AS (
@@ -187,3 +233,28 @@ SELECT git_repository_url, git_repository_branch, platform, path, count(*) AS ch
        max(git_commit_hash) FILTER (WHERE number = newest) AS last_commit
 FROM gaps GROUP BY git_repository_url, git_repository_branch, platform, path
 HAVING count(*) >= 2 AND max(latest) - max(number) > max(gap)"""
+
+PASS_RATE_SHIFTS_SQL = "WITH " + RUNS_CTE_SQL + """,
+kept AS (
+  SELECT git_repository_url, git_repository_branch, platform, path, test_id, git_commit_hash, CAST(status = 'PASS' AS INTEGER) AS ok,
+         row_number() OVER s AS k, lag(test_id) OVER s AS previous
+  FROM runs WHERE status IN ('PASS', 'FAIL') AND start_time IS NOT NULL AND platform <> 'kubernetes'
+  WINDOW s AS (PARTITION BY git_repository_url, git_repository_branch, platform, path ORDER BY start_time, test_id)
+),
+cuts AS (
+  SELECT b.git_repository_url, b.git_repository_branch, b.platform, b.path, b.k, b.previous, b.test_id, b.git_commit_hash,
+         count(*) FILTER (WHERE a.k < b.k) AS n1, count(*) FILTER (WHERE a.k >= b.k) AS n2,
+         avg(a.ok) FILTER (WHERE a.k < b.k) AS r1, avg(a.ok) FILTER (WHERE a.k >= b.k) AS r2, avg(a.ok) AS r
+  FROM kept b JOIN kept a USING (git_repository_url, git_repository_branch, platform, path)
+  WHERE b.k > 1 GROUP BY ALL
+),
+rated AS (
+  SELECT *, n1 * n2 * (r1 - r2) ** 2 / ((n1 + n2) ** 2 * r * (1 - r)) AS strength FROM cuts WHERE r > 0 AND r < 1
+),
+tied AS (
+  SELECT * FROM rated
+  QUALIFY strength >= (1 - 1e-9) * max(strength) OVER (PARTITION BY git_repository_url, git_repository_branch, platform, path)
+)
+SELECT git_repository_url, git_repository_branch, platform, path, n1 AS runs_before, n2 AS runs_after, r1 AS rate_before,
+       r2 AS rate_after, strength, previous AS last_before_id, test_id AS first_after_id, git_commit_hash AS first_after_commit
+FROM tied QUALIFY row_number() OVER (PARTITION BY git_repository_url, git_repository_branch, platform, path ORDER BY k) = 1"""

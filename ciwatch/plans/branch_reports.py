@@ -12,8 +12,8 @@ from ciwatch.operators.lineage import RUNS_CTE_SQL, runs_on_branches
 from ciwatch.operators.ranking import first_per_key, top_n_per_key
 from ciwatch.operators.reports import branch_summary_body, branch_summary_subject, status_sections
 from ciwatch.operators.status import (
-    SERIES, checkout_links, classify, recent_test_history, settled_checkouts,
-    status_series_detail, status_timeline, verdict_counts, verdict_presence,
+    SERIES, checkout_links, classifier_aggregates, classify, recent_test_history, settled_checkouts,
+    status_series_detail, status_timeline, verdict_counts, verdict_presence, with_verdict,
 )
 from ciwatch.options import RunOptions
 from ciwatch.plans.issue_reports import subscriber_text
@@ -131,13 +131,26 @@ def _daily_runs(spark: SparkSession, tables: ResultTables, watchlist: DataFrame,
     return settled, pairs.withColumn("on_time", on_time)
 
 
+def _daily_history(pairs: DataFrame, opts: RunOptions, view: tuple[str, ...] = ()) -> DataFrame:
+    """The newest runs per path on each day."""
+    return top_n_per_key(pairs, [*view, "as_of", "name", "path"], [
+        F.desc_nulls_last("start_time"), F.asc("test_id"), F.asc("copy_id")], opts.history_depth)
+
+
 def _daily_series(pairs: DataFrame, opts: RunOptions, view: tuple[str, ...] = ()) -> DataFrame:
     """Verdict of each series on each day, from its newest runs per path."""
-    history = top_n_per_key(pairs, [*view, "as_of", "name", "path"], [
-        F.desc_nulls_last("start_time"), F.asc("test_id"), F.asc("copy_id")], opts.history_depth)
+    history = _daily_history(pairs, opts, view)
     return classify(history, [*view, "as_of", *SERIES], F.col("rn"))
 
 
+def daily_series(spark: SparkSession, tables: ResultTables, watchlist: DataFrame, opts: RunOptions,
+                 first_day: datetime, last_day: datetime) -> DataFrame:
+    """Each series' verdict and ``last_status`` on every midnight of a period, as known by then."""
+    history = _daily_history(_daily_runs(spark, tables, watchlist, opts, first_day, last_day)[1], opts)
+    return with_verdict(history.groupBy("as_of", *SERIES).agg(
+        *classifier_aggregates(F.col("rn")), F.min_by("status", "rn").alias("last_status")))
+
+
 def status_backfill(spark: SparkSession, tables: ResultTables, watchlist: DataFrame, opts: RunOptions,
                     first_day: datetime, last_day: datetime) -> DataFrame:
     """Verdict counts per watched branch as the daily summary would have given them, for every midnight."""

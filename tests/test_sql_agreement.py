@@ -48,6 +48,7 @@ CASES = {
     "refresh_daily_rollup": rollup.REFRESH_DAILY_ROLLUP_SQL, "entity_links": links.ENTITY_LINKS_SQL,
     "likely_duplicates": similarity.LIKELY_DUPLICATES_SQL, "tree_regression_rate": trends.TREE_REGRESSION_RATE_SQL,
     "result_delays": trends.RESULT_DELAYS_SQL, "stopped_tests": trends.STOPPED_TESTS_SQL,
+    "pass_rate_shifts": trends.PASS_RATE_SHIFTS_SQL,
     "issue_fixes": triage.ISSUE_FIXES_SQL, "untriaged_failures": triage.UNTRIAGED_FAILURES_SQL,
     "stream_load_tests": stream_jobs.LOAD_TESTS_SQL, "stream_incident_counts": stream_jobs.INCIDENT_COUNTS_SQL,
     "stream_new_issues": stream_jobs.NEW_ISSUES_SQL, "stream_settled_checkouts": stream_jobs.SETTLED_CHECKOUTS_SQL,
