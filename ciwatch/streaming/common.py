@@ -8,6 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ciwatch.sources.ledger_store import path_exists
 
 
+def arriving(folder: str, name: str) -> str:
+    """Where a relation's files arrive: one file or a folder of them.
+
+    The braces make it a pattern, as Spark streams a plain path only when it is a folder.
+    """
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
+
+
 def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``source_dir`` whose names match ``glob``, as a stream."""

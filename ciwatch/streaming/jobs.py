@@ -152,7 +152,7 @@ def settled_checkouts_stream(spark: SparkSession, source_dir: str, watchlist: Da
                     F.col("b._timestamp").alias("checkout_timestamp"), F.col("b.git_commit_hash").alias("git_commit_hash")))
     run_to_end(best.writeStream.outputMode("append").format("parquet").option("path", output_path)
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return spark.read.parquet(output_path)
+    return spark.read.schema(best.schema).parquet(output_path)
 
 
 HISTORY = T.StructType([

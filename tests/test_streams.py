@@ -6,13 +6,15 @@ from datetime import timedelta
 
 from pyspark.sql import Window, functions as F
 
+from ciwatch import jobs
 from ciwatch.operators import lineage
 from ciwatch.operators.ranking import top_n_per_key
 from ciwatch.options import RunOptions
+from ciwatch.sources.config import WATCHLIST_SCHEMA
 from ciwatch.sources.ledger_store import NotificationStore
 from ciwatch.sources.results import RESULT_SCHEMAS, ResultTables
 from ciwatch.streaming import jobs as stream_jobs
-from tests.tables import AS_OF
+from tests.tables import AS_OF, tables
 
 OPTS = RunOptions(as_of=AS_OF)
 
@@ -175,3 +177,22 @@ def test_checkouts_of_other_origins_settle_a_day(spark, scratch):
     watch = spark.createDataFrame([("w", "u", "main", None)], "name string, giturl string, branch string, path string")
     got = stream_jobs.settled_checkouts_stream(spark, f"{scratch}/in", watch, f"{scratch}/out", f"{scratch}/ckpt", OPTS)
     assert [r["checkout_id"] for r in got.collect()] == ["c"]
+
+
+def test_streams_read_relations_of_several_files(spark, data_dir, scratch):
+    """A relation may be one file or a folder of files; both give the same rows."""
+    folder = os.path.join(data_dir, "sf0.001")
+    for name in [*RESULT_SCHEMAS, "ledger", "watchlist"]:
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for stream in (jobs.stream_settled_checkouts, jobs.stream_load_tests, jobs.stream_incident_counts, jobs.stream_new_issues,
+                   jobs.stream_status_changes):
+        got = Counter(map(str, stream(spark, scratch).collect()))
+        assert got and got == Counter(map(str, stream(spark, folder).collect())), stream.__name__
+
+
+def test_no_checkout_settles_no_day(spark, scratch):
+    t = tables(spark, checkouts=[])
+    t.checkouts.write.parquet(f"{scratch}/in")
+    watched = spark.createDataFrame([("a", "https://git.example.org/a.git", "main", None)], WATCHLIST_SCHEMA)
+    got = stream_jobs.settled_checkouts_stream(spark, f"{scratch}/in", watched, f"{scratch}/out", f"{scratch}/ckpt", OPTS)
+    assert got.count() == 0 and "checkout_id" in got.columns
