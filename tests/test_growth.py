@@ -35,3 +35,10 @@ def test_issues_do_not_meet_every_pass_of_their_platform(spark):
     clean = impact.last_clean_pass(busy_platform(spark), OPTS)
     assert {r.issue_id: r.test_id for r in clean.collect()} == {f"i{k}": "p0" if k else "p1" for k in range(N)}
     assert most_rows(clean) < 4 * N
+
+
+def test_incidents_and_tests_meet_once_for_clean_passes(spark, monkeypatch):
+    met, lineage = [], impact.incident_lineage
+    monkeypatch.setattr(impact, "incident_lineage", lambda *tables: met.append(1) or lineage(*tables))
+    assert impact.last_clean_pass(busy_platform(spark), OPTS).count() == N
+    assert len(met) == 1
