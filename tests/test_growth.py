@@ -1,7 +1,12 @@
 """Jobs whose work grows with their tables, not with the square of a busy platform's runs."""
 
+from datetime import timedelta
+
+import pytest
+
 from ciwatch.operators import impact
 from ciwatch.options import RunOptions
+from ciwatch.plans import branch_reports, notices
 from tests.tables import AS_OF, ago, build, checkout, incident, run_row, tables
 
 OPTS = RunOptions(as_of=AS_OF)
@@ -42,3 +47,26 @@ def test_incidents_and_tests_meet_once_for_clean_passes(spark, monkeypatch):
     monkeypatch.setattr(impact, "incident_lineage", lambda *tables: met.append(1) or lineage(*tables))
     assert impact.last_clean_pass(busy_platform(spark), OPTS).count() == N
     assert len(met) == 1
+
+
+DAYS = 12
+
+
+def busy_path(spark):
+    """A watched branch with one checkout a day, on each of which one path passes N times; on the last but one it fails."""
+    days = [ago(days=DAYS - k, hours=-12) for k in range(DAYS)]
+    status = lambda k: "FAIL" if k == DAYS - 2 else "PASS"
+    t = tables(
+        spark, checkouts=[checkout(f"c{k}", t, hash_=f"h{k}") for k, t in enumerate(days)],
+        builds=[build(f"b{k}", f"c{k}", t, t) for k, t in enumerate(days)],
+        tests=[run_row(f"t{k}-{n:02}", f"b{k}", t + timedelta(minutes=n), status=status(k)) for k, t in enumerate(days) for n in range(N)])
+    watchlist = spark.createDataFrame([("main", "https://git.example.org/a.git", "main", None)], "name string, giturl string, branch string, path string")
+    return spark, t, watchlist, OPTS, ago(days=DAYS - 1), AS_OF
+
+
+@pytest.mark.parametrize("replay", [branch_reports.status_backfill, branch_reports.summary_corrections, notices.notices_of_days])
+def test_days_do_not_meet_every_run_of_a_busy_path(spark, replay):
+    found = replay(*busy_path(spark))
+    rows = found.collect()
+    assert len(rows) == (DAYS if replay is branch_reports.status_backfill else 0)
+    assert most_rows(found) <= DAYS * N
