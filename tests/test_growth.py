@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from ciwatch.operators import impact
+from ciwatch.operators import impact, triage
 from ciwatch.options import RunOptions
 from ciwatch.plans import branch_reports, notices
 from tests.tables import AS_OF, ago, build, checkout, incident, run_row, tables
@@ -23,12 +23,12 @@ def busy_platform(spark):
         incidents=[incident(f"n{k}", f"i{k}", t, test_id=f"f{k}") for k, t in enumerate(days)])
 
 
-def most_rows(df) -> int:
-    """Rows out of the plan's largest step, once the rows were collected."""
+def most(df, metric: str, skip: str = "") -> int:
+    """The highest value of a metric among the plan's steps, once the rows were collected."""
     def steps(node):
         kind = node.getClass().getSimpleName()
         metrics = node.metrics()
-        yield metrics.apply("numOutputRows").value() if metrics.contains("numOutputRows") else 0
+        yield metrics.apply(metric).value() if metrics.contains(metric) and kind != skip else 0
         inner = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
         children = node.children()
         for child in inner + [children.apply(k) for k in range(children.size())]:
@@ -36,6 +36,10 @@ def most_rows(df) -> int:
     return max(steps(df._jdf.queryExecution().executedPlan()))
 
 
+def most_rows(df) -> int:
+    return most(df, "numOutputRows")
+
+
 def test_issues_do_not_meet_every_pass_of_their_platform(spark):
     clean = impact.last_clean_pass(busy_platform(spark), OPTS)
     assert {r.issue_id: r.test_id for r in clean.collect()} == {f"i{k}": "p0" if k else "p1" for k in range(N)}
@@ -49,6 +53,20 @@ def test_incidents_and_tests_meet_once_for_clean_passes(spark, monkeypatch):
     assert len(met) == 1
 
 
+def test_incidents_and_tests_meet_once_for_fixes(spark, monkeypatch):
+    met, lineage = [], impact.incident_lineage
+    for module in (impact, triage):
+        monkeypatch.setattr(module, "incident_lineage", lambda *tables: met.append(1) or lineage(*tables))
+    assert triage.issue_fixes(busy_platform(spark), OPTS).count() == N
+    assert len(met) == 1
+
+
+def test_issues_with_few_incidents_have_small_sketches(spark):
+    spread = impact.approx_issue_spread(busy_platform(spark))
+    assert {(r.tests_est, r.platforms_est, r.commits_est) for r in spread.collect()} == {(1.0, 1.0, 1.0)}
+    assert most(spread, "dataSize", skip="BroadcastExchangeExec") < 1000 * N
+
+
 DAYS = 12
 
 
