@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ciwatch.operators.filters import non_empty
-from ciwatch.operators.impact import PASS_KEYS, TAINTED_COMMITS_SQL, tainted_commits
-from ciwatch.operators.lineage import RUNS_CTE_SQL, test_runs
+from ciwatch.operators.impact import PASS_KEYS, TAINTED_COMMITS_SQL
+from ciwatch.operators.lineage import RUNS_CTE_SQL, incident_lineage, test_runs
 from ciwatch.operators.ranking import materialize, newest_first_key
 from ciwatch.options import RunOptions
 from ciwatch.sources.results import ResultTables
@@ -50,12 +50,15 @@ def issue_fixes(tables: ResultTables, opts: RunOptions) -> DataFrame:
     first clean one comes right behind them. That finds it by equal numbers, without joining
     failures to all later passes.
     """
-    runs = test_runs(tables.tests, tables.builds, tables.checkouts).filter(F.col("platform").isNotNull())
-    named = tables.incidents.filter(non_empty(F.col("test_id"))).select("issue_id", "test_id").distinct()
     checkout = F.struct("checkout_id", "git_commit_hash", "checkout_timestamp")
-    bad = materialize(runs.join(named, "test_id").groupBy("issue_id", *PASS_KEYS).agg(
-        F.min_by(checkout, newest_first_key(F.col("checkout_timestamp"), F.col("checkout_id"))).alias("bad")))
+    newest = lambda c: F.min_by(c, newest_first_key(c["checkout_timestamp"], c["checkout_id"])).alias("bad")
+    # Incidents meet the tests once, for the commits that carried an issue as well as for the places it hit.
+    hits = materialize(incident_lineage(tables.incidents.filter(non_empty(F.col("test_id"))), tables.tests, tables.builds, tables.checkouts)
+                       .filter(F.col("kind") == "test").withColumnRenamed("test_path", "path")
+                       .groupBy("issue_id", *PASS_KEYS, "git_commit_hash").agg(newest(checkout)))
+    bad = materialize(hits.filter(F.col("platform").isNotNull()).groupBy("issue_id", *PASS_KEYS).agg(newest(F.col("bad"))))
 
+    runs = test_runs(tables.tests, tables.builds, tables.checkouts).filter(F.col("platform").isNotNull())
     places = bad.select(*PASS_KEYS).distinct()
     passes = (runs.filter((F.col("status") == "PASS") & (F.col("checkout_origin") == opts.origin) & F.col("git_commit_hash").isNotNull())
               .join(places, PASS_KEYS, "left_semi").select(*PASS_KEYS, checkout.alias("good")).distinct())
@@ -69,7 +72,7 @@ def issue_fixes(tables: ResultTables, opts: RunOptions) -> DataFrame:
     passes = line.filter("good IS NOT NULL").select(*PASS_KEYS, "position", "good")
     starts = line.filter("good IS NULL").select(*PASS_KEYS, "issue_id", F.col("position").alias("behind"))
 
-    tainted = tainted_commits(tables).filter(F.col("git_commit_hash").isNotNull())
+    tainted = hits.filter(F.col("git_commit_hash").isNotNull()).select("issue_id", "git_commit_hash").distinct()
     skipped = (passes.withColumn("git_commit_hash", F.col("good.git_commit_hash")).join(tainted, "git_commit_hash")
                .join(starts, ["issue_id", *PASS_KEYS]).filter("position > behind"))
     rank = F.row_number().over(Window.partitionBy("issue_id", *PASS_KEYS).orderBy("position"))
