@@ -88,3 +88,19 @@ def test_days_do_not_meet_every_run_of_a_busy_path(spark, replay):
     rows = found.collect()
     assert len(rows) == (DAYS if replay is branch_reports.status_backfill else 0)
     assert most_rows(found) <= DAYS * N
+
+
+@pytest.mark.parametrize("replay", [branch_reports.status_backfill, branch_reports.summary_corrections, notices.notices_of_days])
+def test_days_do_not_meet_every_copy_of_a_commit(spark, replay):
+    days = [ago(days=DAYS - k, hours=-12) for k in range(DAYS)]
+    copies = [checkout(f"c{k}-{n:02}", t + timedelta(minutes=n), url="https://git.example.org/b.git", hash_=f"h{k}")
+              for k, t in enumerate(days) for n in range(N)]
+    t = tables(
+        spark, checkouts=[checkout(f"c{k}", t, hash_=f"h{k}") for k, t in enumerate(days)] + copies,
+        builds=[build(f"b{k}", f"c{k}", t, t) for k, t in enumerate(days)],
+        tests=[run_row(f"t{k}", f"b{k}", t, status="FAIL" if k == DAYS - 2 else "PASS") for k, t in enumerate(days)])
+    found = replay(spark, t, *busy_path(spark)[2:])
+    rows = found.collect()
+    # The newest run has a place for each copy, which leaves none to older runs.
+    assert [r.steady for r in rows] == [1] * DAYS if replay is branch_reports.status_backfill else rows == []
+    assert most_rows(found) <= 2 * DAYS * N
