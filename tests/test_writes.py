@@ -154,8 +154,10 @@ def test_jobs_share_what_they_store(spark, data_dir):
     assert jobs.register_new_issues(spark, folder, later).filter("added").count() == 0
 
 
-def test_complete_run_agrees_with_its_parts(spark, data_dir, store):
+def test_complete_run_agrees_with_its_parts(spark, data_dir, store, scratch, monkeypatch):
     folder = os.path.join(data_dir, "sf0.01")
+    # The single jobs start from an empty store too, whatever other tests announced for this folder.
+    monkeypatch.setattr(jobs, "notifications", lambda *_: NotificationStore(spark, f"{scratch}/parts"))
     t, ledger = ResultTables.read(spark, folder), spark.read.parquet(f"{folder}/ledger.parquet")
     actions, recipients = spark.read.parquet(f"{folder}/ledger_actions.parquet"), read_recipients(spark, folder)
 
