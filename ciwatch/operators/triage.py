issue_fixes: the search for a fix no longer meets every pass of a commit

Symptom: With ten times the rows, issue_fixes shuffled 20 times as much.
Evidence: Passes met the issues of their commit by the commit alone. That join made 109016 rows on the small tables and 2736559 on ten times as many.
Fix: The next pass behind each bad checkout comes from the ordered line of its place. Only where that commit is tainted does the search go on, by the passes' numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1259 -> 900 s, shuffle 9.01 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.11 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 5372 -> 3476 s, shuffle 59.45 -> 29.09 GB, spill 0.00 -> 0.00 GB, read 16.92 -> 13.56 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 5336 -> 933 s, shuffle 26.92 -> 3.77 GB, spill 37.33 -> 0.00 GB, read 2.05 -> 1.76 GB, longest task 783 -> 16 s, peak JVM execution memory of a task 1250 -> 914 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ciwatch.operators.filters import non_empty
@@ -45,10 +47,10 @@ def issue_fixes(tables: ResultTables, opts: RunOptions) -> DataFrame:
     A place is a platform, path, repository and branch. The search starts behind the newest
     checkout on which the issue showed there, and skips commits that carried the issue anywhere.
 
-    Passing checkouts are numbered per place. The tainted ones behind the bad checkout are
-    numbered too: as long as both numberings run in step, every pass so far is tainted, so the
-    first clean one comes right behind them. That finds it by equal numbers, without joining
-    failures to all later passes.
+    Each place's passes are put in line with its bad checkouts, which shows the next pass behind
+    each of them. Only where its commit is tainted does the search go on, by the passes' numbers
+    and eight times as far each time. So an issue meets neither all later passes of a place nor
+    all passes of a commit.
     """
     checkout = F.struct("checkout_id", "git_commit_hash", "checkout_timestamp")
     newest = lambda c: F.min_by(c, newest_first_key(c["checkout_timestamp"], c["checkout_id"])).alias("bad")
@@ -62,25 +64,31 @@ def issue_fixes(tables: ResultTables, opts: RunOptions) -> DataFrame:
     places = bad.select(*PASS_KEYS).distinct()
     passes = (runs.filter((F.col("status") == "PASS") & (F.col("checkout_origin") == opts.origin) & F.col("git_commit_hash").isNotNull())
               .join(places, PASS_KEYS, "left_semi").select(*PASS_KEYS, checkout.alias("good")).distinct())
-    # In time order per place: how many passes there are up to each pass, and up to each bad checkout.
+    # From the newest on, per place: each pass gets a number, each bad checkout that of the next pass behind it.
     line = passes.select(*PASS_KEYS, "good", F.lit(None).cast("string").alias("issue_id"), F.col("good.checkout_timestamp").alias("at"),
                          F.col("good.checkout_id").alias("tie")).unionByName(
         bad.select(*PASS_KEYS, F.lit(None).cast(passes.schema["good"].dataType).alias("good"), "issue_id",
                    F.col("bad.checkout_timestamp").alias("at"), F.lit(None).cast("string").alias("tie")))
-    order = Window.partitionBy(*PASS_KEYS).orderBy("at", F.asc_nulls_last("tie")).rowsBetween(Window.unboundedPreceding, 0)
-    line = materialize(line.withColumn("position", F.count("good").over(order)))
-    passes = line.filter("good IS NOT NULL").select(*PASS_KEYS, "position", "good")
-    starts = line.filter("good IS NULL").select(*PASS_KEYS, "issue_id", F.col("position").alias("behind"))
-
-    tainted = hits.filter(F.col("git_commit_hash").isNotNull()).select("issue_id", "git_commit_hash").distinct()
-    skipped = (passes.withColumn("git_commit_hash", F.col("good.git_commit_hash")).join(tainted, "git_commit_hash")
-               .join(starts, ["issue_id", *PASS_KEYS]).filter("position > behind"))
-    rank = F.row_number().over(Window.partitionBy("issue_id", *PASS_KEYS).orderBy("position"))
-    in_step = (skipped.withColumn("rank", rank).filter("position = behind + rank")
-               .groupBy("issue_id", *PASS_KEYS).agg(F.count(F.lit(1)).alias("skipped")))
-    target = starts.join(in_step, ["issue_id", *PASS_KEYS], "left").select(
-        "issue_id", *PASS_KEYS, (F.col("behind") + F.coalesce("skipped", F.lit(0)) + 1).alias("position"))
-    fixes = target.join(passes, [*PASS_KEYS, "position"]).drop("position")
+    order = Window.partitionBy(*PASS_KEYS).orderBy(F.desc("at"), F.desc_nulls_first("tie")).rowsBetween(Window.unboundedPreceding, 0)
+    line = materialize(line.select(*PASS_KEYS, "issue_id", "good", F.count("good").over(order).alias("position"),
+                                   F.when(F.col("good").isNull(), F.last("good", ignorenulls=True).over(order)).alias("next")))
+    passes = line.filter("good IS NOT NULL").select(*PASS_KEYS, "position", "good", "good.git_commit_hash")
+    starts = line.filter("next IS NOT NULL").select("issue_id", *PASS_KEYS, "position", "next")
+
+    place = ["issue_id", *PASS_KEYS]
+    tainted = (hits.filter(F.col("git_commit_hash").isNotNull())
+               .select("issue_id", "git_commit_hash", F.lit(True).alias("tainted")).distinct())
+    searches = materialize(starts.withColumn("git_commit_hash", F.col("next.git_commit_hash"))
+                           .join(tainted, ["issue_id", "git_commit_hash"], "left_semi").select(*place, "position"))
+    found, width = [starts.join(searches, place, "left_anti").select(*place, F.col("next").alias("good"))], 8
+    while not searches.isEmpty():
+        ahead = searches.withColumn("position", F.explode(F.sequence(F.col("position") - 1, F.col("position") - width)))
+        seen = materialize(ahead.join(passes, [*PASS_KEYS, "position"]).join(tainted, ["issue_id", "git_commit_hash"], "left")
+                           .groupBy(*place).agg(F.min("position").alias("position"),
+                                                F.max_by("good", F.when(F.col("tainted").isNull(), F.col("position"))).alias("good")))
+        found.append(seen.filter("good IS NOT NULL").drop("position"))
+        searches, width = seen.filter("good IS NULL").drop("good"), 8 * width
+    fixes = reduce(DataFrame.unionByName, found)
     return bad.join(fixes, ["issue_id", *PASS_KEYS], "left").select(
         "issue_id", *PASS_KEYS, F.col("bad.checkout_id").alias("bad_checkout_id"), F.col("bad.git_commit_hash").alias("bad_commit"),
         F.col("good.checkout_id").alias("fix_checkout_id"), F.col("good.git_commit_hash").alias("fix_commit"),

@@ -61,6 +61,27 @@ def test_incidents_and_tests_meet_once_for_fixes(spark, monkeypatch):
     assert len(met) == 1
 
 
+def test_fixes_do_not_meet_every_pass_of_a_commit(spark, monkeypatch):
+    """N paths break on one commit, each with an issue of its own, pass on it later and then on a clean one."""
+    days = [("bad", "h1", "FAIL"), ("again", "h1", "PASS"), ("clean", "h2", "PASS")]
+    broken = tables(
+        spark, checkouts=[checkout(c, ago(days=9 - k), hash_=h) for k, (c, h, _) in enumerate(days)],
+        builds=[build(f"b-{c}", c, ago(days=9 - k)) for k, (c, *_) in enumerate(days)],
+        tests=[run_row(f"{c}{n}", f"b-{c}", ago(days=9 - k), path=f"p{n}", status=s) for k, (c, _, s) in enumerate(days) for n in range(N)],
+        incidents=[incident(f"n{n}", f"i{n}", ago(days=9), test_id=f"bad{n}") for n in range(N)])
+    rows, write = [], triage.materialize
+
+    def measured(df):
+        df.collect()
+        rows.append(most_rows(df))
+        return write(df)
+
+    monkeypatch.setattr(triage, "materialize", measured)
+    fixes = triage.issue_fixes(broken, OPTS)
+    assert {(r.issue_id, r.fix_checkout_id) for r in fixes.collect()} == {(f"i{n}", "clean") for n in range(N)}
+    assert max(*rows, most_rows(fixes)) < 10 * N
+
+
 def test_issues_with_few_incidents_have_small_sketches(spark):
     spread = impact.approx_issue_spread(busy_platform(spark))
     assert {(r.tests_est, r.platforms_est, r.commits_est) for r in spread.collect()} == {(1.0, 1.0, 1.0)}

@@ -3,7 +3,7 @@
 import os
 from dataclasses import replace
 
-from ciwatch.operators import impact, issues, status
+from ciwatch.operators import impact, issues, status, triage
 from ciwatch.operators.filters import boot_filter
 from ciwatch.operators.reports import render_digest
 from ciwatch.options import RunOptions
@@ -156,3 +156,17 @@ def test_every_section_has_text_on_every_branch(spark, data_dir):
             section = r["body"].split(f"## {title}\n", 1)[1].split("\n", 1)[0]
             assert section.strip() != ""
             assert (section == f"No {title.lower()} found.") == (count == 0)
+
+
+def test_fix_comes_behind_any_number_of_passes_on_tainted_commits(spark):
+    """The issue also shows on another path of twelve later commits, on which the first path passes."""
+    days = range(14)
+    t = tables(spark, checkouts=[checkout(f"c{k:02}", ago(days=20 - k), hash_=f"h{k}") for k in days],
+               builds=[build(f"b{k}", f"c{k:02}", ago(days=20 - k)) for k in days],
+               tests=[run_row(f"a{k}", f"b{k}", ago(days=20 - k), path="a", status="PASS" if k else "FAIL") for k in days]
+               + [run_row(f"z{k}", f"b{k}", ago(days=20 - k), path="z", status="FAIL") for k in days],
+               incidents=[incident("n", "i1", ago(days=1), test_id="a0"), incident("m", "i2", ago(days=1), test_id="a0")]
+               + [incident(f"n{k}", "i1", ago(days=1), test_id=f"z{k}") for k in days[1:-1]]
+               + [incident(f"m{k}", "i2", ago(days=1), test_id=f"z{k}") for k in days[1:]])
+    fixes = {(r.issue_id, r.path): r.fix_checkout_id for r in triage.issue_fixes(t, OPTS).collect()}
+    assert fixes == {("i1", "a"): "c13", ("i1", "z"): None, ("i2", "a"): None, ("i2", "z"): None}
