issue_fixes: only passing runs are joined with their builds

Symptom: issue_fixes shuffled every test run with its build, though only passing runs can be a fix.
Evidence: The filter on the status stood behind the removal of copies, where Spark doesn't move it down. 1.53 million rows went into that shuffle (141 MB).
Fix: Test runs are filtered before the joins. Tainted commits are written once for all steps of the search, which ends where a place has no later pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1259 -> 900 s, shuffle 9.01 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.11 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 5372 -> 3476 s, shuffle 59.45 -> 29.09 GB, spill 0.00 -> 0.00 GB, read 16.92 -> 13.56 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 5336 -> 933 s, shuffle 26.92 -> 3.77 GB, spill 37.33 -> 0.00 GB, read 2.05 -> 1.76 GB, longest task 783 -> 16 s, peak JVM execution memory of a task 1250 -> 914 MB.

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ciwatch.operators.filters import non_empty
+from ciwatch.operators.filters import non_empty, passing_filter
 from ciwatch.operators.impact import PASS_KEYS, TAINTED_COMMITS_SQL
 from ciwatch.operators.lineage import RUNS_CTE_SQL, incident_lineage, test_runs
 from ciwatch.operators.ranking import materialize, newest_first_key
@@ -60,9 +60,10 @@ def issue_fixes(tables: ResultTables, opts: RunOptions) -> DataFrame:
                        .groupBy("issue_id", *PASS_KEYS, "git_commit_hash").agg(newest(checkout)))
     bad = materialize(hits.filter(F.col("platform").isNotNull()).groupBy("issue_id", *PASS_KEYS).agg(newest(F.col("bad"))))
 
-    runs = test_runs(tables.tests, tables.builds, tables.checkouts).filter(F.col("platform").isNotNull())
+    # Other results are left out before the joins, as a filter doesn't move below the removal of copies.
+    runs = test_runs(passing_filter(tables.tests), tables.builds, tables.checkouts).filter(F.col("platform").isNotNull())
     places = bad.select(*PASS_KEYS).distinct()
-    passes = (runs.filter((F.col("status") == "PASS") & (F.col("checkout_origin") == opts.origin) & F.col("git_commit_hash").isNotNull())
+    passes = (runs.filter((F.col("checkout_origin") == opts.origin) & F.col("git_commit_hash").isNotNull())
               .join(places, PASS_KEYS, "left_semi").select(*PASS_KEYS, checkout.alias("good")).distinct())
     # From the newest on, per place: each pass gets a number, each bad checkout that of the next pass behind it.
     line = passes.select(*PASS_KEYS, "good", F.lit(None).cast("string").alias("issue_id"), F.col("good.checkout_timestamp").alias("at"),
@@ -76,12 +77,12 @@ def issue_fixes(tables: ResultTables, opts: RunOptions) -> DataFrame:
     starts = line.filter("next IS NOT NULL").select("issue_id", *PASS_KEYS, "position", "next")
 
     place = ["issue_id", *PASS_KEYS]
-    tainted = (hits.filter(F.col("git_commit_hash").isNotNull())
-               .select("issue_id", "git_commit_hash", F.lit(True).alias("tainted")).distinct())
+    tainted = materialize(hits.filter(F.col("git_commit_hash").isNotNull())
+                          .select("issue_id", "git_commit_hash", F.lit(True).alias("tainted")).distinct())
     searches = materialize(starts.withColumn("git_commit_hash", F.col("next.git_commit_hash"))
                            .join(tainted, ["issue_id", "git_commit_hash"], "left_semi").select(*place, "position"))
     found, width = [starts.join(searches, place, "left_anti").select(*place, F.col("next").alias("good"))], 8
-    while not searches.isEmpty():
+    while not (searches := searches.filter("position > 1")).isEmpty():
         ahead = searches.withColumn("position", F.explode(F.sequence(F.col("position") - 1, F.col("position") - width)))
         seen = materialize(ahead.join(passes, [*PASS_KEYS, "position"]).join(tainted, ["issue_id", "git_commit_hash"], "left")
                            .groupBy(*place).agg(F.min("position").alias("position"),

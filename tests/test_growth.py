@@ -61,6 +61,13 @@ def test_incidents_and_tests_meet_once_for_fixes(spark, monkeypatch):
     assert len(met) == 1
 
 
+def test_only_passing_runs_meet_their_builds_for_fixes(spark, monkeypatch):
+    met, runs = [], triage.test_runs
+    monkeypatch.setattr(triage, "test_runs", lambda tests, *rest: met.append(tests) or runs(tests, *rest))
+    assert triage.issue_fixes(busy_platform(spark), OPTS).count() == N
+    assert [{r.status for r in tests.collect()} for tests in met] == [{"PASS"}]
+
+
 def test_fixes_do_not_meet_every_pass_of_a_commit(spark, monkeypatch):
     """N paths break on one commit, each with an issue of its own, pass on it later and then on a clean one."""
     days = [("bad", "h1", "FAIL"), ("again", "h1", "PASS"), ("clean", "h2", "PASS")]
