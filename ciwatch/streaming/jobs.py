stream_status_changes: each batch joins its runs once

Symptom: stream_status_changes read 10.1 million rows for 1.53 million test rows.
Evidence: The waiting tests, the touched paths, the history and the changes of a batch each joined all its tests with builds and checkouts anew.
Fix: The newest runs of each path are written once per batch, and the later steps read that small table. Tests wait if their build isn't known, which needs no joined runs.
Effect: at 1 GB of input CPU 1402 -> 840 s, shuffle 6.73 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 1.60 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 631 -> 631 MB; at 6 GB of input CPU 5599 -> 2970 s, shuffle 47.03 -> 26.07 GB, spill 0.00 -> 0.00 GB, read 27.95 -> 9.52 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1279 -> 764 s, shuffle 6.36 -> 1.75 GB, spill 0.02 -> 0.04 GB, read 4.54 -> 1.56 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 1552 -> 1552 MB.

@@ -206,10 +206,11 @@ def status_changes_stream(spark: SparkSession, source_dir: str, builds: DataFram
     def merge(batch: DataFrame, batch_id: int) -> None:
         tests = (latest_snapshot(spark, waiting_path, schema, before=batch_id)
                  .unionByName(batch.filter(F.col("origin") == opts.origin)))
-        found = test_runs(tests, builds, checkouts)
-        waiting = tests.join(found.select(F.col("test_id").alias("id")), "id", "left_anti").select(*schema.fieldNames())
+        known = builds.join(checkouts.select(F.col("id").alias("checkout_id")), "checkout_id", "left_semi")
+        waiting = tests.join(known.select(F.col("id").alias("build_id")), "build_id", "left_anti").select(*schema.fieldNames())
         write_batch_partition(waiting, waiting_path, batch_id)
-        runs = hardware_runs(found)
+        # Written once: only each path's newest runs can enter its history, whatever the size of the batch.
+        runs = materialize(newest(hardware_runs(test_runs(tests, builds, checkouts))))
         prev = latest_snapshot(spark, history_path, HISTORY, before=batch_id)
         touched = runs.select(*PATH_KEY).distinct()
         kept = newest(prev.join(touched, PATH_KEY, "left_semi").unionByName(runs)).cache()

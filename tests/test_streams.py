@@ -168,6 +168,24 @@ def test_status_stream_counts_tests_that_arrive_before_their_build(spark, scratc
     assert [r["last_test_id"] for r in run(builds).collect()] == ["t"]
 
 
+def test_status_stream_joins_each_run_once(spark, scratch, monkeypatch):
+    """Results made up for the test."""
+    ts = AS_OF - timedelta(days=2)
+    table = lambda name, *rows: spark.createDataFrame([tuple(r.get(f) for f in RESULT_SCHEMAS[name].fieldNames()) for r in rows], RESULT_SCHEMAS[name])
+    table("tests", *[dict(id=f"t{n:02}", build_id="b", _timestamp=ts, start_time=ts, origin="ci", path="boot", status="PASS",
+                          environment_misc='{"platform": "p"}') for n in range(12)]).repartition(2).write.parquet(f"{scratch}/in")
+    builds = table("builds", dict(id="b", checkout_id="c", _timestamp=ts, config_name="cfg"))
+    checkouts = table("checkouts", dict(id="c", _timestamp=ts, origin="ci", git_repository_url="u", git_repository_branch="main"))
+    joined, runs = spark.sparkContext.accumulator(0), stream_jobs.test_runs
+    counted = F.udf(lambda path: joined.add(1) or path)
+    monkeypatch.setattr(stream_jobs, "test_runs", lambda *tables: runs(*tables).withColumn("path", counted("path")))
+    got = stream_jobs.status_changes_stream(
+        spark, f"{scratch}/in", builds, checkouts, f"{scratch}/history", f"{scratch}/updates", f"{scratch}/ckpt", OPTS,
+        max_files_per_trigger=1)
+    assert [(r["runs"], r["last_test_id"]) for r in got.collect()] == [(9, "t00")]
+    assert joined.value == 12
+
+
 def test_checkouts_of_other_origins_settle_a_day(spark, scratch):
     """Checkouts made up for the test."""
     schema = RESULT_SCHEMAS["checkouts"]
